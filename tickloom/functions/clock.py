@@ -72,6 +72,6 @@ def minute_code(time: Column | str) -> Column:
 
 
 def from_minute_code(code: Column) -> Column:
-    """The minute that `minute_code` wrote."""
+    """The minute that `minute_code` wrote; null for anything else."""
     digits = F.lpad(code.cast("string"), 12, "0")
-    return F.to_timestamp(F.concat(digits, F.lit("Z")), "yyyyMMddHHmmX")
+    return F.try_to_timestamp(F.concat(digits, F.lit("Z")), F.lit("yyyyMMddHHmmX"))

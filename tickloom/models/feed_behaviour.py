@@ -33,11 +33,16 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 8)
     """Add a `cluster` by k-means on the standardized shares.
 
     K-means can settle on a poor optimum, so several fits run side by side and the tightest wins.
+    If there are no more different profiles than clusters, each is a cluster of its own.
     """
     profiles = materialized(profiles)
+    shares = F.array(*_SHARES)
+    examples = sorted(row[0] for row in profiles.select(shares).distinct().take(clusters + 1))
+    if len(examples) <= clusters:
+        ranks = ((shares > F.lit(example)).cast("int") for example in examples)
+        return profiles.withColumn("cluster", sum(ranks, F.lit(0)))
+
     deviations = profiles.agg(*map(F.stddev_pop, _SHARES)).first()
-    if None in deviations:
-        return profiles.withColumn("cluster", F.lit(0))
     scaled = (F.col(name) / (deviation or 1.0) for name, deviation in zip(_SHARES, deviations))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
 

@@ -61,18 +61,16 @@ class Report(Versions):
         # The work lies in creating files, not in bytes, so the tasks must not be coalesced.
         spread = lines.repartition(self.spark.sparkContext.defaultParallelism, "boundary")
         opens_file = F.row_number().over(Window.partitionBy("boundary").orderBy("line")) == 1
-        self._write(spread.select("boundary", self._headed(opens_file)), version, "boundary")
+        self._write(spread.select("boundary", self._headed(opens_file)), version)
 
     def write_closing(self, rows: DataFrame) -> None:
-        """Write a single report of `rows`; without rows, just its header."""
+        """Write one report of `rows`, or just its header, in the folder `boundary=closing`."""
         if rows.isEmpty():
-            text = self.spark.range(1, numPartitions=1).select(F.lit(self.layout.header))
+            text = self.spark.range(1).select(F.lit(self.layout.header))
         else:
             opens_file = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS == 0
-            # Sorting leaves no empty first partition, which would become a file without a header.
-            lines = rows.select(self.layout.line().alias("line")).orderBy("line")
-            text = lines.select(self._headed(opens_file))
-        self._write(text, None)
+            text = rows.select(self.layout.line().alias("line")).select(self._headed(opens_file))
+        self._write(text.withColumn("boundary", F.lit("closing")), None)
 
     def read(self, version: int | None = None) -> DataFrame:
         """`snapshot_ts` (null in a closing report) and `line` of a version, without headers."""
@@ -88,8 +86,8 @@ class Report(Versions):
     def _headed(self, opens_file: Column) -> Column:
         return F.concat_ws("\n", F.when(opens_file, self.layout.header), "line").alias("value")
 
-    def _write(self, text: DataFrame, version: int | None, *partition_by: str) -> None:
-        writer = text.write.partitionBy(*partition_by).option("maxRecordsPerFile", 0)
+    def _write(self, text: DataFrame, version: int | None) -> None:
+        writer = text.write.partitionBy("boundary").option("maxRecordsPerFile", 0)
         self.publish(writer.text, version)
 
 

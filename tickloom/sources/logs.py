@@ -34,29 +34,27 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     file and line. Spark may read a large log in several blocks, so lines are numbered per block and
     then shifted by the sizes of the blocks before it.
     """
-    block = ["file_id", "block_start"]
-    text = spark.read.schema("value string, file_id bigint").text(f"{folder}/files")
-    if not text.inputFiles():
+    manifest = spark.read.schema(schemas.LOG_MANIFEST).parquet(f"{folder}/manifest").distinct()
+    text = spark.read.text(f"{folder}/files")
+    if "file_id" not in text.columns:
         return spark.createDataFrame([], LOG_LINES)
+
+    block = ["file_id", "block_start"]
     lines = text.select(
-        "file_id",
+        F.col("file_id").cast("bigint"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
-
-    manifest = spark.read.schema(schemas.LOG_MANIFEST).parquet(f"{folder}/manifest").distinct()
     through_block = F.sum("count").over(Window.partitionBy("file_id").orderBy("block_start"))
     blocks = (
         lines.groupBy(*block)
         .count()
         .withColumn("earlier_in_file", through_block - F.col("count"))
         .join(manifest.withColumnRenamed("closed_at", "recv_ts"), "file_id")
-        .withColumn("folder", F.lit(folder))
-    )
-    blocks = running(
-        blocks, ["folder"], {"through": total(F.col("count"))}, order=["recv_ts", "feed", *block]
     )
+    arrival_order = ["recv_ts", "feed", *block]
+    blocks = running(blocks, [], {"through": total(F.col("count"))}, order=arrival_order)
 
     place = F.row_number().over(Window.partitionBy(*block).orderBy("position"))
     return (

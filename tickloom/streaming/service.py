@@ -95,6 +95,7 @@ class QuoteService(BatchwiseJob):
         )
         lines = arrived.where(~_received_before(before)).unionByName(self._held.before(batch_id))
         ready, held = lines.where(_received_before(now)), lines.where(~_received_before(now))
+        due = self._due_boundaries(batch.unionByName(ready, allowMissingColumns=True), before, now)
 
         dialect, since = self.options.dialect, self.current_bars.before(batch_id)
         with (
@@ -105,7 +106,7 @@ class QuoteService(BatchwiseJob):
             rejects = audit(ready, outcomes, dialect).unionByName(late)
             concurrently(
                 self.spark,
-                lambda: self._publish(accepted, since, batch_id, before, now),
+                lambda: self._publish(accepted, since, batch_id, due),
                 lambda: self._upsert(accepted, since, batch_id),
                 lambda: self.rejects.write(rejects, batch_id),
                 lambda: self._held.write(held, batch_id),
@@ -128,25 +129,21 @@ class QuoteService(BatchwiseJob):
         bars = latest_bars(minute_bars(accepted, since)).join(counts, list(SERIES))
         self.current_curves.write(curves_of_bars(self.current_bars.write(bars, batch_id)), batch_id)
 
-    def _publish(
-        self,
-        accepted: DataFrame,
-        since: DataFrame,
-        batch_id: int,
-        before: int | None,
-        now: int | None,
-    ) -> None:
+    def _due_boundaries(self, rows: DataFrame, before: int | None, now: int | None) -> range:
+        """The boundaries that a batch passes. The very first follows the earliest of all `rows`."""
         if not self.options.reports or now is None:
+            return range(0)
+        if before is None:
+            before = rows.agg(F.unix_micros(F.min("recv_ts"))).first()[0]
+        return range((before // MINUTE + 1) * MINUTE, now + 1, MINUTE)
+
+    def _publish(self, accepted: DataFrame, since: DataFrame, batch_id: int, due: range) -> None:
+        if not due:
             return
-        if before is not None and before // MINUTE == now // MINUTE:
-            return
-        snapshots = self.snapshots.write(due_snapshots(accepted, since, before, now), batch_id)
-        write_minute_reports(snapshots, self.folder, batch_id)
+        snapshots = due_snapshots(accepted, since, due[0] - 1, due[-1])
+        write_minute_reports(self.snapshots.write(snapshots, batch_id), self.folder, batch_id)
         if self.options.on_published:
-            if before is None:
-                before = accepted.agg(F.unix_micros(F.min("recv_ts"))).first()[0] or now
-            boundaries = range((before // MINUTE + 1) * MINUTE, now + 1, MINUTE)
-            self.options.on_published(batch_id, boundaries)
+            self.options.on_published(batch_id, due)
 
 
 def _received_before(time: int | None) -> Column:
