@@ -15,6 +15,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with the scheme of its file system."""
+        return self._system.makeQualified(self._location).toUri().toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._system.exists(self._location)

@@ -1,5 +1,7 @@
 """UTC time arithmetic on epoch microseconds, so that no result depends on the session's zone."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,9 +38,8 @@ def next_boundary(time: Column | str) -> Column:
 
 def periods(first: Column | str, last: Column | str, width: int) -> Column:
     """The times from `first` through `last` in steps of `width`; null if there are none."""
-    start, stop = F.unix_micros(first), F.unix_micros(last)
-    steps = F.when(start <= stop, F.sequence(start, stop, F.lit(width)))
-    return F.transform(steps, lambda step: F.timestamp_micros(step))
+    step = F.make_interval(secs=F.lit(Decimal(width) / SECOND))
+    return F.when(micros_between(first, last) >= 0, F.sequence(first, last, step))
 
 
 def utc_date(time: Column | str) -> Column:
@@ -60,9 +61,9 @@ def parse_quote_time(text: Column) -> Column:
 def minute_label(time: Column | str) -> Column:
     """The minute of `time` as reports print it, such as `Tue Mar 04 09:05:00 UTC 2025`."""
     date, minute = utc_date(time), minute_of(time, DAY)
-    day = F.date_format(date, "EEE MMM dd")
-    hours, minutes = F.floor(minute / 60), minute % 60
-    return F.format_string("%s %02d:%02d:00 UTC %d", day, hours, minutes, F.year(date))
+    clock = (F.lpad(part.cast("string"), 2, "0") for part in (F.floor(minute / 60), minute % 60))
+    time_of_day = F.concat_ws(":", *clock, F.lit("00 UTC"))
+    return F.concat_ws(" ", F.date_format(date, "EEE MMM dd"), time_of_day, F.year(date))
 
 
 def minute_code(time: Column | str) -> Column:

@@ -10,6 +10,7 @@ from tickloom.operators.packets import EMPTY, line_packets
 from tickloom.operators.quotes import VALID, validate, with_mid
 from tickloom.operators.staleness import mark_stale
 from tickloom.scratch import cached
+from tickloom.session import spread
 from tickloom.sinks.tables import Table
 from tickloom.sources.tables import read_lines
 
@@ -32,7 +33,8 @@ class QuoteArchive:
     def run(self, lines_path: str) -> None:
         """Archive or quarantine each line of a capture that is not blank."""
         verdict = F.col("verdict")
-        judged = validate(line_packets(read_lines(self.spark, lines_path), self.dialect)).select(
+        lines = spread(read_lines(self.spark, lines_path))
+        judged = validate(line_packets(lines, self.dialect)).select(
             *ARRIVAL, *QUOTE, verdict, F.when(verdict != VALID, F.col("line")).alias("line")
         )
         with cached(judged) as judged:

@@ -103,8 +103,10 @@ def running_bars(accepted: DataFrame, since: DataFrame | None = None) -> DataFra
 
     Accepted minutes never fall, so ranking by minute first restarts each fold with a new bar.
     """
+    # With `recv_ts` on board, both passes of the scan read the same columns and share one shuffle.
+    opening_tick = F.struct("minute", F.bitwise_not("seq").alias("earliness"), "open", "recv_ts")
     folds = {
-        "first": highest(F.struct("minute", F.bitwise_not("seq").alias("earliness"), "open")),
+        "first": highest(opening_tick),
         "top": highest(F.struct("minute", "high")),
         "bottom": highest(F.struct("minute", (-F.col("low")).alias("depth"))),
     }

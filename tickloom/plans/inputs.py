@@ -6,6 +6,7 @@ from tickloom.operators.bars import minute_bars
 from tickloom.operators.quotes import valid_quotes
 from tickloom.operators.staleness import drop_stale
 from tickloom.scratch import new_folder
+from tickloom.session import spread
 from tickloom.sources.logs import write_log_folder
 from tickloom.sources.tables import read_table
 
@@ -35,6 +36,11 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_lines")
 
 
+def lines_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main recorder's lines, spread so that every core takes part in decoding them."""
+    return spread(lines(spark, data_dir))
+
+
 def standby_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of the standby recorder."""
     return read_table(spark, data_dir, "standby_lines")

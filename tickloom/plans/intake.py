@@ -63,7 +63,7 @@ WHERE finding IS NOT NULL"""
 
 def fix_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tag of every well-formed line."""
-    return packets.decode(inputs.lines(spark, data_dir))
+    return packets.decode(inputs.lines_to_decode(spark, data_dir))
 
 
 FIX_DECODE_SQL = f"WITH {sql.decoded(sql.LINES)} SELECT * EXCLUDE (second_ts) FROM tags"
@@ -71,7 +71,7 @@ FIX_DECODE_SQL = f"WITH {sql.decoded(sql.LINES)} SELECT * EXCLUDE (second_ts) FR
 
 def packet_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tag of every packet: a feed's lines of one second, the last value winning."""
-    assembled = packets.assemble(inputs.lines(spark, data_dir))
+    assembled = packets.assemble(inputs.lines_to_decode(spark, data_dir))
     return assembled.select(*ARRIVAL, "line_count", F.explode("fields").alias("tag", "value"))
 
 
@@ -120,9 +120,9 @@ STALE_FILTER_SQL = f"WITH {sql.TICK_STAGES} SELECT * EXCLUDE (minute, stale) FRO
 
 def reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line and packet that the service would drop, with the first reason."""
-    lines = inputs.lines(spark, data_dir)
-    validated = quotes.validate(packets.second_packets(lines)).select(*rejects.JUDGED_COLUMNS)
-    return rejects.audit(lines, rejects.with_outcome(materialized(validated)))
+    merged = packets.second_packets(inputs.lines_to_decode(spark, data_dir))
+    validated = materialized(quotes.validate(merged).select(*rejects.JUDGED_COLUMNS))
+    return rejects.audit(inputs.lines(spark, data_dir), rejects.with_outcome(validated))
 
 
 REJECT_AUDIT_SQL = f"""

@@ -9,7 +9,7 @@ from tickloom.plans import inputs, sql
 
 def feed_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line, per feed and hour, from arrival to accepted tick."""
-    return lines.funnel(inputs.lines(spark, data_dir))
+    return lines.funnel(inputs.lines_to_decode(spark, data_dir))
 
 
 FEED_FUNNEL_SQL = f"""
@@ -29,7 +29,7 @@ GROUP BY ALL"""
 
 def packet_merge_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: what the one-second merge loses, rescues or alters against reading lines alone."""
-    return lines.merge_loss(inputs.lines(spark, data_dir))
+    return lines.merge_loss(inputs.lines_to_decode(spark, data_dir))
 
 
 PACKET_MERGE_LOSS_SQL = f"""
@@ -51,7 +51,7 @@ FROM packets LEFT JOIN alone USING (feed, second_ts) GROUP BY feed"""
 
 def tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags that each feed really sends."""
-    return lines.tag_profile(inputs.lines(spark, data_dir))
+    return lines.tag_profile(inputs.lines_to_decode(spark, data_dir))
 
 
 TAG_PROFILE_SQL = f"""

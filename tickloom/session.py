@@ -1,11 +1,12 @@
-"""Starting a Spark session, and keeping it busy with several actions at once."""
+"""Starting a Spark session, and keeping its cores busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -23,6 +24,26 @@ def get_session(name: str = "tickloom", settings: Mapping[str, str] | None = Non
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out over all cores if it is too small for Spark to split it that far.
+
+    This pays off in front of costly work per row. A large scan is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions together and wait for all of them.
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import from_minute_code, minute_code, minute_label
 from tickloom.functions.prices import price_label
 from tickloom.market import OHLC, POINTS, SERIES
-from tickloom.session import concurrently
+from tickloom.session import concurrently, setting
 from tickloom.sinks.tables import Versions
 
 # `monotonically_increasing_id` counts a partition's rows, from 0, in this many low bits.
 _ROW_NUMBER_BITS = 33
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -55,13 +56,14 @@ class Report(Versions):
 
     def write_boundaries(self, snapshots: DataFrame, version: int | None = None) -> None:
         """Write one file per `snapshot_ts`, in a folder named `boundary=<yyyyMMddHHmm>`."""
-        lines = snapshots.select(
-            minute_code("snapshot_ts").alias("boundary"), self.layout.line().alias("line")
+        # The work lies in printing and in creating files, so the tasks must not be coalesced.
+        lines = (
+            snapshots.withColumn("boundary", minute_code("snapshot_ts"))
+            .repartition(self.spark.sparkContext.defaultParallelism, "boundary")
+            .select("boundary", self.layout.line().alias("line"))
         )
-        # The work lies in creating files, not in bytes, so the tasks must not be coalesced.
-        spread = lines.repartition(self.spark.sparkContext.defaultParallelism, "boundary")
         opens_file = F.row_number().over(Window.partitionBy("boundary").orderBy("line")) == 1
-        self._write(spread.select("boundary", self._headed(opens_file)), version)
+        self._write(lines.select("boundary", self._headed(opens_file)), version)
 
     def write_closing(self, rows: DataFrame) -> None:
         """Write one report of `rows`, or just its header, in the folder `boundary=closing`."""
@@ -77,7 +79,9 @@ class Report(Versions):
         location = self.location(self.latest_version() if version is None else version)
         if location is None:
             raise FileNotFoundError(f"{self.path} holds no such report")
-        text = self.spark.read.text(location, lineSep="\n")
+        # By default Spark would start one task per boundary just to list its single file.
+        with setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            text = self.spark.read.text(location, lineSep="\n")
         boundary = F.col("boundary") if "boundary" in text.columns else F.lit(None)
         return text.where(F.col("value") != self.layout.header).select(
             from_minute_code(boundary).alias("snapshot_ts"), F.col("value").alias("line")

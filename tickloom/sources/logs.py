@@ -1,30 +1,46 @@
 """Log files that feeds ship whole.
 
-A log folder holds the UTF-8 text of each log under `files/file_id=<id>/`, and a Parquet `manifest`
+A log folder holds each log as the UTF-8 text file `files/<file_id>.log`, and a Parquet `manifest`
 that says which feed closed it when. Lines carry no arrival order, so reading assigns one.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+import uuid
+from collections.abc import Iterator
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.folders import Folder
 from tickloom.operators.scan import running, total
 
 LOG_LINES = "seq bigint, feed string, recv_ts timestamp, file_id bigint, line_no bigint, line string"
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def write_log_folder(logs: DataFrame, folder: str) -> None:
-    """Lay out a table of logs as a new log folder. A log without text is only in the manifest."""
+    """Lay out a table of logs as a new log folder. A log that is listed twice is written once.
+
+    Tasks write the files themselves, as Spark's writers can neither name a file nor leave its last
+    line unended. Each file appears in one move, so a task can safely be repeated.
+    """
     logs.select("file_id", "feed", "closed_at").distinct().write.parquet(f"{folder}/manifest")
+    files = Folder(logs.sparkSession, folder) / "files"
+    files.create()
+    uri = re.sub("^s3a:", "s3:", files.uri)
+
+    def write_files(rows: Iterator[Row]) -> None:
+        system, path = FileSystem.from_uri(uri)
+        for file_id, text in rows:
+            # Readers drop one leading byte order mark, so a text that starts with one gets another.
+            encoding = "utf-8-sig" if text.startswith("\N{BYTE ORDER MARK}") else "utf-8"
+            hidden = f"{path}/.{uuid.uuid4()}"
+            with system.open_output_stream(hidden) as file:
+                file.write(text.encode(encoding))
+            system.move(hidden, f"{path}/{file_id}.log")
 
-    # The writer ends the text with a line feed, and the reader drops one leading byte order mark.
-    text = F.regexp_replace("log_text", r"\n\z", "")
-    text = F.concat_ws("", F.when(text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK), text)
-    files = logs.where(F.col("log_text") != "").select("file_id", text.alias("value")).distinct()
-    writers = logs.sparkSession.sparkContext.defaultParallelism
-    files.repartition(writers, "file_id").write.partitionBy("file_id").text(f"{folder}/files")
+    logs.select("file_id", "log_text").fillna("").distinct().foreachPartition(write_files)
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,13 +51,9 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     then shifted by the sizes of the blocks before it.
     """
     manifest = spark.read.schema(schemas.LOG_MANIFEST).parquet(f"{folder}/manifest").distinct()
-    text = spark.read.text(f"{folder}/files")
-    if "file_id" not in text.columns:
-        return spark.createDataFrame([], LOG_LINES)
-
     block = ["file_id", "block_start"]
-    lines = text.select(
-        F.col("file_id").cast("bigint"),
+    lines = spark.read.text(f"{folder}/files").select(
+        F.substring_index("_metadata.file_name", ".", 1).cast("bigint").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.folders import Folder
 from tickloom.functions.clock import MINUTE
 from tickloom.scratch import new_folder
+from tickloom.session import spread
 from tickloom.sources.inbox import clock_mark, open_inbox
 
 _ROWS_PER_CORE = 1_000_000
@@ -50,7 +51,7 @@ def replay(
 
     folders = [Folder(spark, new_folder(spark, "replay")) for _ in recordings]
     for recording, folder in zip(recordings, folders):
-        played = recording.rows
+        played = spread(recording.rows)
         if run_out is not None:
             end = F.timestamp_micros(F.lit((last // MINUTE + 1) * MINUTE + run_out))
             mark = clock_mark(spark, end, recording.time)
