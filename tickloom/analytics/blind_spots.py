@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, floor_to, micros_between
+from tickloom.functions.prices import from_mid_units, mid_units
 from tickloom.market import OHLC, SERIES, TENORS
 from tickloom.operators.scan import trailing
 from tickloom.operators.snapshots import bar_states
@@ -78,11 +79,11 @@ def price_spikes(
     accepted: DataFrame, lookback: int = 11, tolerance: Decimal = Decimal("0.005")
 ) -> DataFrame:
     """Ticks further than `tolerance` from the median of their series' previous `lookback` mids."""
-    recent = trailing(accepted, SERIES, F.col("mid"), lookback, "recent")
+    recent = trailing(accepted, SERIES, mid_units(F.col("mid")), lookback, "recent")
     usual = F.col("usual_mid")
     return (
         recent.where(F.size("recent") == lookback)
-        .withColumn("usual_mid", F.get(F.sort_array("recent"), (lookback - 1) // 2))
+        .withColumn("usual_mid", from_mid_units(F.get(F.sort_array("recent"), (lookback - 1) // 2)))
         .where(F.abs(F.col("mid") - usual) > F.abs(usual) * tolerance)
         .select("seq", "feed", "ts", *SERIES, "mid", "usual_mid")
     )

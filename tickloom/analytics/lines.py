@@ -55,12 +55,10 @@ def tag_profile(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """Per feed and tag: how often it is sent, with how many values, and from when to when."""
     line, token, separator = F.col("line"), F.col("token"), dialect.separator
     good_tokens = F.when(messages.has_tags(line, separator), messages.tokens(line, separator))
-    tags = F.transform("tokens", messages.token_tag).alias("tags")
     tag = messages.token_tag(token)
     values = (
-        lines.select("feed", "recv_ts", good_tokens.alias("tokens"))
-        .select("*", tags)
-        .select("feed", "recv_ts", "tags", F.posexplode("tokens").alias("pos", "token"))
+        lines.withColumn("tags", messages.tags(line, separator))
+        .select("feed", "recv_ts", "tags", F.posexplode(good_tokens).alias("pos", "token"))
         .groupBy("feed", tag.alias("tag"), messages.token_value(token).alias("value"))
         .agg(
             F.count("*").alias("occurrences"),

@@ -8,7 +8,7 @@ in parallel by cutting it into chunks of a fixed number of ticks:
 2. Per series, a walk over the exits alone finds the bar that is really open at each chunk's start.
 3. Each chunk then numbers its own ticks, and Spark aggregates the ticks by bar number.
 
-Tasks see prices as whole numbers of half the smallest price step, so all comparisons are exact.
+Tasks see prices as whole numbers (`mid_units`), so all comparisons are exact.
 """
 
 from collections.abc import Iterator
@@ -19,11 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.prices import mid_units
 from tickloom.market import SERIES
 from tickloom.operators.scan import running, total
 from tickloom.scratch import materialized
 
-_UNITS_PER_PRICE = 200_000_000
 _CHUNK = [*SERIES, "chunk"]
 
 # A state is (completed bars, high, low, range needed) of the open bar; a range of 0 means none.
@@ -37,7 +37,7 @@ def range_bars(
     if not 0 < fraction <= Decimal("0.5"):
         raise ValueError("the fraction must be above 0 and at most 0.5")
 
-    units = (F.col("mid") * _UNITS_PER_PRICE).cast("bigint")
+    units = mid_units(F.col("mid"))
     needed = F.ceil(units * fraction).cast("bigint")
     tick = F.struct("seq", "mid", units.alias("price"), needed.alias("needed"))
     counted = running(accepted.where(F.col("mid") > 0), SERIES, {"place": total(F.lit(1))})

@@ -5,6 +5,8 @@ other than `=`; one token without it makes the whole line malformed. The tag is
 first `=`, and the value runs from there to the next `=` or the end of the token.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ def _body(line: Column, separator: str) -> Column:
     return F.rtrim(line, F.lit(separator))
 
 
+def _pattern(separator: str) -> str:
+    return re.escape(separator)
+
+
 def is_blank(line: Column, separator: str) -> Column:
     """Whether the line holds separators only, which makes it well formed but without tags."""
     return F.coalesce((line != "") & (_body(line, separator) == ""), F.lit(False))
@@ -20,7 +26,7 @@ def is_blank(line: Column, separator: str) -> Column:
 
 def has_tags(line: Column, separator: str) -> Column:
     """Whether the line is well formed and not blank."""
-    gap = f"\\x{{{ord(separator):x}}}"
+    gap = _pattern(separator)
     bad_token = f"{gap}[^={gap}]*+=*+{gap}"
     framed = F.concat(F.lit(separator), _body(line, separator), F.lit(separator))
     return line.isNotNull() & ~framed.rlike(bad_token)
@@ -28,7 +34,13 @@ def has_tags(line: Column, separator: str) -> Column:
 
 def tokens(line: Column, separator: str) -> Column:
     """The tokens of a line that has tags, in order."""
-    return F.split(_body(line, separator), f"\\x{{{ord(separator):x}}}")
+    return F.split(_body(line, separator), _pattern(separator))
+
+
+def tags(line: Column, separator: str) -> Column:
+    """The tag of each of a line's `tokens`."""
+    gap = _pattern(separator)
+    return F.split(F.regexp_replace(_body(line, separator), f"=[^{gap}]*+", ""), gap)
 
 
 def token_tag(token: Column) -> Column:

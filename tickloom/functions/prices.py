@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.market import MID, PRICE
 
+_MID_STEP = Decimal("0.000000005")
+
 _DIGITS = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)"
 _PLAIN = _DIGITS + r"\z"
 _SCIENTIFIC = _DIGITS + r"[eE][+-]?\d++\z"
@@ -28,6 +30,16 @@ def mid_price(bid: Column, ask: Column) -> Column:
     return ((bid + ask) * F.lit(Decimal("0.5"))).cast(MID)
 
 
+def mid_units(mid: Column) -> Column:
+    """A mid as a whole number of its smallest steps: exact, and far cheaper to sort and copy."""
+    return (mid * int(1 / _MID_STEP)).cast("bigint")
+
+
+def from_mid_units(units: Column) -> Column:
+    """The mid that `mid_units` stands for."""
+    return (units * _MID_STEP).cast(MID)
+
+
 def is_tradable() -> Column:
     """Whether a tick's `bid` and `ask` are positive and not crossed."""
     return (F.col("bid") > 0) & (F.col("bid") <= F.col("ask"))

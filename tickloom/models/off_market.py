@@ -27,30 +27,28 @@ def latest_labels(verdicts: DataFrame) -> DataFrame:
 
 def tick_features(quotes: DataFrame) -> DataFrame:
     """`seq` and a `features` array, made from the tick and earlier ticks of its series only."""
-    mid = F.col("mid").cast("double")
+    mid, known = F.col("mid").cast("double"), F.size("recent")
 
-    def median(values: Column) -> Column:
-        return F.get(F.sort_array(values), F.floor(F.size(values) / 2).cast("int"))
-
-    def distances(values: Column, origin: Column) -> Column:
-        return F.transform(values, lambda value: F.abs(value - origin))
+    def quantile(level: float) -> Column:
+        return F.get("ranked", (known * level).cast("int"))
 
     def scaled(distance: Column) -> Column:
-        relative = F.try_divide(distance, F.greatest(F.abs("usual"), F.abs(mid)))
+        relative = F.try_divide(F.abs(distance), F.greatest(F.abs(quantile(0.5)), F.abs(mid)))
         return F.log(F.least(F.greatest(relative, F.lit(_CLOSE)), F.lit(_FAR)))
 
-    recent, usual = F.col("recent"), F.col("usual")
     features = F.array(
-        scaled(F.abs(mid - usual)),
-        scaled(F.array_min(distances(F.slice(F.reverse(recent), 1, 3), mid))),
-        scaled(median(distances(recent, usual))),
-        scaled(F.abs(F.col("ask") - F.col("bid")).cast("double")),
+        scaled(mid - quantile(0.5)),
+        scaled(F.least(*(F.abs(mid - F.get("recent", known - back)) for back in (1, 2, 3)))),
+        scaled(quantile(0.7) - quantile(0.3)),
+        scaled(F.col("ask").cast("double") - F.col("bid").cast("double")),
         (F.least("bid", "ask") <= 0).cast("double"),
         (F.col("bid") > F.col("ask")).cast("double"),
-        (F.size(recent) == 0).cast("double"),
+        (known == 0).cast("double"),
+    )
+    history = trailing(quotes.withColumn("mid", mid), SERIES, mid, _LOOKBACK, "recent")
+    return history.withColumn("ranked", F.sort_array("recent")).select(
+        "seq", features.alias("features")
     )
-    history = trailing(quotes, SERIES, mid, _LOOKBACK, "recent").withColumn("usual", median(recent))
-    return history.select("seq", features.alias("features"))
 
 
 def score_ticks(quotes: DataFrame, verdicts: DataFrame, hold_out_every: int = 5) -> DataFrame:

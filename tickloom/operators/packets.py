@@ -16,6 +16,11 @@ MALFORMED = "malformed_line"
 EMPTY = "empty"
 
 
+def _arrival_second() -> Column:
+    """The first grouping key of a merge: text is aggregated by sorting, and lines come by time."""
+    return floor_to("recv_ts", SECOND).alias("second_ts")
+
+
 def decode(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """One row per token of every well-formed line: its `pos` from 0, `tag` and `value`."""
     line, separator = F.col("line"), dialect.separator
@@ -37,21 +42,19 @@ def assemble(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     latest = [F.max("seq").alias("seq"), F.max("recv_ts").alias("recv_ts")]
     tags = (
         decode(lines, dialect)
-        .groupBy("feed", F.window("recv_ts", "1 second"), "tag")
+        .groupBy(_arrival_second(), "feed", "tag", F.window("recv_ts", "1 second"))
         .agg(
             *latest,
             F.count_if(F.col("pos") == 0).alias("lines_opened"),
             F.max_by("value", F.struct("seq", "pos")).alias("value"),
         )
     )
-    packets = tags.groupBy("feed", "window").agg(
+    packets = tags.groupBy("second_ts", "feed", "window").agg(
         *latest,
         F.sum("lines_opened").alias("line_count"),
         F.map_from_entries(F.collect_list(F.struct("tag", "value"))).alias("fields"),
     )
-    return packets.select(
-        *ARRIVAL, F.col("window.start").alias("second_ts"), "line_count", "fields"
-    )
+    return packets.select(*ARRIVAL, "second_ts", "line_count", "fields")
 
 
 def map_packets(packets: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
@@ -89,8 +92,7 @@ def merge_seconds(packets: DataFrame, *tallies: Column) -> DataFrame:
         F.max_by(name, F.when(F.isnotnull(name), F.col("seq"))).alias(name) for name in QUOTE_TEXTS
     ]
     defect = F.when(~F.bool_or(contributes), EMPTY).alias("defect")
-    seconds = packets.groupBy("feed", floor_to("recv_ts", SECOND).alias("second_ts"))
-    return seconds.agg(*arrival, defect, *texts, *tallies)
+    return packets.groupBy(_arrival_second(), "feed").agg(*arrival, defect, *texts, *tallies)
 
 
 def second_packets(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:

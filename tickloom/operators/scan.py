@@ -145,7 +145,8 @@ def trailing(
     recent_tails = F.collect_list("tail").over(earlier_slices(keys).rowsBetween(-count, -1))
     carried = tails.select(*place, newest(F.flatten(recent_tails)).alias("carried"))
 
-    local = F.collect_list(value).over(within_slice(keys).rowsBetween(-count, -1))
-    joined = rows.withColumn(name, local).join(carried, place)
-    topped_up = F.when(F.size(name) < count, newest(F.concat("carried", name)))
+    lags = F.array(*(F.lag(name, back).over(within_slice(keys)) for back in range(count, 0, -1)))
+    joined = rows.withColumn(name, value).withColumn(name, lags).join(carried, place)
+    near_start = F.isnull(F.get(name, 0))
+    topped_up = F.when(near_start, newest(F.concat("carried", F.array_compact(name))))
     return joined.select(*rows.columns, F.coalesce(topped_up, name).alias(name))
