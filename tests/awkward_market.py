@@ -19,7 +19,7 @@ _ODD_INSTRUMENTS = ["", "aaaval", "AAAVAL ", '"A,\\"', "A\tB", "ＡＡＡ", "\U0
 _TENORS = ["SPOT"] * 4 + ["1M", "2M", "3M", "1Y"]
 _LARGEST = Decimal("9999999999.99999999")
 _ODD_PRICES = [Decimal(0), Decimal(-1), Decimal("0.00000001"), _LARGEST, -_LARGEST, None]
-_ODD_TOKENS = ["x", "x=", "=", "", "a==b", "=b", "A55==x", "A911=6M", "52=soon", "A188_0=1,5", "152=1"]
+_ODD_TOKENS = "x|x=|=||a==b|=b|A55==x|A911=6M|52=soon|A188_0=1,5|152=1".split("|")
 
 _TIME, _PRICE, _MID = pa.timestamp("us", "UTC"), pa.decimal128(18, 8), pa.decimal128(19, 9)
 _ARRIVAL = {"seq": pa.int64(), "feed": pa.string(), "recv_ts": _TIME}
@@ -35,7 +35,12 @@ _COLUMNS = {
         "closed_at": _TIME,
         "log_text": pa.string(),
     },
-    "rate_requests": {"request_id": pa.int64(), "asked_at": _TIME, **_SERIES, "days_out": pa.int32()},
+    "rate_requests": {
+        "request_id": pa.int64(),
+        "asked_at": _TIME,
+        **_SERIES,
+        "days_out": pa.int32(),
+    },
     "tick_reviews": {"seq": pa.int64(), "reviewed_at": _TIME, "off_market": pa.int32()},
     "saved_bars": {
         **_SERIES,
@@ -74,7 +79,7 @@ def write_awkward_market(folder: Path, seed: int = 7, size: int = 3_000) -> None
         "feed_packets": [(*tick[:3], _packet(chance, tick)) for tick in ticks],
         "feed_logs": _logs(chance, lines),
         "rate_requests": _requests(chance, ticks),
-        "tick_reviews": [(tick[0], tick[2], chance.choice([0, 1, None])) for tick in ticks[::9] * 2],
+        "tick_reviews": [(row[0], row[2], chance.choice([0, 1, None])) for row in ticks[::9] * 2],
         "saved_bars": [
             (instrument, tenor, chance.choice(saved_at), *mids[:4])
             for instrument in ("AAAVAL", "VALBBB", "GONE")
@@ -129,7 +134,8 @@ def _line(chance: random.Random, tick: tuple) -> str | None:
     if chance.random() < 0.1:
         tokens = chance.sample(tokens, 2)
     line = " ".join(tokens) + chance.choice(["", "", "  "])
-    return chance.choice([None, "", "  ", line.replace(" ", "\t")]) if chance.random() < 0.04 else line
+    ruined = [None, "", "  ", line.replace(" ", "\t")]
+    return chance.choice(ruined) if chance.random() < 0.04 else line
 
 
 def _packet(chance: random.Random, tick: tuple) -> list | None:
@@ -144,7 +150,8 @@ def _logs(chance: random.Random, lines: list[tuple]) -> list[tuple]:
         text = chance.choice(["", "", "\N{BYTE ORDER MARK}"]) + chance.choice([text, text.rstrip()])
         closed_at = part[-1][2].replace(minute=part[-1][2].minute // 5 * 5, second=0, microsecond=0)
         logs.append((1_000 - start, chance.choice(_FEEDS), closed_at, text))
-    bare = [(2_000 + n, "a", _START, text) for n, text in enumerate([None, "", "\n", "\r\n\n", "x\r"])]
+    texts = [None, "", "\n", "\r\n\n", "x\r"]
+    bare = [(file_id, "a", _START, text) for file_id, text in enumerate(texts, 2_000)]
     return logs + bare + logs[::4]
 
 
@@ -154,5 +161,6 @@ def _requests(chance: random.Random, ticks: list[tuple]) -> list[tuple]:
         offset = timedelta(microseconds=chance.choice([0, 1, -30_000_000, -30_000_001, 5_000_000]))
         asked_at = None if chance.random() < 0.03 else tick[2] + offset
         days_out = chance.choice([None, None, -1, 0, 7, 30, 45, 90, 200, 360, 361])
-        requests.append((number, asked_at, tick[4], chance.choice([tick[5]] * 3 + [None]), days_out))
+        tenor = chance.choice([tick[5]] * 3 + [None])
+        requests.append((number, asked_at, tick[4], tenor, days_out))
     return requests + requests[::6]

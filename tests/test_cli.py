@@ -23,9 +23,8 @@ LINES = [as_line(row) for row in example.TICKS]
 def data_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("example")
     log = (1, "A", at(300), "\n".join(row[3] for row in LINES))
-    write_market(
-        folder, quote_ticks=example.TICKS, feed_lines=LINES[1:], standby_lines=LINES, feed_logs=[log]
-    )
+    captures = {"feed_lines": LINES[1:], "standby_lines": LINES, "feed_logs": [log]}
+    write_market(folder, quote_ticks=example.TICKS, **captures)
     return str(folder)
 
 
@@ -56,7 +55,8 @@ def test_replay_capture(spark, run, data_dir):
 
 
 def test_replay_logs(spark, run, data_dir):
-    job = LogReplay(spark, run("replay-logs", inputs.log_folder(spark, data_dir)))
+    with inputs.log_folder(spark, data_dir) as logs:
+        job = LogReplay(spark, run("replay-logs", logs))
     assert job.bar_report.read().count() == len(example.CURRENT_BARS)
 
 

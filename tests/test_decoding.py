@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import at, dec, frame, records, rows_of, tick
+from tests.builders import at, dec, frame, rows_of, tick
 from tickloom import schemas
 from tickloom.functions.clock import parse_quote_time
 from tickloom.functions.prices import parse_price
@@ -19,7 +19,8 @@ QUOTE = f"{HEAD} {PRICES}"
 
 
 def lines_of(spark, texts):
-    return frame(spark, [(seq, "A", at(seq), text) for seq, text in enumerate(texts)], schemas.LINES)
+    rows = [(seq, "A", at(seq), text) for seq, text in enumerate(texts)]
+    return frame(spark, rows, schemas.LINES)
 
 
 def pairs_by_line(lines, count):
@@ -31,9 +32,7 @@ def pairs_by_line(lines, count):
 
 def parsed(spark, parse, texts):
     values = frame(spark, [[text] for text in texts], "text string")
-    return {
-        row["text"]: row["value"] for row in records(values.withColumn("value", parse(F.col("text"))))
-    }
+    return dict(rows_of(values.withColumn("value", parse(F.col("text"))), "text", "value"))
 
 
 def test_well_formed_lines_give_their_pairs_in_order(spark):
@@ -120,7 +119,8 @@ def test_prices_are_plain_or_scientific_numbers_that_fit(spark):
 
 
 def test_times_must_be_real_and_complete(spark):
-    good = {"20141216-10:00:01.5": 1.5, "20141216-10:00:01.05": 1.05, "20141216-09:59:59.999": -0.001}
+    good = {"20141216-10:00:01.5": 1.5, "20141216-10:00:01.05": 1.05}
+    good["20141216-09:59:59.999"] = -0.001
     bad = ["20141216-10:00:01", "20141216-10:00:01.", "20141216-10:00:01.1234", "soon", ""]
     bad += ["20140230-10:00:01.000", "20141216-24:00:00.000", "20141216-10:00:60.000"]
     bad += ["20141216-10:00:01.123Z", "20141216-10:00:01.123\n", "00000101-00:00:00.000"]

@@ -64,10 +64,10 @@ def test_off_market_scores_rank_held_out_ticks_without_their_labels(spark, recor
 def test_tick_features_ignore_later_ticks(spark, awkward_market):
     quotes = inputs.quotes(spark, awkward_market)
     with_future, without = (
-        off_market.tick_features(rows).where("seq < 0").withColumn("features", F.to_json("features"))
+        off_market.tick_features(rows).withColumn("features", F.to_json("features"))
         for rows in (quotes, quotes.where("seq < 0"))
     )
-    assert_same_rows(with_future, without)
+    assert_same_rows(with_future.where("seq < 0"), without)
 
 
 def test_forecasts_rank_held_out_moves_without_seeing_them(spark, recorded_market):

@@ -26,7 +26,9 @@ def accepted(spark, request):
     if request.param != "long chain":
         return inputs.accepted(spark, request.getfixturevalue(request.param))
     names = [a + b for a, b in pairwise(chain(60))] + ["QQQRRR", "VALVAL", "valabc"]
-    ticks = [tick(n, n / 2, 1 + n / 50, 1.01 + n / 50, instrument=name) for n, name in enumerate(names)]
+    ticks = [
+        tick(n, n / 2, 1 + n / 50, 1.01 + n / 50, instrument=name) for n, name in enumerate(names)
+    ]
     return accepted_of(spark, [*ticks, tick(99, 7_200, 1, 2, instrument="QQQRRR")])
 
 
@@ -63,7 +65,8 @@ def test_a_long_chain_is_one_bloc(spark):
 def test_cheapest_conversions_are_shortest_paths(accepted):
     expected, links_at = {}, {}
     for period, pairs in spot_ticks(accepted, 900, lambda row: 0 < row["bid"] < row["ask"]).items():
-        links = links_at[period] = best_links(pairs, lambda bid, ask: [math.log(ask / bid)] * 2, min)
+        links = best_links(pairs, lambda bid, ask: [math.log(ask / bid)] * 2, min)
+        links_at[period] = links
         cost = defaultdict(lambda: math.inf, VAL=0.0)
         for _ in links:
             for (start, end), weight in links.items():
@@ -85,7 +88,9 @@ def test_arbitrage_loops_are_the_best_trips_of_each_length(accepted):
         links = links_at[minute] = best_links(pairs, lambda bid, ask: (bid, 1 / ask), max)
         held = {"VAL": 1.0}
         for legs in range(1, 7):
-            reached = [(end, held[start] * rate) for (start, end), rate in links.items() if start in held]
+            reached = [
+                (end, held[start] * rate) for (start, end), rate in links.items() if start in held
+            ]
             held = dict(sorted(reached))
             if "VAL" in held:
                 expected[minute, legs] = held["VAL"]
@@ -108,7 +113,7 @@ def test_currency_values_are_the_least_squares_fit(accepted):
             linked.update(name for pair in pairs if linked & set(pair) for name in pair)
         names, used = sorted(linked - {"VAL"}), [pair for pair in pairs if pair[0] in linked]
         if used:
-            design = [[(name == base) - (name == counter) for name in names] for base, counter in used]
+            design = [[(name == pair[0]) - (name == pair[1]) for name in names] for pair in used]
             rates = [statistics.median_low(row["mid"] for row in pairs[pair]) for pair in used]
             logs = np.linalg.lstsq(design, np.log(np.array(rates, float)), rcond=None)[0]
             values = zip(["VAL", *names], [1.0, *np.exp(logs)])

@@ -43,7 +43,8 @@ def shapes(spark):
         "single": [1],
     }
     mids = [(name, mid) for name, path in paths.items() for mid in path]
-    return accepted_of(spark, [tick(n, n, mid, instrument=name) for n, (name, mid) in enumerate(mids)])
+    ticks = [tick(n, n, mid, instrument=name) for n, (name, mid) in enumerate(mids)]
+    return accepted_of(spark, ticks)
 
 
 @pytest.mark.parametrize(

@@ -27,7 +27,8 @@ def mark(seconds):
 def assert_served_the_example(spark, folder):
     service = QuoteService(spark, str(folder))
     states = bar_states(accepted_of(spark, example.TICKS))
-    assert_same_rows(service.snapshots.read_all(), with_curves(bar_snapshots(states, F.lit(at(240)))))
+    snapshots = with_curves(bar_snapshots(states, F.lit(at(240))))
+    assert_same_rows(service.snapshots.read_all(), snapshots)
     assert rows_of(service.current_bars.read(), *example.BAR_COLUMNS) == example.CURRENT_BARS
     assert rows_of(service.current_bars.read(), "accepted") == [(1,), (2,), (7,)]
     assert rows_of(service.current_curves.read(), *example.CURVE_COLUMNS) == example.CURRENT_CURVES
@@ -94,8 +95,8 @@ def test_with_a_lag_limit_a_stalled_stream_is_left_behind_and_audited(spark, tmp
 def test_the_recorder_keeps_seq_and_time_rising_over_batches_and_restarts(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     recorder = Recorder(spark, inbox)
-    first = [("A", at(1), "one"), ("A", at(50), "three"), ("A", at(50), "four"), ("B", at(2), "two")]
-    recorder.step(frame(spark, first, LIVE_LINES), 0)
+    from_a = [("A", at(1), "one"), ("A", at(50), "three"), ("A", at(50), "four")]
+    recorder.step(frame(spark, [*from_a, ("B", at(2), "two")], LIVE_LINES), 0)
     recorder.step(frame(spark, [], LIVE_LINES), 1)
     recorder.step(frame(spark, [("B", at(49.99), "five"), (None, at(51))], LIVE_LINES), 2)
     Recorder(spark, inbox).step(frame(spark, [("A", at(52), "six")], LIVE_LINES), 0)

@@ -70,8 +70,9 @@ def test_spread_quantiles(spark, data_dir):
 
     for row in records(dealing.spread_quantiles(spark, data_dir)):
         exact = sorted(spreads.pop((row["instrument"], row["tenor"])))
-        assert (row["ticks"], row["min_spread"], row["max_spread"]) == (len(exact), exact[0], exact[-1])
+        assert row["ticks"] == len(exact)
+        assert (row["min_spread"], row["max_spread"]) == (exact[0], exact[-1])
         for percent in (10, 50, 90):
-            low, high = (exact[math.ceil(len(exact) * (percent + off) / 100) - 1] for off in (-3, 3))
-            assert low <= row[f"p{percent}"] <= high
+            low, high = (math.ceil(len(exact) * (percent + off) / 100) - 1 for off in (-3, 3))
+            assert exact[low] <= row[f"p{percent}"] <= exact[high]
     assert not spreads

@@ -90,6 +90,7 @@ def test_a_silence_is_raised_while_it_lasts_and_closed_on_return(spark, line_inb
     line_inbox.run(job.start, [(1, "A", at(0)), (2, "B", at(1)), (3, "B", at(61))])
     assert rows_of(job.silences(), *columns) == [("A", at(0), None)]
     line_inbox.run(job.start, [mark(121.000001)])
+    line_inbox.run(job.start, [])
     line_inbox.run(job.start, [(4, "A", at(130))])
     assert rows_of(job.alerts.read_all(), *columns) == [
         ("A", at(0), None),

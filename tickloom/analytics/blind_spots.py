@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, floor_to, micros_between
 from tickloom.functions.prices import from_mid_units, mid_units
-from tickloom.market import OHLC, SERIES, TENORS
+from tickloom.market import OHLC, POINTS, SERIES, TENOR_CODES
 from tickloom.operators.scan import trailing
 from tickloom.operators.snapshots import bar_states
-from tickloom.operators.staleness import mark_stale
+from tickloom.operators.staleness import mark_stale, with_previous_accepted
 
 
 def stale_bar_impact(quotes: DataFrame) -> DataFrame:
@@ -33,6 +33,21 @@ def stale_bar_impact(quotes: DataFrame) -> DataFrame:
     )
 
 
+def blackouts(quotes: DataFrame, min_lead: int = MINUTE) -> DataFrame:
+    """The accepted ticks that were stamped over `min_lead` ahead and so made later ticks stale.
+
+    Until the clock catches up with such a tick, its series' bar and curve point stand still.
+    """
+    blocker = [F.col("previous")[name].alias(name) for name in ("seq", "feed", "recv_ts", "ts")]
+    return (
+        with_previous_accepted(quotes, "feed", "recv_ts")
+        .where(F.col("ts") < F.col("previous.ts"))
+        .where(micros_between("previous.recv_ts", "previous.ts") > min_lead)
+        .groupBy(*blocker, *SERIES)
+        .agg(F.count("*").alias("blocked_ticks"), F.max(quotes["recv_ts"]).alias("blocked_until"))
+    )
+
+
 def unpublished_bars(accepted: DataFrame) -> DataFrame:
     """The bars whose final state no boundary shows, with what was shown of them instead."""
     showings = (micros_between("shown_from", "replaced_at") / MINUTE).cast("bigint")
@@ -55,13 +70,11 @@ def unpublished_bars(accepted: DataFrame) -> DataFrame:
 
 def point_ages(point_snapshots: DataFrame, max_age: int = 5 * MINUTE) -> DataFrame:
     """For each published curve: how many points it has, how many are outdated, and the oldest."""
-    arrivals = F.array(
-        *(
-            F.struct(f"{each.column}.recv_ts", f"{each.column}.seq", F.lit(each.code).alias("tenor"))
-            for each in TENORS
-        )
+    arrivals = (
+        F.struct(f"{name}.recv_ts", f"{name}.seq", F.lit(code).alias("tenor"))
+        for name, code in zip(POINTS, TENOR_CODES)
     )
-    quoted = F.filter(arrivals, lambda point: point["seq"].isNotNull())
+    quoted = F.filter(F.array(*arrivals), lambda point: point["seq"].isNotNull())
     outdated = F.filter(
         "quoted", lambda point: micros_between(point["recv_ts"], "snapshot_ts") > max_age
     )

@@ -61,8 +61,9 @@ def return_correlation(
         .groupBy("instrument_a", "instrument_b")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )
-    varies = (_scatter("a", "a") > F.col("aa") * _NOISE) & (_scatter("b", "b") > F.col("bb") * _NOISE)
-    pearson = _scatter("a", "b") / F.sqrt(_scatter("a", "a") * _scatter("b", "b"))
+    scatter_a, scatter_b = _scatter("a", "a"), _scatter("b", "b")
+    varies = (scatter_a > F.col("aa") * _NOISE) & (scatter_b > F.col("bb") * _NOISE)
+    pearson = _scatter("a", "b") / F.sqrt(scatter_a * scatter_b)
     return moments.where(F.col("minutes") >= min_minutes).select(
         "instrument_a",
         "instrument_b",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, SECOND, floor_to, micros_between
+from tickloom.functions.clock import HOUR, MINUTE, SECOND, floor_to, micros_between
 from tickloom.market import QUOTE, SERIES
 from tickloom.operators.scan import SLICE, sliced, within_slice
 from tickloom.operators.staleness import with_previous_accepted
@@ -81,6 +81,21 @@ def stale_attribution(quotes: DataFrame) -> DataFrame:
     )
 
 
+def dependence(accepted: DataFrame) -> DataFrame:
+    """Per feed and instrument: the bars that it has ticks in, closes, and supplies all alone."""
+    bar = Window.partitionBy(*SERIES, "minute")
+    shares = (
+        accepted.groupBy(*SERIES, floor_to("ts", MINUTE).alias("minute"), "feed")
+        .agg(F.max("seq").alias("seq"))
+        .withColumns({"feeds": F.count("*").over(bar), "closing_seq": F.max("seq").over(bar)})
+    )
+    return shares.groupBy("feed", "instrument").agg(
+        F.count("*").alias("bars"),
+        F.count_if(F.col("seq") == F.col("closing_seq")).alias("closed"),
+        F.count_if(F.col("feeds") == 1).alias("alone"),
+    )
+
+
 def frozen_runs(quotes: DataFrame, min_ticks: int = 5, min_span: int = 10 * SECOND) -> DataFrame:
     """Stretches in which a feed repeats one bid and ask for a series, if long enough.
 
@@ -124,7 +139,8 @@ def _join_equal_neighbours(runs: DataFrame, part: str, may_continue: Column) ->
         .groupBy(*_SOURCE, part, "run", "bid", "ask")
         .agg(
             *(F.min(name).alias(name) for name in ("first_seq", "started_at")),
-            *(F.max(name).alias(name) for name in ("seq", "recv_ts", "opens_slice", "closes_slice")),
+            *(F.max(name).alias(name) for name in ("seq", "recv_ts")),
+            *(F.bool_or(name).alias(name) for name in ("opens_slice", "closes_slice")),
             F.sum("ticks").alias("ticks"),
         )
     )

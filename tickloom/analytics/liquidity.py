@@ -72,6 +72,7 @@ def best_bid_offer(quotes: DataFrame, live_seconds: int = 10) -> DataFrame:
 
     A feed's tradable quote is live for `live_seconds` whole seconds, or until it sends the next.
     Time is cut into stretches of a minute, and a quote is sent to each stretch in which it is live.
+    There, the bits of `active` mark the seconds in which any quote arrived.
     """
     second = F.col("second")
     latest = (
@@ -81,7 +82,8 @@ def best_bid_offer(quotes: DataFrame, live_seconds: int = 10) -> DataFrame:
     )
 
     start, expiry = F.col("stretch"), second + (live_seconds - 1)
-    stretches = F.sequence(second - F.pmod(second, _STRETCH_SECONDS), expiry, F.lit(_STRETCH_SECONDS))
+    own_stretch = second - F.pmod(second, _STRETCH_SECONDS)
+    stretches = F.sequence(own_stretch, expiry, F.lit(_STRETCH_SECONDS))
     own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (second - start).cast("int"))
     active = F.bit_or(F.when(second >= start, own_bit)).over(Window.partitionBy(*SERIES, start))
     replaced = F.lead(second).over(Window.partitionBy(*SERIES, start, "feed").orderBy(second))

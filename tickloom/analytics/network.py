@@ -113,7 +113,8 @@ def currency_values(accepted: DataFrame, main: str = MAIN_CURRENCY) -> DataFrame
     levels = ticks.groupBy(*_LINK, "mid").agg(F.count("*").alias("ticks"))
     links = with_median_mid(levels, _LINK).select(*_LINK, "median").distinct()
     log_rate = F.log(F.col("median").cast("double"))
-    return _per_period(links, log_rate, -log_rate, solve, "hour_ts", "currency string, value double")
+    columns = "currency string, value double"
+    return _per_period(links, log_rate, -log_rate, solve, "hour_ts", columns)
 
 
 def _spot_ticks(accepted: DataFrame, period: int) -> DataFrame:
@@ -134,7 +135,7 @@ def _per_period(
     period_name: str,
     columns: str,
 ) -> DataFrame:
-    """Solve each period's network. `onward` weighs a link from base to counter, `back` in reverse."""
+    """Solve each period's network. A link weighs `onward` from base to counter, else `back`."""
     schema = StructType.fromDDL(f"{period_name} timestamp, {columns}")
     arrow_schema = to_arrow_schema(schema)
 

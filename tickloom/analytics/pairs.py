@@ -23,12 +23,13 @@ def triangles(bars: DataFrame) -> DataFrame:
     currency that is quoted against all others is thus never expanded against itself.
     """
     moment = ["tenor", "minute"]
-    pairs_of = {end: F.count("*").over(Window.partitionBy(*moment, end)) for end in ("base", "counter")}
+    base_pairs = F.count("*").over(Window.partitionBy(*moment, "base"))
+    counter_pairs = F.count("*").over(Window.partitionBy(*moment, "counter"))
     closes = materialized(
         as_pairs(bars.where(F.col("close") > 0))
         .select(*moment, "instrument", "base", "counter", "close")
         .repartition(*moment)
-        .withColumn("from_base", pairs_of["base"] <= pairs_of["counter"])
+        .withColumn("from_base", base_pairs <= counter_pairs)
     )
 
     def leg(via_end: str, name: str) -> DataFrame:

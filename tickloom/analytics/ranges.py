@@ -1,4 +1,4 @@
-"""Bars cut by price movement: a bar ends once its high and low are a set fraction of its open apart.
+"""Bars cut by price movement: a bar ends once its range reaches a set fraction of its open.
 
 Where a bar starts depends on where the previous one ended, so a series looks sequential. It is run
 in parallel by cutting it into chunks of a fixed number of ticks:
@@ -115,7 +115,8 @@ def _exits(price: np.ndarray, needed: np.ndarray) -> list[list[int]]:
 
     high, low = np.maximum.accumulate(price), np.minimum.accumulate(price)
     span_before = np.concatenate([[-1], (high - low)[:-1]])
-    # A bar that survives the first tick opened below twice its price, so needs under twice its range.
+    # A bar that survives the first tick opened below twice that tick's price, so it is over by the
+    # time the chunk spans twice the range that tick needs.
     exits = np.flatnonzero((high - low > span_before) & (span_before < 2 * needed[0]))
     return [[0, 0, *state_from(0)], *([high[at], low[at], *state_from(at + 1)] for at in exits)]
 

@@ -23,6 +23,8 @@ from tickloom.streaming.service import ServiceOptions, finish, serve
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PLAN_MODULES = (intake, publishing, streams, stored, quality, series, dealing, learning)
+# Where the two quote feeds serve their lines unless others are named.
+_USUAL_FEEDS = [("localhost", 9007), ("localhost", 9008)]
 
 
 def named_queries() -> dict[str, Query]:
@@ -116,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--max-lag", type=int, help="seconds that one inbox may hold the others up")
 
     sub = command("live", _live, "run the service on text sockets and print each minute's reports")
-    sub.add_argument("feeds", nargs="+", type=_address, metavar="HOST:PORT")
+    sub.add_argument("feeds", nargs="*", type=_address, default=_USUAL_FEEDS, metavar="HOST:PORT")
 
     sub = command("replay-capture", _replay_capture, "replay a recorded session in one batch")
     sub.add_argument("main", help="the main recorder's lines")

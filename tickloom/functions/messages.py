@@ -11,36 +11,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _body(line: Column, separator: str) -> Column:
+def body(line: Column, separator: str) -> Column:
+    """The line without its trailing separators."""
     return F.rtrim(line, F.lit(separator))
 
 
-def _pattern(separator: str) -> str:
-    return re.escape(separator)
-
-
 def is_blank(line: Column, separator: str) -> Column:
     """Whether the line holds separators only, which makes it well formed but without tags."""
-    return F.coalesce((line != "") & (_body(line, separator) == ""), F.lit(False))
+    return F.coalesce((line != "") & (body(line, separator) == ""), F.lit(False))
 
 
 def has_tags(line: Column, separator: str) -> Column:
     """Whether the line is well formed and not blank."""
-    gap = _pattern(separator)
+    gap = re.escape(separator)
     bad_token = f"{gap}[^={gap}]*+=*+{gap}"
-    framed = F.concat(F.lit(separator), _body(line, separator), F.lit(separator))
+    framed = F.concat(F.lit(separator), body(line, separator), F.lit(separator))
     return line.isNotNull() & ~framed.rlike(bad_token)
 
 
 def tokens(line: Column, separator: str) -> Column:
     """The tokens of a line that has tags, in order."""
-    return F.split(_body(line, separator), _pattern(separator))
+    return F.split(body(line, separator), re.escape(separator))
+
+
+def layout(line: Column, separator: str) -> Column:
+    """The line with its values taken out, which leaves the tags and the separators."""
+    return F.regexp_replace(line, f"=[^{re.escape(separator)}]*+", "")
 
 
 def tags(line: Column, separator: str) -> Column:
     """The tag of each of a line's `tokens`."""
-    gap = _pattern(separator)
-    return F.split(F.regexp_replace(_body(line, separator), f"=[^{gap}]*+", ""), gap)
+    return F.split(layout(body(line, separator), separator), re.escape(separator))
 
 
 def token_tag(token: Column) -> Column:

@@ -19,6 +19,7 @@ _PACKET = ["feed", "second_ts"]
 _PRICES = "instrument string, tenor string, minute timestamp, " + ", ".join(
     f"{name} {MID}" for name in OHLC
 )
+_CHANGES = f"{_PRICES}, action string, old_close {MID}"
 
 
 class BarBackfill:
@@ -33,7 +34,7 @@ class BarBackfill:
         self.dialect = dialect
         self.quotes = Table(spark, f"{folder}/main_quotes", schemas.TICKS)
         self.bars = Table(spark, f"{folder}/bars", _PRICES)
-        self.changes = Table(spark, f"{folder}/changes", f"{_PRICES}, action string, old_close {MID}")
+        self.changes = Table(spark, f"{folder}/changes", _CHANGES)
 
     def build(self, main: DataFrame) -> None:
         """Store the history of the main capture alone."""

@@ -34,9 +34,9 @@ class BarStore:
     """A stored bar history together with the current-bar table.
 
     Accepted time never falls, so a load can change no stored bar but each series' current one, and
-    that bar's `ts` is also the mark for the stale rule. A load therefore reads the current bars only.
-    It writes one version with two parts, so both change at once: `is_current=false` appends the bars
-    it closed to the history, and `is_current=true` replaces the current-bar table.
+    that bar's `ts` is also the mark for the stale rule. A load therefore reads the current bars
+    only. It writes one version with two parts, so both change at once: `is_current=false` appends
+    the bars it closed to the history, and `is_current=true` replaces the current-bar table.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -66,7 +66,7 @@ class BarStore:
         self._load(ticks, _highest_seq(ticks))
 
     def load_hours(self, drop_folder: str) -> None:
-        """Apply the hours of a `write_hourly_drops` folder that are not loaded yet, oldest first."""
+        """Apply the hours of a `write_hourly_drops` folder that are still due, oldest first."""
         drops = self.spark.read.schema(f"{schemas.TICKS}, hour bigint").parquet(drop_folder)
         for hour, through in sorted(drops.groupBy("hour").agg(F.max("seq")).collect()):
             self._load(drops.where(F.col("hour") == hour), through)
@@ -99,7 +99,8 @@ class CurveStore:
     def start_from(self, saved_curves: DataFrame, saved_bars: DataFrame) -> None:
         """Begin with what an earlier run saved, unless the store is already in use."""
         if self.curves.latest_version() is None:
-            self._commit(saved_curves.withColumn("action", F.lit("kept")), saved_bars, BEFORE_EVERY_SEQ)
+            curves = saved_curves.withColumn("action", F.lit("kept"))
+            self._commit(curves, saved_bars, BEFORE_EVERY_SEQ)
 
     def load(self, ticks: DataFrame) -> None:
         """Upsert ticks into the curves point by point. Loads must come in arrival order."""

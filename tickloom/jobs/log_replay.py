@@ -9,12 +9,15 @@ from tickloom.operators.curves import curves_of_bars
 from tickloom.operators.packets import EMPTY, line_packets
 from tickloom.operators.quotes import validate
 from tickloom.operators.rejects import ACCEPTED, JUDGED_COLUMNS, accepted_quotes, with_outcome
+from tickloom.operators.scan import SLICE
 from tickloom.scratch import cached
 from tickloom.session import concurrently
 from tickloom.sinks.reports import BAR_LAYOUT, CURVE_LAYOUT, Report
 from tickloom.sinks.tables import Table
 from tickloom.sources.logs import LOG_LINES, read_log_folder
 
+_LINES_PER_SLICE = 100_000
+
 
 class LogReplay:
     """Keeps both closing reports and the rejected lines in one folder; each run replaces them.
@@ -31,7 +34,10 @@ class LogReplay:
 
     def run(self, log_folder: str) -> None:
         """Replay all logs of `log_folder` in the order in which they were closed."""
-        packets = validate(line_packets(read_log_folder(self.spark, log_folder), self.dialect))
+        # Many logs can close at one instant, so slices follow the gapless `seq` instead of time.
+        lines = read_log_folder(self.spark, log_folder)
+        lines = lines.withColumn(SLICE, F.floor(F.col("seq") / _LINES_PER_SLICE))
+        packets = validate(line_packets(lines, self.dialect))
         with (
             cached(packets.select(*JUDGED_COLUMNS, "file_id", "line_no", "line")) as packets,
             cached(with_outcome(packets)) as outcomes,

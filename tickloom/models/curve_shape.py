@@ -49,9 +49,9 @@ def estimate_three_month(bars: DataFrame, hold_out_every: int = 5) -> DataFrame:
     """An `estimate` of the 3M close for every instrument and minute with a spot and a 1Y close.
 
     With one interest rate for all terms, the 3M point would lie a quarter of the way from spot to
-    1Y in log terms. Each instrument's curve bends away from that by a fairly steady amount, which is
-    learned as a median so that bad prices do not move it. Minutes of the hour that are a multiple of
-    `hold_out_every` are `held_out` from learning.
+    1Y in log terms. Each instrument's curve bends away from that by a fairly steady amount, which
+    is learned as a median so that bad prices do not move it. Minutes of the hour that are a
+    multiple of `hold_out_every` are `held_out` from learning.
     """
 
     def close_of(tenor: str) -> Column:

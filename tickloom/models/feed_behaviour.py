@@ -23,9 +23,10 @@ def hourly_profiles(ticks: DataFrame, min_rows: int = 20, slow: int = SECOND //
     """Per feed and arrival hour with enough rows: the shares that are invalid, stale and slow."""
     marked = mark_stale(ticks.withColumn("ts", F.when(is_valid_tick(), F.col("ts"))))
     faults = (F.isnull("ts"), F.col("stale"), micros_between("ts", "recv_ts") > slow)
-    shares = ((F.count_if(fault) / F.count("*")).alias(name) for fault, name in zip(faults, _SHARES))
+    rows = F.count("*")
+    shares = ((F.count_if(fault) / rows).alias(name) for fault, name in zip(faults, _SHARES))
     hours = marked.groupBy("feed", floor_to("recv_ts", HOUR).alias("hour_ts"))
-    profiles = hours.agg(F.count("*").alias("rows"), *shares)
+    profiles = hours.agg(rows.alias("rows"), *shares)
     return profiles.where(F.col("rows") >= min_rows).drop("rows")
 
 
@@ -61,7 +62,8 @@ def price_leadership(
     how far it moved its series' mid in the direction that the series took over the whole period. A
     feed that is first with a move earns credit; one that repeats it earns none, and one that drags
     the price back loses some. `contribution` is the net credit over the instrument's total, and
-    `discovery_share` is the same without negative parts. Moves beyond `max_move` count as bad prices.
+    `discovery_share` is the same without negative parts. Moves beyond `max_move` are taken for
+    bad prices and ignored.
     """
     mid = F.col("mid").cast("double")
     previous = {"previous": highest(F.struct("seq", mid.alias("mid")))}

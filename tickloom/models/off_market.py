@@ -1,7 +1,7 @@
 """Scoring ticks as off the market, learned from a desk's verdicts.
 
-A bad price shows against the quotes just before it, so every feature compares a tick with the recent
-mids of its series. Features are relative and logarithmic, which lets one model serve all series.
+A bad price shows against the quotes just before it, so every feature compares a tick with the
+recent mids of its series. Features are relative and logarithmic, so one model serves all series.
 """
 
 from pyspark.ml.classification import LogisticRegression

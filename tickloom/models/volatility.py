@@ -1,4 +1,4 @@
-"""Volatility clusters in time: forecasting the next move, and telling calm from turbulent spells."""
+"""Volatility clusters in time: forecasting the next move, and finding turbulent spells."""
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -87,8 +87,8 @@ def label_regimes(
 
     A bar's `activity` is the typical one-minute move of its instrument, over all tenors, within
     `reach_minutes` either side. The `threshold` is the split of an instrument's activities with the
-    greatest variance between the two classes (Otsu, 1979). It is null, and all bars are calm, unless
-    both classes have `min_bars` and their levels differ by the factor `min_contrast`.
+    greatest variance between the two classes (Otsu, 1979). It is null, and all bars are calm,
+    unless both classes have `min_bars` and their levels differ by the factor `min_contrast`.
     """
     activity = F.avg("last_move").over(_instrument_minutes(-reach_minutes, reach_minutes))
     measured = materialized(

@@ -37,24 +37,37 @@ def decode(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
 def assemble(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """One packet per feed and arrival second, with the last value of every tag in `fields`.
 
-    Also works on a stream that has a watermark on `recv_ts`.
+    A line hides every earlier line with the same tags. So a second is first cut down to its last
+    line per layout of tags, which leaves a handful however busy the feed is.
+
+    Also works on a stream that has a watermark on `recv_ts`. Lines are dropped by a generator for
+    that reason: a filter would move below the watermark and hide them from it.
     """
+    line, separator = F.col("line"), dialect.separator
+    usable = F.when(messages.has_tags(line, separator), F.array(messages.body(line, separator)))
     latest = [F.max("seq").alias("seq"), F.max("recv_ts").alias("recv_ts")]
-    tags = (
-        decode(lines, dialect)
-        .groupBy(_arrival_second(), "feed", "tag", F.window("recv_ts", "1 second"))
-        .agg(
-            *latest,
-            F.count_if(F.col("pos") == 0).alias("lines_opened"),
-            F.max_by("value", F.struct("seq", "pos")).alias("value"),
-        )
+    layout = messages.layout(line, separator).alias("layout")
+    layouts = (
+        lines.select(*ARRIVAL, F.explode(usable).alias("line"))
+        .groupBy(_arrival_second(), "feed", F.window("recv_ts", "1 second"), layout)
+        .agg(*latest, F.count("*").alias("line_count"), F.max_by(line, "seq").alias("line"))
     )
-    packets = tags.groupBy("second_ts", "feed", "window").agg(
+    in_order = F.sort_array(F.collect_list(F.struct("seq", line)))["line"]
+    packets = layouts.groupBy("second_ts", "feed", "window").agg(
         *latest,
-        F.sum("lines_opened").alias("line_count"),
-        F.map_from_entries(F.collect_list(F.struct("tag", "value"))).alias("fields"),
+        F.sum("line_count").alias("line_count"),
+        F.array_join(in_order, separator).alias("line"),
+    )
+
+    tags = F.col("tags")
+    newest_tokens = F.filter(
+        F.reverse(messages.tokens(line, separator)),
+        lambda _, place: F.array_position(tags, F.get(tags, place)) == place + 1,
     )
-    return packets.select(*ARRIVAL, "second_ts", "line_count", "fields")
+    values = F.transform(newest_tokens, messages.token_value)
+    fields = F.map_from_arrays(F.array_distinct(tags), values).alias("fields")
+    newest_first = packets.withColumn("tags", F.reverse(messages.tags(line, separator)))
+    return newest_first.select(*ARRIVAL, "second_ts", "line_count", fields)
 
 
 def map_packets(packets: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:

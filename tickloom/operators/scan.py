@@ -29,10 +29,10 @@ def slice_width(spark: SparkSession) -> int:
     8 partitions, 36 seconds with 200, and one second from 7,200 on.
     """
     seconds = spark.conf.get(SLICE_SECONDS, None)
-    if seconds is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        seconds = _SPAN_OVER_ALL_PARTITIONS // SECOND // partitions
-    return max(int(seconds), 1) * SECOND
+    if seconds is not None:
+        return max(round(float(seconds) * SECOND), 1)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(_SPAN_OVER_ALL_PARTITIONS // partitions, SECOND)
 
 
 def sliced(rows: DataFrame) -> DataFrame:

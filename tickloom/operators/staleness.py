@@ -35,7 +35,8 @@ def drop_stale(quotes: DataFrame, since: DataFrame | None = None) -> DataFrame:
 
 def with_previous_accepted(quotes: DataFrame, *payload: str) -> DataFrame:
     """Add `previous`: `ts`, `seq` and `payload` of the series' last accepted quote before each."""
-    return running(quotes, SERIES, {"previous": highest(acceptance_rank(*payload))}, inclusive=False)
+    previous = highest(acceptance_rank(*payload))
+    return running(quotes, SERIES, {"previous": previous}, inclusive=False)
 
 
 def last_accepted(quotes: DataFrame) -> DataFrame:

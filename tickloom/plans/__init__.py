@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder. Each takes `(spark, data_dir)` and returns a DataFrame.
 
-Where SQL can state a query's result, the DuckDB text stands beside it as `<NAME>_SQL`. It is written
-for clarity, with whole-series windows and plain joins, and the tests compare the query with it.
+Where SQL can state a query's result, the DuckDB text stands beside it as `<NAME>_SQL`. It is
+written for clarity, with whole-series windows and plain joins; the tests compare the query with it.
 Queries that store something do so in a new folder of the shared scratch space.
 """

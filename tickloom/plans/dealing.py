@@ -8,7 +8,7 @@ from tickloom.scratch import new_folder
 from tickloom.sinks.tables import Table
 from tickloom.sources.tables import read_table
 
-_TERMS = "(VALUES ('SPOT', 0), ('1M', 30), ('2M', 60), ('3M', 90), ('1Y', 360)) AS term(tenor, days)"
+_TERMS = "(VALUES ('SPOT', 0), ('1M', 30), ('2M', 60), ('3M', 90), ('1Y', 360)) term(tenor, days)"
 
 
 def spread_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The tables, and the stages of the tick table, that most queries start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.bars import minute_bars
 from tickloom.operators.quotes import valid_quotes
 from tickloom.operators.staleness import drop_stale
-from tickloom.scratch import new_folder
+from tickloom.scratch import temporary_folder
 from tickloom.session import spread
 from tickloom.sources.logs import write_log_folder
 from tickloom.sources.tables import read_table
@@ -46,8 +49,9 @@ def standby_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "standby_lines")
 
 
-def log_folder(spark: SparkSession, data_dir: str) -> str:
-    """The path of a new log folder that holds the shipped logs as text files."""
-    folder = new_folder(spark, "logs")
-    write_log_folder(read_table(spark, data_dir, "feed_logs"), folder)
-    return folder
+@contextmanager
+def log_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """The path of a temporary log folder that holds the shipped logs as text files."""
+    with temporary_folder(spark, "logs") as folder:
+        write_log_folder(read_table(spark, data_dir, "feed_logs"), folder.path)
+        yield folder.path

@@ -24,8 +24,9 @@ def _gateway_packets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load shipped log files into a stored table of lines that records their arrival order."""
-    lines = read_log_folder(spark, inputs.log_folder(spark, data_dir))
-    return Table(spark, new_folder(spark, "log-lines"), LOG_LINES).write(lines)
+    table = Table(spark, new_folder(spark, "log-lines"), LOG_LINES)
+    with inputs.log_folder(spark, data_dir) as logs:
+        return table.write(read_log_folder(spark, logs))
 
 
 FEED_INGEST_SQL = f"FROM {sql.LOG_LINES}"
@@ -72,7 +73,8 @@ FIX_DECODE_SQL = f"WITH {sql.decoded(sql.LINES)} SELECT * EXCLUDE (second_ts) FR
 def packet_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tag of every packet: a feed's lines of one second, the last value winning."""
     assembled = packets.assemble(inputs.lines_to_decode(spark, data_dir))
-    return assembled.select(*ARRIVAL, "line_count", F.explode("fields").alias("tag", "value"))
+    # No map is empty; the outer form only keeps Spark from building each one again to check that.
+    return assembled.select(*ARRIVAL, "line_count", F.explode_outer("fields").alias("tag", "value"))
 
 
 PACKET_ASSEMBLE_SQL = f"""

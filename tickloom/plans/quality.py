@@ -97,6 +97,34 @@ FROM (FROM judged WHERE stale) AS late ASOF JOIN accepted AS blocker USING (inst
 GROUP BY ALL"""
 
 
+def series_blackouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks stamped far in the future that shut their series down, and what each cost."""
+    return blind_spots.blackouts(inputs.quotes(spark, data_dir))
+
+
+SERIES_BLACKOUTS_SQL = f"""
+WITH {sql.TICK_STAGES}
+SELECT blocker.seq, blocker.feed, blocker.recv_ts, blocker.ts, instrument, tenor,
+       count(*) AS blocked_ticks, max(late.recv_ts) AS blocked_until
+FROM (FROM judged WHERE stale) AS late ASOF JOIN accepted AS blocker USING (instrument, tenor, seq)
+WHERE blocker.ts > blocker.recv_ts + INTERVAL 1 MINUTE GROUP BY ALL"""
+
+
+def feed_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each instrument's bars rest on each feed: which it joins, closes or makes alone."""
+    return feeds.dependence(inputs.accepted(spark, data_dir))
+
+
+FEED_DEPENDENCE_SQL = f"""
+WITH {sql.TICK_STAGES},
+suppliers AS (
+    SELECT instrument, tenor, minute, list(DISTINCT feed) AS feeds, arg_max(feed, seq) AS closer
+    FROM accepted GROUP BY ALL)
+SELECT feed, instrument, count(*) AS bars, count(*) FILTER (feed = closer) AS closed,
+       count(*) FILTER (feeds = [feed]) AS alone
+FROM (SELECT *, unnest(feeds) AS feed FROM suppliers) GROUP BY ALL"""
+
+
 def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a feed keeps sending the same bid and ask."""
     return feeds.frozen_runs(inputs.quotes(spark, data_dir))

@@ -11,7 +11,7 @@ from tickloom.jobs.incremental import BarStore, CurveStore, write_hourly_drops
 from tickloom.jobs.log_replay import LogReplay
 from tickloom.market import OHLC, POINTS, SERIES
 from tickloom.plans import inputs, sql
-from tickloom.scratch import new_folder
+from tickloom.scratch import new_folder, temporary_folder
 from tickloom.sources.tables import read_table, table_path
 
 _BAR = (*SERIES, "minute", *OHLC, "ticks")
@@ -28,9 +28,8 @@ def capture_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both recorders into tables and reports; return each bar beside its closing curve."""
     job = CaptureReplay(spark, new_folder(spark, "capture-replay"))
     job.run(table_path(data_dir, "feed_lines"), table_path(data_dir, "standby_lines"))
-    return job.bars.read().join(job.curves.read().select("seq", *POINTS), "seq").select(
-        *_BAR, "seq", *POINTS
-    )
+    curves = job.curves.read().select("seq", *POINTS)
+    return job.bars.read().join(curves, "seq").select(*_BAR, "seq", *POINTS)
 
 
 CAPTURE_REPLAY_SQL = f"""
@@ -42,7 +41,8 @@ FROM bars JOIN curve_updates USING (seq)"""
 def log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the shipped logs; return the lines of the closing bar report and curve report."""
     job = LogReplay(spark, new_folder(spark, "log-replay"))
-    job.run(inputs.log_folder(spark, data_dir))
+    with inputs.log_folder(spark, data_dir) as logs:
+        job.run(logs)
     bars, curves = (
         report.read().select(F.lit(report.layout.name).alias("report"), "line")
         for report in (job.bar_report, job.curve_report)
@@ -111,10 +111,11 @@ FROM {sql.in_utc("saved_curves", "ts")} AS old FULL JOIN new USING (instrument)"
 
 def bar_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ticks into a stored bar history, one arrival hour at a time."""
-    drops = new_folder(spark, "hourly-ticks")
-    write_hourly_drops(inputs.ticks(spark, data_dir), drops)
     store = BarStore(spark, new_folder(spark, "bar-store"))
-    store.load_hours(drops)
+    with temporary_folder(spark, "hourly-ticks") as folder:
+        drops = (folder / "drops").path
+        write_hourly_drops(inputs.ticks(spark, data_dir), drops)
+        store.load_hours(drops)
     return store.history().select(
         *_BAR,
         floor_to("opened_at", HOUR).alias("first_load"),

@@ -38,9 +38,9 @@ def quote_service_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(lambda stream: QuoteService(spark, folder, options).start(stream), recording)
 
     stored = QuoteService(spark, folder)
-    curves = stored.current_curves.read().select("instrument", F.col("ts").alias("curve_ts"), *POINTS)
+    curves = stored.current_curves.read().withColumnRenamed("ts", "curve_ts")
     bars = stored.current_bars.read().select(*SERIES, "accepted", "seq", "ts", *OHLC)
-    return bars.join(curves, "instrument")
+    return bars.join(curves.select("instrument", "curve_ts", *POINTS), "instrument")
 
 
 QUOTE_SERVICE_RESTART_SQL = f"""

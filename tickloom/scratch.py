@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.folders import Folder
+
 _SETTING = "spark.checkpoint.dir"
 _BROADCAST_BYTES = 32 * 2**20
 
@@ -30,6 +32,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A `new_folder` for the length of a block, after which it is removed."""
+    folder = Folder(spark, new_folder(spark, purpose))
+    folder.create()
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 def materialized(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a reliable checkpoint, for a plan that reads them repeatedly."""
     scratch_root(rows.sparkSession)
@@ -45,9 +58,13 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> Da
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached while a block runs several actions on them; lineage covers a loss."""
+    """Keep `rows` cached while a block runs several actions on them; lineage covers a loss.
+
+    The cache is filled first, or concurrent actions would each compute the same partitions.
+    """
     rows = rows.persist()
     try:
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

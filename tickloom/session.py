@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-# Results do not depend on these settings; they only save time.
+# Results do not depend on these settings; they only save time and space.
 _SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

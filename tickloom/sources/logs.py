@@ -16,7 +16,9 @@ from tickloom import schemas
 from tickloom.folders import Folder
 from tickloom.operators.scan import running, total
 
-LOG_LINES = "seq bigint, feed string, recv_ts timestamp, file_id bigint, line_no bigint, line string"
+LOG_LINES = (
+    "seq bigint, feed string, recv_ts timestamp, file_id bigint, line_no bigint, line string"
+)
 
 
 def write_log_folder(logs: DataFrame, folder: str) -> None:

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.folders import Folder
 from tickloom.functions.clock import MINUTE
-from tickloom.scratch import new_folder
+from tickloom.scratch import temporary_folder
 from tickloom.session import spread
 from tickloom.sources.inbox import clock_mark, open_inbox
 
 _ROWS_PER_CORE = 1_000_000
+_ROWS_PER_FILE = 250_000
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,7 @@ def replay(
     instalments = max(min_instalments, math.ceil(rows / capacity))
     span = (last - first) // instalments + 1
 
-    folders = [Folder(spark, new_folder(spark, "replay")) for _ in recordings]
-    for recording, folder in zip(recordings, folders):
+    def write_instalments(recording: Recording, path: str) -> None:
         played = spread(recording.rows)
         if run_out is not None:
             end = F.timestamp_micros(F.lit((last // MINUTE + 1) * MINUTE + run_out))
@@ -59,15 +58,18 @@ def replay(
         elapsed = F.coalesce(F.unix_micros(recording.time) - first, F.lit(0))
         instalment = F.least(F.floor(elapsed / span), F.lit(instalments - 1))
         writer = played.withColumn("instalment", instalment).write.partitionBy("instalment")
-        writer.parquet((folder / "waiting").path)
+        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path)
 
-    streams = [
-        open_inbox(spark, (folder / "inbox").path, recording.rows.schema)
-        for recording, folder in zip(recordings, folders)
-    ]
-    for number in range(instalments):
-        for folder in folders:
-            waiting = folder / "waiting" / f"instalment={number}"
-            if waiting.exists():
-                waiting.move_to(folder / "inbox" / str(number))
-        start(*streams).awaitTermination()
+    with temporary_folder(spark, "replay") as stage:
+        folders = [stage / str(number) for number in range(len(recordings))]
+        streams = []
+        for recording, folder in zip(recordings, folders):
+            write_instalments(recording, (folder / "waiting").path)
+            streams.append(open_inbox(spark, (folder / "inbox").path, recording.rows.schema))
+
+        for number in range(instalments):
+            for folder in folders:
+                waiting = folder / "waiting" / f"instalment={number}"
+                if waiting.exists():
+                    waiting.move_to(folder / "inbox" / str(number))
+            start(*streams).awaitTermination()

@@ -1,8 +1,8 @@
 """Running the service on live feeds, with both reports printed every wall-clock minute.
 
-A socket cannot be read twice, so a recorder first numbers its lines and stores them in an inbox. The
-service reads that inbox like any other and keeps its guarantees. Lines sent while the recorder is
-down are lost.
+A socket cannot be read twice, so a recorder first numbers its lines and stores them in an inbox.
+The service reads that inbox like any other and keeps its guarantees. Lines sent while the recorder
+is down are lost.
 """
 
 import sys

@@ -7,12 +7,15 @@ from tickloom.functions.clock import MINUTE, floor_to, micros_between
 from tickloom.scratch import cached
 from tickloom.streaming.job import BatchwiseJob
 
+_ALERTS = "feed string, silent_from timestamp, resumed_at timestamp"
+_LAST_HEARD = "feed string, recv_ts timestamp, raised boolean"
+
 
 class SilenceAlerts(BatchwiseJob):
     """Watches for gaps of more than `patience` microseconds between a feed's rows.
 
-    As soon as the stream's time shows a feed to be silent, a row without `resumed_at` is appended to
-    `alerts`. When the feed returns, a second row closes it. Any row counts as a sign of life.
+    As soon as the stream's time shows a feed to be silent, a row without `resumed_at` is appended
+    to `alerts`. When the feed returns, a second row closes it. Any row counts as a sign of life.
     """
 
     def __init__(
@@ -20,10 +23,8 @@ class SilenceAlerts(BatchwiseJob):
     ) -> None:
         super().__init__(spark, folder, every)
         self.patience = patience
-        self.alerts = self.output(
-            "alerts", "feed string, silent_from timestamp, resumed_at timestamp"
-        )
-        self._last_heard = self.state("last_heard", "feed string, recv_ts timestamp, raised boolean")
+        self.alerts = self.output("alerts", _ALERTS)
+        self._last_heard = self.state("last_heard", _LAST_HEARD)
 
     def silences(self) -> DataFrame:
         """One row per silence so far; `resumed_at` is null while it lasts."""
@@ -45,7 +46,7 @@ class SilenceAlerts(BatchwiseJob):
         with cached(gaps) as gaps:
             now = gaps.agg(F.max("recv_ts")).scalar()
             silent = micros_between("recv_ts", F.coalesce("resumed_at", now)) > self.patience
-            gaps = gaps.where(F.isnotnull("feed")).withColumn("silent", silent)
+            gaps = gaps.where(F.isnotnull("feed")).withColumn("silent", silent | F.col("raised"))
             news = gaps.where(F.col("silent") & (F.isnotnull("resumed_at") | ~F.col("raised")))
             self.alerts.write(news.withColumnRenamed("recv_ts", "silent_from"), batch_id)
             latest = gaps.where(F.isnull("resumed_at")).withColumn("raised", F.col("silent"))
