@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, dec, frame, rows_of, tick
 from tickloom import schemas
-from tickloom.functions.clock import parse_quote_time
+from tickloom.functions.clock import parse_lenient_quote_time, parse_quote_time
 from tickloom.functions.prices import parse_price
 from tickloom.market import Dialect
 from tickloom.operators.packets import assemble, decode, line_packets, map_packets, second_packets
-from tickloom.operators.quotes import extract, validate, with_mid
+from tickloom.operators.quotes import extract, validate, validated_packets, with_mid
 
 HEAD = "52=20141216-10:00:01.000 A55=EURUSD A911=SPOT"
 PRICES = "A188_0=1.2000 A190_0=1.2002"
@@ -128,6 +128,19 @@ def test_times_must_be_real_and_complete(spark):
     assert parsed(spark, parse_quote_time, expected) == expected
 
 
+def test_lenient_times_roll_over_and_count_milliseconds(spark):
+    good = {
+        "20141216-10:00:01.123Z": 1.123,
+        "20141216-10:00:01.5": 1.005,
+        "20141216-10:00:01.123456": 124.456,
+        "20141146-9:59:61.000": 1,
+        "20150015-34:0:0.0": 0,
+    }
+    bad = ["20141216-10:00:01", "20141216T10:00:01.000", "soon", ""]
+    expected = {text: at(seconds) for text, seconds in good.items()} | dict.fromkeys(bad)
+    assert parsed(spark, parse_lenient_quote_time, expected) == expected
+
+
 def test_the_mid_is_exact_at_both_ends_of_the_range(spark):
     largest = "9999999999.99999999"
     ticks = [tick(1, 0, largest), tick(2, 0, 0, "0.00000001"), tick(3, 0, -1, 0), (4, "A", at(0))]
@@ -167,6 +180,17 @@ def test_a_dialect_can_change_the_separator_and_tags(spark, separator):
     assert rows_of(quotes, "instrument", "ask") == [("EUR USD", dec(1.2002))]
 
 
+def test_a_dialect_can_turn_off_the_merge_and_forgive_times(spark):
+    rows = [(1, "A", at(0), QUOTE.replace(".000", ".000Z")), (2, "A", at(0), QUOTE)]
+    lines = frame(spark, rows, schemas.LINES)
+    for dialect, expected in (
+        (Dialect(), [(2, "valid")]),
+        (Dialect(quote_per_line=True), [(1, "bad_time"), (2, "valid")]),
+        (Dialect(quote_per_line=True, lenient_time=True), [(1, "valid"), (2, "valid")]),
+    ):
+        assert rows_of(validated_packets(lines, dialect), "seq", "verdict") == expected
+
+
 @pytest.mark.parametrize("separator", ["", "=", ", "])
 def test_a_dialect_refuses_an_unusable_separator(separator):
     with pytest.raises(ValueError):

@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tickloom.cli import named_queries
+from tickloom.session import concurrently
 
 _STATED = {
     name: (query, statement)
@@ -14,9 +15,11 @@ _STATED = {
 }
 
 
-@pytest.mark.parametrize("market", ["recorded_market", "awkward_market"])
 @pytest.mark.parametrize("name", _STATED)
-def test_query_matches_its_sql(spark, request, name, market):
+def test_query_matches_its_sql(spark, recorded_market, awkward_market, name):
     query, statement = _STATED[name]
-    data_dir = request.getfixturevalue(market)
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    concurrently(
+        spark,
+        lambda: assert_matches_sql(query(spark, recorded_market), statement, recorded_market),
+        lambda: assert_matches_sql(query(spark, awkward_market), statement, awkward_market),
+    )

@@ -7,8 +7,8 @@ from tickloom.functions import messages
 from tickloom.functions.clock import HOUR, floor_to
 from tickloom.market import QUOTE_TEXTS, STANDARD, Dialect
 from tickloom.operators.packets import EMPTY, MALFORMED, line_packets, merge_seconds
-from tickloom.operators.quotes import FAULTS, VALID, validate
-from tickloom.operators.rejects import ACCEPTED, JUDGED_COLUMNS, STALE, with_outcome
+from tickloom.operators.quotes import FAULTS, JUDGED_COLUMNS, VALID, validate, validate_lines
+from tickloom.operators.rejects import ACCEPTED, STALE, with_outcome
 from tickloom.scratch import materialized
 
 
@@ -20,7 +20,7 @@ def funnel(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
         "blank": F.count_if(F.col("defect") == EMPTY),
     }
     tallies = (count.alias(name) for name, count in line_counts.items())
-    packets = validate(merge_seconds(line_packets(lines, dialect), *tallies))
+    packets = validate(merge_seconds(line_packets(lines, dialect), *tallies), dialect)
     outcomes = with_outcome(materialized(packets.select(*JUDGED_COLUMNS, *line_counts)))
     outcome = F.col("outcome")
     return outcomes.groupBy("feed", floor_to("recv_ts", HOUR).alias("hour_ts")).agg(
@@ -34,12 +34,12 @@ def merge_loss(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """Per feed: the quotes that merging by second rescues, spoils, alters or overwrites."""
     valid, texts = F.col("verdict") == VALID, F.struct(*QUOTE_TEXTS)
     packets = merge_seconds(
-        validate(line_packets(lines, dialect)),
+        validate_lines(lines, dialect),
         F.count_if(valid).alias("valid_lines"),
         F.max_by(texts, F.when(valid, F.col("seq"))).alias("last_valid_line"),
     )
     valid_lines = F.col("valid_lines")
-    feeds = validate(packets).groupBy("feed")
+    feeds = validate(packets, dialect).groupBy("feed")
     return feeds.agg(
         F.count_if(F.isnull("defect")).alias("packets"),
         F.count_if(valid).alias("valid_packets"),

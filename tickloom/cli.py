@@ -37,8 +37,12 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def _dialect(args: argparse.Namespace) -> Dialect:
+    return Dialect(args.separator, lenient_time=args.lenient_time, quote_per_line=args.no_merge)
+
+
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = ServiceOptions(args.every, Dialect(args.separator), max_lag_seconds=args.max_lag)
+    options = ServiceOptions(args.every, _dialect(args), max_lag_seconds=args.max_lag)
     if args.finish:
         finish(spark, args.inboxes, args.output, options)
     else:
@@ -48,25 +52,25 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     feeds = [read_socket(spark, f"{host}:{port}", host, port) for host, port in args.feeds]
-    options = ServiceOptions("1 second", Dialect(args.separator))
+    options = ServiceOptions("1 second", _dialect(args))
     serve_live(feeds, wall_clock(spark), args.output, options)
     spark.streams.awaitAnyTermination()
 
 
 def _replay_capture(spark: SparkSession, args: argparse.Namespace) -> None:
-    CaptureReplay(spark, args.output, Dialect(args.separator)).run(args.main, args.standby)
+    CaptureReplay(spark, args.output, _dialect(args)).run(args.main, args.standby)
 
 
 def _replay_logs(spark: SparkSession, args: argparse.Namespace) -> None:
-    LogReplay(spark, args.output, Dialect(args.separator)).run(args.log_folder)
+    LogReplay(spark, args.output, _dialect(args)).run(args.log_folder)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
-    QuoteArchive(spark, args.output, Dialect(args.separator)).run(args.lines)
+    QuoteArchive(spark, args.output, _dialect(args)).run(args.lines)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = BarBackfill(spark, args.output, Dialect(args.separator))
+    job = BarBackfill(spark, args.output, _dialect(args))
     main_lines = read_lines(spark, args.main)
     if job.bars.latest_version() is None:
         job.build(main_lines)
@@ -107,6 +111,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--output", required=True, help="the folder to write to")
         if decodes:
             sub.add_argument("--separator", default=STANDARD.separator, help="between two tags")
+            sub.add_argument("--lenient-time", action="store_true", help="accept sloppy times")
+            sub.add_argument("--no-merge", action="store_true", help="take each line as a quote")
         return sub
 
     sub = command("serve", _serve, "run the service on inbox folders of raw lines")

@@ -13,6 +13,7 @@ DAY = 24 * HOUR
 # How messages write a quote time. The shape pins down what the parser alone would let through.
 _QUOTE_TIME_FORMAT = "yyyyMMdd-HH:mm:ss.SSS"
 _QUOTE_TIME_SHAPE = r"\A(?!0000)\d{8}-\d\d:\d\d:\d\d\.\d{1,3}\z"
+_LENIENT_TIME_SHAPE = r"\A(?!0000)(\d{4})(\d\d)(\d\d?)-(\d\d?):(\d\d?):(\d\d?)\.(\d{1,9})"
 
 
 def shifted(time: Column | str, micros: Column | int) -> Column:
@@ -58,6 +59,22 @@ def parse_quote_time(text: Column) -> Column:
     return F.when(text.rlike(_QUOTE_TIME_SHAPE), instant)
 
 
+def parse_lenient_quote_time(text: Column) -> Column:
+    """Like `parse_quote_time`, but fields that are out of range roll over into the next larger.
+
+    The fraction counts milliseconds, however many digits it has, and text after it is ignored.
+    """
+    year, month, day, hours, minutes, seconds, millis = (
+        F.regexp_extract(text, _LENIENT_TIME_SHAPE, group).try_cast("bigint")
+        for group in range(1, 8)
+    )
+    new_year = F.make_date(year.cast("int"), F.lit(1), F.lit(1))
+    days = F.unix_date(F.add_months(new_year, (month - 1).cast("int"))) + day - 1
+    return F.timestamp_micros(
+        days * DAY + hours * HOUR + minutes * MINUTE + seconds * SECOND + millis * 1_000
+    )
+
+
 def minute_label(time: Column | str) -> Column:
     """The minute of `time` as reports print it, such as `Tue Mar 04 09:05:00 UTC 2025`."""
     date, minute = utc_date(time), minute_of(time, DAY)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.functions.clock import utc_date
 from tickloom.market import ARRIVAL, QUOTE, STANDARD, Dialect
-from tickloom.operators.packets import EMPTY, line_packets
-from tickloom.operators.quotes import VALID, validate, with_mid
+from tickloom.operators.packets import EMPTY
+from tickloom.operators.quotes import VALID, validate_lines, with_mid
 from tickloom.operators.staleness import mark_stale
 from tickloom.scratch import cached
 from tickloom.session import spread
@@ -34,7 +34,7 @@ class QuoteArchive:
         """Archive or quarantine each line of a capture that is not blank."""
         verdict = F.col("verdict")
         lines = spread(read_lines(self.spark, lines_path))
-        judged = validate(line_packets(lines, self.dialect)).select(
+        judged = validate_lines(lines, self.dialect).select(
             *ARRIVAL, *QUOTE, verdict, F.when(verdict != VALID, F.col("line")).alias("line")
         )
         with cached(judged) as judged:

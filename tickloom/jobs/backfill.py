@@ -8,8 +8,7 @@ from tickloom.functions.clock import SECOND, floor_to
 from tickloom.market import MID, OHLC, SERIES, STANDARD, Dialect
 from tickloom.operators.bars import minute_bars
 from tickloom.operators.captures import recovered_lines
-from tickloom.operators.packets import second_packets
-from tickloom.operators.quotes import extract, validate, with_mid
+from tickloom.operators.quotes import extract, validated_packets, with_mid
 from tickloom.operators.staleness import drop_stale
 from tickloom.scratch import cached
 from tickloom.sinks.tables import Table
@@ -57,7 +56,7 @@ class BarBackfill:
         return changes.select(*_BAR, "action", *OHLC, "old_close")
 
     def _quotes_of(self, lines: DataFrame) -> DataFrame:
-        return extract(validate(second_packets(lines, self.dialect)))
+        return extract(validated_packets(lines, self.dialect))
 
 
 def bar_changes(old: DataFrame, new: DataFrame) -> DataFrame:

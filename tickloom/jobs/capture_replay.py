@@ -7,9 +7,8 @@ from tickloom.market import STANDARD, Dialect
 from tickloom.operators.bars import minute_bars
 from tickloom.operators.captures import recovered_lines
 from tickloom.operators.curves import running_curves
-from tickloom.operators.packets import second_packets
-from tickloom.operators.quotes import validate
-from tickloom.operators.rejects import JUDGED_COLUMNS, accepted_quotes, audit, with_outcome
+from tickloom.operators.quotes import validated_packets
+from tickloom.operators.rejects import accepted_quotes, audit, with_outcome
 from tickloom.operators.snapshots import bar_snapshots, bar_states, closing_boundary, with_curves
 from tickloom.scratch import cached
 from tickloom.session import concurrently
@@ -43,8 +42,10 @@ class CaptureReplay:
             self._replay(main.unionByName(recovered))
 
     def _replay(self, lines: DataFrame) -> None:
-        packets = validate(second_packets(lines, self.dialect)).select(*JUDGED_COLUMNS)
-        with cached(packets) as packets, cached(with_outcome(packets)) as outcomes:
+        with (
+            cached(validated_packets(lines, self.dialect)) as packets,
+            cached(with_outcome(packets)) as outcomes,
+        ):
             quotes = self.quotes.write(accepted_quotes(outcomes))
             concurrently(
                 self.spark,

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tickloom.market import STANDARD, Dialect
 from tickloom.operators.bars import latest_bars, minute_bars
 from tickloom.operators.curves import curves_of_bars
-from tickloom.operators.packets import EMPTY, line_packets
-from tickloom.operators.quotes import validate
-from tickloom.operators.rejects import ACCEPTED, JUDGED_COLUMNS, accepted_quotes, with_outcome
+from tickloom.operators.packets import EMPTY
+from tickloom.operators.quotes import JUDGED_COLUMNS, validate_lines
+from tickloom.operators.rejects import ACCEPTED, accepted_quotes, with_outcome
 from tickloom.operators.scan import SLICE
 from tickloom.scratch import cached
 from tickloom.session import concurrently
@@ -37,7 +37,7 @@ class LogReplay:
         # Many logs can close at one instant, so slices follow the gapless `seq` instead of time.
         lines = read_log_folder(self.spark, log_folder)
         lines = lines.withColumn(SLICE, F.floor(F.col("seq") / _LINES_PER_SLICE))
-        packets = validate(line_packets(lines, self.dialect))
+        packets = validate_lines(lines, self.dialect)
         with (
             cached(packets.select(*JUDGED_COLUMNS, "file_id", "line_no", "line")) as packets,
             cached(with_outcome(packets)) as outcomes,

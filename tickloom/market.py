@@ -5,7 +5,14 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a feed writes a quote: the character between tokens and the five tags that count."""
+    """How feeds write their quotes.
+
+    Attributes:
+        separator: The character between tokens.
+        time, instrument, tenor, bid, ask: The five tags that count.
+        lenient_time: Accept sloppy times, such as 30 February or a trailing `Z`.
+        quote_per_line: Every line is a whole quote, so jobs do not merge the lines of a second.
+    """
 
     separator: str = " "
     time: str = "52"
@@ -13,6 +20,8 @@ class Dialect:
     tenor: str = "A911"
     bid: str = "A188_0"
     ask: str = "A190_0"
+    lenient_time: bool = False
+    quote_per_line: bool = False
 
     def __post_init__(self) -> None:
         if len(self.separator) != 1 or self.separator == "=":

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import parse_quote_time
+from tickloom.functions.clock import parse_lenient_quote_time, parse_quote_time
 from tickloom.functions.prices import mid_price, parse_price
-from tickloom.market import ARRIVAL, QUOTE, TENOR_CODES
+from tickloom.market import ARRIVAL, QUOTE, STANDARD, TENOR_CODES, Dialect
+from tickloom.operators.packets import line_packets, second_packets
 
 BAD_TENOR = "bad_tenor"
 BAD_TIME = "bad_time"
@@ -14,15 +15,19 @@ BAD_PRICE = "bad_price"
 VALID = "valid"
 FAULTS = (BAD_TENOR, BAD_TIME, INCOMPLETE, BAD_PRICE)
 
+# What the stale rule and the audit trail need of a validated packet.
+JUDGED_COLUMNS = (*ARRIVAL, *QUOTE, "time_text", "verdict")
 
-def validate(packets: DataFrame) -> DataFrame:
+
+def validate(packets: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """Add the typed `ts`, `bid` and `ask`, and a `verdict`: `VALID` or the first failed check.
 
     Price levels are not judged: zero, negative and crossed quotes are valid.
     """
+    parse_time = parse_lenient_quote_time if dialect.lenient_time else parse_quote_time
     typed = packets.withColumns(
         {
-            "ts": parse_quote_time(F.col("time_text")),
+            "ts": parse_time(F.col("time_text")),
             "bid": parse_price(F.col("bid_text")),
             "ask": parse_price(F.col("ask_text")),
         }
@@ -38,6 +43,17 @@ def validate(packets: DataFrame) -> DataFrame:
     return typed.withColumn("verdict", verdict)
 
 
+def validate_lines(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
+    """Judge every line as a packet of its own, keeping all rows and columns."""
+    return validate(line_packets(lines, dialect), dialect)
+
+
+def validated_packets(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
+    """The packets that `lines` form in this dialect, judged and cut down to `JUDGED_COLUMNS`."""
+    form_packets = line_packets if dialect.quote_per_line else second_packets
+    return validate(form_packets(lines, dialect), dialect).select(*JUDGED_COLUMNS)
+
+
 def extract(validated: DataFrame, *carried: str) -> DataFrame:
     """The typed quotes of the valid packets, with the columns named in `carried`.
 

@@ -11,9 +11,6 @@ from tickloom.operators.staleness import mark_stale
 STALE = "stale"
 ACCEPTED = "accepted"
 
-# What `with_outcome` and `packet_rejects` read of a validated packet.
-JUDGED_COLUMNS = (*ARRIVAL, *QUOTE, "time_text", "verdict")
-
 
 def with_outcome(validated: DataFrame, since: DataFrame | None = None) -> DataFrame:
     """Add `outcome`: the verdict of a broken packet, else `STALE` or `ACCEPTED`.

@@ -122,8 +122,7 @@ STALE_FILTER_SQL = f"WITH {sql.TICK_STAGES} SELECT * EXCLUDE (minute, stale) FRO
 
 def reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line and packet that the service would drop, with the first reason."""
-    merged = packets.second_packets(inputs.lines_to_decode(spark, data_dir))
-    validated = materialized(quotes.validate(merged).select(*rejects.JUDGED_COLUMNS))
+    validated = materialized(quotes.validated_packets(inputs.lines_to_decode(spark, data_dir)))
     return rejects.audit(inputs.lines(spark, data_dir), rejects.with_outcome(validated))
 
 

@@ -72,7 +72,7 @@ bar_snapshots AS (
     ASOF JOIN last_of_instant AS shown
         ON cell.instrument = shown.instrument AND cell.tenor = shown.tenor
         AND snapshot_ts > recv_ts),
-curve_snapshots AS (
+curve_snapshots AS MATERIALIZED (
     FROM (SELECT snapshot_ts, max(seq) AS seq FROM bar_snapshots GROUP BY snapshot_ts, instrument)
     JOIN curve_updates USING (seq)),
 snapshots AS (

@@ -13,6 +13,7 @@ Result = TypeVar("Result")
 # Results do not depend on these settings; they only save time and space.
 _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -17,9 +17,8 @@ from tickloom.functions.clock import MINUTE, SECOND
 from tickloom.market import ARRIVAL, SERIES, STANDARD, Dialect
 from tickloom.operators.bars import latest_bars, minute_bars
 from tickloom.operators.curves import curves_of_bars
-from tickloom.operators.packets import second_packets
-from tickloom.operators.quotes import validate
-from tickloom.operators.rejects import JUDGED_COLUMNS, accepted_quotes, audit, with_outcome
+from tickloom.operators.quotes import validated_packets
+from tickloom.operators.rejects import accepted_quotes, audit, with_outcome
 from tickloom.operators.snapshots import closing_boundary
 from tickloom.scratch import cached
 from tickloom.session import concurrently
@@ -99,7 +98,7 @@ class QuoteService(BatchwiseJob):
 
         dialect, since = self.options.dialect, self.current_bars.before(batch_id)
         with (
-            cached(validate(second_packets(ready, dialect)).select(*JUDGED_COLUMNS)) as packets,
+            cached(validated_packets(ready, dialect)) as packets,
             cached(with_outcome(packets, since)) as outcomes,
         ):
             accepted = accepted_quotes(outcomes)
