@@ -70,7 +70,8 @@ def test_each_boundary_gets_its_own_files_with_cells_left_as_they_are(spark, tmp
         (at(seconds), name, tenor, at(-3_600), *bar, at(0), *curve)
         for seconds, tenor in [(60, "1Y"), (120, "SPOT"), (120, "1Y")]
     ]
-    write_minute_reports(frame(spark, rows, schemas.SNAPSHOTS), str(tmp_path))
+    boundaries = frame(spark, [[at(0)], [at(60)], [at(120)]], "snapshot_ts timestamp")
+    write_minute_reports(frame(spark, rows, schemas.SNAPSHOTS), boundaries, str(tmp_path))
 
     prices = "0.000000005\t9999999999.999999990\t-1.000000000\t0.000000000"
     year, spot = (f"Tue Dec 16 09:00:00 UTC 2014\t{name}\t{t}\t{prices}" for t in ("1Y", "SPOT"))
@@ -79,7 +80,8 @@ def test_each_boundary_gets_its_own_files_with_cells_left_as_they_are(spark, tmp
     assert texts(tmp_path, "reports/bars/**/boundary=201412161002/*.txt") == [
         f"{BAR_HEADER}{year}\n{spot}\n"
     ]
-    assert texts(tmp_path, "reports/curves/**/*.txt") == [f"{CURVE_HEADER}{curve_line}\n"] * 2
+    quoted = f"{CURVE_HEADER}{curve_line}\n"
+    assert texts(tmp_path, "reports/curves/**/*.txt") == [CURVE_HEADER, quoted, quoted]
     read_back = Report(spark, str(tmp_path), BAR_LAYOUT).read()
     assert rows_of(read_back, "snapshot_ts", "line") == [
         (at(60), year),

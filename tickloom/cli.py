@@ -44,7 +44,7 @@ def _dialect(args: argparse.Namespace) -> Dialect:
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     options = ServiceOptions(args.every, _dialect(args), max_lag_seconds=args.max_lag)
     if args.finish:
-        finish(spark, args.inboxes, args.output, options)
+        finish(spark, args.inboxes, args.output, options, max_files=args.max_files)
     else:
         query = serve(spark, args.inboxes, args.output, options, max_files=args.max_files)
         query.awaitTermination()

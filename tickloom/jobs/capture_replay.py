@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
 from tickloom.market import STANDARD, Dialect
+from tickloom.operators import snapshots
 from tickloom.operators.bars import minute_bars
 from tickloom.operators.captures import recovered_lines
 from tickloom.operators.curves import running_curves
 from tickloom.operators.quotes import validated_packets
 from tickloom.operators.rejects import accepted_quotes, audit, with_outcome
-from tickloom.operators.snapshots import bar_snapshots, bar_states, closing_boundary, with_curves
 from tickloom.scratch import cached
 from tickloom.session import concurrently
 from tickloom.sinks.reports import write_minute_reports
@@ -56,6 +56,7 @@ class CaptureReplay:
             )
 
     def _write_reports(self, quotes: DataFrame, lines: DataFrame) -> None:
-        snapshots = with_curves(bar_snapshots(bar_states(quotes), closing_boundary(lines)))
-        with cached(snapshots) as snapshots:
-            write_minute_reports(snapshots, self.folder)
+        until = snapshots.closing_boundary(lines)
+        bars = snapshots.bar_snapshots(snapshots.bar_states(quotes), until)
+        with cached(snapshots.with_curves(bars)) as shown:
+            write_minute_reports(shown, snapshots.all_boundaries(lines), self.folder)

@@ -21,6 +21,12 @@ def closing_boundary(arrivals: DataFrame) -> Column:
     return arrivals.agg(next_boundary(F.max("recv_ts"))).scalar()
 
 
+def all_boundaries(arrivals: DataFrame) -> DataFrame:
+    """Every `snapshot_ts` from the one after the first row of `arrivals` to the closing one."""
+    first, last = next_boundary(F.min("recv_ts")), next_boundary(F.max("recv_ts"))
+    return arrivals.select(F.explode(periods(first, last, MINUTE)).alias("snapshot_ts"))
+
+
 def _replaced_at(keys: Sequence[str], order: str) -> Column:
     return F.lead("shown_from").over(Window.partitionBy(*keys).orderBy(order))
 

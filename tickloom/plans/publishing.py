@@ -72,16 +72,16 @@ CURVE_SNAPSHOTS_SQL = f"""{_SNAPSHOTS}
 SELECT snapshot_ts, instrument, ts, spot, m1, m2, m3, y1, seq FROM curve_snapshots"""
 
 
-def _through_report(rows: DataFrame, layout: Layout) -> DataFrame:
+def _through_report(rows: DataFrame, layout: Layout, data_dir: str) -> DataFrame:
     spark = rows.sparkSession
     report = Report(spark, new_folder(spark, "report"), layout)
-    report.write_boundaries(rows)
+    report.write_boundaries(rows, snapshots.all_boundaries(inputs.ticks(spark, data_dir)))
     return report.read()
 
 
 def ohlc_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bar report of every minute boundary, and read its lines back."""
-    return _through_report(ohlc_snapshots(spark, data_dir), BAR_LAYOUT)
+    return _through_report(ohlc_snapshots(spark, data_dir), BAR_LAYOUT, data_dir)
 
 
 OHLC_REPORT_SQL = f"{_SNAPSHOTS} SELECT snapshot_ts, {sql.BAR_LINE} FROM bar_snapshots"
@@ -90,7 +90,7 @@ OHLC_REPORT_SQL = f"{_SNAPSHOTS} SELECT snapshot_ts, {sql.BAR_LINE} FROM bar_sna
 def curve_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the curve report of every minute boundary, and read its lines back."""
     shown = curve_snapshots(spark, data_dir).withColumnRenamed("ts", "minute")
-    return _through_report(shown, CURVE_LAYOUT)
+    return _through_report(shown, CURVE_LAYOUT, data_dir)
 
 
 CURVE_REPORT_SQL = f"{_SNAPSHOTS} SELECT snapshot_ts, {sql.CURVE_LINE} FROM curve_snapshots"

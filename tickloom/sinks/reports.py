@@ -1,12 +1,12 @@
 """The two tab-separated reports: current bars and current curves.
 
-Cells are never quoted, escaped or trimmed, which the CSV writer cannot promise. Lines are therefore
-put together as text, and the header is set in front of each file's first line.
+Cells are never quoted, escaped or trimmed, which the CSV writer cannot promise. Headers and lines
+are therefore put together as text.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import from_minute_code, minute_code, minute_label
@@ -54,24 +54,32 @@ class Report(Versions):
         super().__init__(spark, f"{folder}/reports/{layout.name}")
         self.layout = layout
 
-    def write_boundaries(self, snapshots: DataFrame, version: int | None = None) -> None:
-        """Write one file per `snapshot_ts`, in a folder named `boundary=<yyyyMMddHHmm>`."""
+    def write_boundaries(
+        self, snapshots: DataFrame, boundaries: DataFrame, version: int | None = None
+    ) -> None:
+        """Write one file per row of `boundaries`, in a folder named `boundary=<yyyyMMddHHmm>`.
+
+        Both inputs have a `snapshot_ts`. A boundary without snapshots gets just the header.
+        """
+        headers = boundaries.withColumn("header", F.lit(self.layout.header))
         # The work lies in printing and in creating files, so the tasks must not be coalesced.
-        lines = (
-            snapshots.withColumn("boundary", minute_code("snapshot_ts"))
+        text = (
+            snapshots.unionByName(headers, allowMissingColumns=True)
+            .withColumn("boundary", minute_code("snapshot_ts"))
             .repartition(self.spark.sparkContext.defaultParallelism, "boundary")
-            .select("boundary", self.layout.line().alias("line"))
+            .sortWithinPartitions("boundary", F.asc_nulls_last("header"), *self.layout.keys)
+            .select("boundary", F.coalesce("header", self.layout.line()))
         )
-        opens_file = F.row_number().over(Window.partitionBy("boundary").orderBy("line")) == 1
-        self._write(lines.select("boundary", self._headed(opens_file)), version)
+        self._write(text, version)
 
     def write_closing(self, rows: DataFrame) -> None:
         """Write one report of `rows`, or just its header, in the folder `boundary=closing`."""
+        header = F.lit(self.layout.header)
         if rows.isEmpty():
-            text = self.spark.range(1).select(F.lit(self.layout.header))
+            text = self.spark.range(1).select(header)
         else:
             opens_file = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS == 0
-            text = rows.select(self.layout.line().alias("line")).select(self._headed(opens_file))
+            text = rows.select(F.concat_ws("\n", F.when(opens_file, header), self.layout.line()))
         self._write(text.withColumn("boundary", F.lit("closing")), None)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -87,21 +95,20 @@ class Report(Versions):
             from_minute_code(boundary).alias("snapshot_ts"), F.col("value").alias("line")
         )
 
-    def _headed(self, opens_file: Column) -> Column:
-        return F.concat_ws("\n", F.when(opens_file, self.layout.header), "line").alias("value")
-
     def _write(self, text: DataFrame, version: int | None) -> None:
         writer = text.write.partitionBy("boundary").option("maxRecordsPerFile", 0)
         self.publish(writer.text, version)
 
 
-def write_minute_reports(snapshots: DataFrame, folder: str, version: int | None = None) -> None:
-    """Write both reports for every boundary of stored snapshots that hold bars beside curves."""
+def write_minute_reports(
+    snapshots: DataFrame, boundaries: DataFrame, folder: str, version: int | None = None
+) -> None:
+    """Write both reports for all `boundaries`, from stored snapshots of bars beside curves."""
     spark = snapshots.sparkSession
     minute = F.col("curve_minute").alias("minute")
     curves = snapshots.select("snapshot_ts", minute, "instrument", *POINTS).distinct()
     concurrently(
         spark,
-        lambda: Report(spark, folder, BAR_LAYOUT).write_boundaries(snapshots, version),
-        lambda: Report(spark, folder, CURVE_LAYOUT).write_boundaries(curves, version),
+        lambda: Report(spark, folder, BAR_LAYOUT).write_boundaries(snapshots, boundaries, version),
+        lambda: Report(spark, folder, CURVE_LAYOUT).write_boundaries(curves, boundaries, version),
     )

@@ -96,6 +96,10 @@ class Progress:
     def __init__(self, job: BatchwiseJob) -> None:
         self._state = job.state("progress", "source string, before bigint, after bigint")
 
+    def latest(self) -> dict[str, int]:
+        """The time that each source had reached when the last batch ran."""
+        return {row.source: row.after for row in self._state.read().collect()}
+
     def advance(self, batch: DataFrame, batch_id: int) -> Reached:
         """Note the `recv_ts` of a batch by its `source`. Collects one row per input stream."""
         earlier = self._state.before(batch_id).withColumn("before", F.col("after"))

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.functions.clock import MINUTE, SECOND
+from tickloom.functions.clock import MINUTE, SECOND, next_boundary
 from tickloom.market import ARRIVAL, SERIES, STANDARD, Dialect
 from tickloom.operators.bars import latest_bars, minute_bars
 from tickloom.operators.curves import curves_of_bars
 from tickloom.operators.quotes import validated_packets
 from tickloom.operators.rejects import accepted_quotes, audit, with_outcome
-from tickloom.operators.snapshots import closing_boundary
 from tickloom.scratch import cached
 from tickloom.session import concurrently
 from tickloom.sinks.reports import write_minute_reports
@@ -82,9 +81,12 @@ class QuoteService(BatchwiseJob):
         labelled = (stream.withColumn("source", F.lit(name)) for name, stream in named)
         return super().start(reduce(DataFrame.unionByName, labelled))
 
-    def advance_clock(self, time: Column) -> None:
-        """Declare that no stream will deliver a line from before `time` any more."""
-        clock_mark(self.spark, time).write.mode("append").parquet(f"{self.folder}/{_CLOCK}")
+    def close_last_minute(self) -> None:
+        """Declare that no stream has more lines for the latest minute seen, or any before it."""
+        latest = [time for source, time in self._progress.latest().items() if source != _CLOCK]
+        if latest:
+            mark = clock_mark(self.spark, next_boundary(F.timestamp_micros(F.lit(max(latest)))))
+            mark.write.mode("append").parquet(f"{self.folder}/{_CLOCK}")
 
     def step(self, batch: DataFrame, batch_id: int) -> None:
         before, now = map(self._closed_until, self._progress.advance(batch, batch_id))
@@ -139,8 +141,10 @@ class QuoteService(BatchwiseJob):
     def _publish(self, accepted: DataFrame, since: DataFrame, batch_id: int, due: range) -> None:
         if not due:
             return
-        snapshots = due_snapshots(accepted, since, due[0] - 1, due[-1])
-        write_minute_reports(self.snapshots.write(snapshots, batch_id), self.folder, batch_id)
+        shown = self.snapshots.write(due_snapshots(accepted, since, due[0] - 1, due[-1]), batch_id)
+        times = self.spark.range(due.start, due.stop, due.step, numPartitions=1)
+        boundaries = times.select(F.timestamp_micros("id").alias("snapshot_ts"))
+        write_minute_reports(shown, boundaries, self.folder, batch_id)
         if self.options.on_published:
             self.options.on_published(batch_id, due)
 
@@ -167,9 +171,11 @@ def finish(
     feed_folders: Sequence[str],
     output: str,
     options: ServiceOptions = ServiceOptions(),
+    *,
+    max_files: int | None = None,
 ) -> None:
     """End a session: work off the inboxes and publish through the boundary after the last line."""
-    reader = spark.read.schema(schemas.LINES).option("recursiveFileLookup", True)
-    lines = reader.parquet(*feed_folders).where(F.isnotnull("seq"))
-    QuoteService(spark, output).advance_clock(closing_boundary(lines))
-    serve(spark, feed_folders, output, replace(options, every=None)).awaitTermination()
+    options = replace(options, every=None)
+    serve(spark, feed_folders, output, options, max_files=max_files).awaitTermination()
+    QuoteService(spark, output).close_last_minute()
+    serve(spark, feed_folders, output, options).awaitTermination()
