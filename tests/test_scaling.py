@@ -1,6 +1,7 @@
 """The physical plans keep the properties that let them scale."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,12 @@ def test_a_join_side_is_broadcast_only_if_it_is_small(large, plan_of):
         assert ("Broadcast" in plan_of(large.range(1_000).join(side, "id"))) == is_broadcast
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_temporary_folder_lies_in_the_shared_space_and_is_removed(spark):
     with temporary_folder(spark, "test") as folder:
         assert folder.exists() and folder.path.startswith(scratch_root(spark))

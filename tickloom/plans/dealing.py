@@ -28,14 +28,21 @@ GROUP BY ALL"""
 
 
 def spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly spread summaries, and answer each series' percentiles from them alone."""
+    """Store hourly spread summaries, and answer each series' percentiles from them alone.
+
+    The summaries merge, so any span of hours can be asked for without reading its ticks again.
+    """
     summaries = Table(spark, new_folder(spark, "spread-summaries"), liquidity.SPREAD_SUMMARIES)
     summaries.write(liquidity.hourly_spread_summaries(inputs.quotes(spark, data_dir)))
     return liquidity.spread_quantiles(summaries.read())
 
 
 def best_bid_offer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best bid and ask over all feeds, per series and second."""
+    """The best bid and ask over all feeds, per series and second.
+
+    A feed's quote counts for ten seconds or until its next. `crossed` means that one feed bids more
+    than another asks.
+    """
     return liquidity.best_bid_offer(inputs.quotes(spark, data_dir))
 
 
@@ -53,7 +60,10 @@ FROM live GROUP BY ALL HAVING max(sent) = second_ts"""
 
 
 def feed_price_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each feed is the tightest in an instrument, and how often it strays."""
+    """How often each feed is the tightest in an instrument, and how often it strays.
+
+    Only minutes in which at least three feeds quote a series count, so that there is a consensus.
+    """
     return liquidity.price_scorecard(inputs.quotes(spark, data_dir))
 
 
@@ -72,7 +82,10 @@ FROM entries GROUP BY ALL"""
 
 
 def forward_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points and yearly carry of every forward tick against the spot then current."""
+    """The points and yearly carry of every forward tick against the spot then current.
+
+    Both are null until the instrument has a positive spot.
+    """
     return pricing.forward_points(inputs.quotes(spark, data_dir))
 
 
@@ -86,7 +99,10 @@ WHERE days > 0"""
 
 
 def rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each request for a tenor with the curve point that was current when it was asked."""
+    """Answer each request for a tenor with the curve point that was current when it was asked.
+
+    Only ticks received strictly before the request count. Without one the mid is 0, as on a curve.
+    """
     requests = read_table(spark, data_dir, "rate_requests")
     return pricing.look_up_rates(requests, inputs.quotes(spark, data_dir))
 
@@ -100,7 +116,11 @@ WHERE request.tenor IS NOT NULL"""
 
 
 def broken_date_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price each request for a day between the tenors from the curve then current."""
+    """Price each request for a day between the tenors from the curve then current.
+
+    The `rate` lies on the line between the points at `near_days` and `far_days`, and is null unless
+    there is one on each side.
+    """
     requests = read_table(spark, data_dir, "rate_requests")
     return pricing.broken_date_rates(requests, inputs.quotes(spark, data_dir))
 
@@ -125,7 +145,10 @@ FROM asked LEFT JOIN brackets USING (request_id)"""
 
 
 def triangle_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quoted cross rate beside the rate that two other pairs imply, minute by minute."""
+    """Each quoted cross rate beside the rate that two other pairs imply, minute by minute.
+
+    A `ratio` away from 1 means that one of the three prices is off.
+    """
     return pairs.triangles(inputs.bars(spark, data_dir))
 
 
@@ -141,7 +164,11 @@ WHERE bc.base = ab.counter AND bc.counter = ac.counter"""
 
 
 def currency_blocs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The currencies that chains of spot quotes connect, minute by minute."""
+    """The currencies that chains of spot quotes connect, minute by minute.
+
+    A `bloc` is named after its first currency. Without `has_main`, none of it can be valued in the
+    main currency that minute.
+    """
     return network.currency_blocs(inputs.accepted(spark, data_dir))
 
 
@@ -162,15 +189,25 @@ FROM reach GROUP BY ALL"""
 
 
 def cheapest_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each currency's cheapest chain of conversions into the main currency, per quarter hour."""
+    """Each currency's cheapest chain of conversions into the main currency, per quarter hour.
+
+    A link costs ln(ask / bid), so a detour over tight pairs can beat a wide direct quote.
+    """
     return network.cheapest_conversions(inputs.accepted(spark, data_dir))
 
 
 def currency_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One consistent value per currency and hour, fitted to all quoted spot pairs."""
+    """One consistent value per currency and hour, fitted to all quoted spot pairs.
+
+    The main currency is worth 1, and any cross rate is the ratio of two values.
+    """
     return network.currency_values(inputs.accepted(spark, data_dir))
 
 
 def arbitrage_loops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute's most profitable trips from the main currency back to itself."""
+    """Each minute's most profitable trips from the main currency back to itself.
+
+    There is a row for each length from two to six legs. A `factor` above 1 is a profit after
+    spreads, which usually points to a bad price.
+    """
     return network.arbitrage_loops(inputs.accepted(spark, data_dir))

@@ -23,7 +23,11 @@ def _gateway_packets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load shipped log files into a stored table of lines that records their arrival order."""
+    """Load shipped log files into a stored table of lines that records their arrival order.
+
+    Logs carry no arrival data, yet every later step needs an order. A line's `recv_ts` is its
+    file's closing time, and `seq` runs through the files in that order.
+    """
     table = Table(spark, new_folder(spark, "log-lines"), LOG_LINES)
     with inputs.log_folder(spark, data_dir) as logs:
         return table.write(read_log_folder(spark, logs))
@@ -44,7 +48,11 @@ UNION ALL SELECT *, 'standby' FROM {sql.STANDBY_LINES}"""
 
 
 def capture_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that one recorder lacks or holds differently from the other."""
+    """The lines that one recorder lacks or holds differently from the other.
+
+    Tells whether a recording can be trusted before it is replayed. `finding` is `standby_only`,
+    `main_only` or `differs`.
+    """
     return captures.reconcile(inputs.lines(spark, data_dir), inputs.standby_lines(spark, data_dir))
 
 
@@ -63,7 +71,10 @@ WHERE finding IS NOT NULL"""
 
 
 def fix_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per tag of every well-formed line."""
+    """One row per tag of every well-formed line.
+
+    Keeps unknown and repeated tags, for looking at what is really on the wire.
+    """
     return packets.decode(inputs.lines_to_decode(spark, data_dir))
 
 
@@ -71,7 +82,10 @@ FIX_DECODE_SQL = f"WITH {sql.decoded(sql.LINES)} SELECT * EXCLUDE (second_ts) FR
 
 
 def packet_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per tag of every packet: a feed's lines of one second, the last value winning."""
+    """One row per tag of every packet: a feed's lines of one second, the last value winning.
+
+    A packet bears the `seq` and `recv_ts` of its last line with tags; `line_count` counts those.
+    """
     assembled = packets.assemble(inputs.lines_to_decode(spark, data_dir))
     # No map is empty; the outer form only keeps Spark from building each one again to check that.
     return assembled.select(*ARRIVAL, "line_count", F.explode_outer("fields").alias("tag", "value"))
@@ -121,7 +135,11 @@ STALE_FILTER_SQL = f"WITH {sql.TICK_STAGES} SELECT * EXCLUDE (minute, stale) FRO
 
 
 def reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line and packet that the service would drop, with the first reason."""
+    """Every line and packet that the service would drop, with the first reason.
+
+    `detail` holds the malformed line, the bad tenor, or the bad or stale time, so that the feed's
+    owner can be shown what went wrong.
+    """
     validated = materialized(quotes.validated_packets(inputs.lines_to_decode(spark, data_dir)))
     return rejects.audit(inputs.lines(spark, data_dir), rejects.with_outcome(validated))
 

@@ -9,37 +9,59 @@ from tickloom.sources.tables import read_table
 
 
 def off_market_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the desk's verdicts which ticks are off the market, and score every valid tick."""
+    """Learn from the desk's verdicts which ticks are off the market, and score every valid tick.
+
+    A tick whose `seq` is a multiple of five is `held_out` from training, to judge the scores by.
+    """
     verdicts = read_table(spark, data_dir, "tick_reviews")
     return off_market.score_ticks(inputs.quotes(spark, data_dir), verdicts)
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast how far each series' close will move in the next minute."""
+    """Forecast how far each series' close will move in the next minute.
+
+    The last quarter of the closes is `held_out`, so that `forecast` can be judged against `actual`.
+    """
     return volatility.forecast_moves(inputs.bars(spark, data_dir))
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each instrument's calm and turbulent levels, and label every bar with one."""
+    """Learn each instrument's calm and turbulent levels, and label every bar with one.
+
+    `activity` is the typical relative one-minute move around the bar, and `threshold` the learned
+    level from which the instrument counts as `turbulent`.
+    """
     return volatility.label_regimes(inputs.bars(spark, data_dir))
 
 
 def missing_tenor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate a curve's three-month point from its spot and one-year points."""
+    """Estimate a curve's three-month point from its spot and one-year points.
+
+    Fills the minutes in which nobody quotes 3M. `baseline` is plain interpolation, for comparison.
+    """
     return curve_shape.estimate_three_month(inputs.bars(spark, data_dir))
 
 
 def curve_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main shapes in which forward curves vary: principal components of implied carry."""
+    """The main shapes in which forward curves vary: principal components of implied carry.
+
+    Each component has one row per forward tenor, in order of falling `variance`.
+    """
     return curve_shape.carry_factors(running_curves(inputs.quotes(spark, data_dir)))
 
 
 def feed_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the hours of all feeds into four kinds of behaviour."""
+    """Group the hours of all feeds into four kinds of behaviour.
+
+    The shares of invalid, stale and slow ticks set healthy hours apart from dirty or late ones.
+    """
     profiles = feed_behaviour.hourly_profiles(inputs.ticks(spark, data_dir))
     return feed_behaviour.cluster_profiles(profiles)
 
 
 def feed_price_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which feeds lead an instrument's price moves and which follow."""
+    """Which feeds lead an instrument's price moves and which follow.
+
+    A feed is a `leader` if its `discovery_share` is above its `tick_share`.
+    """
     return feed_behaviour.price_leadership(inputs.quotes(spark, data_dir))

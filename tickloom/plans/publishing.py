@@ -11,7 +11,11 @@ _SNAPSHOTS = f"WITH {sql.TICK_STAGES}, {sql.snapshots(sql.TICKS)}"
 
 
 def ohlc_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open, high, low and close of the mid per instrument, tenor and minute."""
+    """Open, high, low and close of the mid per instrument, tenor and minute.
+
+    Minutes are those of quote time, while first and last go by arrival. `seq`, `recv_ts` and `ts`
+    belong to the closing tick. A minute without accepted ticks has no bar.
+    """
     return inputs.bars(spark, data_dir)
 
 
@@ -19,7 +23,10 @@ OHLC_MINUTE_SQL = f"WITH {sql.TICK_STAGES} FROM bars"
 
 
 def ohlc_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current bar of every instrument and tenor."""
+    """The current bar of every instrument and tenor.
+
+    However long a series has been idle, this is the bar that the next report would show.
+    """
     return bars.current_bars(inputs.quotes(spark, data_dir)).drop("ticks")
 
 
@@ -35,7 +42,10 @@ OHLC_RUNNING_SQL = f"WITH {sql.TICK_STAGES} FROM bar_updates"
 
 
 def curve_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current tenor curve of every instrument."""
+    """The current tenor curve of every instrument.
+
+    A tenor that was never quoted is 0. `seq`, `recv_ts` and `ts` belong to the tick accepted last.
+    """
     return curves.latest_curves(inputs.quotes(spark, data_dir))
 
 
@@ -53,7 +63,10 @@ CURVE_RUNNING_SQL = f"WITH {sql.TICK_STAGES} FROM curve_updates"
 
 
 def ohlc_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' current bar at each minute boundary, idle series included."""
+    """Every series' current bar at each minute boundary, idle series included.
+
+    This is what a consumer saw at the time, unlike `ohlc_minute`, which is the final history.
+    """
     until = snapshots.closing_boundary(inputs.ticks(spark, data_dir))
     return snapshots.bar_snapshots(snapshots.bar_states(inputs.accepted(spark, data_dir)), until)
 

@@ -8,7 +8,10 @@ from tickloom.plans import inputs, sql
 
 
 def feed_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line, per feed and hour, from arrival to accepted tick."""
+    """Account for every line, per feed and hour, from arrival to accepted tick.
+
+    Shows at which step a feed loses its data. The outcomes from `bad_tenor` on add up to `packets`.
+    """
     return lines.funnel(inputs.lines_to_decode(spark, data_dir))
 
 
@@ -28,7 +31,10 @@ GROUP BY ALL"""
 
 
 def packet_merge_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed: what the one-second merge loses, rescues or alters against reading lines alone."""
+    """Per feed: what the one-second merge loses, rescues or alters against reading lines alone.
+
+    The evidence for deciding whether a feed should be read with one quote per line.
+    """
     return lines.merge_loss(inputs.lines_to_decode(spark, data_dir))
 
 
@@ -50,7 +56,10 @@ FROM packets LEFT JOIN alone USING (feed, second_ts) GROUP BY feed"""
 
 
 def tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags that each feed really sends."""
+    """The tags that each feed really sends.
+
+    `first_seen` and `last_seen` date a change in a feed's dialect.
+    """
     return lines.tag_profile(inputs.lines_to_decode(spark, data_dir))
 
 
@@ -63,7 +72,10 @@ FROM tags GROUP BY ALL"""
 
 
 def busiest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed and instrument combinations that dominate traffic."""
+    """The feed and instrument combinations that dominate traffic.
+
+    Each holds at least a quarter of a percent of all ticks, valid or not.
+    """
     return feeds.busiest_sources(inputs.ticks(spark, data_dir))
 
 
@@ -73,17 +85,27 @@ GROUP BY feed, instrument QUALIFY ticks >= 0.0025::DOUBLE * sum(ticks) OVER ()""
 
 
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate median and tail delay of each feed, hour by hour."""
+    """The approximate median and tail delay of each feed, hour by hour.
+
+    Delays are in microseconds. `ahead` counts the negative ones, which mean a fast sender's clock.
+    """
     return feeds.latency_quantiles(inputs.ticks(spark, data_dir))
 
 
 def distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different quotes each feed delivers, against its number of ticks."""
+    """About how many different quotes each feed delivers, against its number of ticks.
+
+    The gap between `ticks` and `quotes` is resent traffic. `feed_quotes` spans all hours, and
+    `hour_quotes` all feeds.
+    """
     return feeds.distinct_quotes(inputs.quotes(spark, data_dir))
 
 
 def stale_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whose ticks are dropped as stale, whose tick blocked them, and by how much."""
+    """Whose ticks are dropped as stale, whose tick blocked them, and by how much.
+
+    Separates a slow feed from one that is pushed out by another's fast clock (`blocker_ahead`).
+    """
     return feeds.stale_attribution(inputs.quotes(spark, data_dir))
 
 
@@ -98,7 +120,10 @@ GROUP BY ALL"""
 
 
 def series_blackouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks stamped far in the future that shut their series down, and what each cost."""
+    """The ticks stamped far in the future that shut their series down, and what each cost.
+
+    `blocked_until` is the arrival of the last tick that it made stale.
+    """
     return blind_spots.blackouts(inputs.quotes(spark, data_dir))
 
 
@@ -111,7 +136,10 @@ WHERE blocker.ts > blocker.recv_ts + INTERVAL 1 MINUTE GROUP BY ALL"""
 
 
 def feed_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each instrument's bars rest on each feed: which it joins, closes or makes alone."""
+    """How far each instrument's bars rest on each feed: which it joins, closes or makes alone.
+
+    `alone` counts the bars in which no other feed has an accepted tick.
+    """
     return feeds.dependence(inputs.accepted(spark, data_dir))
 
 
@@ -126,7 +154,10 @@ FROM (SELECT *, unnest(feeds) AS feed FROM suppliers) GROUP BY ALL"""
 
 
 def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a feed keeps sending the same bid and ask."""
+    """The stretches in which a feed keeps sending the same bid and ask.
+
+    A stuck feed passes every check. A stretch counts from five ticks and ten seconds on.
+    """
     return feeds.frozen_runs(inputs.quotes(spark, data_dir))
 
 
@@ -141,7 +172,10 @@ HAVING ticks >= 5 AND ended_at >= started_at + INTERVAL 10 SECOND"""
 
 
 def stale_bar_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars with late ticks kept, and which of them the stale rule changed or lost."""
+    """Bars with late ticks kept, and which of them the stale rule changed or lost.
+
+    Puts a price on dropping late ticks. `impact` is `same`, `changed` or `lost`.
+    """
     return blind_spots.stale_bar_impact(inputs.quotes(spark, data_dir))
 
 
@@ -161,7 +195,11 @@ FROM whole LEFT JOIN bars USING (instrument, tenor, minute)"""
 
 
 def unpublished_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars whose final prices no minute report ever showed."""
+    """The bars whose final prices no minute report ever showed.
+
+    A report shows only the current bar, so one that is replaced between two reports is missed in
+    part or in whole. `missed_ticks` counts its ticks after the last one shown.
+    """
     return blind_spots.unpublished_bars(inputs.accepted(spark, data_dir))
 
 
@@ -178,7 +216,11 @@ WHERE shown_seq IS NULL OR seq > shown_seq GROUP BY ALL"""
 
 
 def curve_point_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old the points of each published curve are."""
+    """How old the points of each published curve are.
+
+    Points never expire, so a curve can look fresh and not be. `outdated` counts the points that
+    arrived over five minutes before the boundary.
+    """
     until = closing_boundary(inputs.ticks(spark, data_dir))
     return blind_spots.point_ages(point_snapshots(inputs.quotes(spark, data_dir), until))
 
@@ -192,7 +234,11 @@ FROM bar_snapshots GROUP BY ALL"""
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted ticks that lie far from their series' recent mids."""
+    """The accepted ticks that lie far from their series' recent mids.
+
+    Validation ignores price levels, so these went into the bars. `usual_mid` is the median of the
+    eleven accepted ticks before, and far means more than 0.5% of it.
+    """
     return blind_spots.price_spikes(inputs.accepted(spark, data_dir))
 
 

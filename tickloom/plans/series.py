@@ -28,7 +28,11 @@ FROM (SELECT *, unnest([5, 15, 60, 1440]) AS width_minutes FROM accepted) GROUP
 
 
 def ohlc_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute bars with the last close carried through up to 30 quiet minutes."""
+    """Minute bars with the last close carried through up to 30 quiet minutes.
+
+    For charts and models that need an even grid. A filled bar has no `ticks`, and `idle_minutes`
+    says how old its price is.
+    """
     return resampling.fill_gaps(inputs.bars(spark, data_dir))
 
 
@@ -43,12 +47,19 @@ WHERE minute + to_minutes(idle) < next_minute"""
 
 
 def range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars that each end when the mid has ranged over 0.1% of its open."""
+    """Bars that each end when the mid has ranged over 0.1% of its open.
+
+    They come quickly in a moving market and hardly at all in a still one.
+    """
     return ranges.range_bars(inputs.accepted(spark, data_dir))
 
 
 def time_weighted_mid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time-weighted average mid of every series and quarter hour."""
+    """The time-weighted average mid of every series and quarter hour.
+
+    A benchmark rate that a burst of ticks cannot tilt. A mid holds for five minutes at most, and
+    `covered_us` says for how much of the period one did.
+    """
     return resampling.time_weighted_mids(inputs.quotes(spark, data_dir))
 
 
@@ -68,7 +79,10 @@ FROM parts WHERE held > 0 GROUP BY instrument, tenor, period_start"""
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly realized volatility of every series, from its minute closes."""
+    """Hourly realized volatility of every series, from its minute closes.
+
+    Only closes of neighbouring minutes form a return, and the result is not annualized.
+    """
     return indicators.realized_volatility(inputs.bars(spark, data_dir))
 
 
@@ -93,7 +107,10 @@ QUALIFY count(*) OVER recent = 20"""
 
 
 def smoothed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fast and slow exponential averages of every series' minute closes."""
+    """Fast and slow exponential averages of every series' minute closes.
+
+    The spans are 12 and 26 closes; the fast average crossing the slow one signals a turn.
+    """
     return indicators.smoothed_trend(inputs.bars(spark, data_dir))
 
 
@@ -107,7 +124,10 @@ FROM (SELECT *, list(close::DOUBLE) OVER ({sql.SERIES_BY_MINUTE}) AS history
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The worst fall of the mid from peak to trough, per series and day."""
+    """The worst fall of the mid from peak to trough, per series and day.
+
+    Measured tick by tick, as minute bars do not say whether their high or their low came first.
+    """
     return indicators.max_drawdown(inputs.accepted(spark, data_dir))
 
 
@@ -142,7 +162,10 @@ FROM (SELECT *, (close - open)::DOUBLE / open::DOUBLE AS change FROM hours) QUAL
 
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of one-minute spot returns between instruments."""
+    """The correlation of one-minute spot returns between instruments.
+
+    Two instruments need ten common minutes. The value is null if either's returns are constant.
+    """
     return correlation.return_correlation(inputs.bars(spark, data_dir))
 
 

@@ -25,7 +25,10 @@ valid AS (
 
 
 def capture_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both recorders into tables and reports; return each bar beside its closing curve."""
+    """Replay both recorders into tables and reports; return each bar beside its closing curve.
+
+    Rebuilds a session after the fact, far faster than streaming it again.
+    """
     job = CaptureReplay(spark, new_folder(spark, "capture-replay"))
     job.run(table_path(data_dir, "feed_lines"), table_path(data_dir, "standby_lines"))
     curves = job.curves.read().select("seq", *POINTS)
@@ -57,7 +60,10 @@ UNION ALL SELECT 'curves', {sql.CURVE_LINE} FROM current_curves"""
 
 
 def quote_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every valid line by quote date, quarantine the others, and read the archive back."""
+    """Archive every valid line by quote date, quarantine the others, and read the archive back.
+
+    Research should not have to decode again, nor miss the quotes that the service merges away.
+    """
     job = QuoteArchive(spark, new_folder(spark, "archive"))
     job.run(table_path(data_dir, "feed_lines"))
     return job.quotes.read()
@@ -70,7 +76,10 @@ FROM judged"""
 
 
 def bar_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue the bars that an earlier run saved with the new ticks."""
+    """Continue the bars that an earlier run saved with the new ticks.
+
+    Saved times count for the stale rule, and `ticks` counts new ticks only.
+    """
     store = BarStore(spark, new_folder(spark, "bar-store"))
     store.start_from(read_table(spark, data_dir, "saved_bars"))
     store.load(inputs.ticks(spark, data_dir))
@@ -88,7 +97,10 @@ USING (instrument, tenor, minute)"""
 
 
 def curve_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the new ticks into the curves that an earlier run saved."""
+    """Upsert the new ticks into the curves that an earlier run saved.
+
+    Points that are not quoted again survive. `action` is `inserted`, `updated` or `kept`.
+    """
     store = CurveStore(spark, new_folder(spark, "curve-store"))
     saved_curves = read_table(spark, data_dir, "saved_curves")
     store.start_from(saved_curves, read_table(spark, data_dir, "saved_bars"))
@@ -110,7 +122,11 @@ FROM {sql.in_utc("saved_curves", "ts")} AS old FULL JOIN new USING (instrument)"
 
 
 def bar_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the ticks into a stored bar history, one arrival hour at a time."""
+    """Load the ticks into a stored bar history, one arrival hour at a time.
+
+    The bars equal those of one run over everything. `first_load` and `last_load` are the hours that
+    began and last changed a bar.
+    """
     store = BarStore(spark, new_folder(spark, "bar-store"))
     with temporary_folder(spark, "hourly-ticks") as folder:
         drops = (folder / "drops").path
@@ -131,7 +147,10 @@ FROM accepted GROUP BY ALL"""
 
 
 def bar_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the main recorder's bars, repair them from the standby, and list what changed."""
+    """Store the main recorder's bars, repair them from the standby, and list what changed.
+
+    A recovered line can spoil its packet or make later ticks stale, so bars are also deleted.
+    """
     main = inputs.lines(spark, data_dir)
     job = BarBackfill(spark, new_folder(spark, "backfill"))
     job.build(main)

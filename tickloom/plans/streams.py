@@ -22,7 +22,11 @@ from tickloom.streaming.silence import SilenceAlerts
 
 
 def quote_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole service on the raw lines; return the bars and curves of every report."""
+    """Run the whole service on the raw lines; return the bars and curves of every report.
+
+    One row per boundary and series, with the instrument's curve beside the bar. The run also stores
+    rejects, the current tables and both text reports.
+    """
     service = QuoteService(spark, new_folder(spark, "service"))
     replay(service.start, Recording(inputs.lines(spark, data_dir)))
     return service.snapshots.read_all()
@@ -32,7 +36,11 @@ QUOTE_SERVICE_SQL = f"WITH {sql.line_stages()}, {sql.snapshots('lines')} FROM sn
 
 
 def quote_service_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the service with a stop midway; return its current-bar and current-curve tables."""
+    """Run the service with a stop midway; return its current-bar and current-curve tables.
+
+    Each start is a new service object that knows only the output folder. `accepted` counts a
+    series' ticks over all starts, so lost or repeated input would show in it.
+    """
     folder, options = new_folder(spark, "service"), ServiceOptions(reports=False)
     recording = Recording(inputs.lines(spark, data_dir))
     replay(lambda stream: QuoteService(spark, folder, options).start(stream), recording)
@@ -53,7 +61,10 @@ USING (instrument, tenor)"""
 
 
 def stream_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge both recorders' streams, and decode, validate and price each line as it arrives."""
+    """Merge both recorders' streams, and decode, validate and price each line as it arrives.
+
+    For consumers that want every quote at once: nothing is merged, and stale quotes stay.
+    """
     job = AppendJob(spark, new_folder(spark, "quotes"))
     replay(
         lambda main, standby: job.start(lines.priced_lines({"main": main, "standby": standby})),
@@ -73,7 +84,10 @@ STREAM_QUOTES_SQL = " UNION ALL ".join(
 
 
 def stream_packets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each feed's stream into one packet per arrival second."""
+    """Merge each feed's stream into one packet per arrival second.
+
+    The stored packets hold all their tags; the five quote tags are returned as unchecked text.
+    """
     job = AppendJob(spark, new_folder(spark, "packets"))
     recording = Recording(inputs.lines(spark, data_dir))
     replay(lambda stream: job.start(lines.closed_packets(stream)), recording)
@@ -89,7 +103,10 @@ FROM {sql.SECOND_PACKETS}"""
 
 
 def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch each feed's share of unusable lines over a sliding five minutes."""
+    """Watch each feed's share of unusable lines over a sliding five minutes.
+
+    A rising `reject_rate` is the first sign that a feed has changed its format.
+    """
     job = AppendJob(spark, new_folder(spark, "reject-rates"))
     recording = Recording(inputs.lines(spark, data_dir))
     replay(lambda stream: job.start(lines.reject_rates(stream)), recording, run_out=5 * MINUTE)
@@ -129,7 +146,11 @@ STREAM_CURVE_SQL = f"WITH {sql.TICK_STAGES} FROM curve_updates"
 
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each bar once, as soon as it can no longer change."""
+    """Emit each bar once, as soon as it can no longer change.
+
+    For stores that cannot take updates. `closed_by` and `closed_at` name the tick that opened the
+    next bar; a series' last bar is still open and does not appear.
+    """
     job = ticks.ClosedBars(spark, new_folder(spark, "closed-bars"))
     replay(job.start, Recording(inputs.ticks(spark, data_dir)), run_out=None)
     return job.closed.read_all().drop("seq", "recv_ts", "ts")
@@ -155,7 +176,10 @@ STREAM_SNAPSHOTS_SQL = f"WITH {sql.TICK_STAGES}, {sql.snapshots(sql.TICKS)} FROM
 
 
 def stream_feed_silence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when a feed sends nothing for over a minute, and close it on its return."""
+    """Raise an alert when a feed sends nothing for over a minute, and close it on its return.
+
+    Reports repeat old prices without complaint, so a dead feed would otherwise go unnoticed.
+    """
     job = SilenceAlerts(spark, new_folder(spark, "silences"))
     replay(job.start, Recording(inputs.lines(spark, data_dir).drop("line")), run_out=None)
     return job.silences()
@@ -169,7 +193,10 @@ QUALIFY coalesce(resumed_at, max(recv_ts) OVER ()) > recv_ts + INTERVAL 60 SECON
 
 
 def stream_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass on each tick unless its feed sent the same quote within the last minute."""
+    """Pass on each tick unless its feed sent the same quote within the last minute.
+
+    Every copy restarts the minute, so a quote that is repeated steadily passes only once.
+    """
     job = ResendFilter(spark, new_folder(spark, "resends"))
     replay(job.start, Recording(inputs.ticks(spark, data_dir)), run_out=None)
     return job.kept.read_all()
@@ -182,7 +209,10 @@ QUALIFY (lag(recv_ts) OVER (PARTITION BY feed, ts, instrument, tenor, bid, ask O
 
 
 def stream_next_quote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each streamed request with the first valid quote that arrives within 30 seconds."""
+    """Answer each streamed request with the first valid quote that arrives within 30 seconds.
+
+    A request without such a quote still appears, with a null answer. Retries appear once.
+    """
     job = NextQuotes(spark, new_folder(spark, "next-quotes"))
     requests = Recording(read_table(spark, data_dir, "rate_requests"), "asked_at")
     replay(job.start, requests, Recording(inputs.ticks(spark, data_dir)), run_out=job.wait)
