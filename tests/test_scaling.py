@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import accepted_of, tick
+from tests.builders import accepted_of, frame, tick
+from tests.compare import assert_same_rows
+from tickloom.operators.scan import BURST_GUARD_BYTES, SLICE, sliced
 from tickloom.plans import dealing, intake, publishing, quality, series
 from tickloom.scratch import broadcast_if_small, scratch_root, temporary_folder
 
@@ -84,6 +86,16 @@ def test_a_single_series_is_spread_over_all_partitions(large):
     assert len(sizes) == 8 and max(sizes) < 20_000 / 5
 
 
+def test_a_burst_within_one_instant_is_split_and_judged_the_same(spark):
+    guarded = spark.newSession()
+    guarded.conf.set(BURST_GUARD_BYTES, 0)
+    ticks = [tick(seq, max(seq - 6_000, 0), 1, ts=seq % 1_000 + seq // 9) for seq in range(8_000)]
+    sizes = [size for _, size in sliced(frame(guarded, ticks)).groupBy(SLICE).count().collect()]
+    assert max(sizes) <= 8_000 / 8 * 1.5
+    assert_same_rows(accepted_of(guarded, ticks), accepted_of(spark, ticks).drop(SLICE))
+    assert sliced(frame(guarded, ticks).repartition(2).where("seq < 0")).isEmpty()
+
+
 def test_a_join_side_is_broadcast_only_if_it_is_small(large, plan_of):
     for max_bytes, is_broadcast in ((10_000, True), (100, False)):
         side = broadcast_if_small(large.range(100), max_bytes)

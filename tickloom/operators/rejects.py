@@ -15,7 +15,7 @@ ACCEPTED = "accepted"
 def with_outcome(validated: DataFrame, since: DataFrame | None = None) -> DataFrame:
     """Add `outcome`: the verdict of a broken packet, else `STALE` or `ACCEPTED`.
 
-    `validated` is read twice, so cache or materialize it if it is costly to make.
+    `validated` is read repeatedly, so cache or materialize it if it is costly to make.
     """
     valid = F.col("verdict") == VALID
     marked = mark_stale(validated.withColumn("ts", F.when(valid, F.col("ts"))), since)

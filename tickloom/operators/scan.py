@@ -8,18 +8,28 @@ input: `recv_ts` never falls as `seq` rises.
 Results keep their `slice` column, which lets a later step on the same keys reuse the shuffle.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, SECOND, floor_to
+from tickloom.functions.clock import HOUR, SECOND, floor_to, shifted
+from tickloom.session import estimated_bytes
 
 SLICE = "slice"
 SLICE_SECONDS = "spark.tickloom.sliceSeconds"
+BURST_GUARD_BYTES = "spark.tickloom.burstGuardBytes"
 
 _SPAN_OVER_ALL_PARTITIONS = 2 * HOUR
+_SMALL_INPUT_BYTES = 256 * 2**20
+_MAX_QUANTILES = 2_000
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def slice_width(spark: SparkSession) -> int:
@@ -31,15 +41,29 @@ def slice_width(spark: SparkSession) -> int:
     seconds = spark.conf.get(SLICE_SECONDS, None)
     if seconds is not None:
         return max(round(float(seconds) * SECOND), 1)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(_SPAN_OVER_ALL_PARTITIONS // partitions, SECOND)
+    return max(_SPAN_OVER_ALL_PARTITIONS // _shuffle_partitions(spark), SECOND)
+
 
+def sliced(rows: DataFrame, by: str = "seq") -> DataFrame:
+    """`rows` with their `slice`, which never falls as the column `by` rises.
 
-def sliced(rows: DataFrame) -> DataFrame:
-    """`rows` with the `slice` that their `recv_ts` falls in."""
+    A burst can put a large part of all rows into one span of time. So an input above the
+    `BURST_GUARD_BYTES` setting is also cut at quantiles of `by`, which bounds the share of any
+    slice. Finding them takes one more pass, at once; a smaller input fits a task in any case.
+    """
     if SLICE in rows.columns:
         return rows
-    return rows.withColumn(SLICE, floor_to("recv_ts", slice_width(rows.sparkSession)))
+    spark = rows.sparkSession
+    span = floor_to("recv_ts", slice_width(spark))
+    if estimated_bytes(rows) <= int(spark.conf.get(BURST_GUARD_BYTES, str(_SMALL_INPUT_BYTES))):
+        return rows.withColumn(SLICE, span)
+
+    parts = min(_shuffle_partitions(spark), _MAX_QUANTILES)
+    placed = rows.withColumn("_position", F.col(by).cast("double"))
+    cuts = placed.approxQuantile("_position", [n / parts for n in range(parts)], 0.25 / parts)
+    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    parted = Bucketizer(splits=splits, inputCol="_position", outputCol="_part").transform(placed)
+    return parted.select(*rows.columns, shifted(span, F.col("_part").cast("bigint")).alias(SLICE))
 
 
 def within_slice(keys: Sequence[str]) -> WindowSpec:
@@ -89,7 +113,7 @@ def running(
     """Add one column per fold, taken over the key's rows up to each row.
 
     Args:
-        rows: Rows with a `recv_ts`. They are read twice, and shuffled once.
+        rows: Rows with a `recv_ts`. They are read two or three times, and shuffled once.
         keys: The columns that name a key. Rows with a null key only see their own slice.
         folds: What to compute, by the name of the new column.
         order: The order of a key's rows. It must agree with `recv_ts`.
@@ -97,7 +121,7 @@ def running(
         backward: Whether to run from the last row to the first.
         seed: Rows that count before all of `rows`, such as the state that an earlier run left.
     """
-    rows = sliced(rows)
+    rows = sliced(rows, order[0])
     place = [*keys, SLICE]
     direction = F.desc_nulls_first if backward else F.asc_nulls_first
 

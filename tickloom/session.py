@@ -39,6 +39,11 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
         spark.conf.set(name, previous)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of `rows`, which is huge where it knows nothing."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out over all cores if it is too small for Spark to split it that far.
 
