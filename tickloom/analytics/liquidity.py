@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.analytics.medians import with_median_mid
 from tickloom.functions.clock import HOUR, MINUTE, SECOND, floor_to
 from tickloom.functions.prices import is_tradable, tradable_spread
 from tickloom.market import PRICE, SERIES
@@ -108,17 +109,6 @@ def best_bid_offer(quotes: DataFrame, live_seconds: int = 10) -> DataFrame:
     return book.drop("stretch").withColumn("crossed", F.col("best_bid") > F.col("best_ask"))
 
 
-def with_median_mid(levels: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add the exact `median` of each group, the lower of two middle values.
-
-    `levels` holds the number of `ticks` per `mid`, so repeated prices cost nothing to sort.
-    """
-    whole = Window.partitionBy(*group)
-    past_half = 2 * F.sum("ticks").over(whole.orderBy("mid")) >= F.sum("ticks").over(whole)
-    candidates = levels.withColumn("median", F.when(past_half, F.col("mid")))
-    return candidates.withColumn("median", F.min("median").over(whole))
-
-
 def price_scorecard(
     quotes: DataFrame, min_feeds: int = 3, tolerance: Decimal = Decimal("0.001")
 ) -> DataFrame:

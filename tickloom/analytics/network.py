@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.analytics.liquidity import with_median_mid
+from tickloom.analytics.medians import median_mids
 from tickloom.analytics.pairs import as_pairs
 from tickloom.functions.clock import HOUR, MINUTE, floor_to
 from tickloom.functions.prices import is_tradable, relative_change
@@ -109,9 +109,7 @@ def currency_values(accepted: DataFrame, main: str = MAIN_CURRENCY) -> DataFrame
         logs = _least_squares(network, linked & (np.arange(len(blocs)) != home))
         return [(network.names[at], np.exp(logs[at])) for at in np.flatnonzero(linked)]
 
-    ticks = _spot_ticks(accepted.where(F.col("mid") > 0), HOUR)
-    levels = ticks.groupBy(*_LINK, "mid").agg(F.count("*").alias("ticks"))
-    links = with_median_mid(levels, _LINK).select(*_LINK, "median").distinct()
+    links = median_mids(_spot_ticks(accepted.where(F.col("mid") > 0), HOUR), _LINK)
     log_rate = F.log(F.col("median").cast("double"))
     columns = "currency string, value double"
     return _per_period(links, log_rate, -log_rate, solve, "hour_ts", columns)

@@ -21,6 +21,9 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark does not cut files into pieces smaller than this, by default.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def get_session(name: str = "tickloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to the jobs. Master, memory and partitions are left to the deployment."""
@@ -50,7 +53,8 @@ def spread(scan: DataFrame) -> DataFrame:
     This pays off in front of costly work per row. A large scan is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    splits = estimated_bytes(scan) / _SMALLEST_SPLIT_BYTES
+    return scan.repartition(cores) if splits <= cores / 2 else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.folders import Folder
-from tickloom.operators.scan import running, total
+from tickloom.operators.scan import running, sliced, total
 
 LOG_LINES = (
     "seq bigint, feed string, recv_ts timestamp, file_id bigint, line_no bigint, line string"
@@ -65,8 +65,9 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
         lines.groupBy(*block)
         .count()
         .withColumn("earlier_in_file", through_block - F.col("count"))
-        .join(manifest.withColumnRenamed("closed_at", "recv_ts"), "file_id")
+        .join(sliced(manifest.withColumnRenamed("closed_at", "recv_ts"), "recv_ts"), "file_id")
     )
+    # Without keys, only the totals of the time slices meet in one task.
     arrival_order = ["recv_ts", "feed", *block]
     blocks = running(blocks, [], {"through": total(F.col("count"))}, order=arrival_order)
 
