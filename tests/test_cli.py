@@ -77,7 +77,10 @@ def test_load(spark, run, data_dir):
     assert rows_of(store.history(), *example.BAR_COLUMNS) == example.BARS
 
 
-@pytest.mark.parametrize("arguments", [["live", "no-port"], ["query", "unknown", "folder"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [["live", "no-port"], ["query", "unknown", "folder"], ["archive", "lines", "--conf", "bare"]],
+)
 def test_bad_arguments_are_refused_before_any_work(run, arguments):
     with pytest.raises(SystemExit):
         run(*arguments)

@@ -101,6 +101,13 @@ def _address(text: str) -> tuple[str, int]:
     return host, int(port)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not name or not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="FX quote processing on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -109,6 +116,9 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
         sub.add_argument("--output", required=True, help="the folder to write to")
+        sub.add_argument(
+            "--conf", action="append", type=_setting, default=[], help="a Spark setting, NAME=VALUE"
+        )
         if decodes:
             sub.add_argument("--separator", default=STANDARD.separator, help="between two tags")
             sub.add_argument("--lenient-time", action="store_true", help="accept sloppy times")
@@ -153,4 +163,4 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command that `arguments` name, by default those of the process."""
     args = _parser().parse_args(arguments)
-    args.run(spark or get_session(), args)
+    args.run(spark or get_session(settings=dict(args.conf)), args)

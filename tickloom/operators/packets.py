@@ -17,7 +17,6 @@ EMPTY = "empty"
 
 
 def _arrival_second() -> Column:
-    """The first grouping key of a merge: text is aggregated by sorting, and lines come by time."""
     return floor_to("recv_ts", SECOND).alias("second_ts")
 
 

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-# Results do not depend on these settings; they only save time and space.
+# Results do not depend on any of these settings.
 _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
 }
 
 # Spark does not cut files into pieces smaller than this, by default.
