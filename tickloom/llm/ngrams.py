@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.words import SPACED, Words, boundaries, portions, ranges
 
-_BEGIN, _END, _REPEAT, _FIRST_SHAPE = 1, 2, 3, 4
+_BEGIN, _END = 1, 2
+_REPEAT_TOKENS = 64
+_FIRST_SHAPE = _END + _REPEAT_TOKENS + 1
 _LENGTH_CLASSES = 4
 # Kinds of byte: small letters and all else, capitals, digits, and then each punctuation mark.
 _PLAIN_KINDS = 3
@@ -38,8 +40,8 @@ class NgramCoder:
     """Reads words, divided by ASCII white space, as tokens.
 
     A word of the `vocabulary`, which holds word hashes, is its own token. Any other is known by its
-    shape: the kinds of its first and last byte, and its rough length. A word equal to the one before
-    it is the repeat token, so that stuttering text has one probability whatever word it repeats.
+    shape: the kinds of its first and last byte, and its rough length. A word's n-th repetition in a
+    row is the n-th repeat token, so stuttering text is improbable whatever word it repeats.
     """
 
     vocabulary: pd.Index
@@ -84,11 +86,11 @@ class NgramCoder:
         length = np.minimum((ends - starts) // 6, _LENGTH_CLASSES - 1)
         tokens[rare] = _FIRST_SHAPE + outline * _LENGTH_CLASSES + length
 
-        repeated = np.zeros(len(words) + 1, bool)
-        repeated[1:-1] = names[1:] == names[:-1]
-        repeated[words.bounds] = False
-        tokens[repeated[:-1]] = _REPEAT
-        return tokens
+        run_start = np.arange(len(words) + 1)
+        run_start[1:-1] *= names[1:] != names[:-1]
+        run_start[words.bounds] = words.bounds
+        repeats = np.arange(len(words)) - np.maximum.accumulate(run_start[:-1])
+        return np.where(repeats, _END + np.minimum(repeats, _REPEAT_TOKENS), tokens)
 
     def keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams of all texts in turn, and how many each text has.

@@ -1,8 +1,8 @@
 """Judging documents by their perplexity under a model of trusted text.
 
-Garbled text is far more surprising than prose, and repetitive text far less. Each language gets
-fences on both sides, set from the quartiles of its own documents. Unlike a fixed quantile, they
-reject next to nothing of a corpus that is already clean.
+Garbled and stuttering text is far more surprising than prose. Each language gets a limit from the
+quantiles of its own documents: their median, plus a multiple of the spread around it. Unlike a
+fixed quantile, that rejects next to nothing of a corpus that is already clean.
 """
 
 from pyspark.sql import DataFrame
@@ -14,48 +14,53 @@ from tickloom.llm.tables import attach, identity
 from tickloom.scratch import broadcast_if_small, materialized
 
 _HELD_OUT_ONE_IN = 5
-# In nats. Fences stay apart even where most documents of a language are copies of one.
-_LEAST_SPREAD = 0.1
+# Central quantiles still fall on ordinary documents where a third of all are junk.
+_QUANTILES = [0.4, 0.5, 0.6]
+# In nats. The limit stays clear of the median even where a language's documents are all alike.
+_LEAST_SPREAD = 0.15
 
 
 def judge_quality(
-    docs: DataFrame, trusted_ids: DataFrame, order: int = 3, fence: float = 3.0, steady_words: int = 200
+    docs: DataFrame,
+    trusted_ids: DataFrame,
+    order: int = 3,
+    tolerance: float = 7.0,
+    steady_words: int = 200,
 ) -> DataFrame:
     """Score `docs` (`doc_id`, `text`, `lang`) with a model of those whose id is in `trusted_ids`.
 
-    Four fifths of the trusted texts train one model for all languages. The quartiles of a language
-    are those of the log-perplexity of all its other documents. The fences lie `fence` times their
-    distance beyond them, and wider for texts under `steady_words` words, whose perplexity varies
-    more by chance. The lower fence spares the training texts, which the model knows by heart.
+    Four fifths of the trusted texts train one model for all languages. A language's quantiles are
+    those of the log-perplexity of all its other distinct texts. Its limit is their median plus
+    `tolerance` times the distance from the 40th to the 60th percentile. Texts under `steady_words`
+    words get more room, as their perplexity varies more by chance.
 
-    Adds `n_words`, `perplexity`, its limits `min_perplexity` and `max_perplexity`, and `keep`. A text
-    without words is rejected. Null is a language of its own. A limit that does not apply is null.
-    Repeated rows count again and get the same result; a null id is never trusted.
+    Adds `n_words`, `perplexity`, its limit `max_perplexity`, and `keep`. A text without words is
+    rejected. Null is a language of its own, and a language of only training texts has no limit.
+    Repeated rows get the same result. A null id is never trusted.
     """
-    trusted = broadcast_if_small(trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True)))
+    trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     held_out = F.pmod(F.xxhash64("text"), F.lit(_HELD_OUT_ONE_IN)) == 0
-    marked = docs.select("doc_id", "text", "lang").join(trusted, "doc_id", "left")
+    marked = docs.select("doc_id", "text", "lang")
+    marked = marked.join(broadcast_if_small(trusted), "doc_id", "left")
     marked = marked.withColumn("trains", F.col("trusted").isNotNull() & ~held_out)
     model = kneser_ney.train(marked.where("trains"), order)
-    scores = materialized(log_perplexities(marked, model, "lang", "trains"))
+    scores = materialized(log_perplexities(marked, model, "lang", "trains")).distinct()
 
     # An exact percentile keeps a count for each distinct value, which the rounding bounds.
-    quartiles = F.percentile(F.round("log_perplexity", 3), [0.25, 0.75]).alias("quartiles")
-    languages = scores.where("n_words > 0 AND NOT trains").groupBy("lang").agg(quartiles)
-    scores = attach(scores.distinct(), broadcast_if_small(languages), lang=F.col("lang"))
-
-    first, third, score = F.col("quartiles")[0], F.col("quartiles")[1], F.col("log_perplexity")
-    chance = F.sqrt(F.greatest(F.lit(1.0), steady_words / (F.col("n_words") + 1)))
-    margin = fence * F.greatest(third - first, F.lit(_LEAST_SPREAD)) * chance
-    low, high = F.when(~F.col("trains"), first - margin), third + margin
-    outside = F.coalesce((score < low) | (score > high), F.lit(False))
+    score, n_words = F.col("log_perplexity"), F.col("n_words")
+    quantiles = F.percentile(F.round(score, 3), _QUANTILES).alias("quantiles")
+    languages = scores.where("n_words > 0 AND NOT trains").groupBy("lang").agg(quantiles)
+    scores = attach(scores, broadcast_if_small(languages), lang=F.col("lang"))
+
+    low, median, high = (F.col("quantiles")[place] for place in range(3))
+    chance = F.sqrt(F.greatest(F.lit(1.0), steady_words / (n_words + 1)))
+    limit = median + tolerance * F.greatest(high - low, F.lit(_LEAST_SPREAD)) * chance
     verdicts = scores.select(
         *identity(),
         "lang",
-        "n_words",
+        n_words,
         F.exp(score).alias("perplexity"),
-        F.exp(low).alias("min_perplexity"),
-        F.exp(high).alias("max_perplexity"),
-        ((F.col("n_words") > 0) & ~outside).alias("keep"),
+        F.exp(limit).alias("max_perplexity"),
+        ((n_words > 0) & ~(score > limit).eqNullSafe(True)).alias("keep"),
     )
     return attach(docs, verdicts, **identity(), lang=F.col("lang"))

@@ -39,10 +39,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity, the limits of its language, and whether it is kept."""
+    """Each document's perplexity, the limit of its language, and whether it is kept."""
     judged = judge_quality(read_corpus(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
-    limits = "min_perplexity", "max_perplexity"
-    return judged.select("doc_id", "lang", "n_words", "perplexity", *limits, "keep")
+    return judged.select("doc_id", "lang", "n_words", "perplexity", "max_perplexity", "keep")
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
