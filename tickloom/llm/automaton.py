@@ -3,7 +3,6 @@
 Patterns are ASCII and may use literals, classes, groups, alternatives, repetition and `(?i:...)`.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from re import _compiler, _parser
@@ -53,7 +52,9 @@ class _Machine:
                 raise ValueError(f"an automaton cannot express {kind}")
         return state
 
-    def _repeat(self, least: int, most: int, body: _parser.SubPattern, state: int, flags: int) -> int:
+    def _repeat(
+        self, least: int, most: int, body: _parser.SubPattern, state: int, flags: int
+    ) -> int:
         for _ in range(least):
             state = self.add(body, state, flags)
         if most == _parser.MAXREPEAT:

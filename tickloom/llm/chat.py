@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.columns import excerpts, or_empty, running_sum
 
-PARTS = "array<struct<kind:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>>"
+PARTS = (
+    "array<struct<kind:string,text:string,"
+    "uri:string,width:int,height:int,seconds:double,pages:int>>"
+)
 ATTACHMENT_KINDS = ("image", "audio", "document")
 
 _OPEN, _ROLE_END, _CLOSE = "<turn><role>", "</role>", "</turn>\n"
@@ -99,11 +102,9 @@ def format_conversations(
     """
     parts = text_parts(or_empty("text")) if parts is None else parts.cast(PARTS)
     content = F.coalesce(parts, F.array().cast(PARTS)).alias("parts")
-    segments = turns.groupBy("conv_id", F.floor(F.col("turn") / segment_turns).alias("segment")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", or_empty("role").alias("role"), content))).alias(
-            "turns"
-        )
-    )
+    row = F.struct("turn", or_empty("role").alias("role"), content)
+    grouped = turns.groupBy("conv_id", F.floor(F.col("turn") / segment_turns).alias("segment"))
+    segments = grouped.agg(F.sort_array(F.collect_list(row)).alias("turns"))
 
     pieces, shown = F.col("pieces"), F.col("shown")
     numbers = running_sum(F.transform(pieces, lambda piece: piece["kind"].isNotNull().cast("int")))
@@ -121,6 +122,7 @@ def format_conversations(
     flattened = F.flatten(F.transform("turns", lambda turn: _pieces(turn, visitor, trained_role)))
     ends = running_sum(F.transform(shown, lambda text: F.length(text)))
     attached = F.filter(pieces, lambda piece: piece["kind"].isNotNull())
+    tokens = F.aggregate(pieces["tokens"], F.lit(0).cast("long"), lambda total, more: total + more)
     return (
         segments.withColumn("pieces", flattened)
         .withColumn("shown", F.zip_with(pieces, numbers, show))
@@ -132,7 +134,7 @@ def format_conversations(
             F.array_join(shown, "").alias("formatted"),
             fields(F.filter(pieces, lambda p: p["trained"]), "start", "end").alias("loss_spans"),
             fields(attached, "kind", "uri", "tokens", "start", "end").alias("attachments"),
-            F.aggregate(pieces["tokens"], F.lit(0).cast("long"), lambda a, b: a + b).alias("n_tokens"),
+            tokens.alias("n_tokens"),
         )
     )
 

@@ -18,14 +18,16 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     while labels is None or not links.isEmpty():
         first = F.when(F.xxhash64(a) < F.xxhash64(b), a).otherwise(b).alias("first")
         ends = links.select(F.explode(F.array(a, b)).alias("node"), first)
-        names = store(ends.groupBy("node").agg(F.min_by("first", F.xxhash64("first")).alias("component")))
+        earliest = F.min_by("first", F.xxhash64("first")).alias("component")
+        names = store(ends.groupBy("node").agg(earliest))
         labels = names if labels is None else store(renamed(labels, "component", names))
         links = renamed(renamed(links, "a", names), "b", names).where(a != b)
-        links = store(links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+        links = store(links.withColumns({"a": F.least(a, b), "b": F.greatest(a, b)}).distinct())
     return labels
 
 
 def renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """`rows` with each node in `column` replaced by its component, if `labels` gives it one."""
     labels = labels.select(F.col("node").alias(column), F.col("component").alias("label"))
-    return rows.join(labels, column, "left").withColumn(column, F.coalesce("label", column)).drop("label")
+    labelled = rows.join(labels, column, "left")
+    return labelled.withColumn(column, F.coalesce("label", column)).drop("label")

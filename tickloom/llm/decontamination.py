@@ -53,7 +53,8 @@ def find_contamination(
     Null and empty texts have no words, on either side. An item with a null id makes hits but is not
     listed. Repeated items count once, and repeated documents each get the same result.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    items = items.dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 1
     blocks = math.ceil(size / block_bytes)
 

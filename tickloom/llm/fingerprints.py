@@ -44,14 +44,10 @@ def fingerprint(text: Column, samples: int = 64) -> Column:
 
 def likeness(first: Column, second: Column) -> Column:
     """The share of samples on which two fingerprints agree; null if either is null."""
-
-    def agrees(at: Column) -> Column:
-        ours, theirs = (F.substring(side, at, _DIGITS_PER_SAMPLE) for side in (first, second))
-        return ours == theirs
-
-    places = F.sequence(F.lit(1), F.length(first), F.lit(_DIGITS_PER_SAMPLE))
-    share = F.size(F.filter(places, agrees)) / F.size(places)
-    return F.when(first.isNotNull() & second.isNotNull(), share)
+    sample = F.lit("." * _DIGITS_PER_SAMPLE)
+    ours, theirs = (F.regexp_extract_all(side, sample, 0) for side in (first, second))
+    agreeing = F.array_remove(F.zip_with(ours, theirs, lambda a, b: a == b), False)
+    return F.try_divide(F.array_size(agreeing) * _DIGITS_PER_SAMPLE, F.length(first))
 
 
 def _gamma_quantiles() -> np.ndarray:

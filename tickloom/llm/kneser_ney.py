@@ -41,7 +41,7 @@ def train(trusted: DataFrame, order: int = 3, token_ids: int = 2**16) -> Languag
     n-gram of the highest order that occurs once leaves all of its mass to the shorter ones.
     """
     coder = NgramCoder(frequent_words(trusted, max(0, token_ids - FIRST_WORD)), order)
-    key, count = F.col("key"), F.col("count")
+    key = F.col("key")
     with workspace(trusted.sparkSession, "language-model") as store:
         # Below the highest order, an n-gram counts the different tokens that precede it.
         counts = {order: store(ngram_counts(trusted, coder).sortWithinPartitions(key))}
@@ -51,21 +51,13 @@ def train(trusted: DataFrame, order: int = 3, token_ids: int = 2**16) -> Languag
 
         terms, below = [], None
         for length in range(1, order + 1):
-            kept = count - _discount(counts[length], drop_singles=length == order)
-            level = counts[length].select(key, count, kept.alias("kept"), coder.context(key).alias("context"))
-            backoff = 1 - F.sum("kept") / F.sum(count)
-            contexts = level.groupBy("context").agg(F.sum(count).alias("total"), backoff.alias("backoff"))
-            contexts = store(contexts.where("backoff < 1").sortWithinPartitions("context"))
+            kept = F.col("count") - _discount(counts[length], drop_singles=length == order)
+            level = counts[length].withColumns({"kept": kept, "context": coder.context(key)})
+            contexts = store(_contexts(level))
             level = level.where("kept > 0").join(contexts, "context")
-            if below is None:
-                level = level.withColumn("lower", F.lit(1 / coder.outcomes))
-            else:
-                level = level.withColumn("suffix", coder.suffix(key, length - 1)).join(below, "suffix")
-            share, inherited = F.col("kept") / F.col("total"), F.col("backoff") * F.col("lower")
-            gain = _units(F.log1p(share / inherited))
-            level = store(level.select(key, (share + inherited).cast("float").alias("probability"), gain))
-            below = level.select(key.alias("suffix"), F.col("probability").alias("lower"))
-            terms += [level.select(key, "weight"), contexts.select("context", _units(F.log("backoff")))]
+            below = store(_interpolated(level, below, coder, length))
+            charges = contexts.select("context", _units(F.log("backoff")))
+            terms += [below.select(key, "weight"), charges]
 
         total = F.sum("weight").cast("int").alias("weight")
         weights = reduce(DataFrame.union, terms).groupBy(key).agg(total)
@@ -86,15 +78,44 @@ def discounts(seen: list[int]) -> list[float]:
     Where there is too little text for the estimate to lie between 0 and the count, it is half.
     """
     ratio = seen[0] / max(1, seen[0] + 2 * seen[1])
-    estimates = [n - (n + 1) * ratio * seen[n] / seen[n - 1] if seen[n - 1] else 0 for n in (1, 2, 3)]
+    estimates = [
+        n - (n + 1) * ratio * seen[n] / seen[n - 1] if seen[n - 1] else 0 for n in (1, 2, 3)
+    ]
     return [value if 0 < value < n else n / 2 for n, value in enumerate(estimates, 1)]
 
 
 def _discount(counts: DataFrame, drop_singles: bool) -> Column:
-    frequencies = dict(counts.where("count <= 4").groupBy(F.col("count").alias("n")).count().collect())
-    once, twice, often = discounts([frequencies.get(n, 0) for n in (1, 2, 3, 4)])
     count = F.col("count")
-    return F.when(count == 1, 1.0 if drop_singles else once).when(count == 2, twice).otherwise(often)
+    frequencies = dict(counts.where(count <= 4).groupBy(count.alias("n")).count().collect())
+    once, twice, often = discounts([frequencies.get(n, 0) for n in (1, 2, 3, 4)])
+    once = 1.0 if drop_singles else once
+    return F.when(count == 1, once).when(count == 2, twice).otherwise(often)
+
+
+def _contexts(level: DataFrame) -> DataFrame:
+    """The `total` count and the `backoff` of each context that keeps any mass for itself."""
+    total = F.sum("count")
+    backoff = (1 - F.sum("kept") / total).alias("backoff")
+    contexts = level.groupBy("context").agg(total.alias("total"), backoff)
+    return contexts.where("backoff < 1").sortWithinPartitions("context")
+
+
+def _interpolated(
+    level: DataFrame, below: DataFrame | None, coder: NgramCoder, length: int
+) -> DataFrame:
+    """The `probability` and `weight` of the n-grams of one length, given those one shorter.
+
+    A suffix, like a context, has at most one row per token id, which bounds any key of the join.
+    """
+    if below is None:
+        level = level.withColumn("lower", F.lit(1 / coder.outcomes))
+    else:
+        lower = below.select(F.col("key").alias("suffix"), F.col("probability").alias("lower"))
+        suffix = coder.suffix(F.col("key"), length - 1)
+        level = level.withColumn("suffix", suffix).join(lower, "suffix")
+    share, inherited = F.col("kept") / F.col("total"), F.col("backoff") * F.col("lower")
+    probability = (share + inherited).cast("float").alias("probability")
+    return level.select("key", probability, _units(F.log1p(share / inherited)))
 
 
 def _units(nats: Column) -> Column:

@@ -49,8 +49,8 @@ def source_targets(
 ) -> DataFrame:
     """Share `scale` times all words among the sources: `source`, `source_size` and `target`.
 
-    `weight` is an expression on `source` and `source_size`. No target exceeds `max_epochs` times its
-    source, and the excess is shared again by weight. Null is a source like any other. A source
+    `weight` is an expression on `source` and `source_size`. No target exceeds `max_epochs` times
+    its source, and the excess is shared again by weight. Null is a source like any other. A source
     whose weight is null or not positive gets nothing. The windows here see one row per source.
     """
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -66,7 +66,9 @@ def source_targets(
     sharing = F.sum("weight").over(everything) - F.coalesce(spent, F.lit(0))
     levels = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(rest, sharing)))
     share = F.coalesce(F.max("level").over(everything) * F.col("weight"), F.lit(0.0))
-    return materialized(levels.select("source", "source_size", F.least(limit, share).alias("target")))
+    return materialized(
+        levels.select("source", "source_size", F.least(limit, share).alias("target"))
+    )
 
 
 def plan_mix(sizes: DataFrame, targets: DataFrame, layout: Layout = Layout()) -> DataFrame:
@@ -75,8 +77,9 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, layout: Layout = Layout()) ->
     A piece is `n_words` words from `first_word` on of a document of `source`. It lies at word
     `place` of block `position` of `shard`. `start` is where its document begins within the source,
     which tells repeated rows apart. Each source gives its target, rounded to a word, and no word is
-    taken again before all have been. Only the last block of an epoch or of a target is short. Shards
-    hold `shard_blocks` blocks, give or take rounding. The plan does not depend on partitioning.
+    taken again before all have been. Only the last block of an epoch or of a target is short.
+    Shards hold `shard_blocks` blocks, give or take rounding. The plan does not depend on
+    partitioning.
     """
     return _pieces(_laid_end_to_end(sizes, layout.seed), targets, layout)
 

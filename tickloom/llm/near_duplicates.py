@@ -52,8 +52,8 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     """Add `class_id`, the lowest `doc_id` in each document's class, and `class_size`, its rows.
 
     Texts are bags of word shingles (see `shingle_bags`), weighted by their counts, and are linked
-    where their probability Jaccard similarity reaches the threshold. Classes follow chains of links.
-    Null, empty and blank texts form one class. Repeated rows are copies. Rows with a null or
+    where their probability Jaccard similarity reaches the threshold. Classes follow chains of
+    links. Null, empty and blank texts form one class. Repeated rows are copies. Rows with a null or
     repeated id are classed each by its own text; a class of only null ids has a null `class_id`.
     """
     classes = _classes_by_text(docs, matching).select("digest", "class_id", "class_size")
@@ -90,19 +90,25 @@ def _classes_by_text(docs: DataFrame, matching: Matching) -> DataFrame:
         typical = F.max_by("node", F.struct("company", "node")).alias("pivot")
         pivots = store(members.join(texts.drop("text"), "node").groupBy("bucket").agg(typical))
         others = store(members.join(pivots, "bucket").where("node != pivot"))
-        pairs = others.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+        pairs = others.select(
+            F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")
+        )
         links = store(_verified(pairs.distinct(), texts, matching))
         labels = connected_components(links, store)
 
         rest = others.where("count > 2").select("bucket", "node", F.col("node").alias("component"))
         rest = store(renamed(rest, "component", labels))
         further = store(_links_among(rest, texts, matching, store))
-        nodes = renamed(nodes.drop("buckets").withColumn("component", F.col("node")), "component", labels)
+        nodes = renamed(
+            nodes.drop("buckets").withColumn("component", F.col("node")), "component", labels
+        )
         nodes = store(renamed(nodes, "component", connected_components(further, store)))
 
         leader = F.min_by("node", F.struct(F.isnull("doc_id"), "doc_id", "digest"))
         classes = nodes.groupBy("component").agg(
-            F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"), leader.alias("leader")
+            F.min("doc_id").alias("class_id"),
+            F.sum("copies").alias("class_size"),
+            leader.alias("leader"),
         )
         leads = (F.col("node") == F.col("leader")).alias("leads")
         joined = nodes.join(store(classes), "component")
@@ -123,7 +129,9 @@ def _nodes(docs: DataFrame, matching: Matching) -> DataFrame:
 
     signed = docs.select("doc_id", _text_digest().alias("digest"), buckets("text").alias("buckets"))
     distinct = signed.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        F.first("buckets").alias("buckets"),
     )
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
@@ -133,7 +141,9 @@ def _candidate_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> D
     company = members.groupBy("node").agg(F.sum("count").alias("company"))
     key = _row_key(F.col("doc_id"), F.col("digest")).alias("key")
     wanted = broadcast_if_small(nodes.join(company, "node").select(key, "node", "company"))
-    texts = docs.select(_row_key(F.col("doc_id"), _text_digest()).alias("key"), or_empty("text").alias("text"))
+    texts = docs.select(
+        _row_key(F.col("doc_id"), _text_digest()).alias("key"), or_empty("text").alias("text")
+    )
     found = texts.join(wanted, "key").drop("key").dropDuplicates(["node"])
     return found.withColumn("bytes", F.octet_length("text") + _TEXT_OVERHEAD_BYTES)
 
@@ -151,11 +161,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: Matching) -> DataFra
                 yield rows.select(["a", "b"]).filter(scores >= matching.threshold - _TOLERANCE)
 
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
+        pairs = pairs.join(
+            texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side
+        )
     return pairs.mapInArrow(alike, "a long, b long")
 
 
-def _links_among(members: DataFrame, texts: DataFrame, matching: Matching, store: Store) -> DataFrame:
+def _links_among(
+    members: DataFrame, texts: DataFrame, matching: Matching, store: Store
+) -> DataFrame:
     """Links (`a`, `b`) that join all components with alike texts in one bucket of `members`."""
     mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
     members = store(members.join(store(mixed.where("mixed")), "bucket", "semi"))
@@ -179,15 +193,20 @@ def _loners(texts: DataFrame, matching: Matching) -> DataFrame:
             for part in portions(batch["text"]):
                 bags = shingle_bags(batch["text"][part], matching.shingle_words)
                 nodes = batch["node"][part].take(bags.owners())
-                yield pa.record_batch({"node": nodes, "name": bags.names.view(np.int64), "weight": bags.weights()})
+                yield pa.record_batch(
+                    {"node": nodes, "name": bags.names.view(np.int64), "weight": bags.weights()}
+                )
 
-    entries = texts.select("node", "text").mapInArrow(shingles, "node long, name long, weight double")
+    entries = texts.select("node", "text").mapInArrow(
+        shingles, "node long, name long, weight double"
+    )
     own = occurring_once(entries, "name").groupBy("node").agg(F.sum("weight").alias("own"))
     return own.where(1 - F.col("own") < matching.threshold - _TOLERANCE)
 
 
 def _tiles(members: DataFrame, matching: Matching, store: Store) -> DataFrame:
-    """Deal each bucket into blocks, and each member to the pairs of blocks (`low`, `high`) it is in.
+    """Deal each bucket into blocks, and each member to the pairs of blocks (`low`, `high`) it is
+    in.
 
     The first blocks hold the outsiders and meet every block. The others hold the bucket's largest
     component and need not meet each other.
@@ -205,11 +224,13 @@ def _tiles(members: DataFrame, matching: Matching, store: Store) -> DataFrame:
     dealt = members.join(store(layout.where(outer > 0)), "bucket").select(
         "bucket", "node", "component", block.alias("block"), F.explode(met).alias("met")
     )
-    return dealt.withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")}).drop("met")
+    return dealt.withColumns(
+        {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
+    ).drop("met")
 
 
 def _joining_links(tile: pa.Table, matching: Matching) -> Iterator[tuple[int, int]]:
-    """A spanning forest of the components that are alike across a tile's two blocks, or in its one."""
+    """A spanning forest of the components that are alike between a tile's two blocks."""
     bags = shingle_bags(tile["text"].combine_chunks(), matching.shingle_words)
     names, codes = np.unique(bags.names, return_inverse=True)
     weights, needed = bags.weights(), matching.threshold - _TOLERANCE

@@ -108,7 +108,8 @@ RECOGNIZERS = (
     Recognizer("short_card", r"[0-9](?:[\x20-]?[0-9]){12,}+", 0.4, _CARD_CUES, _is_card(13, 15)),
     Recognizer(
         "local_phone",
-        r"[(0-9](?<![0-9+][(0-9])(?:(?<=\()[0-9]{3}\)\x20?|[0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])",
+        r"[(0-9](?<![0-9+][(0-9])(?:(?<=\()[0-9]{3}\)\x20?|(?<!\()[0-9]{2}[.-])"
+        r"[0-9]{3}[.-][0-9]{4}(?![0-9])",
         0.3,
         _PHONE_CUES,
     ),

@@ -62,7 +62,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     patterns = [f"(?:{rule.lead})(?:{rule.value})" for rule in rules]
     combined = compile_patterns(patterns, search_backwards=True)
     measurers = [
-        _Measurer(rule, compile_patterns([whole, rule.lead])) for rule, whole in zip(rules, patterns)
+        _Measurer(rule, compile_patterns([whole, rule.lead]))
+        for rule, whole in zip(rules, patterns)
     ]
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")

@@ -42,7 +42,9 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     `rule` and `verdict` are null. Of equally long rules, the first listed wins.
     """
     host, path = (F.regexp_extract(or_empty("url"), "://([^/?#]*)([^?#]*)", i) for i in (1, 2))
-    rows = pages.withColumns({"host": F.translate(host, _CAPITALS, _CAPITALS.lower()), "path": path})
+    rows = pages.withColumns(
+        {"host": F.translate(host, _CAPITALS, _CAPITALS.lower()), "path": path}
+    )
 
     def fits(rule: Column) -> Column:
         in_domain = F.concat(F.lit("."), F.col("host")).endswith(F.concat(F.lit("."), rule["host"]))
@@ -50,8 +52,12 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
     ranked = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     table = F.array(*(F.struct(*map(F.lit, rule)) for rule in ranked))
-    best = F.get(F.filter(table.cast("array<struct<verdict:string,host:string,path:string>>"), fits), 0)
-    return rows.withColumns({"rule": F.concat(best["host"], best["path"]), "verdict": best["verdict"]})
+    best = F.get(
+        F.filter(table.cast("array<struct<verdict:string,host:string,path:string>>"), fits), 0
+    )
+    return rows.withColumns(
+        {"rule": F.concat(best["host"], best["path"]), "verdict": best["verdict"]}
+    )
 
 
 def judge_urls(
@@ -71,23 +77,36 @@ def judge_urls(
     """
     ruled, url = apply_rules(pages, rules), or_empty("url")
     with workspace(pages.sparkSession, "url-models") as store:
-        distinct = ruled.select(url.alias("url"), (F.col("verdict") == BLOCK).alias("blocked")).distinct()
+        distinct = ruled.select(
+            url.alias("url"), (F.col("verdict") == BLOCK).alias("blocked")
+        ).distinct()
         urls = store(
             distinct.select(
                 digest(F.col("url")).alias("key"),
                 F.concat(F.lit(_START), F.col("url").cast("binary"), F.lit(_END)).alias("marked"),
                 "blocked",
-                (F.pmod(F.xxhash64("url"), F.lit(_HELD_OUT_ONE_IN)) == 0).alias("held_out"),
+                is_held_out(F.col("url")).alias("held_out"),
             )
         )
         training = urls.where(F.col("blocked").isNotNull() & ~F.col("held_out"))
-        scores = store(_log_ratios(urls, _gram_weights(training, order, min_context_count, store), order))
+        scores = store(
+            _log_ratios(urls, _gram_weights(training, order, min_context_count, store), order)
+        )
         trained = training.select("blocked").distinct().count() == 2
         probability = _calibrated(scores.where(F.col("held_out") & F.lit(trained)))
-        scores = materialized(scores.select("key", "log_ratio", probability.alias("block_probability")))
+        scores = materialized(
+            scores.select("key", "log_ratio", probability.alias("block_probability"))
+        )
 
     learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    return attach(ruled, scores, key=digest(url)).withColumn("verdict", F.coalesce("verdict", learned))
+    return attach(ruled, scores, key=digest(url)).withColumn(
+        "verdict", F.coalesce("verdict", learned)
+    )
+
+
+def is_held_out(url: Column) -> Column:
+    """Whether a URL that a rule labels serves to calibrate the models instead of training them."""
+    return F.pmod(F.xxhash64(url), F.lit(_HELD_OUT_ONE_IN)) == 0
 
 
 def _grams(urls: DataFrame, order: int, *carried: str) -> DataFrame:
@@ -111,14 +130,22 @@ def _gram_weights(training: DataFrame, order: int, min_count: int, store: Store)
     seen, kinds = F.sum("count"), F.count("*")
     contexts = store(
         counts.groupBy("blocked", "context")
-        .agg(seen.alias("seen"), (seen + kinds).alias("mass"), (kinds / (seen + kinds)).alias("escape"))
+        .agg(
+            seen.alias("seen"),
+            (seen + kinds).alias("mass"),
+            (kinds / (seen + kinds)).alias("escape"),
+        )
         .where(F.col("seen") >= min_count)
     )
     share = (F.col("count") / F.col("mass")).alias("share")
-    levels = store(counts.join(contexts, ["blocked", "context"]).select("blocked", gram, share, "escape"))
+    levels = store(
+        counts.join(contexts, ["blocked", "context"]).select("blocked", gram, share, "escape")
+    )
 
     suffixes = F.transform(F.sequence(F.lit(1), F.length(gram)), lambda n: F.substring(gram, -n, n))
-    chains = levels.select("blocked", gram.alias("whole"), F.posexplode(suffixes).alias("depth", "gram"))
+    chains = levels.select(
+        "blocked", gram.alias("whole"), F.posexplode(suffixes).alias("depth", "gram")
+    )
     chain = F.sort_array(F.collect_list(F.struct("depth", "share", "escape")))
     lower = F.aggregate(
         F.slice(chain, 1, F.size(chain) - 1),
@@ -131,7 +158,9 @@ def _gram_weights(training: DataFrame, order: int, min_count: int, store: Store)
         .groupBy("blocked", F.col("whole").alias("gram"))
         .agg(F.log1p(own["share"] / (own["escape"] * lower)).alias("weight"))
     )
-    charges = contexts.select("blocked", F.col("context").alias("gram"), F.log("escape").alias("weight"))
+    charges = contexts.select(
+        "blocked", F.col("context").alias("gram"), F.log("escape").alias("weight")
+    )
     signed = F.when(F.col("blocked"), F.col("weight")).otherwise(-F.col("weight"))
     # Decimals add up alike in any order, so equal inputs get equal verdicts.
     weight = F.sum(signed.cast("decimal(8,5)")).cast("decimal(8,5)")
