@@ -1,5 +1,7 @@
 """Decoding, validation and the one-second merge. The broken messages are made up for the tests."""
 
+import time
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, dec, frame, rows_of, tick
 from tickloom import schemas
+from tickloom.analytics.lines import tag_profile
 from tickloom.functions.clock import parse_lenient_quote_time, parse_quote_time
 from tickloom.functions.prices import parse_price
 from tickloom.market import Dialect
@@ -148,6 +151,17 @@ def test_the_mid_is_exact_at_both_ends_of_the_range(spark):
     assert mids == [dec(largest), dec("0.000000005"), dec(-0.5), None]
 
 
+def test_a_second_with_very_many_tags_is_merged_in_about_linear_time(spark):
+    rows = [
+        (seq, "A", at(0), " ".join(f"t{n}={seq}" for n in range(seq, 80_000))) for seq in (0, 1)
+    ]
+    lines, started = frame(spark, rows, schemas.LINES), time.monotonic()
+    packet = assemble(lines).selectExpr("size(fields)", "fields.t0", "fields.t79999")
+    assert tuple(packet.first()) == (80_000, "0", "1")
+    assert tag_profile(lines).where("line_count = 2").count() == 79_999
+    assert time.monotonic() - started < 30
+
+
 def test_lines_of_one_feed_and_second_merge_tag_by_tag(spark):
     seconds = {
         "replaced": [QUOTE, f"{HEAD} A188_0=1.3 A190_0=1.4"],

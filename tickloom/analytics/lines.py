@@ -56,13 +56,16 @@ def tag_profile(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     line, token, separator = F.col("line"), F.col("token"), dialect.separator
     good_tokens = F.when(messages.has_tags(line, separator), messages.tokens(line, separator))
     tag = messages.token_tag(token)
+    # Sorting brings a line's tokens of one tag together, so the first differs from its neighbour.
+    is_first = ~tag.eqNullSafe(messages.token_tag(F.get("tokens", F.col("pos") - 1)))
     values = (
-        lines.withColumn("tags", messages.tags(line, separator))
-        .select("feed", "recv_ts", "tags", F.posexplode(good_tokens).alias("pos", "token"))
+        lines.withColumn("tokens", F.sort_array(good_tokens))
+        .select("feed", "recv_ts", "tokens", F.posexplode_outer("tokens").alias("pos", "token"))
+        .where(F.isnotnull("pos"))
         .groupBy("feed", tag.alias("tag"), messages.token_value(token).alias("value"))
         .agg(
             F.count("*").alias("occurrences"),
-            F.count_if(F.array_position("tags", tag) == F.col("pos") + 1).alias("first_in_line"),
+            F.count_if(is_first).alias("first_in_line"),
             F.min("recv_ts").alias("first_seen"),
             F.max("recv_ts").alias("last_seen"),
         )

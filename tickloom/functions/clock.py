@@ -13,7 +13,9 @@ DAY = 24 * HOUR
 # How messages write a quote time. The shape pins down what the parser alone would let through.
 _QUOTE_TIME_FORMAT = "yyyyMMdd-HH:mm:ss.SSS"
 _QUOTE_TIME_SHAPE = r"\A(?!0000)\d{8}-\d\d:\d\d:\d\d\.\d{1,3}\z"
-_LENIENT_TIME_SHAPE = r"\A(?!0000)(\d{4})(\d\d)(\d\d?)-(\d\d?):(\d\d?):(\d\d?)\.(\d{1,9})"
+_LENIENT_TIME_SHAPE = r"\A(\d{4})(\d\d)(\d\d)-(\d++):(\d++):(\d++)\.(\d++)"
+# The years 1 to 9999, in days from 1970.
+_FIRST_DAY, _DAY_AFTER_LAST = -719_162, 2_932_897
 
 
 def shifted(time: Column | str, micros: Column | int) -> Column:
@@ -62,7 +64,8 @@ def parse_quote_time(text: Column) -> Column:
 def parse_lenient_quote_time(text: Column) -> Column:
     """Like `parse_quote_time`, but fields that are out of range roll over into the next larger.
 
-    The fraction counts milliseconds, however many digits it has, and text after it is ignored.
+    The fraction counts milliseconds, however many digits it has, and text after it is ignored. A
+    time that rolls out of the years 1 to 9999 is null.
     """
     year, month, day, hours, minutes, seconds, millis = (
         F.regexp_extract(text, _LENIENT_TIME_SHAPE, group).try_cast("bigint")
@@ -70,9 +73,24 @@ def parse_lenient_quote_time(text: Column) -> Column:
     )
     new_year = F.make_date(year.cast("int"), F.lit(1), F.lit(1))
     days = F.unix_date(F.add_months(new_year, (month - 1).cast("int"))) + day - 1
-    return F.timestamp_micros(
-        days * DAY + hours * HOUR + minutes * MINUTE + seconds * SECOND + millis * 1_000
-    )
+    micros = days * DAY
+    for count, unit in ((hours, HOUR), (minutes, MINUTE), (seconds, SECOND), (millis, 1_000)):
+        micros = F.try_add(micros, F.try_multiply(count, F.lit(unit)))
+    in_range = micros.between(_FIRST_DAY * DAY, _DAY_AFTER_LAST * DAY - 1)
+    return F.when(in_range, F.timestamp_micros(micros))
+
+
+def from_wall_clock(reading: Column, zone: str) -> Column:
+    """The instant at which the clocks of `zone` show a `reading` that was parsed as UTC.
+
+    A time that a clock change skips or doubles counts as standard time.
+    """
+    if zone == "UTC":
+        return reading
+    # Spark takes the earlier of a doubled time. The next day's offset gives the later.
+    later = shifted(F.to_utc_timestamp(shifted(reading, DAY), zone), -DAY)
+    shown_then = F.from_utc_timestamp(later, zone) == reading
+    return F.when(shown_then, later).otherwise(F.to_utc_timestamp(reading, zone))
 
 
 def minute_label(time: Column | str) -> Column:

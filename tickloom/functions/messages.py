@@ -54,6 +54,27 @@ def token_value(token: Column) -> Column:
     return F.substring_index(F.substring_index(token, "=", 2), "=", -1)
 
 
+def last_values(tokens: Column, tags: Column) -> Column:
+    """A map from each of the `tags` of some `tokens` to its last value, in n log n steps."""
+
+    def last_of_each(ranked: Column) -> Column:
+        def is_last(entry: Column, at: Column) -> Column:
+            return ~entry["tag"].eqNullSafe(F.get(ranked, at + 1)["tag"])
+
+        last = F.filter(ranked, is_last)
+        return F.transform(
+            last, lambda entry: F.struct(entry["tag"], token_value(tokens[entry["at"]]))
+        )
+
+    ranked = F.sort_array(
+        F.transform(tags, lambda tag, at: F.struct(tag.alias("tag"), at.alias("at")))
+    )
+    # The one-element array has the sorting done once, and not again for every entry.
+    merged = F.map_from_entries(F.transform(F.array(ranked), last_of_each)[0])
+    plain = F.map_from_arrays(tags, F.transform(tokens, token_value))
+    return F.when(F.size(F.array_distinct(tags)) == F.size(tags), plain).otherwise(merged)
+
+
 def last_value(line: Column, tag: str, separator: str) -> Column:
     """The last value of `tag` in a well-formed line, null if it has none.
 

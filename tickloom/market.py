@@ -12,6 +12,7 @@ class Dialect:
         time, instrument, tenor, bid, ask: The five tags that count.
         lenient_time: Accept sloppy times, such as 30 February or a trailing `Z`.
         quote_per_line: Every line is a whole quote, so jobs do not merge the lines of a second.
+        zone: The time zone in which the feeds write their times, such as `America/New_York`.
     """
 
     separator: str = " "
@@ -22,6 +23,7 @@ class Dialect:
     ask: str = "A190_0"
     lenient_time: bool = False
     quote_per_line: bool = False
+    zone: str = "UTC"
 
     def __post_init__(self) -> None:
         if len(self.separator) != 1 or self.separator == "=":

@@ -58,15 +58,9 @@ def assemble(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
         F.array_join(in_order, separator).alias("line"),
     )
 
-    tags = F.col("tags")
-    newest_tokens = F.filter(
-        F.reverse(messages.tokens(line, separator)),
-        lambda _, place: F.array_position(tags, F.get(tags, place)) == place + 1,
-    )
-    values = F.transform(newest_tokens, messages.token_value)
-    fields = F.map_from_arrays(F.array_distinct(tags), values).alias("fields")
-    newest_first = packets.withColumn("tags", F.reverse(messages.tags(line, separator)))
-    return newest_first.select(*ARRIVAL, "second_ts", "line_count", fields)
+    fields = messages.last_values(F.col("tokens"), F.col("tags")).alias("fields")
+    split = {"tokens": messages.tokens(line, separator), "tags": messages.tags(line, separator)}
+    return packets.withColumns(split).select(*ARRIVAL, "second_ts", "line_count", fields)
 
 
 def map_packets(packets: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import parse_lenient_quote_time, parse_quote_time
+from tickloom.functions.clock import from_wall_clock, parse_lenient_quote_time, parse_quote_time
 from tickloom.functions.prices import mid_price, parse_price
 from tickloom.market import ARRIVAL, QUOTE, STANDARD, TENOR_CODES, Dialect
 from tickloom.operators.packets import line_packets, second_packets
@@ -31,7 +31,7 @@ def validate(packets: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
             "bid": parse_price(F.col("bid_text")),
             "ask": parse_price(F.col("ask_text")),
         }
-    )
+    ).withColumn("ts", from_wall_clock(F.col("ts"), dialect.zone))
     verdict = (
         F.when(F.isnotnull("defect"), F.col("defect"))
         .when(F.isnull("tenor") | ~F.col("tenor").isin(*TENOR_CODES), BAD_TENOR)

@@ -1,18 +1,23 @@
 """Transformations of line streams that Spark's own streaming operators run. See `AppendJob`."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.functions.clock import parse_quote_time
 from tickloom.market import STANDARD, Dialect
 from tickloom.operators.captures import union_captures
-from tickloom.operators.packets import MALFORMED, assemble, line_packets
-from tickloom.operators.quotes import FAULTS, extract, validate, with_mid
+from tickloom.operators.packets import MALFORMED, assemble
+from tickloom.operators.quotes import FAULTS, extract, validate_lines, with_mid
 
 PRICED_LINES = f"capture string, {schemas.QUOTES}"
 CLOSED_PACKETS = f"{schemas.PACKETS}, second_ts timestamp, line_count bigint"
+REPAIRED_TIMES = (
+    "seq bigint, feed string, time_text string, ts timestamp, reading string, verdict string"
+)
 REJECT_RATES = (
     "feed string, window_start timestamp, line_count bigint, malformed bigint, invalid bigint, "
     "reject_rate double"
@@ -25,8 +30,19 @@ def _in_arrival_order(lines: DataFrame) -> DataFrame:
 
 def priced_lines(captures: Mapping[str, DataFrame], dialect: Dialect = STANDARD) -> DataFrame:
     """The quote of every line, from any of the named captures, that is valid on its own."""
-    packets = line_packets(union_captures(captures), dialect)
-    return with_mid(extract(validate(packets), "capture"))
+    return with_mid(extract(validate_lines(union_captures(captures), dialect), "capture"))
+
+
+def repaired_times(lines: DataFrame, zone: str, dialect: Dialect = STANDARD) -> DataFrame:
+    """Every line with a time tag, read leniently as wall-clock time in `zone` and judged with it.
+
+    `reading` is `strict` if the text needed no leniency, else `repaired` or `unreadable`.
+    """
+    judged = validate_lines(lines, replace(dialect, lenient_time=True, zone=zone))
+    strict = F.isnotnull(parse_quote_time(F.col("time_text")))
+    reading = F.when(F.isnull("ts"), "unreadable").when(strict, "strict").otherwise("repaired")
+    row = F.struct("seq", "feed", "time_text", "ts", reading.alias("reading"), "verdict")
+    return judged.select(F.inline(F.when(F.isnotnull("time_text"), F.array(row))))
 
 
 def closed_packets(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
@@ -38,7 +54,7 @@ def reject_rates(lines: DataFrame, minutes: int = 5, dialect: Dialect = STANDARD
     """Each feed's share of unusable lines in windows that start every minute, once they end."""
     verdict = F.col("verdict")
     windows = (
-        validate(line_packets(_in_arrival_order(lines), dialect))
+        validate_lines(_in_arrival_order(lines), dialect)
         .groupBy("feed", F.window("recv_ts", f"{minutes} minutes", "1 minute"))
         .agg(
             F.count("seq").alias("line_count"),
