@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import MINUTE, floor_to, micros_between
 from tickloom.functions.prices import from_mid_units, mid_units
 from tickloom.market import OHLC, POINTS, SERIES, TENOR_CODES
-from tickloom.operators.scan import trailing
+from tickloom.operators.scan import SLICE, sliced, trailing
 from tickloom.operators.snapshots import bar_states
 from tickloom.operators.staleness import mark_stale, with_previous_accepted
 
@@ -92,7 +92,8 @@ def price_spikes(
     accepted: DataFrame, lookback: int = 11, tolerance: Decimal = Decimal("0.005")
 ) -> DataFrame:
     """Ticks further than `tolerance` from the median of their series' previous `lookback` mids."""
-    recent = trailing(accepted, SERIES, mid_units(F.col("mid")), lookback, "recent")
+    ticks = sliced(accepted).select("seq", "feed", "ts", *SERIES, "mid", SLICE)
+    recent = trailing(ticks, SERIES, mid_units(F.col("mid")), lookback, "recent")
     usual = F.col("usual_mid")
     return (
         recent.where(F.size("recent") == lookback)

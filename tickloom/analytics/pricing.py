@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.prices import or_zero, relative_change
 from tickloom.market import DAYS_PER_YEAR, FORWARDS, SERIES, SPOT, TENORS
 from tickloom.operators.curves import quoted_points, running_curves
-from tickloom.operators.scan import highest, running
+from tickloom.operators.scan import as_of, highest
 from tickloom.operators.staleness import acceptance_rank
 
 
@@ -75,19 +75,7 @@ def broken_date_rates(requests: DataFrame, quotes: DataFrame) -> DataFrame:
 def _as_of(
     requests: DataFrame, quotes: DataFrame, keys: Sequence[str], points: Mapping[str, Column]
 ) -> DataFrame:
-    """Give each distinct request the `points` of its key as they stood strictly before `asked_at`.
-
-    Requests are set into the quotes' timeline, ahead of quotes with the same time, and pick up the
-    running values. No request is ever paired with more than one quote.
-    """
-    placed = F.isnotnull("asked_at") & F.isnotnull("instrument")
-    asked = requests.where(placed).distinct().withColumn("recv_ts", F.col("asked_at"))
-    quoted = quotes.select(*keys, "recv_ts", "seq", *(points[name].alias(name) for name in points))
-    timeline = asked.unionByName(quoted, allowMissingColumns=True)
-    folds = {f"latest_{name}": highest(F.col(name)) for name in points}
-    answered = (
-        running(timeline, keys, folds, order=["recv_ts", "seq"])
-        .where(F.isnull("seq"))
-        .select(*requests.columns, *(F.col(f"latest_{name}").alias(name) for name in points))
-    )
-    return answered.unionByName(requests.where(~placed).distinct(), allowMissingColumns=True)
+    """Give each distinct request the `points` of its key from strictly before `asked_at`."""
+    asked = requests.distinct().withColumnRenamed("asked_at", "recv_ts")
+    folds = {name: highest(point) for name, point in points.items()}
+    return as_of(asked, quotes, keys, folds, inclusive=False)

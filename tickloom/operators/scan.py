@@ -5,12 +5,12 @@ market. So every key is cut into *slices* of arrival time. Rows are ordered insi
 what came before reaches them through one summary row per slice. This rests on one property of the
 input: `recv_ts` never falls as `seq` rises.
 
-Results keep their `slice` column, which lets a later step on the same keys reuse the shuffle.
+Results keep their `SLICE` column, which lets a later step on the same keys reuse the shuffle.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import HOUR, SECOND, floor_to, shifted
 from tickloom.session import estimated_bytes
 
-SLICE = "slice"
+SLICE = "_scan_slice"
 SLICE_SECONDS = "spark.tickloom.sliceSeconds"
 BURST_GUARD_BYTES = "spark.tickloom.burstGuardBytes"
 
+_CARRIED = "_scan_carried"
 _SPAN_OVER_ALL_PARTITIONS = 2 * HOUR
 _SMALL_INPUT_BYTES = 256 * 2**20
 _MAX_QUANTILES = 2_000
@@ -45,7 +46,7 @@ def slice_width(spark: SparkSession) -> int:
 
 
 def sliced(rows: DataFrame, by: str = "seq") -> DataFrame:
-    """`rows` with their `slice`, which never falls as the column `by` rises.
+    """`rows` with their `SLICE`, which never falls as the column `by` rises.
 
     A burst can put a large part of all rows into one span of time. So an input above the
     `BURST_GUARD_BYTES` setting is also cut at quantiles of `by`, which bounds the share of any
@@ -134,18 +135,46 @@ def running(
     summaries = counted.groupBy(*place).agg(*(merged[name].alias(name) for name in folds))
     before = earlier_slices(keys).orderBy(direction(SLICE))
     carried = F.struct(*(merged[name].over(before).alias(name) for name in folds))
-    carries = summaries.select(*place, carried.alias("carried"))
+    carries = summaries.select(*place, carried.alias(_CARRIED))
 
     so_far = within_slice(keys).orderBy(*map(direction, order))
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     local = {name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()}
     whole = (
-        fold.combine(F.col("carried")[name], F.col(name)).alias(name)
+        fold.combine(F.col(_CARRIED)[name], F.col(name)).alias(name)
         for name, fold in folds.items()
     )
     return rows.withColumns(local).join(carries, place, "left").select(*rows.columns, *whole)
 
 
+def as_of(
+    questions: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    folds: Mapping[str, Fold],
+    *,
+    inclusive: bool,
+    backward: bool = False,
+) -> DataFrame:
+    """Add to each of `questions` the folds over its key's `rows` up to its `recv_ts`.
+
+    Both sides are first reduced to one row per key and instant, so any number may share one.
+    `inclusive` says whether the rows of the very instant count. A null key or time gets nulls.
+    """
+    instant = [*keys, "recv_ts"]
+    values = rows.select(*instant, *(fold.value.alias(name) for name, fold in folds.items()))
+    asked = questions.select(*instant, F.lit(True).alias("asked"))
+    merged = (fold.aggregate(F.col(name)).alias(name) for name, fold in folds.items())
+    timeline = values.unionByName(asked, allowMissingColumns=True).dropna(subset=instant)
+    instants = timeline.groupBy(*instant).agg(F.max("asked").alias("asked"), *merged)
+    onward = {f"{name}_so_far": replace(fold, value=F.col(name)) for name, fold in folds.items()}
+    scanned = running(
+        instants, keys, onward, order=["recv_ts"], inclusive=inclusive, backward=backward
+    )
+    answers = scanned.where("asked").select(*instant, *onward).toDF(*instant, *folds)
+    return questions.join(answers, instant, "left")
+
+
 def trailing(
     rows: DataFrame, keys: Sequence[str], value: Column, count: int, name: str
 ) -> DataFrame:
@@ -159,18 +188,21 @@ def trailing(
     def newest(values: Column) -> Column:
         return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
 
+    # The tails are put in order by whole rows. Both passes then read the same columns, and so they
+    # share one shuffle.
+    rows = rows.withColumn(name, value)
     from_end = F.row_number().over(Window.partitionBy(*place).orderBy(F.desc("seq")))
+    whole = F.struct("seq", *(column for column in rows.columns if column != "seq"))
     tails = (
-        rows.select(*place, "seq", value.alias("value"), from_end.alias("from_end"))
-        .where(F.col("from_end") <= count)
+        rows.withColumn(_CARRIED, from_end)
+        .where(F.col(_CARRIED) <= count)
         .groupBy(*place)
-        .agg(F.sort_array(F.collect_list(F.struct("seq", "value")))["value"].alias("tail"))
+        .agg(F.sort_array(F.collect_list(whole))[name].alias("tail"))
     )
     recent_tails = F.collect_list("tail").over(earlier_slices(keys).rowsBetween(-count, -1))
-    carried = tails.select(*place, newest(F.flatten(recent_tails)).alias("carried"))
+    carried = tails.select(*place, newest(F.flatten(recent_tails)).alias(_CARRIED))
 
     lags = F.array(*(F.lag(name, back).over(within_slice(keys)) for back in range(count, 0, -1)))
-    joined = rows.withColumn(name, value).withColumn(name, lags).join(carried, place)
-    near_start = F.isnull(F.get(name, 0))
-    topped_up = F.when(near_start, newest(F.concat("carried", F.array_compact(name))))
-    return joined.select(*rows.columns, F.coalesce(topped_up, name).alias(name))
+    joined = rows.withColumn(name, lags).join(carried, place, "left")
+    topped_up = F.when(F.isnull(F.get(name, 0)), newest(F.concat(_CARRIED, F.array_compact(name))))
+    return joined.withColumn(name, F.coalesce(topped_up, name)).select(*rows.columns)
