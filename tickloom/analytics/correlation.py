@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.indicators import successive_closes
 from tickloom.functions.clock import DAY, floor_to
-from tickloom.functions.prices import relative_change
+from tickloom.functions.prices import mid_units
 from tickloom.market import SPOT
 from tickloom.scratch import materialized
 
 _BLOCK = 7 * DAY
-_SUMS = ("minutes", "a", "b", "aa", "bb", "ab")
-# Scatter below this share of the sum of squares is rounding noise: the returns are constant.
-_NOISE = 1e-12
+# Per two instruments: their common minutes, their means, and their scatter about those.
+_MOMENTS = ("minutes", "a", "b", "aa", "bb", "ab")
+# Scatter below this share of the sum of squares has lost digits, and is worked out again directly.
+_ILL_CONDITIONED = 1e-4
 
 
 def return_correlation(
@@ -36,15 +37,17 @@ def return_correlation(
     Returns beyond `max_return` are taken for bad prices and left out.
     """
     close, previous = F.col("close"), F.col("previous_close")
+    # Dividing whole numbers gives equal returns the very same double.
+    change = F.try_divide(mid_units(close) - mid_units(previous), mid_units(previous))
     returns = materialized(
         successive_closes(bars.where(F.col("tenor") == SPOT.code))
         .where(F.abs(close - previous) <= previous * max_return)
-        .select("instrument", "minute", relative_change(previous, close).alias("value"))
+        .select("instrument", "minute", change.alias("value"))
     )
     instruments = returns.agg(F.approx_count_distinct("instrument")).first()[0]
     tiles = max(1, math.ceil(instruments / tile_size))
 
-    sums = ", ".join(f"{name} double" for name in _SUMS)
+    sums, blocks = ", ".join(f"{name} double" for name in _MOMENTS), F.col("blocks")
     moments = (
         returns.withColumn("tile", F.pmod(F.hash("instrument"), tiles))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
@@ -59,11 +62,11 @@ def return_correlation(
         .groupBy("lower", "upper", "block")
         .applyInPandas(_tile_moments, f"instrument_a string, instrument_b string, {sums}")
         .groupBy("instrument_a", "instrument_b")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .agg(F.sum("minutes").alias("minutes"), F.collect_list(F.struct(*_MOMENTS)).alias("blocks"))
+        .withColumn("all", F.aggregate(F.slice(blocks, 2, F.size(blocks)), blocks[0], _merged))
     )
-    scatter_a, scatter_b = _scatter("a", "a"), _scatter("b", "b")
-    varies = (scatter_a > F.col("aa") * _NOISE) & (scatter_b > F.col("bb") * _NOISE)
-    pearson = _scatter("a", "b") / F.sqrt(scatter_a * scatter_b)
+    varies = (F.col("all.aa") > 0) & (F.col("all.bb") > 0)
+    pearson = F.col("all.ab") / F.sqrt(F.col("all.aa") * F.col("all.bb"))
     return moments.where(F.col("minutes") >= min_minutes).select(
         "instrument_a",
         "instrument_b",
@@ -72,12 +75,22 @@ def return_correlation(
     )
 
 
-def _scatter(left: str, right: str) -> Column:
-    return F.col(left + right) - F.col(left) * F.col(right) / F.col("minutes")
+def _merged(first: Column, second: Column) -> Column:
+    """The moments of two blocks together. A side that is constant keeps a scatter of exactly 0."""
+    minutes = first["minutes"] + second["minutes"]
+    share = second["minutes"] / minutes
+    step = {side: second[side] - first[side] for side in "ab"}
+    means = {side: first[side] + step[side] * share for side in "ab"}
+    scatters = {
+        x + y: first[x + y] + second[x + y] + step[x] * step[y] * first["minutes"] * share
+        for x, y in ("aa", "bb", "ab")
+    }
+    merged = {"minutes": minutes} | means | scatters
+    return F.struct(*(merged[name].alias(name) for name in _MOMENTS))
 
 
 def _tile_moments(returns: pd.DataFrame) -> pd.DataFrame:
-    """The `_SUMS` over common minutes for each two instruments that these tiles bring together."""
+    """The `_MOMENTS` of each two instruments that these tiles bring together."""
     column, names = pd.factorize(returns["instrument"], sort=True)
     row, minutes = pd.factorize(returns["minute"])
     value, present = np.zeros((2, len(minutes), len(names)))
@@ -87,11 +100,18 @@ def _tile_moments(returns: pd.DataFrame) -> pd.DataFrame:
 
     common, sums, squares = present.T @ present, value.T @ present, (value**2).T @ present
     a, b = np.nonzero(np.triu((common > 0) & (partner[:, None] == tile), 1))
-    moments = (common, sums, sums.T, squares, squares.T, value.T @ value)
-    return pd.DataFrame(
-        {
-            "instrument_a": names[a],
-            "instrument_b": names[b],
-            **{name: matrix[a, b] for name, matrix in zip(_SUMS, moments)},
-        }
-    )
+    count, squares_a, squares_b = common[a, b], squares[a, b], squares[b, a]
+    mean_a, mean_b = sums[a, b] / count, sums[b, a] / count
+    aa, bb = squares_a - count * mean_a**2, squares_b - count * mean_b**2
+    ab = (value.T @ value)[a, b] - count * mean_a * mean_b
+    moments = np.column_stack((count, mean_a, mean_b, aa, bb, ab))
+
+    shaky = (aa < squares_a * _ILL_CONDITIONED) | (bb < squares_b * _ILL_CONDITIONED)
+    for pair in np.flatnonzero(shaky & (count > 1)):
+        both = [a[pair], b[pair]]
+        shared = value[:, both][present[:, both].all(axis=1)]
+        offsets = shared - shared[0]
+        x, y = (offsets - offsets.mean(axis=0)).T
+        moments[pair, 1:] = *(shared[0] + offsets.mean(axis=0)), x @ x, y @ y, x @ y
+    table = pd.DataFrame(moments, columns=_MOMENTS)
+    return table.assign(instrument_a=names[a], instrument_b=names[b])
