@@ -25,6 +25,7 @@ from tickloom.operators.scan import running, total
 from tickloom.scratch import materialized
 
 _CHUNK = [*SERIES, "chunk"]
+_SURVEY = "ends array<int>, exits array<array<bigint>>"
 
 # A state is (completed bars, high, low, range needed) of the open bar; a range of 0 means none.
 _NO_OPEN_BAR = (0, 0, 0)
@@ -45,7 +46,8 @@ def range_bars(
     chunks = materialized(
         counted.groupBy(*SERIES, F.floor((F.col("place") - 1) / chunk_ticks).alias("chunk"))
         .agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
-        .withColumn("exits", F.pandas_udf(_all_exits, "array<array<bigint>>")(*prices))
+        .withColumn("survey", F.pandas_udf(_survey_all, _SURVEY)(*prices))
+        .select(*_CHUNK, "ticks", "survey.*")
     )
 
     entries = (
@@ -55,7 +57,7 @@ def range_bars(
         .mapInPandas(_walk, "instrument string, tenor string, chunk bigint, entry array<bigint>")
     )
 
-    bar_numbers = F.pandas_udf(_all_bar_numbers, "array<bigint>")(*prices, "entry")
+    bar_numbers = F.pandas_udf(_all_bar_numbers, "array<bigint>")("ticks.price", "ends", "entry")
     return (
         chunks.join(entries, _CHUNK)
         .select(*SERIES, F.inline(F.arrays_zip("ticks", bar_numbers.alias("bar_no"))))
@@ -74,7 +76,7 @@ def range_bars(
     )
 
 
-def _bar_ends(price: np.ndarray, needed: np.ndarray) -> list[int]:
+def _bar_ends(price: np.ndarray, needed: np.ndarray) -> np.ndarray:
     """For each tick, where a bar opened by it ends; the chunk's length if it stays open.
 
     All bars grow at once, by strides that halve, using the highs and lows of every stride.
@@ -92,19 +94,25 @@ def _bar_ends(price: np.ndarray, needed: np.ndarray) -> list[int]:
         fits = (at == end) & (wider_high - wider_low < needed)
         high, low = np.where(fits, wider_high, high), np.where(fits, wider_low, low)
         end = end + fits * 2**level
-    return end.tolist()
+    return end
 
 
-def _exits(price: np.ndarray, needed: np.ndarray) -> list[list[int]]:
+def _next_starts(ends: np.ndarray) -> np.ndarray:
+    """Where the next bar starts after one from each tick, or the chunk's end; itself if none."""
+    size = len(ends)
+    return np.append(np.where(ends < size, ends + 1, np.arange(size)), size)
+
+
+def _exits(price: np.ndarray, needed: np.ndarray, ends: np.ndarray) -> list[list[int]]:
     """Rows of (chunk's high so far, its low so far, *state at its end), for each way to enter it.
 
     The first row is for entering without an open bar; each other for one that ends at an exit.
     """
-    size, ends = len(price), _bar_ends(price, needed)
-    completed, last_start = [0] * (size + 1), list(range(size + 1))
-    for start in reversed(range(size)):
-        if (end := ends[start]) < size:
-            completed[start], last_start[start] = completed[end + 1] + 1, last_start[end + 1]
+    # Pointer jumping: each pass doubles the number of bars that every chain has been followed.
+    size, last_start = len(price), _next_starts(ends)
+    completed = np.append(ends < size, False).astype(np.int64)
+    while (further := completed[last_start]).any():
+        completed, last_start = completed + further, last_start[last_start]
     tail_high = np.maximum.accumulate(price[::-1])[::-1]
     tail_low = np.minimum.accumulate(price[::-1])[::-1]
 
@@ -133,28 +141,28 @@ def _state_after(state: list[int], exits: np.ndarray) -> list[int]:
     return [completed, high, low, needed]
 
 
-def _bar_numbers(price: np.ndarray, needed: np.ndarray, entry: np.ndarray) -> np.ndarray:
+def _bar_numbers(price: np.ndarray, ends: np.ndarray, entry: np.ndarray) -> np.ndarray:
     """The bar number of each tick of a chunk that is entered in the state `entry`."""
     completed, high, low, entry_needed = entry
-    size, ends = len(price), _bar_ends(price, needed)
-    end = ends[0]
+    size, end = len(price), ends[0]
     if entry_needed:
         highs = np.maximum(np.maximum.accumulate(price), high)
         lows = np.minimum(np.minimum.accumulate(price), low)
         end = np.searchsorted(highs - lows, entry_needed)
-    opens_bar = np.zeros(size, dtype=np.int64)
-    while end + 1 < size:
-        opens_bar[end + 1] = 1
-        end = ends[end + 1]
-    return completed + 1 + opens_bar.cumsum()
+    opens_bar, jump = np.zeros(size + 1, bool), _next_starts(ends)
+    opens_bar[min(end + 1, size)] = True
+    while not opens_bar[reached := jump[opens_bar]].all():
+        opens_bar[reached], jump = True, jump[jump]
+    return completed + 1 + opens_bar[:size].cumsum()
 
 
-def _all_exits(prices: pd.Series, needed: pd.Series) -> pd.Series:
-    return pd.Series(map(_exits, prices, needed))
+def _survey_all(prices: pd.Series, needed: pd.Series) -> pd.DataFrame:
+    ends = list(map(_bar_ends, prices, needed))
+    return pd.DataFrame({"ends": ends, "exits": list(map(_exits, prices, needed, ends))})
 
 
-def _all_bar_numbers(prices: pd.Series, needed: pd.Series, entries: pd.Series) -> pd.Series:
-    return pd.Series(map(_bar_numbers, prices, needed, entries))
+def _all_bar_numbers(prices: pd.Series, ends: pd.Series, entries: pd.Series) -> pd.Series:
+    return pd.Series(map(_bar_numbers, prices, ends, entries))
 
 
 def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,10 +1,14 @@
 """What the service publishes, computed in batch: bars, curves, snapshots and reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.operators import bars, curves, snapshots
 from tickloom.plans import inputs, sql
-from tickloom.scratch import new_folder
+from tickloom.scratch import materialized, new_folder
 from tickloom.sinks.reports import BAR_LAYOUT, CURVE_LAYOUT, Layout, Report
 
 _SNAPSHOTS = f"WITH {sql.TICK_STAGES}, {sql.snapshots(sql.TICKS)}"
@@ -85,16 +89,19 @@ CURVE_SNAPSHOTS_SQL = f"""{_SNAPSHOTS}
 SELECT snapshot_ts, instrument, ts, spot, m1, m2, m3, y1, seq FROM curve_snapshots"""
 
 
-def _through_report(rows: DataFrame, layout: Layout, data_dir: str) -> DataFrame:
-    spark = rows.sparkSession
+def _through_report(
+    spark: SparkSession, data_dir: str, layout: Layout, shown_until: Callable[[Column], DataFrame]
+) -> DataFrame:
+    boundaries = materialized(snapshots.all_boundaries(inputs.ticks(spark, data_dir)))
     report = Report(spark, new_folder(spark, "report"), layout)
-    report.write_boundaries(rows, snapshots.all_boundaries(inputs.ticks(spark, data_dir)))
+    report.write_boundaries(shown_until(boundaries.agg(F.max("snapshot_ts")).scalar()), boundaries)
     return report.read()
 
 
 def ohlc_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bar report of every minute boundary, and read its lines back."""
-    return _through_report(ohlc_snapshots(spark, data_dir), BAR_LAYOUT, data_dir)
+    states = snapshots.bar_states(inputs.accepted(spark, data_dir))
+    return _through_report(spark, data_dir, BAR_LAYOUT, partial(snapshots.bar_snapshots, states))
 
 
 OHLC_REPORT_SQL = f"{_SNAPSHOTS} SELECT snapshot_ts, {sql.BAR_LINE} FROM bar_snapshots"
@@ -102,8 +109,12 @@ OHLC_REPORT_SQL = f"{_SNAPSHOTS} SELECT snapshot_ts, {sql.BAR_LINE} FROM bar_sna
 
 def curve_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the curve report of every minute boundary, and read its lines back."""
-    shown = curve_snapshots(spark, data_dir).withColumnRenamed("ts", "minute")
-    return _through_report(shown, CURVE_LAYOUT, data_dir)
+
+    def shown_until(until: Column) -> DataFrame:
+        shown = snapshots.curve_snapshots(inputs.quotes(spark, data_dir), until)
+        return shown.withColumnRenamed("ts", "minute")
+
+    return _through_report(spark, data_dir, CURVE_LAYOUT, shown_until)
 
 
 CURVE_REPORT_SQL = f"{_SNAPSHOTS} SELECT snapshot_ts, {sql.CURVE_LINE} FROM curve_snapshots"

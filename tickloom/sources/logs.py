@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.folders import Folder
 from tickloom.operators.scan import running, sliced, total
+from tickloom.scratch import materialized
 
 LOG_LINES = (
     "seq bigint, feed string, recv_ts timestamp, file_id bigint, line_no bigint, line string"
@@ -42,7 +43,8 @@ def write_log_folder(logs: DataFrame, folder: str) -> None:
                 file.write(text.encode(encoding))
             system.move(hidden, f"{path}/{file_id}.log")
 
-    logs.select("file_id", "log_text").fillna("").distinct().foreachPartition(write_files)
+    texts = logs.select("file_id", "log_text").fillna("").dropDuplicates(["file_id"])
+    texts.foreachPartition(write_files)
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +52,7 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     `recv_ts` is the time the log was closed. `seq` counts from 1 without gaps, by that time, feed,
     file and line. Spark may read a large log in several blocks, so lines are numbered per block and
-    then shifted by the sizes of the blocks before it.
+    then shifted by the sizes of the blocks before it. Every file is read once.
     """
     manifest = spark.read.schema(schemas.LOG_MANIFEST).parquet(f"{folder}/manifest").distinct()
     block = ["file_id", "block_start"]
@@ -60,6 +62,9 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
+    place = F.row_number().over(Window.partitionBy(*block).orderBy("position"))
+    lines = materialized(lines.select(*block, place.alias("place"), "line"))
+
     through_block = F.sum("count").over(Window.partitionBy("file_id").orderBy("block_start"))
     blocks = (
         lines.groupBy(*block)
@@ -70,17 +75,11 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     # Without keys, only the totals of the time slices meet in one task.
     arrival_order = ["recv_ts", "feed", *block]
     blocks = running(blocks, [], {"through": total(F.col("count"))}, order=arrival_order)
-
-    place = F.row_number().over(Window.partitionBy(*block).orderBy("position"))
-    return (
-        lines.withColumn("place", place)
-        .join(blocks, block)
-        .select(
-            (F.col("through") - F.col("count") + F.col("place")).alias("seq"),
-            "feed",
-            "recv_ts",
-            "file_id",
-            (F.col("earlier_in_file") + F.col("place")).alias("line_no"),
-            "line",
-        )
+    return lines.join(blocks, block).select(
+        (F.col("through") - F.col("count") + F.col("place")).alias("seq"),
+        "feed",
+        "recv_ts",
+        "file_id",
+        (F.col("earlier_in_file") + F.col("place")).alias("line_no"),
+        "line",
     )
