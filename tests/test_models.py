@@ -11,7 +11,7 @@ from tests.awkward_market import write_market
 from tests.builders import accepted_of, at, frame, records, rows_of, tick
 from tests.compare import assert_same_rows
 from tickloom import schemas
-from tickloom.models import curve_shape, feed_behaviour, off_market, volatility
+from tickloom.models import curve_shape, feed_behaviour, leadership, off_market, regimes, volatility
 from tickloom.operators.bars import minute_bars
 from tickloom.operators.quotes import valid_quotes
 from tickloom.plans import inputs, learning, publishing
@@ -100,12 +100,29 @@ def test_regimes_find_a_planted_storm_and_none_in_a_steady_market(spark):
             size = 8e-4 if name == "STORMY" and minute in storm else 1e-4
             levels[name] *= 1 + size * chance.choice([-1, 1]) * chance.uniform(0.3, 1.7)
             ticks.append(tick(len(ticks), 60 * minute, levels[name], instrument=name))
-    labelled = volatility.label_regimes(minute_bars(accepted_of(spark, ticks)))
+    labelled = regimes.label_regimes(minute_bars(accepted_of(spark, ticks)))
     turbulent = set(rows_of(labelled.where("regime = 'turbulent'"), "instrument", "minute"))
     assert labelled.count() == len(ticks)
     assert len(turbulent ^ {("STORMY", at(60 * minute)) for minute in storm}) <= 8
 
 
+def test_noise_and_bad_prices_make_no_regime_but_a_storm_of_any_size_does(spark):
+    chance, storm = np.random.default_rng(4), range(150, 250)
+    sizes = {f"STEADY{n}": np.full(400, 8e-4) for n in range(20)}
+    sizes["WILD"] = np.where(np.isin(np.arange(400), storm), 0.03, 0.008)
+    paths = {name: np.exp(np.cumsum(chance.normal(0, size))) for name, size in sizes.items()}
+    paths["STEADY0"][::50] *= 1.05
+    paths["THIN"] = paths["WILD"][:5]
+    quoted = sorted((m, name, p) for name, path in paths.items() for m, p in enumerate(path))
+    ticks = [tick(seq, 60 * m, p, instrument=name) for seq, (m, name, p) in enumerate(quoted)]
+    labelled = table_of(regimes.label_regimes(minute_bars(accepted_of(spark, ticks))))
+    by_name = labelled.sort_values("minute").groupby("instrument")["regime"].agg(list)
+
+    assert sum(by_name[f"STEADY{n}"].count("turbulent") for n in range(20)) < 0.01 * 8_000
+    found = {minute for minute, regime in enumerate(by_name["WILD"]) if regime == "turbulent"}
+    assert len(found ^ set(storm)) <= 10 and by_name["THIN"] == ["unknown"] * 5
+
+
 def test_three_month_estimates_halve_the_error_without_held_out_ticks(spark, recorded_market):
     result = learning.missing_tenor_model(spark, recorded_market)
     held_out = table_of(result.where("held_out").dropna())
@@ -176,9 +193,33 @@ def test_leadership_goes_to_the_feed_that_moves_first(spark):
         for place, (feed, price) in enumerate(prices.items()):
             price *= 1.05 if chance.random() < 0.001 else 1
             ticks.append(tick(len(ticks), second + place / 10, price, feed=feed))
-    result = records(feed_behaviour.price_leadership(valid_quotes(frame(spark, ticks))))
+    result = records(leadership.price_leadership(valid_quotes(frame(spark, ticks))))
     feeds = {row["feed"]: row for row in result}
     assert feeds["first"]["discovery_share"] > 0.85
     assert [feeds[name]["role"] for name in prices] == ["leader", "follower", "follower"]
     for share in ("tick_share", "contribution", "discovery_share"):
         assert sum(row[share] for row in result) == pytest.approx(1)
+
+
+def test_leadership_is_blind_to_noise_and_sees_large_jumps(spark):
+    chance, seconds, quoted, expected = np.random.default_rng(6), np.arange(2_500), [], []
+
+    def plant(instrument, steps, **feeds):
+        path = np.cumsum(steps)
+        for feed, (delay, noise, role) in feeds.items():
+            prices = np.exp(
+                path[np.maximum(seconds - delay, 0)] + chance.normal(0, noise, len(path))
+            )
+            times = seconds + chance.uniform(0, 1, len(path)).round(3)
+            quoted.extend((time, price, instrument, feed) for time, price in zip(times, prices))
+            expected.append((instrument, feed, role))
+
+    for seed in range(3):
+        walk = chance.normal(0, 1e-4, len(seconds))
+        jumps = chance.choice([0, 0.003, -0.003], len(seconds), p=[0.96, 0.02, 0.02])
+        plant(f"NOISY{seed}", walk, exact=(0, 0, "leader"), late=(3, 2e-4, "follower"))
+        plant(f"JUMPY{seed}", jumps, first=(0, 1e-5, "leader"), second=(3, 1e-5, "follower"))
+        plant(f"EQUAL{seed}", walk, a=(0, 0, "neutral"), b=(0, 2e-4, "neutral"))
+    ticks = [tick(n, t, p, instrument=i, feed=f) for n, (t, p, i, f) in enumerate(sorted(quoted))]
+    result = leadership.price_leadership(valid_quotes(frame(spark, ticks)))
+    assert rows_of(result, "instrument", "feed", "role") == sorted(expected)

@@ -1,17 +1,14 @@
-"""Kinds of feeds: healthy, slow or dirty; leading the market or following it."""
+"""Kinds of feeds: healthy, slow or dirty."""
 
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, MINUTE, SECOND, floor_to, micros_between
-from tickloom.functions.prices import is_tradable
-from tickloom.market import SERIES
+from tickloom.functions.clock import HOUR, SECOND, floor_to, micros_between
 from tickloom.operators.quotes import is_valid_tick
-from tickloom.operators.scan import highest, running
 from tickloom.operators.staleness import mark_stale
 from tickloom.scratch import materialized
 from tickloom.session import concurrently
@@ -51,49 +48,3 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 8)
     models = concurrently(profiles.sparkSession, *(partial(each.fit, points) for each in fits))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")
-
-
-def price_leadership(
-    quotes: DataFrame, period: int = 5 * MINUTE, max_move: float = 0.002
-) -> DataFrame:
-    """Each feed's share of price discovery per instrument, beside its share of the ticks.
-
-    This is the weighted price contribution of Barclay and Warner (1993). A tick is credited with
-    how far it moved its series' mid in the direction that the series took over the whole period. A
-    feed that is first with a move earns credit; one that repeats it earns none, and one that drags
-    the price back loses some. `contribution` is the net credit over the instrument's total, and
-    `discovery_share` is the same without negative parts. Moves beyond `max_move` are taken for
-    bad prices and ignored.
-    """
-    mid = F.col("mid").cast("double")
-    previous = {"previous": highest(F.struct("seq", mid.alias("mid")))}
-    move = F.log(mid / F.col("previous.mid"))
-    moves = (
-        running(quotes.where(is_tradable()), SERIES, previous, inclusive=False)
-        .groupBy(*SERIES, floor_to("recv_ts", period).alias("period"), "feed")
-        .agg(
-            F.count("*").alias("ticks"),
-            F.sum(F.when(F.abs(move) <= max_move, move).otherwise(0)).alias("move"),
-        )
-    )
-    direction = F.signum(F.round(F.sum("move").over(Window.partitionBy(*SERIES, "period")), 12))
-    credits = (
-        moves.withColumn("credit", F.col("move") * direction)
-        .groupBy("instrument", "feed")
-        .agg(F.sum("ticks").alias("ticks"), F.sum("credit").alias("credit"))
-    )
-
-    def share(amount: Column) -> Column:
-        return F.try_divide(amount, F.sum(amount).over(Window.partitionBy("instrument")))
-
-    shares = credits.select(
-        "instrument",
-        "feed",
-        "ticks",
-        share(F.col("ticks")).alias("tick_share"),
-        share(F.col("credit")).alias("contribution"),
-        share(F.greatest("credit", F.lit(0.0))).alias("discovery_share"),
-    )
-    lead = F.col("discovery_share") - F.col("tick_share")
-    role = F.when(lead > 0, "leader").when(lead < 0, "follower").otherwise("neutral")
-    return shares.withColumn("role", role)

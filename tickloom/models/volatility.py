@@ -1,4 +1,4 @@
-"""Volatility clusters in time: forecasting the next move, and finding turbulent spells."""
+"""Volatility clusters in time: forecasting the next move."""
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -13,8 +13,6 @@ from tickloom.scratch import materialized
 
 # Moves are clamped to this range before taking logs, so frozen and bad prices cannot dominate.
 _TINY_MOVE, _HUGE_MOVE = 2e-5, 5e-3
-# Activity is binned this finely, in log terms, to search for the split between regimes.
-_ACTIVITY_STEP = 0.02
 
 
 def _log_size(move: Column) -> Column:
@@ -22,11 +20,15 @@ def _log_size(move: Column) -> Column:
     return F.when(move.isNotNull(), F.log(clamped))
 
 
-def _with_last_move(bars: DataFrame) -> DataFrame:
-    """Add `last_move`: the log size of the change since the previous bar, scaled to one minute."""
+def move_per_minute() -> Column:
+    """A close's relative change since its series' previous bar, scaled to one minute."""
     change = relative_change(F.lag("close").over(by_minute()), F.col("close"))
-    minutes = micros_between(F.lag("minute").over(by_minute()), "minute") / MINUTE
-    moved = bars.withColumn("last_move", change / F.sqrt(minutes))
+    return change / F.sqrt(micros_between(F.lag("minute").over(by_minute()), "minute") / MINUTE)
+
+
+def _with_last_move(bars: DataFrame) -> DataFrame:
+    """Add `last_move`: the log size of the `move_per_minute`."""
+    moved = bars.withColumn("last_move", move_per_minute())
     return moved.withColumn("last_move", _log_size(F.col("last_move")))
 
 
@@ -78,50 +80,3 @@ def forecast_moves(bars: DataFrame, training_share: float = 0.75) -> DataFrame:
         closes = LinearRegression(solver="normal", regParam=1e-4).fit(training).transform(closes)
         forecast = F.exp("prediction")
     return closes.select(*SERIES, "minute", "held_out", "actual", forecast.alias("forecast"))
-
-
-def label_regimes(
-    bars: DataFrame, reach_minutes: int = 7, min_bars: int = 10, min_contrast: float = 1.5
-) -> DataFrame:
-    """Label every bar `calm` or `turbulent`, by a threshold that is learned per instrument.
-
-    A bar's `activity` is the typical one-minute move of its instrument, over all tenors, within
-    `reach_minutes` either side. The `threshold` is the split of an instrument's activities with the
-    greatest variance between the two classes (Otsu, 1979). It is null, and all bars are calm,
-    unless both classes have `min_bars` and their levels differ by the factor `min_contrast`.
-    """
-    activity = F.avg("last_move").over(_instrument_minutes(-reach_minutes, reach_minutes))
-    measured = materialized(
-        _with_last_move(bars.repartition("instrument")).select(
-            *SERIES, "minute", "close", activity.alias("level")
-        )
-    ).withColumn("bin", F.floor(F.col("level") / _ACTIVITY_STEP))
-
-    whole = Window.partitionBy("instrument")
-    calm, calm_sum = (F.sum(name).over(whole.orderBy("bin")) for name in ("bars", "level_sum"))
-    wild, wild_sum = F.sum("bars").over(whole) - calm, F.sum("level_sum").over(whole) - calm_sum
-    splits = (
-        measured.where(F.isnotnull("bin"))
-        .groupBy("instrument", "bin")
-        .agg(F.count("*").alias("bars"), F.sum("level").alias("level_sum"))
-        .withColumns(
-            {"calm": calm, "wild": wild, "contrast": F.try_divide(wild_sum, wild) - calm_sum / calm}
-        )
-    )
-    separation = F.pow("contrast", 2) * F.col("calm") * F.col("wild")
-    thresholds = (
-        splits.where(F.least("calm", "wild") >= min_bars)
-        .groupBy("instrument")
-        .agg(F.max(F.struct(separation, "bin", "contrast")).alias("best"))
-        .where(F.exp("best.contrast") >= min_contrast)
-        .select("instrument", F.col("best.bin").alias("last_calm_bin"))
-    )
-    last_calm = F.col("last_calm_bin")
-    return measured.join(thresholds, "instrument", "left").select(
-        *SERIES,
-        "minute",
-        "close",
-        F.exp("level").alias("activity"),
-        F.exp((last_calm + 1) * _ACTIVITY_STEP).alias("threshold"),
-        F.when(F.col("bin") > last_calm, "turbulent").otherwise("calm").alias("regime"),
-    )

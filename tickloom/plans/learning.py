@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.models import curve_shape, feed_behaviour, off_market, volatility
+from tickloom.models import curve_shape, feed_behaviour, leadership, off_market, regimes, volatility
 from tickloom.operators.curves import running_curves
 from tickloom.plans import inputs
 from tickloom.sources.tables import read_table
@@ -28,10 +28,10 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each instrument's calm and turbulent levels, and label every bar with one.
 
-    `activity` is the typical relative one-minute move around the bar, and `threshold` the learned
-    level from which the instrument counts as `turbulent`.
+    `turbulence` is the probability of the higher level and `activity` the volatility per minute. An
+    instrument that one level explains is calm throughout; one with next to no moves is `unknown`.
     """
-    return volatility.label_regimes(inputs.bars(spark, data_dir))
+    return regimes.label_regimes(inputs.bars(spark, data_dir))
 
 
 def missing_tenor_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,7 @@ def feed_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_price_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feeds lead an instrument's price moves and which follow.
 
-    A feed is a `leader` if its `discovery_share` is above its `tick_share`.
+    A `leader`'s prices lie significantly nearer to what the other feeds quote next than to what
+    they quoted last; a `follower`'s the other way round. Without such evidence a feed is `neutral`.
     """
-    return feed_behaviour.price_leadership(inputs.quotes(spark, data_dir))
+    return leadership.price_leadership(inputs.quotes(spark, data_dir))
