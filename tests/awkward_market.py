@@ -28,6 +28,7 @@ _COLUMNS = {
     "quote_ticks": {**_ARRIVAL, "ts": _TIME, **_SERIES, "bid": _PRICE, "ask": _PRICE},
     "feed_lines": {**_ARRIVAL, "line": pa.string()},
     "standby_lines": {**_ARRIVAL, "line": pa.string()},
+    "relay_lines": {**_ARRIVAL, "line": pa.string(), "relay": pa.string(), "delivered_at": _TIME},
     "feed_packets": {**_ARRIVAL, "fields": pa.map_(pa.string(), pa.string())},
     "feed_logs": {
         "file_id": pa.int64(),
@@ -86,6 +87,7 @@ def write_awkward_market(folder: Path, seed: int = 7, size: int = 3_000) -> None
             for tenor in ("SPOT", "1M", "1Y")
         ],
         "saved_curves": [(name, saved_at[2], *mids) for name in ("AAAVAL", "CCCDDD", "GONE")],
+        "relay_lines": _relayed(chance, lines),
     }
     write_market(folder, **{name: chance.sample(rows, len(rows)) for name, rows in tables.items()})
 
@@ -138,6 +140,16 @@ def _line(chance: random.Random, tick: tuple) -> str | None:
     return chance.choice(ruined) if chance.random() < 0.04 else line
 
 
+def _relayed(chance: random.Random, lines: list[tuple]) -> list[tuple]:
+    relayed, resumes = [], {"north": _START, "south": _START + timedelta(minutes=4)}
+    for row in lines:
+        relay = "north" if row[1] == "hub" else "south"
+        stall = timedelta(seconds=chance.choice([60, 121, 500]) * (chance.random() < 0.003))
+        resumes[relay] = max(resumes[relay], row[2] + stall)
+        relayed.append((*row, relay, resumes[relay]))
+    return relayed
+
+
 def _packet(chance: random.Random, tick: tuple) -> list | None:
     return chance.choice([None, []]) if chance.random() < 0.02 else list(_tags(tick).items())
 

@@ -1,12 +1,14 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward_market import write_awkward_market
-from tickloom.operators.scan import SLICE_SECONDS
-from tickloom.session import get_session
+from tests.awkward_market import write_awkward_market, write_market
+from tests.builders import rows_of
+from tickloom.operators.scan import BURST_GUARD_BYTES, SLICE_SECONDS
+from tickloom.session import ONE_TASK_BYTES, get_session
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +21,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         SLICE_SECONDS: "45",
     }
@@ -41,3 +42,23 @@ def awkward_market(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_market(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def guarded(spark: SparkSession) -> SparkSession:
+    """A session that treats every input as large: guarded against bursts, never in one task."""
+    session = spark.newSession()
+    session.conf.set(BURST_GUARD_BYTES, -1)
+    session.conf.set(ONE_TASK_BYTES, -1)
+    return session
+
+
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Runs a query on the given tables, and returns the named columns of its rows, sorted."""
+
+    def run(query: Callable, columns: str, **tables: list[tuple]) -> list[tuple]:
+        write_market(tmp_path, **tables)
+        return rows_of(query(spark, str(tmp_path)), *columns.split())
+
+    return run

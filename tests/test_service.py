@@ -1,6 +1,7 @@
 """The quote service: restarts, several streams and live running. Broken lines are made up."""
 
 import io
+import itertools
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -92,6 +93,39 @@ def test_with_a_lag_limit_a_stalled_stream_is_left_behind_and_audited(spark, tmp
     assert rows_of(service.rejects.read_all(), "seq", "reason") == [(2, "late_line")]
 
 
+def test_a_delivery_of_many_unordered_files_is_taken_whole(spark, tmp_path):
+    frame(spark, LINES, schemas.LINES).repartition(4).write.parquet(f"{tmp_path}/in/delivery")
+    finish(spark, [f"{tmp_path}/in"], f"{tmp_path}/out")
+    assert_served_the_example(spark, tmp_path / "out")
+
+
+@pytest.mark.parametrize("cuts", [[], [132]])
+def test_delivery_times_decide_what_is_late_however_the_streams_are_cut(spark, tmp_path, cuts):
+    schema = f"{schemas.LINES}, delivered_at timestamp"
+    north = [(*as_line(tick(3, 130.9, 3, ts=20)), at(131))]
+    south = [
+        (*as_line(tick(1, 9.9, 1, feed="B")), at(140)),
+        (*as_line(tick(2, 10, 2, feed="B")), at(140)),
+    ]
+    streams = {
+        Inbox(spark, tmp_path / name, schema): rows for name, rows in (("n", north), ("s", south))
+    }
+    service = QuoteService(spark, str(tmp_path / "out"), ServiceOptions(max_lag_seconds=120))
+    for start, end in itertools.pairwise([0, *cuts, 180]):
+        ending = [mark(180)] * (end == 180)
+        parts = (
+            [row for row in rows if at(start) <= row[4] < at(end)] for rows in streams.values()
+        )
+        delivered = (inbox.deliver(part + ending) for inbox, part in zip(streams, parts))
+        service.start(*delivered, names=["north", "south"]).awaitTermination()
+
+    assert rows_of(service.rejects.read_all(), "seq", "reason", "stream") == [
+        (1, "late_line", "south")
+    ]
+    shown = rows_of(service.snapshots.read_all(), "snapshot_ts", "open", "close")
+    assert shown == [(at(60), 2, 2), (at(120), 2, 2), (at(180), 2, 3)]
+
+
 def test_the_recorder_keeps_seq_and_time_rising_over_batches_and_restarts(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     recorder = Recorder(spark, inbox)

@@ -1,13 +1,16 @@
 """Versioned tables and report files."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tests.builders import at, dec, frame, rows_of
 from tickloom import schemas
+from tickloom.folders import Folder
+from tickloom.sinks.appends import FileSink
 from tickloom.sinks.reports import BAR_LAYOUT, CURVE_LAYOUT, Report, write_minute_reports
-from tickloom.sinks.tables import Table
+from tickloom.sinks.tables import DatedTable, Table
 
 BAR_HEADER = "Time(till min)\tCurrency\tTenor\tOpen-Mid\tHigh-Mid\tLow-Mid\tClose-Mid\n"
 CURVE_HEADER = "Time(till min)\tCurrencyPair\tSpot\t1M\t2M\t3M\t1Y\n"
@@ -59,7 +62,34 @@ def test_retention_spares_what_an_earlier_run_wrote(spark, table, tmp_path):
     later_run = Table(spark, table.path, "id bigint", retain=1)
     for _ in range(3):
         later_run.write(spark.range(1))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["version=0", "version=3"]
+    assert sorted(path.name for path in tmp_path.glob("version=*")) == ["version=0", "version=3"]
+    assert list(table.locations()) == [0, 3]
+
+
+def test_a_thousand_versions_are_found_in_one_listing(table, tmp_path, monkeypatch):
+    for version in range(1_000):
+        (tmp_path / "_complete" / f"{version}_first").mkdir(parents=True)
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder) or names(folder))
+    assert list(table.locations()) == list(range(1_000)) and len(listed) == 1
+
+
+def test_a_version_replaces_only_the_days_that_it_names(spark, tmp_path):
+    first, second, third = (date(2014, 12, day) for day in (1, 2, 3))
+    table = DatedTable(spark, str(tmp_path), "id bigint, day date")
+    table.replace_days(frame(spark, [(1, first), (2, second), (3, third)], "id bigint, day date"))
+    table.replace_days(frame(spark, [(4, second)], "id bigint, day date"), [second, third])
+    assert rows_of(table.read(), "id", "day") == [(1, first), (4, second)]
+    assert rows_of(table.read(0), "id") == [(1,), (2,), (3,)]
+
+
+def test_a_plain_reader_sees_each_appended_batch_once(spark, tmp_path):
+    sink = FileSink(spark, f"{tmp_path}/rows", "id bigint")
+    assert sink.read_all().isEmpty()
+    for batch_id in range(25):
+        sink.append(spark.range(batch_id, batch_id + 1) if batch_id % 12 == 0 else None, batch_id)
+    FileSink(spark, sink.path, "id bigint").append(spark.range(99), 24)
+    assert rows_of(spark.read.parquet(sink.path), "id") == [(0,), (12,), (24,)]
 
 
 def test_each_boundary_gets_its_own_files_with_cells_left_as_they_are(spark, tmp_path):

@@ -1,17 +1,21 @@
 """The streaming jobs emit rows at the right moment, and carry their state over restarts."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import example_session as example
-from tests.builders import Inbox, accepted_of, at, frame, rows_of, tick
+from tests.builders import Inbox, accepted_of, as_line, at, frame, rows_of, tick
 from tests.compare import assert_same_rows
 from tickloom import schemas
+from tickloom.market import Dialect
 from tickloom.operators.bars import running_bars
 from tickloom.operators.snapshots import bar_snapshots, bar_states, with_curves
+from tickloom.sources.inbox import read_inbox
 from tickloom.sources.replay import Recording, replay
 from tickloom.streaming import lines, ticks
-from tickloom.streaming.job import AppendJob
+from tickloom.streaming.job import AT_ONCE, AppendJob
+from tickloom.streaming.memory import SHARDS
 from tickloom.streaming.requests import NextQuotes
 from tickloom.streaming.resends import ResendFilter
 from tickloom.streaming.silence import SilenceAlerts
@@ -63,12 +67,58 @@ def test_a_bar_is_emitted_by_the_tick_that_closes_it(spark, tick_inbox, output):
     assert closed == [(*bar, *closer) for bar, closer in zip(example.BARS[1:4], closers)]
 
 
-def test_snapshots_equal_the_batch_result_also_with_an_empty_instalment(spark, output):
+def test_snapshots_equal_the_batch_result_also_with_an_empty_delivery(spark, tick_inbox, output):
     job = ticks.Snapshots(spark, output)
-    replay(job.start, Recording(frame(spark, example.TICKS)), min_instalments=4)
+    for part in (example.TICKS[:8], [], example.TICKS[8:10]):
+        tick_inbox.run(job.start, part)
+    assert set(rows_of(job.snapshots.read_all(), "snapshot_ts")) == {(at(60),)}
+    tick_inbox.run(job.start, [*example.TICKS[10:], mark(240)])
     states = bar_states(accepted_of(spark, example.TICKS))
     assert_same_rows(job.snapshots.read_all(), with_curves(bar_snapshots(states, F.lit(at(240)))))
-    assert set(rows_of(job.snapshots.read(1), "snapshot_ts")) == {(at(60),)}
+
+
+def test_a_replay_cuts_by_rows_and_restarts_once(spark, output):
+    job, started = ticks.BarUpdates(spark, output, AT_ONCE), []
+    rushed = [tick(seq, seq / 100, seq % 7) for seq in range(399)] + [tick(399, 1e6, 1)]
+
+    def start(stream):
+        started.append(job.start(stream))
+        return started[-1]
+
+    replay(start, Recording(frame(spark, rushed)), run_out=None, min_instalments=4)
+    sizes = [batch.numInputRows for query in started for batch in query.recentProgress]
+    assert len(started) == 2 and max(sizes) < 0.35 * sum(sizes)
+    assert_same_rows(job.updates.read_all(), running_bars(accepted_of(spark, rushed)))
+
+
+def test_ticks_out_of_order_are_recorded_and_change_nothing(spark, tick_inbox, output):
+    job = ticks.BarUpdates(spark, output)
+    tick_inbox.run(job.start, [tick(1, 1, 1), tick(3, 3, 3)])
+    tick_inbox.run(job.start, [tick(2, 2, 9, ts=500), tick(3, 3, 3), tick(4, 4, 7)])
+    tick_inbox.run(job.start, [tick(5, 5, 5)])
+    assert rows_of(job.late.read_all(), "seq") == [(2,), (3,)]
+    assert rows_of(job.updates.read_all(), "seq", "open", "high") == [
+        (1, 1, 1), (3, 1, 3), (4, 1, 7), (5, 1, 7)
+    ]
+
+
+def test_a_checkpoint_refuses_another_number_of_shards(spark, tick_inbox, output):
+    tick_inbox.run(ticks.CurveUpdates(spark, output).start, [tick(1, 1, 1)])
+    other = spark.newSession()
+    other.conf.set(SHARDS, 3)
+    tick_inbox.deliver([tick(2, 2, 2)])
+    stream = read_inbox(other, tick_inbox.path, schemas.TICKS)
+    with pytest.raises(StreamingQueryException, match="memoryShards to 8"):
+        ticks.CurveUpdates(other, output).start(stream).awaitTermination()
+
+
+def test_line_streams_honour_lenient_times(spark):
+    sloppy = frame(
+        spark, [(1, "A", at(0), as_line(tick(1, 0, 1))[3].replace(" ", "Z ", 1))], schemas.LINES
+    )
+    lenient = Dialect(lenient_time=True)
+    assert rows_of(lines.priced_lines({"main": sloppy}, lenient), "ts") == [(at(0),)]
+    assert set(rows_of(lines.reject_rates(sloppy, dialect=lenient), "reject_rate")) == {(0,)}
 
 
 def test_a_packet_is_appended_once_its_second_has_passed(spark, line_inbox, output):

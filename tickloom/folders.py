@@ -1,6 +1,7 @@
 """A few folder operations on whichever file system Spark itself would use for a path."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -28,8 +29,11 @@ class Folder:
         """The sorted names directly inside the folder; none if it is missing."""
         if not self.exists():
             return []
-        entries = self._system.listStatus(self._location)
-        return sorted(entry.getPath().getName() for entry in entries)
+        # The names come over in one piece; asking for each would take several calls per entry.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
+        sequence = getattr(self.spark._jvm, "scala.collection.immutable.ArraySeq")
+        joined = sequence.unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
@@ -44,10 +48,13 @@ class Folder:
         """Delete the folder and its contents. Only for folders that the running job created."""
         self._system.delete(self._location, True)
 
-    @property
+    @cached_property
     def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return self._hadoop("fs.Path")(self.path)
 
-    @property
+    @cached_property
     def _system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")

@@ -80,11 +80,12 @@ def mark_current(bars: DataFrame) -> DataFrame:
     return bars.withColumn("is_current", later.isNull())
 
 
-def latest_bars(bars: DataFrame) -> DataFrame:
-    """Each series' row with the highest `seq`, out of bars or bar updates."""
-    rest = [name for name in bars.columns if name not in SERIES]
-    latest = bars.groupBy(*SERIES).agg(F.max_by(F.struct(*rest), "seq").alias("bar"))
-    return latest.select(*SERIES, "bar.*").select(*bars.columns)
+def latest_bars(bars: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    """Each series' row with the highest `seq`, but with the series' totals in `summed`."""
+    rest = [name for name in bars.columns if name not in (*SERIES, *summed)]
+    totals = (F.sum(name).alias(name) for name in summed)
+    latest = bars.groupBy(*SERIES).agg(F.max_by(F.struct(*rest), "seq").alias("bar"), *totals)
+    return latest.select(*(f"bar.{name}" if name in rest else name for name in bars.columns))
 
 
 def current_bars(quotes: DataFrame) -> DataFrame:
@@ -98,8 +99,8 @@ def current_bars(quotes: DataFrame) -> DataFrame:
     return minute_bars(drop_stale(quotes.join(newest, [*SERIES, "minute"], "left_semi")))
 
 
-def running_bars(accepted: DataFrame, since: DataFrame | None = None) -> DataFrame:
-    """The bar as it stands after every accepted tick, continuing the bars in `since`.
+def running_bars(accepted: DataFrame) -> DataFrame:
+    """The bar as it stands after every accepted tick.
 
     Accepted minutes never fall, so ranking by minute first restarts each fold with a new bar.
     """
@@ -110,7 +111,7 @@ def running_bars(accepted: DataFrame, since: DataFrame | None = None) -> DataFra
         "top": highest(F.struct("minute", "high")),
         "bottom": highest(F.struct("minute", (-F.col("low")).alias("depth"))),
     }
-    return running(tick_bars(accepted), SERIES, folds, seed=since).select(
+    return running(tick_bars(accepted), SERIES, folds).select(
         "seq",
         "recv_ts",
         "ts",

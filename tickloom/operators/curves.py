@@ -50,16 +50,11 @@ def curves_of_bars(bars: DataFrame) -> DataFrame:
     return latest_curves(bars.withColumn("mid", F.col("close")))
 
 
-def running_curves(
-    quotes: DataFrame, since: DataFrame | None = None, carried: Sequence[str] = ()
-) -> DataFrame:
-    """The curve after every accepted tick, with the tick's columns named in `carried`.
-
-    `since` holds each series' `last_accepted` quote from before these.
-    """
+def running_curves(quotes: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The curve after every accepted tick, with the tick's columns named in `carried`."""
     folds = {name: highest(point) for name, point in quoted_points().items()}
     holds_its_point = F.col("seq") == F.greatest(*(f"{name}.seq" for name in POINTS))
-    curves = running(quotes, ["instrument"], folds, seed=since).where(holds_its_point)
+    curves = running(quotes, ["instrument"], folds).where(holds_its_point)
     return curves.select("seq", "recv_ts", "ts", "instrument", *point_mids(), *carried)
 
 

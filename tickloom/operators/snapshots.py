@@ -85,7 +85,7 @@ def curve_snapshots(quotes: DataFrame, until: Column) -> DataFrame:
     return points.select("snapshot_ts", "instrument", ts, *point_mids(), seq)
 
 
-def with_curves(snapshots: DataFrame) -> DataFrame:
+def with_curves(snapshots: DataFrame, *carried: str) -> DataFrame:
     """Set each `bar_snapshots` row beside its instrument's curve at the same cut-off."""
     curve = Window.partitionBy("snapshot_ts", "instrument")
     points = [
@@ -99,4 +99,5 @@ def with_curves(snapshots: DataFrame) -> DataFrame:
         *OHLC,
         F.max_by("minute", "seq").over(curve).alias("curve_minute"),
         *(point.alias(name) for point, name in zip(points, POINTS)),
+        *carried,
     )

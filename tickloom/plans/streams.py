@@ -3,10 +3,12 @@
 A replay stops and restarts its job at least once, so each of these also exercises recovery.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE
+from tickloom.functions.clock import MINUTE, next_boundary
 from tickloom.market import OHLC, POINTS, QUOTE_TEXTS, SERIES
 from tickloom.operators.packets import map_packets
 from tickloom.plans import inputs, sql
@@ -14,10 +16,10 @@ from tickloom.scratch import new_folder
 from tickloom.sources.replay import Recording, replay
 from tickloom.sources.tables import read_table
 from tickloom.streaming import lines, ticks
-from tickloom.streaming.job import AppendJob
+from tickloom.streaming.job import AT_ONCE, AppendJob
 from tickloom.streaming.requests import NextQuotes
 from tickloom.streaming.resends import ResendFilter
-from tickloom.streaming.service import QuoteService, ServiceOptions
+from tickloom.streaming.service import LATE, QuoteService, ServiceOptions
 from tickloom.streaming.silence import SilenceAlerts
 
 
@@ -27,21 +29,84 @@ def quote_service(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per boundary and series, with the instrument's curve beside the bar. The run also stores
     rejects, the current tables and both text reports.
     """
-    service = QuoteService(spark, new_folder(spark, "service"))
+    service = QuoteService(spark, new_folder(spark, "service"), ServiceOptions(AT_ONCE))
     replay(service.start, Recording(inputs.lines(spark, data_dir)))
-    return service.snapshots.read_all()
+    return service.snapshots.read_all().drop("seq")
 
 
 QUOTE_SERVICE_SQL = f"WITH {sql.line_stages()}, {sql.snapshots('lines')} FROM snapshots"
 
 
+def quote_service_two_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the service on two inboxes that share the feeds, one read twenty minutes behind.
+
+    The streams share one state and the service waits for the slower, so the rows are exactly those
+    of `quote_service`.
+    """
+    recorded, on_first = inputs.lines(spark, data_dir), F.hash("feed") % 2 == 0
+    recordings = (
+        Recording(recorded.where(on_first)),
+        Recording(recorded.where(~on_first), delay=20 * MINUTE),
+    )
+    service = QuoteService(spark, new_folder(spark, "service"), ServiceOptions(AT_ONCE))
+    replay(service.start, *recordings, min_instalments=3)
+    return service.snapshots.read_all().drop("seq")
+
+
+QUOTE_SERVICE_TWO_STREAMS_SQL = QUOTE_SERVICE_SQL
+
+
+def service_lagging_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the service on one stream per relay, waiting at most two minutes for one that stalls.
+
+    Rows of `kind` `snapshot` are what it published. Rows of kind `late` are the lines that came
+    after it had gone on without them, each under the first boundary that should have shown it.
+    """
+    relayed = read_table(spark, data_dir, "relay_lines")
+    relays = sorted(row.relay for row in relayed.select("relay").distinct().collect()) or [""]
+    streams = (relayed.where(F.col("relay") == relay).drop("relay") for relay in relays)
+    recordings = (Recording(rows, delivered="delivered_at") for rows in streams)
+    options = ServiceOptions(AT_ONCE, max_lag_seconds=120)
+    service = QuoteService(spark, new_folder(spark, "service"), options)
+    replay(partial(service.start, names=relays), *recordings, in_step=True)
+
+    snapshots = service.snapshots.read_all()
+    shown = snapshots.drop("snapshot_ts", "seq").columns
+    published = snapshots.select(F.lit("snapshot").alias("kind"), "snapshot_ts", "seq", *shown)
+    late_lines = service.rejects.read_all().where(F.col("reason") == LATE)
+    late = late_lines.select(
+        F.lit("late").alias("kind"),
+        next_boundary("recv_ts").alias("snapshot_ts"),
+        "seq",
+        F.col("stream").alias("relay"),
+        "feed",
+        F.col("detail").alias("line"),
+    )
+    return published.unionByName(late, allowMissingColumns=True)
+
+
+SERVICE_LAGGING_STREAM_SQL = f"""
+WITH relayed AS (
+    SELECT *, coalesce(date_trunc('second', max(recv_ts) OVER (
+               ORDER BY delivered_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
+           )) > date_trunc('second', recv_ts) + INTERVAL 120 SECOND, false) AS late
+    FROM {sql.in_utc("relay_lines", "recv_ts", "delivered_at")}),
+{sql.line_stages("(FROM relayed WHERE NOT late)")}, {sql.snapshots("lines")}
+SELECT 'snapshot' AS kind, snapshot_ts, seq, snapshots.* EXCLUDE (snapshot_ts)
+FROM snapshots JOIN bar_snapshots USING (snapshot_ts, instrument, tenor)
+UNION ALL BY NAME
+SELECT 'late' AS kind, date_trunc('minute', recv_ts) + INTERVAL 1 MINUTE AS snapshot_ts, seq, relay,
+       feed, line
+FROM relayed WHERE late"""
+
+
 def quote_service_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the service with a stop midway; return its current-bar and current-curve tables.
 
     Each start is a new service object that knows only the output folder. `accepted` counts a
     series' ticks over all starts, so lost or repeated input would show in it.
     """
-    folder, options = new_folder(spark, "service"), ServiceOptions(reports=False)
+    folder, options = new_folder(spark, "service"), ServiceOptions(AT_ONCE, reports=False)
     recording = Recording(inputs.lines(spark, data_dir))
     replay(lambda stream: QuoteService(spark, folder, options).start(stream), recording)
 
@@ -65,7 +130,7 @@ def stream_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For consumers that want every quote at once: nothing is merged, and stale quotes stay.
     """
-    job = AppendJob(spark, new_folder(spark, "quotes"))
+    job = AppendJob(spark, new_folder(spark, "quotes"), AT_ONCE)
     replay(
         lambda main, standby: job.start(lines.priced_lines({"main": main, "standby": standby})),
         Recording(inputs.lines(spark, data_dir)),
@@ -83,12 +148,49 @@ STREAM_QUOTES_SQL = " UNION ALL ".join(
 )
 
 
+def stream_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each line's time as loosely written New York time, and judge the line with it.
+
+    Shows what feeds that stamp local time, or overflow a field, would contribute once repaired.
+    """
+    job = AppendJob(spark, new_folder(spark, "repaired-times"), AT_ONCE)
+    replay(
+        lambda stream: job.start(lines.repaired_times(stream, "America/New_York")),
+        Recording(inputs.lines(spark, data_dir)),
+        run_out=None,
+    )
+    return job.read(lines.REPAIRED_TIMES)
+
+
+# Daylight time runs from the second Sunday of March to the first of November, as it has since 2007.
+STREAM_TIME_REPAIR_SQL = rf"""
+WITH {sql.line_stages(packets=sql.LINE_PACKETS)},
+fields AS (
+    SELECT *, try_cast(regexp_extract(time_text, '^(\d{{4}})(\d\d)(\d\d)-(\d+):(\d+):(\d+)\.(\d+)',
+                                      ['y', 'mo', 'd', 'h', 'mi', 's', 'ms'])
+                       AS STRUCT(y INT, mo INT, d INT, h INT, mi INT, s INT, ms BIGINT)) AS t
+    FROM packets WHERE time_text IS NOT NULL),
+clocks AS (
+    SELECT *, make_timestamp(t.y, 1, 1, 0, 0, 0) + to_months(t.mo - 1) + to_days(t.d - 1)
+              + to_hours(t.h) + to_minutes(t.mi) + to_seconds(t.s) + to_milliseconds(t.ms) AS wall,
+           date_trunc('week', make_date(year(wall), 3, 8)) + INTERVAL '6 days 3 hours' AS spring,
+           date_trunc('week', make_date(year(wall), 11, 1)) + INTERVAL '6 days 1 hour' AS autumn
+    FROM fields)
+SELECT seq, feed, time_text, wall + to_hours(if(wall >= spring AND wall < autumn, 4, 5)) AS ts,
+       CASE WHEN wall IS NULL THEN 'unreadable' WHEN clocks.ts IS NULL THEN 'repaired'
+            ELSE 'strict' END AS reading,
+       CASE WHEN verdict <> 'bad_time' OR wall IS NULL THEN verdict
+            WHEN instrument IS NULL OR bid_text IS NULL OR ask_text IS NULL THEN 'incomplete'
+            WHEN bid IS NULL OR ask IS NULL THEN 'bad_price' ELSE 'valid' END AS verdict
+FROM clocks"""
+
+
 def stream_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each feed's stream into one packet per arrival second.
 
     The stored packets hold all their tags; the five quote tags are returned as unchecked text.
     """
-    job = AppendJob(spark, new_folder(spark, "packets"))
+    job = AppendJob(spark, new_folder(spark, "packets"), AT_ONCE)
     recording = Recording(inputs.lines(spark, data_dir))
     replay(lambda stream: job.start(lines.closed_packets(stream)), recording)
     tag_count = F.size("fields").alias("tag_count")
@@ -107,7 +209,7 @@ def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A rising `reject_rate` is the first sign that a feed has changed its format.
     """
-    job = AppendJob(spark, new_folder(spark, "reject-rates"))
+    job = AppendJob(spark, new_folder(spark, "reject-rates"), AT_ONCE)
     recording = Recording(inputs.lines(spark, data_dir))
     replay(lambda stream: job.start(lines.reject_rates(stream)), recording, run_out=5 * MINUTE)
     return job.read(lines.REJECT_RATES)
@@ -127,7 +229,7 @@ SELECT *, (malformed + invalid) / line_count AS reject_rate FROM counts"""
 
 def stream_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit the updated bar after each accepted tick of the stream."""
-    job = ticks.BarUpdates(spark, new_folder(spark, "bar-updates"))
+    job = ticks.BarUpdates(spark, new_folder(spark, "bar-updates"), AT_ONCE)
     replay(job.start, Recording(inputs.ticks(spark, data_dir)), run_out=None)
     return job.updates.read_all()
 
@@ -137,7 +239,7 @@ STREAM_OHLC_SQL = f"WITH {sql.TICK_STAGES} FROM bar_updates"
 
 def stream_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit the updated curve after each accepted tick of the stream."""
-    job = ticks.CurveUpdates(spark, new_folder(spark, "curve-updates"))
+    job = ticks.CurveUpdates(spark, new_folder(spark, "curve-updates"), AT_ONCE)
     replay(job.start, Recording(inputs.ticks(spark, data_dir)), run_out=None)
     return job.updates.read_all()
 
@@ -151,7 +253,7 @@ def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     For stores that cannot take updates. `closed_by` and `closed_at` name the tick that opened the
     next bar; a series' last bar is still open and does not appear.
     """
-    job = ticks.ClosedBars(spark, new_folder(spark, "closed-bars"))
+    job = ticks.ClosedBars(spark, new_folder(spark, "closed-bars"), AT_ONCE)
     replay(job.start, Recording(inputs.ticks(spark, data_dir)), run_out=None)
     return job.closed.read_all().drop("seq", "recv_ts", "ts")
 
@@ -167,7 +269,7 @@ WHERE closed_by IS NOT NULL"""
 
 def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all current bars and curves at each minute boundary that the tick stream passes."""
-    job = ticks.Snapshots(spark, new_folder(spark, "snapshots"))
+    job = ticks.Snapshots(spark, new_folder(spark, "snapshots"), AT_ONCE)
     replay(job.start, Recording(inputs.ticks(spark, data_dir)))
     return job.snapshots.read_all()
 
@@ -180,7 +282,7 @@ def stream_feed_silence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reports repeat old prices without complaint, so a dead feed would otherwise go unnoticed.
     """
-    job = SilenceAlerts(spark, new_folder(spark, "silences"))
+    job = SilenceAlerts(spark, new_folder(spark, "silences"), AT_ONCE)
     replay(job.start, Recording(inputs.lines(spark, data_dir).drop("line")), run_out=None)
     return job.silences()
 
@@ -197,7 +299,7 @@ def stream_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every copy restarts the minute, so a quote that is repeated steadily passes only once.
     """
-    job = ResendFilter(spark, new_folder(spark, "resends"))
+    job = ResendFilter(spark, new_folder(spark, "resends"), AT_ONCE)
     replay(job.start, Recording(inputs.ticks(spark, data_dir)), run_out=None)
     return job.kept.read_all()
 
@@ -213,7 +315,7 @@ def stream_next_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A request without such a quote still appears, with a null answer. Retries appear once.
     """
-    job = NextQuotes(spark, new_folder(spark, "next-quotes"))
+    job = NextQuotes(spark, new_folder(spark, "next-quotes"), AT_ONCE)
     requests = Recording(read_table(spark, data_dir, "rate_requests"), "asked_at")
     replay(job.start, requests, Recording(inputs.ticks(spark, data_dir)), run_out=job.wait)
     return job.answers.read_all()

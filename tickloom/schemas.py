@@ -9,6 +9,7 @@ _OHLC = ", ".join(f"{name} {MID}" for name in OHLC)
 _POINTS = ", ".join(f"{name} {MID}" for name in POINTS)
 
 LINES = f"{_ARRIVAL}, line string"
+RELAYED_LINES = f"{LINES}, relay string, delivered_at timestamp"
 PACKETS = f"{_ARRIVAL}, fields map<string,string>"
 TICKS = f"{_ARRIVAL}, ts timestamp, {_SERIES}, bid {PRICE}, ask {PRICE}"
 LOG_MANIFEST = "file_id bigint, feed string, closed_at timestamp"

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+ONE_TASK_BYTES = "spark.tickloom.oneTaskBytes"
+
 # Results do not depend on any of these settings.
 _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -19,6 +21,7 @@ _SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
@@ -58,6 +61,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if splits <= cores / 2 else scan
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Put rows of at most the `ONE_TASK_BYTES` setting, by default 512 KiB, into one partition.
+
+    Whatever is done to them then needs no shuffle, which is most of a small micro-batch's time.
+    """
+    limit = int(rows.sparkSession.conf.get(ONE_TASK_BYTES, str(2**19)))
+    return rows.coalesce(1) if estimated_bytes(rows) <= limit else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions together and wait for all of them.
 

@@ -84,12 +84,9 @@ class Report(Versions):
 
     def read(self, version: int | None = None) -> DataFrame:
         """`snapshot_ts` (null in a closing report) and `line` of a version, without headers."""
-        location = self.location(self.latest_version() if version is None else version)
-        if location is None:
-            raise FileNotFoundError(f"{self.path} holds no such report")
         # By default Spark would start one task per boundary just to list its single file.
         with setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            text = self.spark.read.text(location, lineSep="\n")
+            text = self.spark.read.text(self.location(version), lineSep="\n")
         boundary = F.col("boundary") if "boundary" in text.columns else F.lit(None)
         return text.where(F.col("value") != self.layout.header).select(
             from_minute_code(boundary).alias("snapshot_ts"), F.col("value").alias("line")

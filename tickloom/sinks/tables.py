@@ -1,23 +1,34 @@
 """Outputs that can be replaced or appended to safely on plain files.
 
-Every write goes to a fresh folder, `version=<n>/attempt=<id>`, and counts once it is marked as
-complete. Readers therefore never see half a write, a job can read the version that it replaces, and
-repeating a write changes nothing. No write overwrites or removes what an earlier run stored.
+Every write goes to a fresh folder, `version=<n>/attempt=<id>`, and counts once it has a mark in
+`_complete`, so one listing finds them all. Readers never see half a write, a job can read the
+version that it replaces, and repeating a write changes nothing. No write overwrites or removes what
+an earlier run stored.
 """
 
 import uuid
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.folders import Folder
+from tickloom.session import gathered
 
 _COMPLETE = "_complete"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, in a form that lets the optimizer drop whatever depends on it."""
+    nulls = (f"CAST(NULL AS {each.dataType.simpleString()}) AS `{each.name}`" for each in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 class Versions:
     """The numbered, all-or-nothing writes below one path.
 
@@ -27,47 +38,53 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str, retain: int | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._root = Folder(spark, path)
         self._retain = retain
-        self._created: deque[Folder] = deque()
+        self._created: deque[tuple[Folder, Folder]] = deque()
 
-    def location(self, version: int) -> str | None:
-        """The folder that holds a complete write of `version`, if there is one."""
-        folder = self._folder(version)
-        attempts = (folder / name for name in folder.names())
-        return next((attempt.path for attempt in attempts if (attempt / _COMPLETE).exists()), None)
+    def locations(self) -> dict[int, str]:
+        """The folder of each complete version, oldest first."""
+        marks = (name.partition("_") for name in (self._root / _COMPLETE).names())
+        found = {int(version): self._folder(version, attempt).path for version, _, attempt in marks}
+        return dict(sorted(found.items()))
 
-    def locations(self) -> list[str]:
-        """The folders of all complete versions, oldest first."""
-        return list(filter(None, map(self.location, self._numbers())))
+    def location(self, version: int | None = None) -> str:
+        """The folder of a complete version, by default the latest."""
+        locations = self.locations()
+        version = max(locations, default=0) if version is None else version
+        if version not in locations:
+            raise FileNotFoundError(f"{self.path} has no complete version {version}")
+        return locations[version]
 
     def latest_version(self) -> int | None:
         """The number of the highest complete version."""
-        return next((number for number in reversed(self._numbers()) if self.location(number)), None)
+        return max(self.locations(), default=None)
+
+    def next_version(self) -> int:
+        """The number after the highest complete version."""
+        return max(self.locations(), default=-1) + 1
 
     def publish(self, write: Callable[[str], None], version: int | None = None) -> int:
         """Have `write` fill `version`, by default the next one, unless it is complete already."""
         if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
-        if self.location(version):
+            version = self.next_version()
+        elif version in self.locations():
             return version
-        folder = self._folder(version)
-        is_new = not folder.exists()
-        attempt = folder / f"attempt={uuid.uuid4()}"
-        write(attempt.path)
-        (attempt / _COMPLETE).create()
-        if self._retain and is_new:
-            self._created.append(folder)
+        attempt, parent = str(uuid.uuid4()), self._root / f"version={version}"
+        folder = self._folder(version, attempt)
+        mark = self._root / _COMPLETE / f"{version}_{attempt}"
+        own = folder if parent.exists() else parent
+        write(folder.path)
+        mark.create()
+        if self._retain:
+            self._created.append((mark, own))
             if len(self._created) > self._retain:
-                self._created.popleft().remove()
+                for expired in self._created.popleft():
+                    expired.remove()
         return version
 
-    def _folder(self, version: int) -> Folder:
-        return Folder(self.spark, self.path) / f"version={version}"
-
-    def _numbers(self) -> list[int]:
-        names = (name.partition("=") for name in Folder(self.spark, self.path).names())
-        return sorted(int(number) for label, _, number in names if label == "version")
+    def _folder(self, version: int | str, attempt: str) -> Folder:
+        return self._root / f"version={version}" / f"attempt={attempt}"
 
 
 class Table(Versions):
@@ -88,24 +105,87 @@ class Table(Versions):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of `version`; by default of the latest, or none if nothing is stored yet."""
-        version = self.latest_version() if version is None else version
-        if version is None:
+        if version is None and self.latest_version() is None:
             return self.empty()
-        location = self.location(version)
-        if location is None:
-            raise FileNotFoundError(f"{self.path} has no complete version {version}")
-        return self._load([location])
+        return self._load([self.location(version)])
 
-    def read_all(self) -> DataFrame:
-        """The rows of all versions together."""
+    def read_all(self, versions: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all versions together, or of all that are among `versions`."""
         locations = self.locations()
-        return self._load(locations) if locations else self.empty()
+        chosen = locations.keys() if versions is None else locations.keys() & versions
+        return self._load([locations[version] for version in chosen])
 
     def empty(self) -> DataFrame:
-        """No rows, in a form that lets the optimizer drop whatever depends on them."""
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(1).select(*nulls).where(F.lit(False))
+        """No rows, with the table's columns."""
+        return no_rows(self.spark, self.schema)
 
     def _load(self, locations: Sequence[str]) -> DataFrame:
+        if not locations:
+            return self.empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*locations).select(*self.schema.names)
+        return reader.parquet(*locations).to(self.schema)
+
+
+class DatedTable(Table):
+    """A table divided by its column `day`, in which a version replaces only some of the days."""
+
+    def replace_days(
+        self, rows: DataFrame, days: Sequence[date] = (), version: int | None = None
+    ) -> None:
+        """Store `rows` as all that there is for their days, and for `days` that have none."""
+
+        def write(path: str) -> None:
+            rows.to(self.schema).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+            for day in days:
+                (Folder(self.spark, path) / f"day={day}").create()
+
+        self.publish(write, version)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """Every day as it stood at `version`, by default the latest."""
+        newest = {
+            name: f"{location}/{name}"
+            for number, location in self.locations().items()
+            if version is None or number <= version
+            for name in Folder(self.spark, location).names()
+            if name.startswith("day=")
+        }
+        return self._load(list(newest.values()))
+
+
+class TableSet(Table):
+    """Several tables that change together: each version has a folder `part=<name>` for each."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schemas: Mapping[str, str], retain: int | None = None
+    ) -> None:
+        super().__init__(spark, path, "part string", retain)
+        self._schemas = {name: StructType.fromDDL(schema) for name, schema in schemas.items()}
+        fields = {field.name: field for schema in self._schemas.values() for field in schema}
+        self.schema = StructType([*fields.values(), *self.schema])
+
+    def __getitem__(self, name: str) -> "Part":
+        return Part(self, name)
+
+    def write_parts(self, parts: Mapping[str, DataFrame], version: int | None = None) -> None:
+        """Store all tables in one write."""
+        labelled = (rows.withColumn("part", F.lit(name)) for name, rows in parts.items())
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+        self.publish(rows.to(self.schema).write.partitionBy("part").parquet, version)
+
+    def parts(self, version: int | None) -> dict[str, DataFrame]:
+        """Each table at `version`; for None, as it is before the first write."""
+        rows = self.empty() if version is None else gathered(self.read(version))
+        return {name: rows.where(f"part = '{name}'").to(own) for name, own in self._schemas.items()}
+
+
+@dataclass(frozen=True)
+class Part:
+    """One table of a `TableSet`."""
+
+    tables: TableSet
+    name: str
+
+    def read(self) -> DataFrame:
+        """The rows of the latest version, or none if nothing is stored yet."""
+        return self.tables.parts(self.tables.latest_version())[self.name]

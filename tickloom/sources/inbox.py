@@ -11,14 +11,13 @@ from pyspark.sql.types import StructType
 from tickloom.folders import Folder
 
 
-def read_inbox(
-    spark: SparkSession, folder: str, schema: StructType | str, max_files: int | None = None
-) -> DataFrame:
-    """The stream of rows delivered to `folder`, at most `max_files` files per micro-batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The stream of rows delivered to `folder`.
+
+    A delivery is one file, or a folder of files that is moved in whole. Its rows may lie in any
+    order, so a micro-batch always takes everything that has been delivered.
+    """
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
 def open_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

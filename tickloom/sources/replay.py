@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,10 +20,19 @@ _ROWS_PER_FILE = 250_000
 
 @dataclass(frozen=True)
 class Recording:
-    """Rows to be played in the order of their `time` column; those without a time come first."""
+    """Rows to be played in the order of their `time` column; those without a time come first.
+
+    They are delivered `delay` microseconds after that time, or after the one in `delivered`.
+    """
 
     rows: DataFrame
     time: str = "recv_ts"
+    delivered: str | None = None
+    delay: int = 0
+
+    def due(self) -> Column:
+        """When each row is delivered, in epoch microseconds."""
+        return F.unix_micros(self.delivered or self.time) + self.delay
 
 
 def replay(
@@ -31,35 +40,44 @@ def replay(
     *recordings: Recording,
     run_out: int | None = 0,
     min_instalments: int = 2,
+    in_step: bool = False,
 ) -> None:
-    """Deliver the recordings to inboxes in instalments, and run a job on each until it is done.
+    """Deliver the recordings to inboxes in instalments, and let a job work off each in turn.
 
-    `start` takes one stream per recording and starts a query that stops once it has caught up. The
-    job is thus stopped between any two instalments and restarts from its checkpoint. Instalments
-    are equal spans of time, and there are more of them the more rows each core would get.
+    `start` takes one stream per recording and starts a query that runs until it is stopped. It is
+    stopped once, halfway, and restarts from its checkpoint. With `in_step` it is stopped for every
+    delivery, so that it cannot see one inbox's instalment without the others'. Instalments have
+    about equally many rows, and there are more of them the more rows each core would get.
 
     The last one ends with a clock mark `run_out` microseconds past the first whole minute after the
     last row. With `run_out=None` there is no mark, and time stops at the last row.
     """
     spark = recordings[0].rows.sparkSession
-    times = (each.rows.select(F.unix_micros(each.time).alias("time")) for each in recordings)
-    extent = reduce(DataFrame.union, times).agg(F.min("time"), F.max("time"), F.count("*"))
-    first, last, rows = (value or 0 for value in extent.first())
+    times = (each.rows.select(F.unix_micros(each.time), each.due()) for each in recordings)
+    times = reduce(DataFrame.union, times).toDF("time", "due")
+    last, rows = (value or 0 for value in times.agg(F.max("time"), F.count("*")).first())
     capacity = _ROWS_PER_CORE * spark.sparkContext.defaultParallelism
     instalments = max(min_instalments, math.ceil(rows / capacity))
-    span = (last - first) // instalments + 1
+    shares = [number / instalments for number in range(1, instalments)]
+    cuts = F.lit(times.approxQuantile("due", shares, 0.1 / instalments)).cast("array<bigint>")
 
     def write_instalments(recording: Recording, path: str) -> None:
-        played = spread(recording.rows)
+        passed = F.size(F.filter(cuts, lambda cut: cut < recording.due()))
+        played = spread(recording.rows).withColumn("instalment", passed)
         if run_out is not None:
             end = F.timestamp_micros(F.lit((last // MINUTE + 1) * MINUTE + run_out))
             mark = clock_mark(spark, end, recording.time)
+            mark = mark.withColumn("instalment", F.lit(instalments - 1))
             played = played.unionByName(mark, allowMissingColumns=True)
-        elapsed = F.coalesce(F.unix_micros(recording.time) - first, F.lit(0))
-        instalment = F.least(F.floor(elapsed / span), F.lit(instalments - 1))
-        writer = played.withColumn("instalment", instalment).write.partitionBy("instalment")
+        writer = played.write.partitionBy("instalment")
         writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path)
 
+    def deliver(number: int) -> None:
+        for folder in folders:
+            waiting = folder / "waiting" / f"instalment={number}"
+            if waiting.exists():
+                waiting.move_to(folder / "inbox" / str(number))
+
     with temporary_folder(spark, "replay") as stage:
         folders = [stage / str(number) for number in range(len(recordings))]
         streams = []
@@ -67,9 +85,16 @@ def replay(
             write_instalments(recording, (folder / "waiting").path)
             streams.append(open_inbox(spark, (folder / "inbox").path, recording.rows.schema))
 
-        for number in range(instalments):
-            for folder in folders:
-                waiting = folder / "waiting" / f"instalment={number}"
-                if waiting.exists():
-                    waiting.move_to(folder / "inbox" / str(number))
-            start(*streams).awaitTermination()
+        per_run = 1 if in_step else math.ceil(instalments / 2)
+        for first in range(0, instalments, per_run):
+            deliver(first)
+            query = start(*streams)
+            try:
+                for number in range(first + 1, min(first + per_run, instalments)):
+                    query.processAllAvailable()
+                    deliver(number)
+                # The first call can return on a look at the inbox that preceded the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()

@@ -8,6 +8,7 @@ TABLE_SCHEMAS = {
     "quote_ticks": schemas.TICKS,
     "feed_lines": schemas.LINES,
     "standby_lines": schemas.LINES,
+    "relay_lines": schemas.RELAYED_LINES,
     "feed_packets": schemas.PACKETS,
     "feed_logs": schemas.LOGS,
     "rate_requests": schemas.REQUESTS,

@@ -1,23 +1,26 @@
-"""What the streaming jobs share: an output folder, a checkpoint, and state between micro-batches.
+"""What the streaming jobs share: an output folder, a checkpoint and a way to be started.
 
-Jobs that Spark's own streaming operators can express use them (`AppendJob`). Jobs that depend on
-the order of a key's ticks do not use keyed state functions, which would push a busy instrument's
-whole micro-batch through one Python task. They run the batch operators on each micro-batch instead,
-seeded with small state tables that are versioned by batch id (`BatchwiseJob`).
+Jobs that Spark's streaming operators can express use them (`AppendJob`). Jobs that depend on the
+order of a key's rows run the batch operators, which split a busy key, on each micro-batch and the
+rows that the state store remembers for it (`OrderedJob`).
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from typing import NamedTuple
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.sinks.tables import Table
+from tickloom.session import gathered
+from tickloom.sinks.appends import FileSink
+from tickloom.streaming.memory import Memory, Progress, with_memory
 
-# A retry needs the previous state only; the others give readers time to finish.
-_STATE_VERSIONS_KEPT = 100
+# The interval at which each micro-batch starts as soon as the one before has ended.
+AT_ONCE = "0 seconds"
+TICKS = "ticks"
+
+_LATE_ROWS = "source string, seq bigint, recv_ts timestamp, row string"
 
 
 class StreamingJob:
@@ -32,6 +35,10 @@ class StreamingJob:
         self.folder = folder
         self.every = every
 
+    def output(self, name: str, schema: str) -> FileSink:
+        """A table that every batch appends to."""
+        return FileSink(self.spark, f"{self.folder}/{name}", schema)
+
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
@@ -47,70 +54,60 @@ class AppendJob(StreamingJob):
 
     def read(self, schema: str) -> DataFrame:
         """The rows committed so far."""
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/rows")
+        return self.output("rows", schema).read_all()
 
 
-class BatchwiseJob(StreamingJob, ABC):
-    """Runs `step` on every micro-batch.
+class OrderedJob(StreamingJob, ABC):
+    """Appends to one table what `emit` makes of each micro-batch and the rows it remembers.
 
-    A step reads the state of the batch before it and writes everything under its own batch id. When
-    Spark repeats a batch after a failure, finished writes are skipped and the others are redone
-    from the same input, so no row is lost or repeated.
+    Rows must be delivered in order. One that comes after a delivery with its own or a higher `seq`,
+    or with a later time, takes no part. It is appended to `late` instead, as JSON.
     """
 
-    @abstractmethod
-    def step(self, batch: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch."""
-
-    def start(self, stream: DataFrame) -> StreamingQuery:
-        """Start the job, or resume where the last run stopped."""
-        return self._launch(stream.writeStream.foreachBatch(self.step))
-
-    def output(self, name: str, schema: str) -> Table:
-        """A table that every batch appends to."""
-        return Table(self.spark, f"{self.folder}/{name}", schema)
-
-    def state(self, name: str, schema: str) -> "State":
-        """A table that every batch replaces."""
-        return State(self.spark, f"{self.folder}/{name}", schema, _STATE_VERSIONS_KEPT)
-
+    sink: FileSink
+    memory: Memory
 
-class State(Table):
-    """A table with one version per micro-batch."""
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows that the previous batch left."""
-        return self.read(batch_id - 1) if batch_id else self.empty()
-
-
-class Reached(NamedTuple):
-    """The latest time, in epoch microseconds, of each source before and after a micro-batch."""
-
-    before: Mapping[str, int]
-    after: Mapping[str, int]
-
-
-class Progress:
-    """Tracks how far each of a job's input streams has come, clock marks included."""
+    def __init__(self, spark: SparkSession, folder: str, every: str | None = None) -> None:
+        super().__init__(spark, folder, every)
+        self.late = self.output("late", _LATE_ROWS)
 
-    def __init__(self, job: BatchwiseJob) -> None:
-        self._state = job.state("progress", "source string, before bigint, after bigint")
+    @abstractmethod
+    def rank(self) -> Column:
+        """A row's rank in the job's `memory`; null if it need not be remembered."""
 
-    def latest(self) -> dict[str, int]:
-        """The time that each source had reached when the last batch ran."""
-        return {row.source: row.after for row in self._state.read().collect()}
+    @abstractmethod
+    def emit(self, rows: DataFrame, progress: Progress) -> DataFrame | None:
+        """The output of a batch, if it can have any. Remembered `rows` are not `is_new`."""
 
-    def advance(self, batch: DataFrame, batch_id: int) -> Reached:
-        """Note the `recv_ts` of a batch by its `source`. Collects one row per input stream."""
-        earlier = self._state.before(batch_id).withColumn("before", F.col("after"))
-        times = batch.select("source", F.unix_micros("recv_ts").alias("after")).dropna()
-        latest = (
-            times.unionByName(earlier, allowMissingColumns=True)
-            .groupBy("source")
-            .agg(F.max("before").alias("before"), F.max("after").alias("after"))
-        )
-        rows = self._state.write(latest, batch_id).collect()
-        return Reached(
-            {row.source: row.before for row in rows if row.before is not None},
-            {row.source: row.after for row in rows},
-        )
+    def start(self, stream: DataFrame) -> StreamingQuery:
+        """Start the job, or resume where the last run stopped."""
+        return self._start_on(**{TICKS: stream})
+
+    def _start_on(self, **sources: DataFrame) -> StreamingQuery:
+        labelled = (stream.withColumn("source", F.lit(name)) for name, stream in sources.items())
+        merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+        batches = with_memory(merged, list(sources), self.memory, self.rank())
+        return self._launch(batches.writeStream.foreachBatch(self._step))
+
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
+        # Reading the progress fills the cache, so the state is updated only once.
+        batch.persist()
+        try:
+            progress = Progress.of(batch)
+            rows, late = gathered(batch).drop("progress"), None
+            if progress and progress.out_of_order:
+                behind = _is_behind(progress)
+                whole = F.to_json(F.struct(*rows.drop("is_new", "source").columns))
+                rows, late = rows.where(~behind), rows.where(behind).withColumn("row", whole)
+            self.sink.append(progress and self.emit(rows, progress), batch_id)
+            self.late.append(late, batch_id)
+        finally:
+            batch.unpersist()
+
+
+def _is_behind(progress: Progress) -> Column:
+    behind = F.lit(False)
+    for source, mark in progress.before.items():
+        passed = (F.col("seq") <= mark.seq) | (F.unix_micros("recv_ts") < mark.time)
+        behind |= (F.col("source") == source) & passed
+    return F.col("is_new") & behind.eqNullSafe(True)

@@ -23,11 +23,11 @@ from tickloom.operators.scan import running, total
 from tickloom.scratch import new_folder
 from tickloom.sinks.reports import BAR_LAYOUT, CURVE_LAYOUT, Report
 from tickloom.sources.inbox import open_inbox
-from tickloom.streaming.job import BatchwiseJob
+from tickloom.streaming.job import StreamingJob
 from tickloom.streaming.service import QuoteService, ServiceOptions
 
 
-class Recorder(BatchwiseJob):
+class Recorder(StreamingJob):
     """Gives live lines their `seq` and delivers them, with any clock marks, to `inbox`.
 
     There is nothing to resume from, so every recorder takes a new checkpoint. Numbering starts at
@@ -40,7 +40,12 @@ class Recorder(BatchwiseJob):
         self._last_seq = time.time_ns()
         self._last_time = 0
 
+    def start(self, arrivals: DataFrame) -> StreamingQuery:
+        """Start recording a stream of `feed`, `recv_ts` and `line`."""
+        return self._launch(arrivals.writeStream.foreachBatch(self.step))
+
     def step(self, batch: DataFrame, batch_id: int) -> None:
+        """Number one micro-batch and deliver it."""
         # Sources are polled one after another, so a batch can hold a time just before the last's.
         recv_ts = F.greatest("recv_ts", F.timestamp_micros(F.lit(self._last_time)))
         rows = batch.withColumns({"recv_ts": recv_ts, "position": F.monotonically_increasing_id()})

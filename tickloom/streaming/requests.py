@@ -1,32 +1,34 @@
 """Answering a stream of price requests with the next quote to arrive."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import SECOND, micros_between, shifted
+from tickloom.functions.clock import SECOND, micros_between
 from tickloom.market import PRICE, SERIES
 from tickloom.operators.quotes import is_valid_tick
-from tickloom.operators.scan import lowest, running
-from tickloom.scratch import cached
-from tickloom.streaming.job import BatchwiseJob, Progress
+from tickloom.operators.scan import as_of, lowest
+from tickloom.streaming.job import TICKS, OrderedJob
+from tickloom.streaming.memory import Mark, Memory, Progress
 
-_ASKED = "request_id bigint, asked_at timestamp, instrument string, tenor string"
-_OFFER = f"tick_seq bigint, feed string, recv_ts timestamp, bid {PRICE}, ask {PRICE}"
-_EVENTS = (
-    f"recv_ts timestamp, instrument string, tenor string, request_id bigint, offer struct<{_OFFER}>"
+_REQUESTS = "requests"
+_ANSWERS = (
+    "request_id bigint, asked_at timestamp, instrument string, tenor string, "
+    f"tick_seq bigint, feed string, recv_ts timestamp, bid {PRICE}, ask {PRICE}"
 )
 
 
-class NextQuotes(BatchwiseJob):
+class NextQuotes(OrderedJob):
     """Appends each request to `answers` once, with the first valid tick of its series, if any.
 
-    The tick must arrive from `asked_at` through `wait` microseconds later. Requests and ticks are
-    merged into one timeline and matched by a backward scan. A range join would first pair each
-    request with every tick of its wait, which is quadratic in a busy series.
+    The tick must arrive from `asked_at` through `wait` microseconds later. It is found by a
+    backward scan. A range join would first pair each request with every tick of its wait, which is
+    quadratic in a busy series.
 
-    The streams may be read at different speeds: a request waits for the ticks to pass its deadline,
-    and a tick is remembered until the requests have passed it.
+    The streams may be read at different speeds: both are remembered until the slower is a whole
+    wait past them.
     """
 
     def __init__(
@@ -34,55 +36,33 @@ class NextQuotes(BatchwiseJob):
     ) -> None:
         super().__init__(spark, folder, every)
         self.wait = wait
-        self.answers = self.output("answers", f"{_ASKED}, {_OFFER}")
-        self._waiting = self.state("waiting", _EVENTS)
-        self._progress = Progress(self)
+        self.memory = Memory(["source"], ties=True, span=wait)
+        self.answers = self.sink = self.output("answers", _ANSWERS)
 
     def start(self, requests: DataFrame, ticks: DataFrame) -> StreamingQuery:
         """Start on requests in `asked_at` order and ticks in `seq` order."""
-        offer = F.struct(F.col("seq").alias("tick_seq"), "feed", "recv_ts", "bid", "ask")
         asked = requests.select(F.col("asked_at").alias("recv_ts"), *SERIES, "request_id")
-        offered = ticks.select("recv_ts", *SERIES, F.when(is_valid_tick(), offer).alias("offer"))
-        return super().start(
-            asked.withColumn("source", F.lit("requests")).unionByName(
-                offered.withColumn("source", F.lit("ticks")), allowMissingColumns=True
-            )
-        )
-
-    def step(self, batch: DataFrame, batch_id: int) -> None:
-        reached = self._progress.advance(batch, batch_id).after
+        return self._start_on(**{_REQUESTS: asked, TICKS: ticks})
 
-        def passed(source: str, time: Column | str) -> Column:
-            return F.unix_micros(time) < reached[source] if source in reached else F.lit(False)
+    def rank(self) -> Column:
+        return F.when(is_valid_tick() | F.isnotnull("request_id"), 0)
 
-        events = batch.drop("source").dropna(subset=["recv_ts", *SERIES])
-        events = events.unionByName(self._waiting.before(batch_id))
-        requests = events.where(F.isnotnull("request_id")).distinct()
-        offers = events.where(F.isnotnull("offer"))
-
-        # Retries share their `asked_at`, so all of them are in once the requests have passed it.
-        settled = passed("requests", "recv_ts") & (
-            F.isnotnull("answer") | passed("ticks", shifted("recv_ts", self.wait))
+    def emit(self, rows: DataFrame, progress: Progress) -> DataFrame:
+        requests = rows.select("request_id", "recv_ts", *SERIES).dropna().distinct()
+        offer = F.struct(F.col("seq").alias("tick_seq"), "feed", "recv_ts", "bid", "ask")
+        ticks = rows.where(is_valid_tick())
+        matched = as_of(
+            requests, ticks, SERIES, {"next": lowest(offer)}, inclusive=True, backward=True
         )
-        with cached(self._match(requests, offers)) as matched:
-            answers = matched.where(settled).select(
-                "request_id", F.col("recv_ts").alias("asked_at"), *SERIES, "answer.*"
-            )
-            self.answers.write(answers, batch_id)
-            waiting = matched.where(~settled).drop("answer")
-            useful = offers.where(~passed("requests", "recv_ts"))
-            self._waiting.write(waiting.unionByName(useful), batch_id)
+        answer = F.when(micros_between("recv_ts", "next.recv_ts") <= self.wait, F.col("next"))
 
-    def _match(self, requests: DataFrame, offers: DataFrame) -> DataFrame:
-        """The requests, each with the first offer in its wait as `answer`."""
-        timeline = requests.unionByName(offers).withColumn("is_offer", F.isnotnull("offer"))
-        scanned = running(
-            timeline,
-            SERIES,
-            {"next_offer": lowest(F.col("offer"))},
-            order=["recv_ts", "is_offer"],
-            backward=True,
-        )
-        in_time = micros_between("recv_ts", "next_offer.recv_ts") <= self.wait
-        answer = F.when(in_time, F.col("next_offer")).alias("answer")
-        return scanned.where(~F.col("is_offer")).select(*requests.columns, answer)
+        def settled(marks: Mapping[str, Mark]) -> Column:
+            # Retries share their `asked_at`, so all of them are in once the requests have passed
+            # it.
+            asked, answered = F.unix_micros("recv_ts"), answer["tick_seq"] <= marks[TICKS].seq
+            waited = asked + self.wait < marks[TICKS].time
+            return (asked < marks[_REQUESTS].time) & (answered.eqNullSafe(True) | waited)
+
+        due = matched.where(settled(progress.after) & ~settled(progress.before))
+        asked_at = F.col("recv_ts").alias("asked_at")
+        return due.withColumn("next", answer).select("request_id", asked_at, *SERIES, "next.*")

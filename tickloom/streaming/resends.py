@@ -1,18 +1,18 @@
 """Removing quotes that a feed sends again."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.clock import MINUTE, floor_to, micros_between
 from tickloom.market import QUOTE
-from tickloom.session import concurrently
-from tickloom.streaming.job import BatchwiseJob
+from tickloom.streaming.job import OrderedJob
+from tickloom.streaming.memory import Memory, Progress
 
 _COPY = ("feed", *QUOTE)
 
 
-class ResendFilter(BatchwiseJob):
+class ResendFilter(OrderedJob):
     """Appends to `kept` each tick whose previous copy, kept or not, is more than `memory` old.
 
     A kept tick goes out with the batch that brought it. The state is the last arrival of every
@@ -23,24 +23,17 @@ class ResendFilter(BatchwiseJob):
         self, spark: SparkSession, folder: str, every: str | None = None, memory: int = MINUTE
     ) -> None:
         super().__init__(spark, folder, every)
-        self.memory = memory
-        self.kept = self.output("kept", schemas.TICKS)
-        self._recent = self.state("recent", schemas.TICKS)
-
-    def step(self, batch: DataFrame, batch_id: int) -> None:
-        remembered = self._recent.before(batch_id).withColumn("is_new", F.lit(False))
-        ticks = batch.where(F.isnotnull("seq")).withColumn("is_new", F.lit(True))
-        ticks = ticks.unionByName(remembered)
-        concurrently(
-            self.spark,
-            lambda: self.kept.write(self._first_copies(ticks), batch_id),
-            lambda: self._recent.write(self._last_copies(ticks), batch_id),
-        )
+        self.memory = Memory(_COPY, span=memory)
+        self.kept = self.sink = self.output("kept", schemas.TICKS)
+
+    def rank(self) -> Column:
+        return F.col("seq")
 
-    def _first_copies(self, ticks: DataFrame) -> DataFrame:
-        # Within a period of `memory` only the first copy can pass, so a flood of copies shrinks to
-        # one row per period before it is shuffled.
-        periods = ticks.groupBy(*_COPY, floor_to("recv_ts", self.memory)).agg(
+    def emit(self, rows: DataFrame, progress: Progress) -> DataFrame:
+        # Within a period of the memory's span only the first copy can pass, so a flood of copies
+        # shrinks to one row per period before it is shuffled.
+        ticks, span = rows.where(F.isnotnull("seq")), self.memory.span
+        periods = ticks.groupBy(*_COPY, floor_to("recv_ts", span)).agg(
             F.min("seq").alias("seq"),
             F.min("recv_ts").alias("recv_ts"),
             F.max("recv_ts").alias("last_ts"),
@@ -48,10 +41,4 @@ class ResendFilter(BatchwiseJob):
         )
         previous = F.lag("last_ts").over(Window.partitionBy(*_COPY).orderBy("seq"))
         paused = periods.withColumn("pause", micros_between(previous, "recv_ts"))
-        return paused.where(F.col("is_new") & (F.isnull("pause") | (F.col("pause") > self.memory)))
-
-    def _last_copies(self, ticks: DataFrame) -> DataFrame:
-        now = ticks.agg(F.max("recv_ts")).scalar()
-        recent = ticks.where(micros_between("recv_ts", now) <= self.memory)
-        latest = (F.max(name).alias(name) for name in ("seq", "recv_ts"))
-        return recent.groupBy(*_COPY).agg(*latest)
+        return paused.where(F.col("is_new") & (F.isnull("pause") | (F.col("pause") > span)))

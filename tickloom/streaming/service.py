@@ -1,34 +1,46 @@
 """The quote service: raw lines from all feeds in; current bars, curves and minute reports out.
 
-Below its output folder the service keeps `current_bars` and `current_curves` (replaced by every
-batch), and `rejects`, `snapshots` and `reports` (appended to).
+Below its output folder the service appends to `rejects`, `snapshots` and `reports`. Every batch
+also replaces `current` in one write: the current bars, the current curves, the lines of seconds
+that are still open, and how far each stream has come. The next batch goes on from there.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.functions.clock import MINUTE, SECOND, next_boundary
-from tickloom.market import ARRIVAL, SERIES, STANDARD, Dialect
+from tickloom.functions.clock import SECOND, floor_to, micros_between, next_boundary
+from tickloom.market import ARRIVAL, STANDARD, Dialect
 from tickloom.operators.bars import latest_bars, minute_bars
 from tickloom.operators.curves import curves_of_bars
 from tickloom.operators.quotes import validated_packets
 from tickloom.operators.rejects import accepted_quotes, audit, with_outcome
+from tickloom.operators.scan import as_of, highest
 from tickloom.scratch import cached
-from tickloom.session import concurrently
+from tickloom.session import concurrently, gathered
 from tickloom.sinks.reports import write_minute_reports
+from tickloom.sinks.tables import TableSet
 from tickloom.sources.inbox import clock_mark, open_inbox, read_inbox
-from tickloom.streaming.job import BatchwiseJob, Progress
-from tickloom.streaming.ticks import due_snapshots
+from tickloom.streaming.job import StreamingJob
+from tickloom.streaming.ticks import boundaries_passed, due_snapshots
 
 LATE = "late_line"
 
 _CLOCK = "clock"
+# A retry needs the previous version only; the others give readers time to finish.
+_VERSIONS_KEPT = 30
+_CURRENT = {
+    "bars": f"{schemas.BARS}, accepted bigint",
+    "curves": schemas.CURVES,
+    "held": schemas.LINES,
+    "extents": "stream string, first bigint, last bigint",
+}
 
 
 @dataclass(frozen=True)
@@ -52,12 +64,22 @@ class ServiceOptions:
     on_published: Callable[[int, range], None] | None = None
 
 
-class QuoteService(BatchwiseJob):
+class _Extent(NamedTuple):
+    """The earliest and the latest time that a stream has shown, in epoch microseconds."""
+
+    first: int
+    last: int
+
+
+class QuoteService(StreamingJob):
     """Merges any number of line streams, each in arrival order, into one shared state.
 
     A line is held back until every stream has passed its second. So a packet is never split by a
     micro-batch or a restart, and a stream that is read faster cannot overtake another. A line for a
-    second that is already closed is recorded as a reject with the reason `LATE`.
+    second that is already closed is recorded as a reject with the reason `LATE` and its `stream`.
+
+    Lines may say when they were `delivered_at`. The lag limit then applies between deliveries and
+    not just between micro-batches, so the same lines are late however the streams are cut.
     """
 
     def __init__(
@@ -65,92 +87,141 @@ class QuoteService(BatchwiseJob):
     ) -> None:
         super().__init__(spark, folder, options.every)
         self.options = options
-        self.current_bars = self.state("current_bars", f"{schemas.BARS}, accepted bigint")
-        self.current_curves = self.state("current_curves", schemas.CURVES)
-        self.rejects = self.output("rejects", schemas.REJECTS)
-        self.snapshots = self.output("snapshots", schemas.SNAPSHOTS)
-        self._held = self.state("held_lines", schemas.LINES)
-        self._progress = Progress(self)
-        self._sources: list[str] = []
-
-    def start(self, *streams: DataFrame) -> StreamingQuery:
+        self._current = TableSet(spark, f"{folder}/current", _CURRENT, _VERSIONS_KEPT)
+        self.current_bars, self.current_curves = self._current["bars"], self._current["curves"]
+        self.rejects = self.output("rejects", f"{schemas.REJECTS}, stream string")
+        self.snapshots = self.output("snapshots", f"{schemas.SNAPSHOTS}, seq bigint")
+        self._streams: list[str] = []
+
+    def start(self, *streams: DataFrame, names: Sequence[str] = ()) -> StreamingQuery:
         """Start on these line streams, or resume on the same streams in the same order."""
-        self._sources = [f"stream {number}" for number in range(len(streams))]
-        clock = open_inbox(self.spark, f"{self.folder}/{_CLOCK}", schemas.LINES)
-        named = zip([*self._sources, _CLOCK], [*streams, clock])
-        labelled = (stream.withColumn("source", F.lit(name)) for name, stream in named)
-        return super().start(reduce(DataFrame.unionByName, labelled))
+        self._streams = list(names) or [f"stream {number}" for number in range(len(streams))]
+        clock = open_inbox(self.spark, f"{self.folder}/{_CLOCK}", streams[0].schema)
+        named = zip([*self._streams, None], [*streams, clock], strict=True)
+        labelled = (lines.withColumn("stream", F.lit(name).cast("string")) for name, lines in named)
+        merged = reduce(DataFrame.unionByName, labelled)
+        return self._launch(merged.writeStream.foreachBatch(self._step))
 
     def close_last_minute(self) -> None:
         """Declare that no stream has more lines for the latest minute seen, or any before it."""
-        latest = [time for source, time in self._progress.latest().items() if source != _CLOCK]
-        if latest:
-            mark = clock_mark(self.spark, next_boundary(F.timestamp_micros(F.lit(max(latest)))))
+        extents = self._current["extents"].read().where(F.isnotnull("stream"))
+        if (latest := extents.agg(F.max("last")).first()[0]) is not None:
+            mark = clock_mark(self.spark, next_boundary(F.timestamp_micros(F.lit(latest))))
             mark.write.mode("append").parquet(f"{self.folder}/{_CLOCK}")
 
-    def step(self, batch: DataFrame, batch_id: int) -> None:
-        before, now = map(self._closed_until, self._progress.advance(batch, batch_id))
-        arrived = batch.where(F.isnotnull("seq")).drop("source")
-        late = arrived.where(_received_before(before)).select(
-            *ARRIVAL, F.lit(LATE).alias("reason"), F.col("line").alias("detail")
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
+        batch, stored = gathered(batch), self._current.parts(batch_id - 1 if batch_id else None)
+        earlier, extents = _extents(stored["extents"], batch)
+        before, now = self._closed_until(earlier), self._closed_until(extents)
+
+        arrived = self._with_lateness(batch.where(F.isnotnull("seq")), before)
+        late = arrived.where("late").select(
+            *ARRIVAL, F.lit(LATE).alias("reason"), F.col("line").alias("detail"), "stream"
         )
-        lines = arrived.where(~_received_before(before)).unionByName(self._held.before(batch_id))
+        lines = arrived.where("NOT late").select(*ARRIVAL, "line").unionByName(stored["held"])
         ready, held = lines.where(_received_before(now)), lines.where(~_received_before(now))
-        due = self._due_boundaries(batch.unionByName(ready, allowMissingColumns=True), before, now)
-
-        dialect, since = self.options.dialect, self.current_bars.before(batch_id)
-        with (
-            cached(validated_packets(ready, dialect)) as packets,
-            cached(with_outcome(packets, since)) as outcomes,
-        ):
-            accepted = accepted_quotes(outcomes)
-            rejects = audit(ready, outcomes, dialect).unionByName(late)
-            concurrently(
-                self.spark,
-                lambda: self._publish(accepted, since, batch_id, due),
-                lambda: self._upsert(accepted, since, batch_id),
-                lambda: self.rejects.write(rejects, batch_id),
-                lambda: self._held.write(held, batch_id),
-            )
 
-    def _closed_until(self, reached: Mapping[str, int]) -> int | None:
+        dialect, since = self.options.dialect, stored["bars"]
+        packets = validated_packets(ready, dialect).persist()
+        try:
+            with cached(with_outcome(packets, since)) as outcomes:
+                accepted = accepted_quotes(outcomes)
+                rejects = audit(ready, outcomes, dialect).unionByName(
+                    late, allowMissingColumns=True
+                )
+                concurrently(
+                    self.spark,
+                    lambda: self._publish(
+                        accepted, since, self._due(extents, before, now), batch_id
+                    ),
+                    lambda: self._upsert(accepted, since, held, extents, batch_id),
+                    lambda: self.rejects.append(rejects, batch_id),
+                )
+        finally:
+            packets.unpersist()
+
+    def _closed_until(self, extents: Mapping[str | None, _Extent]) -> int | None:
         """The start of the first second that may still receive lines; None while all may."""
-        streams = [reached[source] for source in self._sources if source in reached]
-        passed = [reached[_CLOCK]] if _CLOCK in reached else []
-        if streams and len(streams) == len(self._sources):
+        streams = [extents[name].last for name in self._streams if name in extents]
+        passed = [extents[None].last] if None in extents else []
+        if len(streams) == len(self._streams):
             passed.append(min(streams))
         if streams and self.options.max_lag_seconds is not None:
             passed.append(max(streams) - self.options.max_lag_seconds * SECOND)
         return max(passed) // SECOND * SECOND if passed else None
 
-    def _upsert(self, accepted: DataFrame, since: DataFrame, batch_id: int) -> None:
-        counted = accepted.select(*SERIES, F.lit(1).alias("accepted"))
-        counted = counted.unionByName(since.select(*SERIES, "accepted"))
-        counts = counted.groupBy(*SERIES).agg(F.sum("accepted").alias("accepted"))
-        bars = latest_bars(minute_bars(accepted, since)).join(counts, list(SERIES))
-        self.current_curves.write(curves_of_bars(self.current_bars.write(bars, batch_id)), batch_id)
-
-    def _due_boundaries(self, rows: DataFrame, before: int | None, now: int | None) -> range:
-        """The boundaries that a batch passes. The very first follows the earliest of all `rows`."""
+    def _with_lateness(self, lines: DataFrame, closed_until: int | None) -> DataFrame:
+        """Add `late`: an earlier batch, or an earlier delivery of this one, closed the second."""
+        late, limit = _received_before(closed_until), self.options.max_lag_seconds
+        if limit is None or "delivered_at" not in lines.columns:
+            return lines.withColumn("late", late)
+        deliveries = lines.withColumns(
+            {"received": F.col("recv_ts"), "recv_ts": F.col("delivered_at")}
+        )
+        second = floor_to("received", SECOND)
+        scanned = as_of(deliveries, deliveries, [], {"foremost": highest(second)}, inclusive=False)
+        overtaken = (micros_between(second, "foremost") > limit * SECOND).eqNullSafe(True)
+        return scanned.withColumn("recv_ts", F.col("received")).withColumn("late", late | overtaken)
+
+    def _due(
+        self, extents: Mapping[str | None, _Extent], before: int | None, now: int | None
+    ) -> range:
+        """The boundaries that a batch passes. The very first follows the earliest time seen."""
         if not self.options.reports or now is None:
             return range(0)
-        if before is None:
-            before = rows.agg(F.unix_micros(F.min("recv_ts"))).first()[0]
-        return range((before // MINUTE + 1) * MINUTE, now + 1, MINUTE)
-
-    def _publish(self, accepted: DataFrame, since: DataFrame, batch_id: int, due: range) -> None:
+        first = min(extent.first for extent in extents.values())
+        return boundaries_passed(first if before is None else max(first, before), now)
+
+    def _upsert(
+        self,
+        accepted: DataFrame,
+        since: DataFrame,
+        held: DataFrame,
+        extents: Mapping[str | None, _Extent],
+        batch_id: int,
+    ) -> None:
+        count = F.sum(F.coalesce("accepted", F.lit(1))).alias("accepted")
+        bars = latest_bars(minute_bars(accepted, since, tallies=[count]), summed=["accepted"])
+        rows = F.array(*(F.struct(*map(F.lit, (name, *each))) for name, each in extents.items()))
+        listed = F.inline(rows.cast(f"array<struct<{_CURRENT['extents']}>>"))
+        reached = self.spark.range(1, numPartitions=1).select(listed)
+        parts = {"bars": bars, "curves": curves_of_bars(bars), "held": held, "extents": reached}
+        self._current.write_parts(parts, batch_id)
+
+    def _publish(self, accepted: DataFrame, since: DataFrame, due: range, batch_id: int) -> None:
         if not due:
+            self.snapshots.append(None, batch_id)
             return
-        shown = self.snapshots.write(due_snapshots(accepted, since, due[0] - 1, due[-1]), batch_id)
         times = self.spark.range(due.start, due.stop, due.step, numPartitions=1)
         boundaries = times.select(F.timestamp_micros("id").alias("snapshot_ts"))
-        write_minute_reports(shown, boundaries, self.folder, batch_id)
+        with cached(due_snapshots(accepted, due, since)) as shown:
+            concurrently(
+                self.spark,
+                lambda: write_minute_reports(shown, boundaries, self.folder, batch_id),
+                lambda: self.snapshots.append(shown, batch_id),
+            )
         if self.options.on_published:
             self.options.on_published(batch_id, due)
 
 
+def _extents(stored: DataFrame, batch: DataFrame) -> tuple[dict, dict]:
+    """Each stream's extent without and with `batch`. The service's own clock has no name."""
+    time = F.unix_micros("recv_ts")
+    new = batch.dropna(subset="recv_ts").groupBy("stream").agg(
+        F.min(time), F.max(time), F.lit(True)
+    )
+    earlier, extents = {}, {}
+    for name, first, last, is_new in stored.withColumn("is_new", F.lit(False)).union(new).collect():
+        known = extents.get(name, _Extent(first, last))
+        extents[name] = _Extent(min(first, known.first), max(last, known.last))
+        if not is_new:
+            earlier[name] = _Extent(first, last)
+    return earlier, extents
+
+
 def _received_before(time: int | None) -> Column:
-    return F.lit(False) if time is None else F.unix_micros("recv_ts") < time
+    # Spark would compile a plain number into the code, and so compile anew for every batch.
+    return F.lit(False) if time is None else F.array(F.unix_micros("recv_ts")) < F.lit([time])
 
 
 def serve(
@@ -158,11 +229,9 @@ def serve(
     feed_folders: Sequence[str],
     output: str,
     options: ServiceOptions = ServiceOptions(),
-    *,
-    max_files: int | None = None,
 ) -> StreamingQuery:
-    """Start or resume the service on inbox folders, `max_files` files of each per micro-batch."""
-    streams = (read_inbox(spark, folder, schemas.LINES, max_files) for folder in feed_folders)
+    """Start or resume the service on inbox folders."""
+    streams = (read_inbox(spark, folder, schemas.LINES) for folder in feed_folders)
     return QuoteService(spark, output, options).start(*streams)
 
 
@@ -171,11 +240,9 @@ def finish(
     feed_folders: Sequence[str],
     output: str,
     options: ServiceOptions = ServiceOptions(),
-    *,
-    max_files: int | None = None,
 ) -> None:
     """End a session: work off the inboxes and publish through the boundary after the last line."""
     options = replace(options, every=None)
-    serve(spark, feed_folders, output, options, max_files=max_files).awaitTermination()
+    serve(spark, feed_folders, output, options).awaitTermination()
     QuoteService(spark, output).close_last_minute()
     serve(spark, feed_folders, output, options).awaitTermination()

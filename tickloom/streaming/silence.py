@@ -1,53 +1,54 @@
 """Alerts for feeds that have stopped sending."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, floor_to, micros_between
-from tickloom.scratch import cached
-from tickloom.streaming.job import BatchwiseJob
+from tickloom.functions.clock import MINUTE, floor_to
+from tickloom.streaming.job import TICKS, OrderedJob
+from tickloom.streaming.memory import Memory, Progress
 
 _ALERTS = "feed string, silent_from timestamp, resumed_at timestamp"
-_LAST_HEARD = "feed string, recv_ts timestamp, raised boolean"
 
 
-class SilenceAlerts(BatchwiseJob):
+class SilenceAlerts(OrderedJob):
     """Watches for gaps of more than `patience` microseconds between a feed's rows.
 
     As soon as the stream's time shows a feed to be silent, a row without `resumed_at` is appended
     to `alerts`. When the feed returns, a second row closes it. Any row counts as a sign of life.
     """
 
+    memory = Memory(["feed"])
+
     def __init__(
         self, spark: SparkSession, folder: str, every: str | None = None, patience: int = MINUTE
     ) -> None:
         super().__init__(spark, folder, every)
         self.patience = patience
-        self.alerts = self.output("alerts", _ALERTS)
-        self._last_heard = self.state("last_heard", _LAST_HEARD)
+        self.alerts = self.sink = self.output("alerts", _ALERTS)
 
     def silences(self) -> DataFrame:
         """One row per silence so far; `resumed_at` is null while it lasts."""
         alerts = self.alerts.read_all()
         return alerts.groupBy("feed", "silent_from").agg(F.max("resumed_at").alias("resumed_at"))
 
-    def step(self, batch: DataFrame, batch_id: int) -> None:
-        heard = batch.select("feed", "recv_ts", F.lit(False).alias("raised"))
-        heard = heard.unionByName(self._last_heard.before(batch_id))
+    def rank(self) -> Column:
+        return F.col("seq")
+
+    def emit(self, rows: DataFrame, progress: Progress) -> DataFrame:
         # No silence fits inside a period of `patience`, so only its first and last rows matter.
-        periods = heard.groupBy("feed", floor_to("recv_ts", self.patience)).agg(
-            F.min("recv_ts").alias("first_ts"),
-            F.max("recv_ts").alias("recv_ts"),
-            F.max_by("raised", "recv_ts").alias("raised"),
+        # All that is remembered of a feed counts as one period.
+        period = F.when(F.col("is_new"), floor_to("recv_ts", self.patience))
+        periods = rows.where(F.isnotnull("feed")).groupBy("feed", period)
+        heard = periods.agg(
+            F.min("recv_ts").alias("first_ts"), F.max("recv_ts").alias("silent_from")
+        )
+        resumed_at = F.lead("first_ts").over(
+            Window.partitionBy("feed").orderBy("silent_from", "first_ts")
         )
-        resumed_at = F.lead("first_ts").over(Window.partitionBy("feed").orderBy("first_ts"))
-        gaps = periods.select("feed", "recv_ts", "raised", resumed_at.alias("resumed_at"))
-
-        with cached(gaps) as gaps:
-            now = gaps.agg(F.max("recv_ts")).scalar()
-            silent = micros_between("recv_ts", F.coalesce("resumed_at", now)) > self.patience
-            gaps = gaps.where(F.isnotnull("feed")).withColumn("silent", silent | F.col("raised"))
-            news = gaps.where(F.col("silent") & (F.isnotnull("resumed_at") | ~F.col("raised")))
-            self.alerts.write(news.withColumnRenamed("recv_ts", "silent_from"), batch_id)
-            latest = gaps.where(F.isnull("resumed_at")).withColumn("raised", F.col("silent"))
-            self._last_heard.write(latest, batch_id)
+
+        def silent_at(time: Column | int) -> Column:
+            return F.unix_micros("silent_from") + self.patience < time
+
+        raised = silent_at(progress.after[TICKS].time) & ~silent_at(progress.before[TICKS].time)
+        gaps = heard.withColumn("resumed_at", resumed_at)
+        return gaps.where(F.coalesce(silent_at(F.unix_micros("resumed_at")), raised))

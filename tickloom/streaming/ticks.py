@@ -1,116 +1,99 @@
 """Bars, curves and snapshots from a stream of typed ticks that is delivered in `seq` order.
 
 Lateness is judged per series and idle series are never forgotten, so no watermark is involved. The
-state is one row per series.
+ticks of a series' newest minute are all the past that its bars and the stale rule need.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.clock import next_boundary
-from tickloom.market import MID, SERIES
-from tickloom.operators.bars import latest_bars, minute_bars, running_bars
+from tickloom.functions.clock import MINUTE, floor_to
+from tickloom.market import SERIES
+from tickloom.operators.bars import minute_bars, running_bars
 from tickloom.operators.curves import running_curves
-from tickloom.operators.quotes import valid_quotes
+from tickloom.operators.quotes import is_valid_tick, valid_quotes
 from tickloom.operators.snapshots import bar_snapshots, bar_states, with_curves
-from tickloom.operators.staleness import drop_stale, last_accepted
-from tickloom.scratch import cached
-from tickloom.session import concurrently
-from tickloom.streaming.job import BatchwiseJob, Progress
-
-_LAST_ACCEPTED = (
-    f"instrument string, tenor string, ts timestamp, seq bigint, recv_ts timestamp, mid {MID}"
-)
+from tickloom.operators.staleness import drop_stale
+from tickloom.streaming.job import TICKS, OrderedJob
+from tickloom.streaming.memory import Memory, Progress
+
 _CLOSED_BARS = f"{schemas.BARS}, closed_by bigint, closed_at timestamp"
 
 
-class BarUpdates(BatchwiseJob):
+class _BarJob(OrderedJob):
+    memory = Memory(SERIES, ties=True)
+
+    def rank(self) -> Column:
+        return F.when(is_valid_tick(), F.unix_micros(floor_to("ts", MINUTE)))
+
+
+class BarUpdates(_BarJob):
     """Appends to `updates` the bar as it stands after every accepted tick."""
 
     def __init__(self, spark: SparkSession, folder: str, every: str | None = None) -> None:
         super().__init__(spark, folder, every)
-        self.updates = self.output("updates", schemas.BAR_UPDATES)
-        self.open_bars = self.state("open_bars", schemas.BAR_UPDATES)
+        self.updates = self.sink = self.output("updates", schemas.BAR_UPDATES)
 
-    def step(self, batch: DataFrame, batch_id: int) -> None:
-        since = self.open_bars.before(batch_id)
-        accepted = drop_stale(valid_quotes(batch), since)
-        updates = self.updates.write(running_bars(accepted, since), batch_id)
-        self.open_bars.write(latest_bars(updates.unionByName(since)), batch_id)
+    def emit(self, rows: DataFrame, progress: Progress) -> DataFrame:
+        updates = running_bars(drop_stale(valid_quotes(rows)))
+        return updates.where(F.col("seq") > progress.before[TICKS].seq)
 
 
-class CurveUpdates(BatchwiseJob):
+class CurveUpdates(OrderedJob):
     """Appends to `updates` the instrument's curve after every accepted tick."""
 
+    memory = Memory(SERIES)
+
     def __init__(self, spark: SparkSession, folder: str, every: str | None = None) -> None:
         super().__init__(spark, folder, every)
-        self.updates = self.output("updates", schemas.CURVES)
-        self.points = self.state("points", _LAST_ACCEPTED)
+        self.updates = self.sink = self.output("updates", schemas.CURVES)
+
+    def rank(self) -> Column:
+        return F.when(is_valid_tick(), F.unix_micros("ts"))
 
-    def step(self, batch: DataFrame, batch_id: int) -> None:
-        since = self.points.before(batch_id)
-        quotes = valid_quotes(batch).select(*since.columns)
-        concurrently(
-            self.spark,
-            lambda: self.updates.write(running_curves(quotes, since), batch_id),
-            lambda: self.points.write(last_accepted(quotes.unionByName(since)), batch_id),
-        )
+    def emit(self, rows: DataFrame, progress: Progress) -> DataFrame:
+        return running_curves(valid_quotes(rows)).where(F.col("seq") > progress.before[TICKS].seq)
 
 
-class ClosedBars(BatchwiseJob):
+class ClosedBars(_BarJob):
     """Appends each bar to `closed` once, when its series accepts a tick of a later minute."""
 
     def __init__(self, spark: SparkSession, folder: str, every: str | None = None) -> None:
         super().__init__(spark, folder, every)
-        self.closed = self.output("closed_bars", _CLOSED_BARS)
-        self.open_bars = self.state("open_bars", schemas.BARS)
+        self.closed = self.sink = self.output("closed_bars", _CLOSED_BARS)
 
-    def step(self, batch: DataFrame, batch_id: int) -> None:
-        since = self.open_bars.before(batch_id)
+    def emit(self, rows: DataFrame, progress: Progress) -> DataFrame:
         first_tick = [F.min("seq").alias("first_seq"), F.min("recv_ts").alias("opened_at")]
-        bars = minute_bars(drop_stale(valid_quotes(batch), since), since, tallies=first_tick)
+        bars = minute_bars(drop_stale(valid_quotes(rows)), tallies=first_tick)
         series = Window.partitionBy(*SERIES).orderBy("minute")
         closing_tick = {
             "closed_by": F.lead("first_seq").over(series),
             "closed_at": F.lead("opened_at").over(series),
         }
-        with cached(bars.withColumns(closing_tick)) as bars:
-            self.closed.write(bars.where(F.isnotnull("closed_by")), batch_id)
-            self.open_bars.write(bars.where(F.isnull("closed_by")), batch_id)
+        return bars.withColumns(closing_tick).where(F.col("closed_by") > progress.before[TICKS].seq)
 
 
-def due_snapshots(
-    accepted: DataFrame, since: DataFrame, passed_before: int | None, passed_now: int | None
-) -> DataFrame:
-    """Bars beside curves at the boundaries after `passed_before`, through `passed_now`.
+def boundaries_passed(before: int, now: int) -> range:
+    """The whole minutes after `before`, through `now`, all in epoch microseconds."""
+    return range((before // MINUTE + 1) * MINUTE, now + 1, MINUTE)
 
-    The two are epoch microseconds: how far the stream had come without and with the ticks in
-    `accepted`. `since` holds the bars that were current before those ticks.
-    """
-    before, now = (
-        F.timestamp_micros(F.lit(time).cast("bigint")) for time in (passed_before, passed_now)
-    )
-    states = bar_states(accepted, since.withColumn("shown_from", next_boundary(before)))
-    return with_curves(bar_snapshots(states, now))
 
+def due_snapshots(accepted: DataFrame, due: range, since: DataFrame | None = None) -> DataFrame:
+    """Bars beside curves at the boundaries `due`; `since` holds the bars before the ticks."""
+    first, last = (F.timestamp_micros(F.lit(time)) for time in (due[0], due[-1]))
+    states = bar_states(accepted, since and since.withColumn("shown_from", first))
+    shown = bar_snapshots(states.withColumn("shown_from", F.greatest("shown_from", first)), last)
+    return with_curves(shown, "seq")
 
-class Snapshots(BatchwiseJob):
+
+class Snapshots(_BarJob):
     """Appends to `snapshots` all current bars and curves for each boundary the stream passes."""
 
     def __init__(self, spark: SparkSession, folder: str, every: str | None = None) -> None:
         super().__init__(spark, folder, every)
-        self.snapshots = self.output("snapshots", schemas.SNAPSHOTS)
-        self.open_bars = self.state("open_bars", schemas.BARS)
-        self._progress = Progress(self)
-
-    def step(self, batch: DataFrame, batch_id: int) -> None:
-        since = self.open_bars.before(batch_id)
-        before, after = self._progress.advance(batch.withColumn("source", F.lit("ticks")), batch_id)
-        with cached(drop_stale(valid_quotes(batch), since)) as accepted:
-            due = due_snapshots(accepted, since, before.get("ticks"), after.get("ticks"))
-            concurrently(
-                self.spark,
-                lambda: self.snapshots.write(due, batch_id),
-                lambda: self.open_bars.write(latest_bars(minute_bars(accepted, since)), batch_id),
-            )
+        self.snapshots = self.sink = self.output("snapshots", schemas.SNAPSHOTS)
+
+    def emit(self, rows: DataFrame, progress: Progress) -> DataFrame | None:
+        due = boundaries_passed(progress.before[TICKS].time, progress.after[TICKS].time)
+        return due_snapshots(drop_stale(valid_quotes(rows)), due) if due else None
