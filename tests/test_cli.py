@@ -12,6 +12,7 @@ from tickloom.jobs.backfill import BarBackfill
 from tickloom.jobs.capture_replay import CaptureReplay
 from tickloom.jobs.incremental import BarStore
 from tickloom.jobs.log_replay import LogReplay
+from tickloom.jobs.restatement import BarRestatement
 from tickloom.plans import inputs
 from tickloom.sources.tables import table_path
 from tickloom.streaming.service import QuoteService
@@ -71,6 +72,12 @@ def test_backfill(spark, run, data_dir):
     assert rows_of(job.bars.read(), *example.BAR_COLUMNS) == example.BARS
 
 
+def test_restate(spark, run, data_dir):
+    tables = (table_path(data_dir, name) for name in ("quote_ticks", "tick_reviews"))
+    job = BarRestatement(spark, run("restate", *tables))
+    assert rows_of(job.versions(), *example.BAR_COLUMNS) == example.BARS
+
+
 def test_load(spark, run, data_dir):
     ticks, *saved = (table_path(data_dir, n) for n in ("quote_ticks", "saved_bars", "saved_curves"))
     store = BarStore(spark, run("load", ticks, "--warm-start", *saved))

@@ -1,17 +1,21 @@
 """What the batch jobs store, and that a second run is harmless. Broken lines are made up."""
 
+import random
+
 import pytest
 
 from tests import example_session as example
-from tests.builders import as_line, at, dec, frame, rows_of, tick
-from tests.compare import assert_same_rows
+from tests.awkward_market import write_market
+from tests.builders import accepted_of, as_line, at, dec, frame, rows_of, tick
+from tests.compare import assert_matches_sql, assert_same_rows
 from tickloom import schemas
 from tickloom.jobs.archive import QuoteArchive
 from tickloom.jobs.backfill import BarBackfill
 from tickloom.jobs.capture_replay import CaptureReplay
-from tickloom.jobs.incremental import BarStore, CurveStore, write_hourly_drops
+from tickloom.jobs.incremental import BarStore, CurveStore, LateLoadError, write_hourly_drops
 from tickloom.jobs.log_replay import LogReplay
-from tickloom.plans import inputs
+from tickloom.jobs.restatement import BarRestatement
+from tickloom.plans import inputs, stored
 from tickloom.sinks.reports import BAR_LAYOUT, CURVE_LAYOUT, Report
 from tickloom.sources.logs import write_log_folder
 
@@ -124,6 +128,16 @@ def test_overlapping_loads_count_each_tick_once(spark, tmp_path):
     assert rows_of(curves.curves.read(), *example.CURVE_COLUMNS[1:]) == expected
 
 
+@pytest.mark.parametrize("kind", [BarStore, CurveStore])
+def test_a_load_that_was_passed_over_is_refused(spark, tmp_path, kind):
+    store = kind(spark, str(tmp_path))
+    store.load(frame(spark, example.TICKS[:2] + example.TICKS[3:4]))
+    store.load(frame(spark, example.TICKS[8:10]))
+    for late in (example.TICKS[4:8], example.TICKS[:4], example.TICKS[7:]):
+        with pytest.raises(LateLoadError):
+            store.load(frame(spark, late))
+
+
 def test_hourly_loading_goes_on_with_the_first_unfinished_hour(spark, tmp_path, awkward_market):
     ticks = inputs.ticks(spark, awkward_market)
     write_hourly_drops(ticks, f"{tmp_path}/drops")
@@ -133,7 +147,7 @@ def test_hourly_loading_goes_on_with_the_first_unfinished_hour(spark, tmp_path,
     store = BarStore(spark, f"{tmp_path}/store")
     store.load_hours(f"{tmp_path}/drops")
     assert_same_rows(store.history(), inputs.bars(spark, awkward_market))
-    attempts, hours = tmp_path.glob("store/**/attempt=*"), tmp_path.glob("drops/hour=*")
+    attempts, hours = tmp_path.glob("store/bars/*/attempt=*"), tmp_path.glob("drops/hour=*")
     assert len(list(attempts)) == len(list(hours)) > 1
 
 
@@ -174,3 +188,51 @@ def test_a_backfill_inserts_updates_and_deletes_and_then_finds_nothing(spark, tm
     rebuilt = BarBackfill(spark, f"{tmp_path}/rebuilt")
     rebuilt.build(frame(spark, main + recovered, schemas.LINES))
     assert_same_rows(job.bars.read(), rebuilt.bars.read())
+
+
+def test_backfills_add_up_and_leave_other_days_alone(spark, tmp_path):
+    day = 86_400
+    main = [as_line(tick(seq, seconds, 1)) for seq, seconds in ((0, 0), (10, day), (20, day + 120))]
+    main += [as_line(tick(30, 2 * day, 1))]
+    first = [as_line(tick(12, day + 60, 2)), (21, "A", at(day + 120.5), "A55=OTHER")]
+    second = [(13, "A", at(day + 60.5), "A190_0=4"), as_line(tick(14, day + 70, 5))]
+    job, main_lines = BarBackfill(spark, f"{tmp_path}/repaired"), frame(spark, main, schemas.LINES)
+    job.build(main_lines)
+    for standby in (first, second):
+        job.backfill(main_lines, frame(spark, standby, schemas.LINES))
+
+    rebuilt = BarBackfill(spark, f"{tmp_path}/rebuilt")
+    rebuilt.build(frame(spark, main + first + second, schemas.LINES))
+    assert_same_rows(job.bars.read(), rebuilt.bars.read())
+    rewritten = {path.name for path in tmp_path.glob("repaired/bars/version=[12]/*/day=*")}
+    assert rewritten == {"day=2014-12-17"}
+
+
+def test_reviews_strike_and_restore_ticks_in_any_order_and_only_once(spark, tmp_path):
+    job = BarRestatement(spark, str(tmp_path))
+    job.build(
+        accepted_of(spark, [tick(1, 1, 1), tick(2, 2, 9), tick(3, 3, 5, ts=0), tick(4, 60, 4)])
+    )
+    early = [(2, at(100), 1), (2, at(100), 0), (2, at(150), 1), (3, at(160), 1), (4, at(170), None)]
+    late = [(1, at(200), 1), (2, at(300), 0), (4, at(300), 0)]
+    for reviews in (late, early, early + late):
+        job.apply(frame(spark, reviews, schemas.VERDICTS))
+    columns = ("minute", "version", "open", "high", "ticks", "valid_from", "valid_to")
+    assert rows_of(job.versions(), *columns) == [
+        (at(0), 1, 1, 9, 2, None, at(100)),
+        (at(0), 2, 1, 1, 1, at(100), at(200)),
+        (at(0), 3, None, None, 0, at(200), at(300)),
+        (at(0), 4, 9, 9, 1, at(300), None),
+        (at(60), 1, 4, 4, 1, None, None),
+    ]
+
+
+def test_a_much_reviewed_bar_has_all_its_versions(spark, tmp_path):
+    chance = random.Random(5)
+    ticks = [tick(seq, seq / 2, chance.randint(1, 9)) for seq in range(40)]
+    reviews = [
+        (chance.randrange(40), at(chance.randrange(150)), chance.randint(0, 1)) for _ in range(400)
+    ]
+    write_market(tmp_path, quote_ticks=ticks, tick_reviews=reviews)
+    versions = stored.bar_restatement(spark, str(tmp_path))
+    assert_matches_sql(versions, stored.BAR_RESTATEMENT_SQL, str(tmp_path))

@@ -12,7 +12,10 @@ from tickloom.jobs.backfill import BarBackfill
 from tickloom.jobs.capture_replay import CaptureReplay
 from tickloom.jobs.incremental import BarStore, CurveStore
 from tickloom.jobs.log_replay import LogReplay
+from tickloom.jobs.restatement import BarRestatement
 from tickloom.market import STANDARD, Dialect
+from tickloom.operators.quotes import valid_quotes
+from tickloom.operators.staleness import drop_stale
 from tickloom.plans import dealing, intake, learning, publishing, quality, series, stored, streams
 from tickloom.session import get_session
 from tickloom.sources.sockets import read_socket, wall_clock
@@ -38,16 +41,17 @@ def named_queries() -> dict[str, Query]:
 
 
 def _dialect(args: argparse.Namespace) -> Dialect:
-    return Dialect(args.separator, lenient_time=args.lenient_time, quote_per_line=args.no_merge)
+    return Dialect(
+        args.separator, lenient_time=args.lenient_time, quote_per_line=args.no_merge, zone=args.zone
+    )
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     options = ServiceOptions(args.every, _dialect(args), max_lag_seconds=args.max_lag)
     if args.finish:
-        finish(spark, args.inboxes, args.output, options, max_files=args.max_files)
+        finish(spark, args.inboxes, args.output, options)
     else:
-        query = serve(spark, args.inboxes, args.output, options, max_files=args.max_files)
-        query.awaitTermination()
+        serve(spark, args.inboxes, args.output, options).awaitTermination()
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,11 +76,16 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     job = BarBackfill(spark, args.output, _dialect(args))
     main_lines = read_lines(spark, args.main)
-    if job.bars.latest_version() is None:
-        job.build(main_lines)
+    job.build(main_lines)
     job.backfill(main_lines, read_lines(spark, args.standby))
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = BarRestatement(spark, args.output)
+    job.build(drop_stale(valid_quotes(spark.read.schema(schemas.TICKS).parquet(args.ticks))))
+    job.apply(spark.read.schema(schemas.VERDICTS).parquet(args.reviews))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     bars, curves = BarStore(spark, args.output), CurveStore(spark, args.output)
     if args.warm_start:
@@ -122,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
         if decodes:
             sub.add_argument("--separator", default=STANDARD.separator, help="between two tags")
             sub.add_argument("--lenient-time", action="store_true", help="accept sloppy times")
+            sub.add_argument("--zone", default=STANDARD.zone, help="in which times are written")
             sub.add_argument("--no-merge", action="store_true", help="take each line as a quote")
         return sub
 
@@ -130,7 +140,6 @@ def _parser() -> argparse.ArgumentParser:
     mode = sub.add_mutually_exclusive_group()
     mode.add_argument("--every", help="keep running at this interval, such as '1 second'")
     mode.add_argument("--finish", action="store_true", help="end the session and publish the rest")
-    sub.add_argument("--max-files", type=int, help="files per inbox and micro-batch")
     sub.add_argument("--max-lag", type=int, help="seconds that one inbox may hold the others up")
 
     sub = command("live", _live, "run the service on text sockets and print each minute's reports")
@@ -150,6 +159,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("main", help="the main recorder's lines")
     sub.add_argument("standby", help="the standby recorder's lines")
 
+    sub = command("restate", _restate, "correct a bar history by tick reviews", decodes=False)
+    sub.add_argument("ticks", help="typed ticks, from which the first run builds the history")
+    sub.add_argument("reviews", help="the desk's verdicts")
+
     sub = command("load", _load, "merge ticks into stored bars and curves", decodes=False)
     sub.add_argument("ticks", nargs="+", help="loads of typed ticks, oldest first")
     sub.add_argument("--warm-start", nargs=2, metavar=("SAVED_BARS", "SAVED_CURVES"))

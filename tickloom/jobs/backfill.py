@@ -1,79 +1,122 @@
-"""Repairing a stored bar history with lines that only the standby recorder caught."""
+"""Repairing a stored bar history with lines that only a standby recorder caught."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.clock import SECOND, floor_to
+from tickloom.functions.clock import MINUTE, SECOND, floor_to, utc_date
 from tickloom.market import MID, OHLC, SERIES, STANDARD, Dialect
 from tickloom.operators.bars import minute_bars
 from tickloom.operators.captures import recovered_lines
 from tickloom.operators.quotes import extract, validated_packets, with_mid
 from tickloom.operators.staleness import drop_stale
-from tickloom.scratch import cached
-from tickloom.sinks.tables import Table
+from tickloom.scratch import broadcast_if_small, cached
+from tickloom.sinks.tables import DatedTable, Table
 
 _BAR = [*SERIES, "minute"]
 _PACKET = ["feed", "second_ts"]
-_PRICES = "instrument string, tenor string, minute timestamp, " + ", ".join(
-    f"{name} {MID}" for name in OHLC
-)
-_CHANGES = f"{_PRICES}, action string, old_close {MID}"
+_PRICES = ", ".join(f"{name} {MID}" for name in (*OHLC, "old_close"))
+_CHANGES = f"instrument string, tenor string, minute timestamp, action string, {_PRICES}"
 
 
 class BarBackfill:
-    """Keeps a `bars` history, the valid `quotes` behind it, and each backfill's `changes`.
+    """Keeps a history of `bars` by day, the quotes behind it, and each backfill's `changes`.
 
-    A backfill decodes only the packets that a recovered line belongs to; all other quotes come from
-    the stored table. One recovered tick can make any later tick of its series stale, so the stale
-    rule is then applied afresh.
+    Backfills add up: recovered lines are stored, and so are the quotes of the packets they changed.
+    A backfill decodes only its own packets, judges only their series again, from the first changed
+    `seq` on, and rewrites only the days in which a bar differs. The bars are written last, and
+    their version says which of the other tables' versions count.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dialect: Dialect = STANDARD) -> None:
         self.dialect = dialect
-        self.quotes = Table(spark, f"{folder}/main_quotes", schemas.TICKS)
-        self.bars = Table(spark, f"{folder}/bars", _PRICES)
+        self.bars = DatedTable(spark, f"{folder}/bars", f"{schemas.BARS}, day date")
         self.changes = Table(spark, f"{folder}/changes", _CHANGES)
+        self._main_quotes = Table(spark, f"{folder}/main_quotes", f"{schemas.TICKS}, day date")
+        self._recovered = Table(spark, f"{folder}/recovered_lines", schemas.LINES)
+        self._repaired = Table(spark, f"{folder}/repaired_quotes", f"{schemas.TICKS}, day date")
 
     def build(self, main: DataFrame) -> None:
-        """Store the history of the main capture alone."""
-        self.bars.write(_bars_of(self.quotes.write(self._quotes_of(main))))
+        """Store the history of the main capture alone, unless there is a history already."""
+        if self.bars.latest_version() is None:
+            quotes = self._main_quotes.write(self._quotes_of(main), partition_by=["day"])
+            self.bars.replace_days(_bars_of(quotes), version=0)
 
     def backfill(self, main: DataFrame, standby: DataFrame) -> DataFrame:
-        """Bring the history built from `main` in line with both captures; return what changed."""
-        with cached(_with_second(recovered_lines(main, standby))) as recovered:
-            touched = recovered.select(*_PACKET).distinct()
-            companions = _with_second(main).join(touched, _PACKET, "left_semi")
-            untouched = _with_second(self.quotes.read()).join(touched, _PACKET, "left_anti")
-            repaired = self._quotes_of(companions.unionByName(recovered))
-            with cached(repaired.unionByName(untouched.drop("second_ts"))) as quotes:
-                stored = self.bars.read()
-                changes = self.changes.write(bar_changes(stored, _bars_of(quotes)))
-
-        if not changes.isEmpty():
-            upserts = changes.where(F.col("action") != "delete").select(*stored.columns)
-            self.bars.write(stored.join(changes, _BAR, "left_anti").unionByName(upserts))
-        return changes.select(*_BAR, "action", *OHLC, "old_close")
+        """Add the lines of `standby` that the history of `main` lacks; return what changed."""
+        done = list(self.bars.locations())
+        version = max(self._recovered.next_version(), 1)
+        earlier = self._recovered.read_all(done)
+        known = main.select(*earlier.columns).union(earlier)
+        recovered = self._recovered.write(recovered_lines(known, standby), version)
+
+        fresh = self._quotes_of(_in_packets(known, recovered, "semi").union(recovered))
+        patches = self._repaired.read_all(done[-1:])
+        repaired = self._repaired.write(
+            _in_packets(patches, recovered, "anti").union(fresh), version
+        )
+        untouched = _in_packets(self._main_quotes.read(), earlier, "anti")
+        quotes = _in_packets(untouched, recovered, "anti").union(repaired)
+        old_and_new = _in_packets(untouched.union(patches).union(repaired), recovered, "semi")
+
+        stored = self.bars.read()
+        reach = broadcast_if_small(_reach(old_and_new, stored))
+        first_day = reach.agg(utc_date(F.min("from_minute"))).first()[0]
+
+        def onward(rows: DataFrame) -> DataFrame:
+            recent = rows.where(F.col("day") >= F.lit(first_day)).join(reach, list(SERIES))
+            return recent.where(F.col("ts") >= F.col("from_minute")).select(*rows.columns)
+
+        with cached(_differences(onward(stored), _bars_of(onward(quotes)))) as differences:
+            changes = self.changes.write(_price_changes(differences), version)
+            days = [row.day for row in differences.select("day").distinct().collect()]
+            kept = stored.where(F.col("day").isin(days)).join(differences, _BAR, "anti")
+            upserts = differences.where(F.isnotnull("new")).select(*_BAR, "day", "new.*")
+            self.bars.replace_days(kept.unionByName(upserts), days, version)
+        return changes
 
     def _quotes_of(self, lines: DataFrame) -> DataFrame:
-        return extract(validated_packets(lines, self.dialect))
+        return extract(validated_packets(lines, self.dialect)).withColumn("day", utc_date("ts"))
 
 
-def bar_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The `insert`, `update` and `delete` actions that turn the bars `old` into the bars `new`."""
-    before = old.select(*_BAR, F.struct(*OHLC).alias("old"))
-    after = new.select(*_BAR, F.struct(*OHLC).alias("new"))
-    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    return (
-        before.join(after, _BAR, "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*_BAR, action.alias("action"), "new.*", F.col("old.close").alias("old_close"))
+def _in_packets(rows: DataFrame, lines: DataFrame, how: str) -> DataFrame:
+    """The `rows` that share (`semi`), or do not share (`anti`), a feed and second with `lines`."""
+    second = floor_to("recv_ts", SECOND).alias("second_ts")
+    packets = lines.select("feed", second).distinct()
+    return rows.select("*", second).join(packets, _PACKET, how).select(*rows.columns)
+
+
+def _reach(changed: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per series with `changed` quotes, the earliest minute (`from_minute`) whose bar can differ.
+
+    Nothing older than the bar that was current at the first change is accepted after it. A bar does
+    not depend on quotes of earlier minutes, so those need not be read.
+    """
+    first = changed.groupBy(*SERIES).agg(
+        F.min("seq").alias("first_seq"), floor_to(F.min("ts"), MINUTE).alias("oldest")
+    )
+    settled = F.max(F.when(F.col("seq") < F.col("first_seq"), F.col("minute")))
+    from_minute = F.coalesce(settled, F.least(F.min("minute"), F.min("oldest")))
+    return first.join(bars, list(SERIES), "left").groupBy(*SERIES).agg(
+        from_minute.alias("from_minute")
     )
 
 
 def _bars_of(quotes: DataFrame) -> DataFrame:
-    return minute_bars(drop_stale(with_mid(quotes)))
+    return minute_bars(drop_stale(with_mid(quotes))).withColumn("day", utc_date("minute"))
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The bars that differ in any way, as the structs `old` and `new`; a missing one is null."""
+    place = [*_BAR, "day"]
+    values = F.struct(*old.drop(*place).columns)
+    before, after = old.select(*place, values.alias("old")), new.select(*place, values.alias("new"))
+    return before.join(after, place, "full").where(~F.col("old").eqNullSafe(F.col("new")))
 
 
-def _with_second(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("second_ts", floor_to("recv_ts", SECOND))
+def _price_changes(differences: DataFrame) -> DataFrame:
+    old, new = (F.array(*(f"{side}.{name}" for name in OHLC)) for side in ("old", "new"))
+    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    return differences.where(old != new).select(
+        *_BAR, action.alias("action"), "new.*", F.col("old.close").alias("old_close")
+    )

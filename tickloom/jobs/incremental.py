@@ -1,7 +1,8 @@
 """Bars and curves that are kept up to date load by load, optionally from a warm start.
 
 A store numbers its versions by the highest `seq` that it has taken in. A load skips the ticks up to
-that number, so repeating a load, or one that overlaps the last, adds nothing twice.
+that number, so repeating a load, or one that overlaps the last, adds nothing twice. A tick
+under that number that no load has brought cannot be merged any more, and its load is refused.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,33 @@ from tickloom.scratch import cached
 from tickloom.sinks.tables import Table
 
 
-def _highest_seq(ticks: DataFrame) -> int | None:
-    return ticks.agg(F.max("seq")).first()[0]
+class LateLoadError(ValueError):
+    """A load holds ticks that should have been applied before those that are stored."""
 
 
-def _unseen(ticks: DataFrame, through: int | None, store: Table) -> DataFrame | None:
-    """The valid quotes among `ticks`, which end at `through`, that are new; None if no tick is."""
-    loaded = store.latest_version()
-    if through is None or (loaded is not None and through <= loaded):
-        return None
-    return valid_quotes(ticks if loaded is None else ticks.where(F.col("seq") > loaded))
+class _Ledger:
+    """The `seq` of every tick that the complete versions of `store` have taken in."""
+
+    def __init__(self, store: Table) -> None:
+        self._store = store
+        self._seqs = Table(store.spark, f"{store.path}_loaded", "seq bigint")
+
+    def admit(self, ticks: DataFrame) -> tuple[DataFrame, int] | None:
+        """The new valid quotes and the version to store them as; None if no tick is new."""
+        first, through = ticks.agg(F.min("seq"), F.max("seq")).first()
+        versions, seq = list(self._store.locations()), F.col("seq")
+        if through is None:
+            return None
+        if versions and first <= versions[-1]:
+            overlap = seq.between(first, min(through, versions[-1]))
+            known = self._seqs.read_all(versions).where(overlap)
+            if missed := ticks.where(overlap).join(known, "seq", "anti").count():
+                raise LateLoadError(f"{missed} ticks up to seq {versions[-1]} were never loaded")
+            if through <= versions[-1]:
+                return None
+            ticks = ticks.where(seq > versions[-1])
+        self._seqs.write(ticks, through)
+        return valid_quotes(ticks), through
 
 
 class BarStore:
@@ -44,6 +62,7 @@ class BarStore:
         self._loads = Table(
             spark, f"{folder}/bars", f"{schemas.BARS}, opened_at timestamp, is_current boolean"
         )
+        self._ledger = _Ledger(self._loads)
 
     def current(self) -> DataFrame:
         """Each series' current bar, with its last accepted time as `ts`."""
@@ -61,20 +80,17 @@ class BarStore:
             )
             self._loads.write(bars, BEFORE_EVERY_SEQ, ["is_current"])
 
-    def load(self, ticks: DataFrame) -> None:
-        """Merge ticks into the store. Loads must come in arrival order."""
-        self._load(ticks, _highest_seq(ticks))
-
     def load_hours(self, drop_folder: str) -> None:
         """Apply the hours of a `write_hourly_drops` folder that are still due, oldest first."""
         drops = self.spark.read.schema(f"{schemas.TICKS}, hour bigint").parquet(drop_folder)
-        for hour, through in sorted(drops.groupBy("hour").agg(F.max("seq")).collect()):
-            self._load(drops.where(F.col("hour") == hour), through)
+        for (hour,) in sorted(drops.select("hour").distinct().collect()):
+            self.load(drops.where(F.col("hour") == hour))
 
-    def _load(self, ticks: DataFrame, through: int | None) -> None:
-        quotes = _unseen(ticks, through, self._loads)
-        if quotes is None:
+    def load(self, ticks: DataFrame) -> None:
+        """Merge ticks into the store. A load out of arrival order raises `LateLoadError`."""
+        if not (admitted := self._ledger.admit(ticks)):
             return
+        quotes, through = admitted
         since = self.current()
         opened_at = F.min(F.coalesce("opened_at", "recv_ts")).alias("opened_at")
         bars = minute_bars(drop_stale(quotes, since), since, tallies=[opened_at])
@@ -95,6 +111,7 @@ class CurveStore:
         self._marks = Table(
             spark, f"{folder}/accepted_times", "instrument string, tenor string, ts timestamp"
         )
+        self._ledger = _Ledger(self.curves)
 
     def start_from(self, saved_curves: DataFrame, saved_bars: DataFrame) -> None:
         """Begin with what an earlier run saved, unless the store is already in use."""
@@ -103,11 +120,10 @@ class CurveStore:
             self._commit(curves, saved_bars, BEFORE_EVERY_SEQ)
 
     def load(self, ticks: DataFrame) -> None:
-        """Upsert ticks into the curves point by point. Loads must come in arrival order."""
-        through = _highest_seq(ticks)
-        quotes = _unseen(ticks, through, self.curves)
-        if quotes is None:
+        """Upsert ticks point by point. A load out of arrival order raises `LateLoadError`."""
+        if not (admitted := self._ledger.admit(ticks)):
             return
+        quotes, through = admitted
         loaded = self.curves.latest_version()
         marks = self._marks.empty() if loaded is None else self._marks.read(loaded)
         # If a series accepts any of the new quotes, it accepts the one that ranks last.

@@ -9,6 +9,7 @@ from tickloom.jobs.backfill import BarBackfill
 from tickloom.jobs.capture_replay import CaptureReplay
 from tickloom.jobs.incremental import BarStore, CurveStore, write_hourly_drops
 from tickloom.jobs.log_replay import LogReplay
+from tickloom.jobs.restatement import BarRestatement
 from tickloom.market import OHLC, POINTS, SERIES
 from tickloom.plans import inputs, sql
 from tickloom.scratch import new_folder, temporary_folder
@@ -167,3 +168,47 @@ SELECT instrument, tenor, minute,
 FROM old FULL JOIN new USING (instrument, tenor, minute)
 WHERE [old.open, old.high, old.low, old.close]
     IS DISTINCT FROM [new.open, new.high, new.low, new.close]"""
+
+
+def bar_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bars, strike and restore ticks as the desk ruled, and return every version.
+
+    The reviews are applied in two runs, the older half first. Version 1 is the bar as published;
+    `valid_from` and `valid_to` say when each later one held, so any past state can be looked up.
+    """
+    job = BarRestatement(spark, new_folder(spark, "restatement"))
+    job.build(inputs.accepted(spark, data_dir))
+    reviews, time = read_table(spark, data_dir, "tick_reviews"), F.unix_micros("reviewed_at")
+    middle = reviews.agg(F.percentile_approx(time, 0.5)).first()[0] or 0
+    job.apply(reviews.where(time <= middle))
+    job.apply(reviews.where(time > middle))
+    return job.versions()
+
+
+BAR_RESTATEMENT_SQL = f"""
+WITH {sql.TICK_STAGES},
+reviews AS (
+    SELECT seq, reviewed_at, max(off_market) AS struck
+    FROM {sql.in_utc("tick_reviews", "reviewed_at")} WHERE off_market IN (0, 1) GROUP BY ALL),
+moments AS (
+    SELECT instrument, tenor, minute, reviewed_at AS valid_from
+    FROM accepted JOIN reviews USING (seq)
+    UNION SELECT instrument, tenor, minute, NULL FROM bars),
+standing AS (
+    SELECT instrument, tenor, minute, valid_from, accepted.seq,
+           if(arg_max(struck, reviewed_at) = 1, NULL, any_value(mid)) AS mid
+    FROM moments JOIN accepted USING (instrument, tenor, minute)
+    LEFT JOIN reviews ON reviews.seq = accepted.seq AND reviewed_at <= valid_from
+    GROUP BY ALL),
+states AS (
+    SELECT instrument, tenor, minute, valid_from, {sql.OHLC}, count(mid) AS ticks
+    FROM standing GROUP BY ALL),
+versions AS (
+    FROM states
+    WINDOW bar AS (PARTITION BY instrument, tenor, minute ORDER BY valid_from NULLS FIRST)
+    QUALIFY (open, high, low, close, ticks)
+        IS DISTINCT FROM lag((open, high, low, close, ticks)) OVER bar)
+SELECT instrument, tenor, minute, (row_number() OVER bar)::INT AS version, open, high, low, close,
+       ticks, valid_from, lead(valid_from) OVER bar AS valid_to
+FROM versions
+WINDOW bar AS (PARTITION BY instrument, tenor, minute ORDER BY valid_from NULLS FIRST)"""
