@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import correlation, indicators, ranges, resampling
+from tickloom.analytics import backtest, correlation, indicators, ranges, resampling
 from tickloom.plans import inputs, sql
 
 _RETURNS = f"""
@@ -178,3 +178,37 @@ SELECT a.instrument AS instrument_a, b.instrument AS instrument_b, count(*) AS m
            AS correlation
 FROM spot AS a JOIN spot AS b ON a.minute = b.minute AND a.instrument < b.instrument
 GROUP BY ALL HAVING count(*) >= 10"""
+
+
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest nine moving-average crossover rules on every series, without looking ahead.
+
+    Trades are made at the quoted bid or ask, so `spread_cost` shows how much of a rule's `profit`
+    on paper the market would have taken.
+    """
+    return backtest.crossover_results(inputs.accepted(spark, data_dir))
+
+
+CROSSOVER_BACKTEST_SQL = f"""
+WITH {sql.TICK_STAGES},
+minutes AS (
+    SELECT instrument, tenor, minute, arg_min(bid, seq) AS bid, arg_min(ask, seq) AS ask,
+           arg_max(mid, seq) AS close
+    FROM accepted WHERE accepted.bid > 0 AND accepted.bid <= accepted.ask GROUP BY ALL),
+decisions AS (
+    SELECT *, sign(list_sum(closes[-fast:]) * slow - list_sum(closes[-slow:]) * fast)::INT AS held
+    FROM (SELECT *, list(close) OVER (
+              {sql.SERIES_BY_MINUTE} ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING) AS closes
+          FROM minutes),
+         (VALUES (2), (5), (10)) AS f(fast), (VALUES (15), (30), (60)) AS s(slow)
+    WHERE len(closes) >= slow),
+trades AS (
+    SELECT *, held - lag(held, 1, 0) OVER (
+               PARTITION BY instrument, tenor, fast, slow ORDER BY minute) AS bought
+    FROM decisions)
+SELECT instrument, tenor, fast, slow, count(*) FILTER (bought <> 0) AS trades,
+       arg_max(held, minute) AS final_position,
+       (arg_max(held * close, minute)
+        - sum(bought * if(bought > 0, ask, bid)::DECIMAL(20, 8)))::DECIMAL(28, 9) AS profit,
+       (sum(abs(bought) * (ask::DECIMAL(20, 8) - bid)) * 0.5)::DECIMAL(28, 9) AS spread_cost
+FROM trades GROUP BY ALL"""
