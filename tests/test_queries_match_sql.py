@@ -1,10 +1,13 @@
-"""Every query that has a SQL statement beside it gives that statement's result."""
+"""Every query that has a SQL statement beside it gives that statement's result.
+
+Each query also runs with the scans that large inputs get, and must give the same.
+"""
 
 import sys
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_table
 from tickloom.cli import named_queries
 from tickloom.session import concurrently
 
@@ -16,10 +19,22 @@ _STATED = {
 
 
 @pytest.mark.parametrize("name", _STATED)
-def test_query_matches_its_sql(spark, recorded_market, awkward_market, name):
+def test_query_matches_its_sql(spark, guarded, recorded_market, awkward_market, name):
     query, statement = _STATED[name]
     concurrently(
         spark,
         lambda: assert_matches_sql(query(spark, recorded_market), statement, recorded_market),
         lambda: assert_matches_sql(query(spark, awkward_market), statement, awkward_market),
+        lambda: assert_matches_sql(query(guarded, awkward_market), statement, awkward_market),
+    )
+
+
+@pytest.mark.parametrize("name", sorted(named_queries().keys() - _STATED.keys()))
+def test_other_queries_do_not_depend_on_how_scans_are_cut(spark, guarded, awkward_market, name):
+    query = named_queries()[name]
+    results = concurrently(
+        spark,
+        lambda: query(guarded, awkward_market).toArrow(),
+        lambda: query(spark, awkward_market).toArrow(),
     )
+    assert_same_table(*results)

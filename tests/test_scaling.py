@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import accepted_of, frame, tick
 from tests.compare import assert_same_rows
-from tickloom.operators.scan import BURST_GUARD_BYTES, SLICE, sliced
-from tickloom.plans import dealing, intake, publishing, quality, series
+from tickloom.operators.scan import SLICE, sliced
+from tickloom.plans import dealing, inputs, intake, publishing, quality, series
 from tickloom.scratch import broadcast_if_small, scratch_root, temporary_folder
+from tickloom.sources.logs import read_log_folder
 
 _KEYED_SHUFFLE = re.compile(r"(?<!Reused)Exchange hashpartitioning\((.*?), \d+\)")
 
@@ -51,14 +52,15 @@ def shuffles_of_raw_ticks(plan):
 @pytest.mark.parametrize(
     ("query", "keys"),
     [
-        (intake.stale_filter, ["instrument, tenor, slice"]),
-        (publishing.ohlc_minute, ["instrument, tenor, slice"]),
-        (publishing.ohlc_running, ["instrument, tenor, slice"]),
-        (publishing.ohlc_snapshots, ["instrument, tenor, slice"]),
-        (series.max_drawdown, ["instrument, tenor, slice"]),
-        (quality.frozen_quotes, ["feed, instrument, tenor, slice"]),
-        (publishing.curve_running, ["instrument, slice"]),
-        (dealing.forward_points, ["instrument, slice"]),
+        (intake.stale_filter, ["instrument, tenor, _scan_slice"]),
+        (publishing.ohlc_minute, ["instrument, tenor, _scan_slice"]),
+        (publishing.ohlc_running, ["instrument, tenor, _scan_slice"]),
+        (publishing.ohlc_snapshots, ["instrument, tenor, _scan_slice"]),
+        (series.max_drawdown, ["instrument, tenor, _scan_slice"]),
+        (quality.price_spikes, ["instrument, tenor, _scan_slice"]),
+        (quality.frozen_quotes, ["feed, instrument, tenor, _scan_slice"]),
+        (publishing.curve_running, ["instrument, _scan_slice"]),
+        (dealing.forward_points, ["instrument, _scan_slice"]),
         (publishing.curve_latest, []),
         (publishing.curve_snapshots, []),
         (dealing.best_bid_offer, []),
@@ -73,6 +75,18 @@ def test_raw_rows_are_shuffled_at_most_once_and_never_by_key_alone(
     assert not re.search("Cartesian|Broadcast|Python", plan)
 
 
+def test_ticks_are_reduced_to_instants_before_they_meet_requests(large, awkward_market, plan_of):
+    plan = plan_of(dealing.rate_lookup(large, awkward_market))
+    of_ticks = re.sub(r"FileScan.*rate_requests", "ReusedExchange", plan)
+    assert "quote_ticks" in of_ticks and shuffles_of_raw_ticks(of_ticks) == []
+
+
+def test_log_files_are_not_read_again_once_their_lines_are_numbered(large, awkward_market):
+    with inputs.log_folder(large, awkward_market) as folder:
+        lines = read_log_folder(large, folder)
+        assert not any(name.endswith(".log") for name in lines.inputFiles())
+
+
 def test_filters_on_a_series_and_unused_columns_reach_the_scan(large, awkward_market, plan_of):
     plan = plan_of(publishing.ohlc_minute(large, awkward_market).where("instrument = 'AAAVAL'"))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
@@ -86,9 +100,7 @@ def test_a_single_series_is_spread_over_all_partitions(large):
     assert len(sizes) == 8 and max(sizes) < 20_000 / 5
 
 
-def test_a_burst_within_one_instant_is_split_and_judged_the_same(spark):
-    guarded = spark.newSession()
-    guarded.conf.set(BURST_GUARD_BYTES, 0)
+def test_a_burst_within_one_instant_is_split_and_judged_the_same(spark, guarded):
     ticks = [tick(seq, max(seq - 6_000, 0), 1, ts=seq % 1_000 + seq // 9) for seq in range(8_000)]
     sizes = [size for _, size in sliced(frame(guarded, ticks)).groupBy(SLICE).count().collect()]
     assert max(sizes) <= 8_000 / 8 * 1.5
