@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,22 +88,15 @@ def _classes_by_text(docs: DataFrame, matching: Matching) -> DataFrame:
         members = store(members.join(broadcast_if_small(crowded), "bucket"))
         texts = store(_candidate_texts(docs, nodes, members))
 
-        typical = F.max_by("node", F.struct("company", "node")).alias("pivot")
-        pivots = store(members.join(texts.drop("text"), "node").groupBy("bucket").agg(typical))
-        others = store(members.join(pivots, "bucket").where("node != pivot"))
-        pairs = others.select(
-            F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")
-        )
-        links = store(_verified(pairs.distinct(), texts, matching))
-        labels = connected_components(links, store)
+        others = _with_pivots(members, texts, store)
+        labels = connected_components(store(_verified(others, texts, matching)), store)
 
         rest = others.where("count > 2").select("bucket", "node", F.col("node").alias("component"))
         rest = store(renamed(rest, "component", labels))
         further = store(_links_among(rest, texts, matching, store))
-        nodes = renamed(
-            nodes.drop("buckets").withColumn("component", F.col("node")), "component", labels
-        )
-        nodes = store(renamed(nodes, "component", connected_components(further, store)))
+        nodes = renamed(nodes.withColumn("component", F.col("node")), "component", labels)
+        nodes = renamed(nodes, "component", connected_components(further, store))
+        nodes = store(nodes.drop("buckets"))
 
         leader = F.min_by("node", F.struct(F.isnull("doc_id"), "doc_id", "digest"))
         classes = nodes.groupBy("component").agg(
@@ -148,22 +142,29 @@ def _candidate_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> D
     return found.withColumn("bytes", F.octet_length("text") + _TEXT_OVERHEAD_BYTES)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """The pairs of nodes (`a`, `b`) whose texts are alike."""
+def _with_pivots(members: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """Name each bucket's member with the most company as the `pivot` of all its other members."""
+    typical = F.max_by("node", F.struct("company", "node")).alias("pivot")
+    pivots = store(members.join(texts.drop("text"), "node").groupBy("bucket").agg(typical))
+    return store(members.join(pivots, "bucket").where("node != pivot"))
+
+
+def _verified(members: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """A link (`a`, `b`) for each member whose text is like that of its pivot."""
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(batch["text_a"]):
+            for part in portions(pc.binary_join_element_wise(batch["text_a"], batch["text_b"], "")):
                 rows = batch[part]
                 both = pa.concat_arrays([rows["text_a"], rows["text_b"]])
                 bags = shingle_bags(both, matching.shingle_words)
                 scores = np.array([similarity(bags, i, len(rows) + i) for i in range(len(rows))])
                 yield rows.select(["a", "b"]).filter(scores >= matching.threshold - _TOLERANCE)
 
+    ends = F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")
+    pairs = members.select(*ends).distinct()
     for side in ("a", "b"):
-        pairs = pairs.join(
-            texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side
-        )
+        pairs = pairs.join(texts.select("node", "text").toDF(side, f"text_{side}"), side)
     return pairs.mapInArrow(alike, "a long, b long")
 
 
@@ -181,7 +182,8 @@ def _links_among(
         links = np.array(list(_joining_links(tile, matching)), np.int64).reshape(-1, 2)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    filled = tiles.join(texts.select("node", "text"), "node")
+    # Tiles can far outnumber the rows that Spark sizes them by, so they must not be broadcast.
+    filled = tiles.hint("merge").join(texts.select("node", "text"), "node")
     return filled.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
 
 
@@ -205,8 +207,7 @@ def _loners(texts: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _tiles(members: DataFrame, matching: Matching, store: Store) -> DataFrame:
-    """Deal each bucket into blocks, and each member to the pairs of blocks (`low`, `high`) it is
-    in.
+    """Deal each bucket into blocks, and each member to its pairs of blocks (`low`, `high`).
 
     The first blocks hold the outsiders and meet every block. The others hold the bucket's largest
     component and need not meet each other.

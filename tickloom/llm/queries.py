@@ -35,7 +35,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one to keep."""
     classed = near_duplicate_classes(read_corpus(spark, data_dir, "documents"))
     keep = F.col("doc_id").eqNullSafe(F.col("class_id"))
-    return classed.select("doc_id", "class_id", "class_size", keep.alias("keep"))
+    return classed.select("doc_id", "class_id", keep.alias("keep"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,9 +77,8 @@ def judge_urls(
     """
     ruled, url = apply_rules(pages, rules), or_empty("url")
     with workspace(pages.sparkSession, "url-models") as store:
-        distinct = ruled.select(
-            url.alias("url"), (F.col("verdict") == BLOCK).alias("blocked")
-        ).distinct()
+        blocked = (F.col("verdict") == BLOCK).alias("blocked")
+        distinct = ruled.select(url.alias("url"), blocked).distinct()
         urls = store(
             distinct.select(
                 digest(F.col("url")).alias("key"),
@@ -89,19 +88,15 @@ def judge_urls(
             )
         )
         training = urls.where(F.col("blocked").isNotNull() & ~F.col("held_out"))
-        scores = store(
-            _log_ratios(urls, _gram_weights(training, order, min_context_count, store), order)
-        )
+        weights = _gram_weights(training, order, min_context_count, store)
+        scores = store(_log_ratios(urls, weights, order))
         trained = training.select("blocked").distinct().count() == 2
         probability = _calibrated(scores.where(F.col("held_out") & F.lit(trained)))
-        scores = materialized(
-            scores.select("key", "log_ratio", probability.alias("block_probability"))
-        )
+        scores = scores.select("key", "log_ratio", probability.alias("block_probability"))
+        scored = attach(ruled, materialized(scores), key=digest(url))
 
     learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    return attach(ruled, scores, key=digest(url)).withColumn(
-        "verdict", F.coalesce("verdict", learned)
-    )
+    return scored.withColumn("verdict", F.coalesce("verdict", learned))
 
 
 def is_held_out(url: Column) -> Column:
