@@ -1,9 +1,11 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, mask and mix.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder with the labels and the
-benchmark. All stages but the last return the columns of `docs`.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder with the labels and
+the benchmark. All stages but the last return the columns of `docs`.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,16 @@ from tickloom.llm.quality import judge_quality
 from tickloom.llm.queries import SOURCE_WEIGHTS, trusted_ids
 from tickloom.llm.tables import read_corpus, stored
 from tickloom.scratch import new_folder
+from tickloom.session import get_session
 
 _READ = ("doc_id", "text", "lang")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose perplexity is far outside that of their language."""
-    return _restored(judge_quality(_set_aside(docs), trusted_ids(spark, sf_dir)).where("keep"), docs)
+    return _restored(
+        judge_quality(_set_aside(docs), trusted_ids(spark, sf_dir)).where("keep"), docs
+    )
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,3 +92,11 @@ def _restored(result: DataFrame, docs: DataFrame, new_text: Column | None = None
             changed = new_text != F.col("text")
             columns["n_chars"] = F.when(changed, F.length(new_text)).otherwise(columns["n_chars"])
     return result.select(*(value.alias(name) for name, value in columns.items()))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("corpus", help="the folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the results of the stages")
+    arguments = parser.parse_args()
+    run(get_session("corpus-pipeline"), arguments.corpus, arguments.output)
