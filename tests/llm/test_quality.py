@@ -4,13 +4,17 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.builders import frame, records
 from tests.llm import corpus
 from tests.llm.corpus import documents, in_row_order, prose
 from tickloom.llm import kneser_ney
+from tickloom.llm.parcels import pack, unpack
 from tickloom.llm.perplexity import log_perplexities
 from tickloom.llm.quality import judge_quality
 from tickloom.llm.queries import quality_verdicts
@@ -50,6 +54,14 @@ def ids(spark, numbers):
     return frame(spark, [[number] for number in numbers], "doc_id long")
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2**62), st.integers(-(2**40), 2**40)), min_size=1))
+def test_a_parcel_gives_back_what_was_packed(entries):
+    keys, values = np.array(sorted(entries * 2)).T
+    for field_bits in (3, 16, 63):
+        assert np.array_equal(unpack(pack(keys, values, field_bits), field_bits), (keys, values))
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert kneser_ney.discounts([100, 50, 20, 10]) == pytest.approx([0.5, 1.4, 2.0])
     assert kneser_ney.discounts([0, 0, 0, 0]) == [0.5, 1, 1.5]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.kneser_ney import WEIGHT_UNIT, LanguageModel
 from tickloom.llm.ngrams import NgramCoder
+from tickloom.llm.parcels import pack, unpack
 from tickloom.llm.tables import identified, shuffle_partitions
 from tickloom.llm.words import boundaries, portions, run_starts, scramble
 
@@ -31,6 +32,7 @@ _ROSTER = -1
 _BLOCK_BYTES = 6 * 2**20
 _SHARD_ENTRIES = 2 * 2**20
 _PREFERRED_SHARDS = 256
+_MODEL_BATCHES_PER_BLOCK = 64
 _LOAD_SAMPLE = 0.02
 
 
@@ -78,26 +80,9 @@ def _lanes(sampled: DataFrame, shards: int, tasks: int) -> tuple[Column, Column]
     return first, F.when(shard == _ROSTER, tasks).otherwise(table[shard + 1] - table[shard])
 
 
-def _pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Sorted keys with a value each, compressed as planes of the bytes of key steps and values."""
-    numbers = np.stack((np.diff(keys, prepend=0), values << 1 ^ values >> 63), axis=1)
-    planes = numbers.astype("<i8", copy=False).view(np.uint8).T
-    used = planes.any(axis=1)
-    head = np.append(np.packbits(used), np.array([len(keys)], "<u4").view(np.uint8))
-    return head.tobytes() + pa.compress(planes[used].tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
-    used = np.unpackbits(np.frombuffer(parcel[:2], np.uint8)).astype(bool)
-    count = int.from_bytes(parcel[2:6], "little")
-    planes = np.frombuffer(pa.decompress(parcel[6:], count * int(used.sum()), "zstd"), np.uint8)
-    numbers = np.zeros((count, 16), np.uint8)
-    numbers[:, used] = planes.reshape(-1, count).T
-    steps, values = numbers.view("<i8").T
-    return np.cumsum(steps), values >> 1 ^ -(values & 1)
-
-
-def _parcels(coder: NgramCoder, shards: int, block: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+def _parcels(
+    coder: NgramCoder, shards: int, block: int, keys: np.ndarray, values: np.ndarray
+) -> pa.RecordBatch:
     """N-grams with a value each, as one parcel per shard."""
     order = np.argsort(keys)
     shard = scramble(coder.last_tokens(keys[order], 2).view(np.uint64)) % np.uint64(shards)
@@ -105,19 +90,22 @@ def _parcels(coder: NgramCoder, shards: int, block: int, keys: np.ndarray, value
     by_shard = np.argsort(shard, kind="stable")
     shard, order = shard[by_shard], order[by_shard]
     starts = run_starts(shard)
-    packed = [_pack(keys[part], values[part]) for part in np.split(order, starts[1:])]
-    return _parcel_rows(shard[starts], block, packed)
+    packed = [pack(keys[part], values[part], coder.bits) for part in np.split(order, starts[1:])]
+    return _parcel_rows(shard[starts].tolist(), block, packed)
 
 
-def _parcel_rows(shards: np.ndarray | list[int], block: int, parcels: list[bytes]) -> pa.RecordBatch:
+def _parcel_rows(shards: list[int], block: int, parcels: list[bytes]) -> pa.RecordBatch:
     numbers = {"shard": pa.array(shards, pa.int32()), "block": np.full(len(parcels), block)}
     return pa.record_batch(numbers | {"parcel": pa.array(parcels, pa.binary())})
 
 
-def _deal_model(coder: NgramCoder, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        weights = batch["weight"].to_numpy().astype(np.int64)
-        yield _parcels(coder, shards, _MODEL, batch["key"].to_numpy(), weights)
+def _deal_model(
+    coder: NgramCoder, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    while gathered := list(itertools.islice(batches, _MODEL_BATCHES_PER_BLOCK)):
+        entries = pa.Table.from_batches(gathered)
+        weights = entries["weight"].to_numpy().astype(np.int64)
+        yield _parcels(coder, shards, _MODEL, entries["key"].to_numpy(), weights)
 
 
 def _ask(
@@ -149,11 +137,11 @@ def _answer(coder: NgramCoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for row in parcels:
             parcel = row["parcel"]
             if row["block"] == _MODEL:
-                entries.append(_unpack(parcel))
+                entries.append(unpack(parcel, coder.bits))
                 continue
             if shard != _ROSTER:
                 table = table or _ShardTable(coder, entries)
-                parcel = table.sums(*_unpack(parcel))
+                parcel = table.sums(*unpack(parcel, coder.bits))
             answer = {"block": [row["block"]], "is_roster": [shard == _ROSTER], "parcel": [parcel]}
             yield pa.record_batch(answer)
 
@@ -172,7 +160,7 @@ class _ShardTable:
         weights = sum(self._weights[self._keys.get_indexer(keys & mask)] for mask in masks)
         totals = np.bincount(documents, weights).astype(np.int64)
         scored = np.flatnonzero(np.bincount(documents))
-        return _pack(scored, totals[scored])
+        return pack(scored, totals[scored])
 
 
 def _add_up(answers: pa.Table) -> pa.Table:
@@ -181,6 +169,6 @@ def _add_up(answers: pa.Table) -> pa.Table:
     roster = pa.ipc.open_stream(answers["parcel"].filter(is_roster)[0].as_py()).read_all()
     weights = roster["weight"].to_numpy().copy()
     for parcel in answers["parcel"].filter(~is_roster).to_pylist():
-        documents, sums = _unpack(parcel)
+        documents, sums = unpack(parcel)
         weights[documents] += sums
     return roster.drop_columns("weight").append_column("weight", pa.array(weights))

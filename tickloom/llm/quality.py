@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import kneser_ney
 from tickloom.llm.perplexity import log_perplexities
-from tickloom.llm.tables import attach, identity
-from tickloom.scratch import broadcast_if_small, materialized
+from tickloom.llm.tables import attach, identity, stored
+from tickloom.scratch import broadcast_if_small
 
 _HELD_OUT_ONE_IN = 5
 # Central quantiles still fall on ordinary documents where a third of all are junk.
@@ -44,7 +44,7 @@ def judge_quality(
     marked = marked.join(broadcast_if_small(trusted), "doc_id", "left")
     marked = marked.withColumn("trains", F.col("trusted").isNotNull() & ~held_out)
     model = kneser_ney.train(marked.where("trains"), order)
-    scores = materialized(log_perplexities(marked, model, "lang", "trains")).distinct()
+    scores = stored(log_perplexities(marked, model, "lang", "trains")).distinct()
 
     # An exact percentile keeps a count for each distinct value, which the rounding bounds.
     score, n_words = F.col("log_perplexity"), F.col("n_words")

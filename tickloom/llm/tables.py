@@ -82,12 +82,14 @@ def attach(rows: DataFrame, facts: DataFrame, **keys: Column) -> DataFrame:
     `keys` gives, for each key column of `facts`, its value in terms of `rows`; nulls match. Where a
     key can be hot, `facts` should be materialized, which lets Spark split the skewed join.
     """
-    holder = unused_name(rows, facts)
-    fact = F.col(holder)
-    matching = [value.eqNullSafe(fact[name]) for name, value in keys.items()]
-    joined = rows.join(facts.select(F.struct("*").alias(holder)), matching, "left")
-    added = {name: fact[name] for name in facts.columns if name not in keys}
-    return joined.withColumns(added).drop(holder)
+    ours = unused_name(rows, facts)
+    theirs = f"{ours}_"
+    # Keys are computed below the join, so a text that only serves its key is not shuffled.
+    keyed = rows.withColumn(ours, F.struct(*(value.alias(name) for name, value in keys.items())))
+    matching = [F.col(ours)[name].eqNullSafe(F.col(theirs)[name]) for name in keys]
+    joined = keyed.join(facts.select(F.struct("*").alias(theirs)), matching, "left")
+    added = {name: F.col(theirs)[name] for name in facts.columns if name not in keys}
+    return joined.withColumns(added).drop(ours, theirs)
 
 
 def occurring_once(rows: DataFrame, *key: str) -> DataFrame:
