@@ -6,6 +6,7 @@ bars, roll-ups, warm starts and incremental loads are all that one merge.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,16 +45,17 @@ def saved_as_bars(saved_bars: DataFrame) -> DataFrame:
     )
 
 
-def merged_bar() -> list[Column]:
+@cache
+def merged_bar() -> tuple[Column, ...]:
     """The aggregates that merge a group of adjacent bars of one series into one bar."""
-    return [
+    return (
         F.min_by("open", "seq").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", "seq").alias("close"),
         F.sum("ticks").alias("ticks"),
         *(F.max(name).alias(name) for name in ("seq", "recv_ts", "ts")),
-    ]
+    )
 
 
 def minute_bars(

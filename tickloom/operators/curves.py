@@ -6,6 +6,7 @@ no stale filter in front, as a stale quote never wins `acceptance_rank`.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +46,17 @@ def latest_curves(quotes: DataFrame) -> DataFrame:
     return points.select("instrument", *point_mids(), *last_tick())
 
 
+@cache
+def _curve_of_closes() -> tuple[Column, ...]:
+    seqs = (F.when(F.col("tenor") == tenor.code, F.col("seq")) for tenor in TENORS)
+    closes = (F.max_by("close", seq) for seq in seqs)
+    points = (or_zero(close).alias(name) for close, name in zip(closes, POINTS))
+    return *points, *(F.max_by(name, "seq").alias(name) for name in ("seq", "recv_ts", "ts"))
+
+
 def curves_of_bars(bars: DataFrame) -> DataFrame:
     """The curves that go with a table of bars: each point is the close of a series' latest bar."""
-    return latest_curves(bars.withColumn("mid", F.col("close")))
+    return bars.groupBy("instrument").agg(*_curve_of_closes())
 
 
 def running_curves(quotes: DataFrame, carried: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,8 @@ A packet comes in two shapes. `assemble` keeps every tag in a map, for storage a
 which is all that validation needs. Their `defect` says why a row holds no tags, and is else null.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,24 +73,32 @@ def map_packets(packets: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     return packets.withColumns({"defect": defect, **texts})
 
 
-def line_packets(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
-    """Treat every line as a packet of its own. No row is dropped."""
+@cache
+def _line_reading(dialect: Dialect) -> tuple[Column, dict[str, Column]]:
+    """A line's `defect` and its quote texts. Built once, as a stream needs them for every batch."""
     line, separator = F.col("line"), dialect.separator
     without_tags = F.when(messages.is_blank(line, separator), EMPTY).otherwise(MALFORMED)
     texts = {
         name: F.when(F.isnull("defect"), messages.last_value(line, tag, separator))
         for name, tag in dialect.quote_tags.items()
     }
-    defect = F.when(~messages.has_tags(line, separator), without_tags)
+    return F.when(~messages.has_tags(line, separator), without_tags), texts
+
+
+def line_packets(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
+    """Treat every line as a packet of its own. No row is dropped."""
+    defect, texts = _line_reading(dialect)
     return lines.withColumn("defect", defect).withColumns(texts)
 
 
-def merge_seconds(packets: DataFrame, *tallies: Column) -> DataFrame:
-    """Merge `line_packets` by feed and arrival second, the last value of each tag winning.
+def malformed_lines(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
+    """The lines that are dropped whole."""
+    defect, _ = _line_reading(dialect)
+    return lines.where(defect == MALFORMED)
 
-    A packet takes `seq` and `recv_ts` from its last line with tags, and is `EMPTY` if it has no
-    such line. `tallies` are further aggregates over the lines of the second.
-    """
+
+@cache
+def _merged_packet() -> tuple[Column, ...]:
     contributes = F.isnull("defect")
     arrival = [
         F.coalesce(F.max(F.when(contributes, F.col(name))), F.max(name)).alias(name)
@@ -97,8 +107,16 @@ def merge_seconds(packets: DataFrame, *tallies: Column) -> DataFrame:
     texts = [
         F.max_by(name, F.when(F.isnotnull(name), F.col("seq"))).alias(name) for name in QUOTE_TEXTS
     ]
-    defect = F.when(~F.bool_or(contributes), EMPTY).alias("defect")
-    return packets.groupBy(_arrival_second(), "feed").agg(*arrival, defect, *texts, *tallies)
+    return *arrival, F.when(~F.bool_or(contributes), EMPTY).alias("defect"), *texts
+
+
+def merge_seconds(packets: DataFrame, *tallies: Column) -> DataFrame:
+    """Merge `line_packets` by feed and arrival second, the last value of each tag winning.
+
+    A packet takes `seq` and `recv_ts` from its last line with tags, and is `EMPTY` if it has no
+    such line. `tallies` are further aggregates over the lines of the second.
+    """
+    return packets.groupBy(_arrival_second(), "feed").agg(*_merged_packet(), *tallies)
 
 
 def second_packets(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:

@@ -1,5 +1,7 @@
 """From packets to typed quotes: validation, extraction and the mid price."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +26,19 @@ def validate(packets: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
 
     Price levels are not judged: zero, negative and crossed quotes are valid.
     """
+    for columns in _validation_steps(dialect):
+        packets = packets.withColumns(columns)
+    return packets
+
+
+@cache
+def _validation_steps(dialect: Dialect) -> tuple[dict[str, Column], ...]:
     parse_time = parse_lenient_quote_time if dialect.lenient_time else parse_quote_time
-    typed = packets.withColumns(
-        {
-            "ts": parse_time(F.col("time_text")),
-            "bid": parse_price(F.col("bid_text")),
-            "ask": parse_price(F.col("ask_text")),
-        }
-    ).withColumn("ts", from_wall_clock(F.col("ts"), dialect.zone))
+    typed = {
+        "ts": parse_time(F.col("time_text")),
+        "bid": parse_price(F.col("bid_text")),
+        "ask": parse_price(F.col("ask_text")),
+    }
     verdict = (
         F.when(F.isnotnull("defect"), F.col("defect"))
         .when(F.isnull("tenor") | ~F.col("tenor").isin(*TENOR_CODES), BAD_TENOR)
@@ -40,7 +47,7 @@ def validate(packets: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
         .when(F.isnull("bid") | F.isnull("ask"), BAD_PRICE)
         .otherwise(VALID)
     )
-    return typed.withColumn("verdict", verdict)
+    return typed, {"ts": from_wall_clock(F.col("ts"), dialect.zone), "verdict": verdict}
 
 
 def validate_lines(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.market import ARRIVAL, QUOTE, STANDARD, Dialect
-from tickloom.operators.packets import MALFORMED, line_packets
+from tickloom.operators.packets import MALFORMED, malformed_lines
 from tickloom.operators.quotes import BAD_TENOR, BAD_TIME, FAULTS, VALID, with_mid
 from tickloom.operators.staleness import mark_stale
 
@@ -40,7 +40,7 @@ def packet_rejects(outcomes: DataFrame) -> DataFrame:
 
 def audit(lines: DataFrame, outcomes: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """Everything dropped: the malformed `lines`, and the rejects among their merged packets."""
-    malformed = line_packets(lines, dialect).where(F.col("defect") == MALFORMED)
+    malformed = malformed_lines(lines, dialect)
     return malformed.select(
         *ARRIVAL, F.lit(MALFORMED).alias("reason"), F.col("line").alias("detail")
     ).unionByName(packet_rejects(outcomes))

@@ -70,6 +70,18 @@ def gathered(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if estimated_bytes(rows) <= limit else rows
 
 
+def broadcast_by_measure(spark: SparkSession) -> None:
+    """Have a stream's own session broadcast a join side only once a shuffle has measured it.
+
+    A broadcast on an estimate would add jobs to a `gathered` batch, which needs no exchange at all.
+    """
+    estimated, measured = (
+        f"spark.sql.{way}autoBroadcastJoinThreshold" for way in ("", "adaptive.")
+    )
+    spark.conf.set(measured, spark.conf.get(measured, None) or spark.conf.get(estimated))
+    spark.conf.set(estimated, "-1")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions together and wait for all of them.
 

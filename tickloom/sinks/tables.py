@@ -11,7 +11,7 @@ from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,7 +154,7 @@ class DatedTable(Table):
 
 
 class TableSet(Table):
-    """Several tables that change together: each version has a folder `part=<name>` for each."""
+    """Several tables that change together: their rows are told apart by `part`."""
 
     def __init__(
         self, spark: SparkSession, path: str, schemas: Mapping[str, str], retain: int | None = None
@@ -170,8 +170,8 @@ class TableSet(Table):
     def write_parts(self, parts: Mapping[str, DataFrame], version: int | None = None) -> None:
         """Store all tables in one write."""
         labelled = (rows.withColumn("part", F.lit(name)) for name, rows in parts.items())
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
-        self.publish(rows.to(self.schema).write.partitionBy("part").parquet, version)
+        rows = reduce(DataFrame.union, (part.to(self.schema) for part in labelled))
+        self.publish(rows.write.parquet, version)
 
     def parts(self, version: int | None) -> dict[str, DataFrame]:
         """Each table at `version`; for None, as it is before the first write."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.session import gathered
+from tickloom.session import broadcast_by_measure, gathered
 from tickloom.sinks.appends import FileSink
 from tickloom.streaming.memory import Memory, Progress, with_memory
 
@@ -90,6 +90,7 @@ class OrderedJob(StreamingJob, ABC):
         return self._launch(batches.writeStream.foreachBatch(self._step))
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
+        broadcast_by_measure(batch.sparkSession)
         # Reading the progress fills the cache, so the state is updated only once.
         batch.persist()
         try:

@@ -23,7 +23,7 @@ from tickloom.operators.quotes import validated_packets
 from tickloom.operators.rejects import accepted_quotes, audit, with_outcome
 from tickloom.operators.scan import as_of, highest
 from tickloom.scratch import cached
-from tickloom.session import concurrently, gathered
+from tickloom.session import broadcast_by_measure, concurrently, gathered
 from tickloom.sinks.reports import write_minute_reports
 from tickloom.sinks.tables import TableSet
 from tickloom.sources.inbox import clock_mark, open_inbox, read_inbox
@@ -110,14 +110,12 @@ class QuoteService(StreamingJob):
             mark.write.mode("append").parquet(f"{self.folder}/{_CLOCK}")
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
+        broadcast_by_measure(batch.sparkSession)
         batch, stored = gathered(batch), self._current.parts(batch_id - 1 if batch_id else None)
         earlier, extents = _extents(stored["extents"], batch)
         before, now = self._closed_until(earlier), self._closed_until(extents)
 
         arrived = self._with_lateness(batch.where(F.isnotnull("seq")), before)
-        late = arrived.where("late").select(
-            *ARRIVAL, F.lit(LATE).alias("reason"), F.col("line").alias("detail"), "stream"
-        )
         lines = arrived.where("NOT late").select(*ARRIVAL, "line").unionByName(stored["held"])
         ready, held = lines.where(_received_before(now)), lines.where(~_received_before(now))
 
@@ -125,17 +123,12 @@ class QuoteService(StreamingJob):
         packets = validated_packets(ready, dialect).persist()
         try:
             with cached(with_outcome(packets, since)) as outcomes:
-                accepted = accepted_quotes(outcomes)
-                rejects = audit(ready, outcomes, dialect).unionByName(
-                    late, allowMissingColumns=True
-                )
+                accepted, due = accepted_quotes(outcomes), self._due(extents, before, now)
                 concurrently(
                     self.spark,
-                    lambda: self._publish(
-                        accepted, since, self._due(extents, before, now), batch_id
-                    ),
                     lambda: self._upsert(accepted, since, held, extents, batch_id),
-                    lambda: self.rejects.append(rejects, batch_id),
+                    lambda: self._publish(accepted, since, due, batch_id),
+                    lambda: self._audit(ready, outcomes, arrived.where("late"), batch_id),
                 )
         finally:
             packets.unpersist()
@@ -172,6 +165,11 @@ class QuoteService(StreamingJob):
         first = min(extent.first for extent in extents.values())
         return boundaries_passed(first if before is None else max(first, before), now)
 
+    def _audit(self, lines: DataFrame, outcomes: DataFrame, late: DataFrame, batch_id: int) -> None:
+        late = late.select(*ARRIVAL, F.lit(LATE), "line", "stream")
+        dropped = audit(lines, outcomes, self.options.dialect).withColumn("stream", F.lit(None))
+        self.rejects.append(dropped.union(late), batch_id)
+
     def _upsert(
         self,
         accepted: DataFrame,
