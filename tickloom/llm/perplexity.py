@@ -2,8 +2,9 @@
 
 It is a hash join. The model and the documents' n-grams are sharded by their last two tokens, each
 shard adds up the weights per document, and a second shuffle adds up the shards. A row per n-gram
-would shuffle several times the corpus, so n-grams travel in compressed parcels: one for each *block*
-of documents and shard. A shard that is asked more than others is split into several *lanes*.
+would shuffle several times the corpus, so n-grams travel in compressed parcels: one for each
+*block* of documents and shard. A shard that is asked more than others is split into several
+*lanes*.
 """
 
 import itertools
@@ -75,7 +76,7 @@ def _lanes(sampled: DataFrame, shards: int, tasks: int) -> tuple[Column, Column]
     for shard, size in sizes.collect():
         load[shard] = size
     bounds = boundaries(np.maximum(1, np.rint(tasks * load / max(1, load.sum()))).astype(int))
-    table, shard = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<int>"), F.col("shard")
+    table, shard = F.from_json(F.lit(str(bounds.tolist())), "array<int>"), F.col("shard")
     first = F.when(shard == _ROSTER, 0).otherwise(table[shard])
     return first, F.when(shard == _ROSTER, tasks).otherwise(table[shard + 1] - table[shard])
 
