@@ -25,7 +25,7 @@ from tickloom.operators.scan import running, total
 from tickloom.scratch import materialized
 
 _CHUNK = [*SERIES, "chunk"]
-_SURVEY = "ends array<int>, exits array<array<bigint>>"
+_OUTLINE = "ends array<int>, exits array<array<bigint>>"
 
 # A state is (completed bars, high, low, range needed) of the open bar; a range of 0 means none.
 _NO_OPEN_BAR = (0, 0, 0)
@@ -46,8 +46,8 @@ def range_bars(
     chunks = materialized(
         counted.groupBy(*SERIES, F.floor((F.col("place") - 1) / chunk_ticks).alias("chunk"))
         .agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
-        .withColumn("survey", F.pandas_udf(_survey_all, _SURVEY)(*prices))
-        .select(*_CHUNK, "ticks", "survey.*")
+        .withColumn("outline", F.pandas_udf(_outline_all, _OUTLINE)(*prices))
+        .select(*_CHUNK, "ticks", "outline.*")
     )
 
     entries = (
@@ -156,7 +156,7 @@ def _bar_numbers(price: np.ndarray, ends: np.ndarray, entry: np.ndarray) -> np.n
     return completed + 1 + opens_bar[:size].cumsum()
 
 
-def _survey_all(prices: pd.Series, needed: pd.Series) -> pd.DataFrame:
+def _outline_all(prices: pd.Series, needed: pd.Series) -> pd.DataFrame:
     ends = list(map(_bar_ends, prices, needed))
     return pd.DataFrame({"ends": ends, "exits": list(map(_exits, prices, needed, ends))})
 
