@@ -49,7 +49,9 @@ def judge_quality(
     # An exact percentile keeps a count for each distinct value, which the rounding bounds.
     score, n_words = F.col("log_perplexity"), F.col("n_words")
     quantiles = F.percentile(F.round(score, 3), _QUANTILES).alias("quantiles")
-    languages = scores.where("n_words > 0 AND NOT trains").groupBy("lang").agg(quantiles)
+    texts = scores.where(n_words > 0).groupBy("lang", "variant", score)
+    unseen = texts.agg(F.bool_or("trains").alias("trains")).where("NOT trains")
+    languages = unseen.groupBy("lang").agg(quantiles)
     scores = attach(scores, broadcast_if_small(languages), lang=F.col("lang"))
 
     low, median, high = (F.col("quantiles")[place] for place in range(3))
