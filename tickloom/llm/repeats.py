@@ -26,6 +26,7 @@ from tickloom.llm.tables import (
     identified,
     identity,
     occurring_once,
+    stored,
     unused_name,
     with_fields,
 )
@@ -50,7 +51,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         raise ValueError("a window needs at least one word")
     texts = identified(docs, "text")
     anchors = texts.mapInArrow(partial(_anchors, window), f"anchor long, {_PLACE}")
-    by_anchor = _cleared(anchors, "anchor")
+    by_anchor = stored(_cleared(anchors, "anchor"))
     suspects = attach(docs.select("doc_id", "text"), by_anchor, **identity())
     windows = identified(suspects, "text", "cleared").mapInArrow(
         partial(_suspect_windows, window), f"head long, tail long, {_PLACE}"
