@@ -89,7 +89,9 @@ def _uncleared_starts(words: Words, window: int, cleared: pa.ListArray) -> np.nd
     return starts[~covered(origins + first, origins + first + length, len(words))[starts]]
 
 
-def _places(docs: pa.RecordBatch, words: Words, first: np.ndarray, length: np.ndarray | int) -> dict:
+def _places(
+    docs: pa.RecordBatch, words: Words, first: np.ndarray, length: np.ndarray | int
+) -> dict:
     owners = words.owners(first)
     stretch = (first - words.bounds[owners]) << _STRETCH_SHIFT | length
     return {name: docs[name].take(owners) for name in ("doc_id", "variant")} | {"stretch": stretch}
