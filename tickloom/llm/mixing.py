@@ -170,9 +170,10 @@ def _pieces(placed: DataFrame, targets: DataFrame, layout: Layout) -> DataFrame:
 
     block_start = F.col("block") * width
     first = F.greatest(start, block_start)
+    # Spark sizes the draws by the few sources behind them, and would broadcast them unless told.
     return (
         packed.select("*", address)
-        .join(drawn, "address")
+        .join(drawn.hint("merge"), "address")
         .select(
             "shard",
             "position",
