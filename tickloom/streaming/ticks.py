@@ -82,7 +82,7 @@ def boundaries_passed(before: int, now: int) -> range:
 def due_snapshots(accepted: DataFrame, due: range, since: DataFrame | None = None) -> DataFrame:
     """Bars beside curves at the boundaries `due`; `since` holds the bars before the ticks."""
     first, last = (F.timestamp_micros(F.lit(time)) for time in (due[0], due[-1]))
-    states = bar_states(accepted, since and since.withColumn("shown_from", first))
+    states = bar_states(accepted, None if since is None else since.withColumn("shown_from", first))
     shown = bar_snapshots(states.withColumn("shown_from", F.greatest("shown_from", first)), last)
     return with_curves(shown, "seq")
 
