@@ -13,6 +13,7 @@ from tickloom.jobs.capture_replay import CaptureReplay
 from tickloom.jobs.incremental import BarStore
 from tickloom.jobs.log_replay import LogReplay
 from tickloom.jobs.restatement import BarRestatement
+from tickloom.jobs.retention import TickStore
 from tickloom.plans import inputs
 from tickloom.sources.tables import table_path
 from tickloom.streaming.service import QuoteService
@@ -84,6 +85,21 @@ def test_load(spark, run, data_dir):
     assert rows_of(store.history(), *example.BAR_COLUMNS) == example.BARS
 
 
+def test_retain(spark, run, data_dir, tmp_path, capsys):
+    inputs.accepted(spark, data_dir).write.parquet(f"{tmp_path}/accepted")
+    run("retain", f"{tmp_path}/accepted", "--cut-off", "2014-12-16T10:00:30")
+    assert capsys.readouterr().out == ""
+    store = TickStore(spark, run("retain", "--cut-off", "2014-12-16T12:00+01:00"))
+    assert rows_of(store.read(), *example.BAR_COLUMNS) == example.BARS
+    assert capsys.readouterr().out.splitlines() == store.superseded() != []
+
+
+def test_rehearse(spark, run, data_dir):
+    output = run("rehearse", table_path(data_dir, "standby_lines"), "--speed", "240")
+    timings = spark.read.parquet(f"{output}/timeliness")
+    assert rows_of(timings, "kind", "rows") == [("batch", len(LINES)), *[("report", 3)] * 4]
+
+
 @pytest.mark.parametrize(
     "arguments",
     [["live", "no-port"], ["query", "unknown", "folder"], ["archive", "lines", "--conf", "bare"]],

@@ -18,6 +18,13 @@ _STATED = {
 }
 
 
+def repeatable_part(name, result):
+    """The result, without what the wall clock decides: measured times and the cut into batches."""
+    if name == "service_timeliness":
+        result = result.where("kind = 'report'").select("until", "rows", "due_seconds")
+    return result.toArrow()
+
+
 @pytest.mark.parametrize("name", _STATED)
 def test_query_matches_its_sql(spark, guarded, recorded_market, awkward_market, name):
     query, statement = _STATED[name]
@@ -34,7 +41,7 @@ def test_other_queries_do_not_depend_on_how_scans_are_cut(spark, guarded, awkwar
     query = named_queries()[name]
     results = concurrently(
         spark,
-        lambda: query(guarded, awkward_market).toArrow(),
-        lambda: query(spark, awkward_market).toArrow(),
+        lambda: repeatable_part(name, query(guarded, awkward_market)),
+        lambda: repeatable_part(name, query(spark, awkward_market)),
     )
     assert_same_table(*results)

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from tickloom.jobs.capture_replay import CaptureReplay
 from tickloom.jobs.incremental import BarStore, CurveStore
 from tickloom.jobs.log_replay import LogReplay
 from tickloom.jobs.restatement import BarRestatement
+from tickloom.jobs.retention import TickStore
 from tickloom.market import STANDARD, Dialect
 from tickloom.operators.quotes import valid_quotes
 from tickloom.operators.staleness import drop_stale
@@ -22,6 +24,7 @@ from tickloom.sources.sockets import read_socket, wall_clock
 from tickloom.sources.tables import read_lines
 from tickloom.streaming.live import serve_live
 from tickloom.streaming.service import ServiceOptions, finish, serve
+from tickloom.streaming.timeliness import rehearse
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -99,6 +102,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         curves.load(ticks)
 
 
+def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = TickStore(spark, args.output)
+    for path in args.accepted:
+        store.load(spark.read.schema(schemas.QUOTES).parquet(path))
+    store.expire(args.cut_off)
+    for path in store.superseded():
+        print(path)
+
+
+def _rehearse(spark: SparkSession, args: argparse.Namespace) -> None:
+    timings = rehearse(read_lines(spark, args.lines), args.output, args.speed, _dialect(args))
+    timings.write.parquet(f"{args.output}/timeliness")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     named_queries()[args.name](spark, args.data_dir).write.parquet(args.output)
 
@@ -110,6 +127,12 @@ def _address(text: str) -> tuple[str, int]:
     return host, int(port)
 
 
+def _instant(text: str) -> int:
+    time = datetime.fromisoformat(text)
+    since_1970 = time.replace(tzinfo=time.tzinfo or UTC) - datetime.fromtimestamp(0, UTC)
+    return since_1970 // timedelta(microseconds=1)
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not name or not equals:
@@ -167,6 +190,14 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("ticks", nargs="+", help="loads of typed ticks, oldest first")
     sub.add_argument("--warm-start", nargs=2, metavar=("SAVED_BARS", "SAVED_CURVES"))
 
+    sub = command("retain", _retain, "fold old ticks into bars; list unused folders", decodes=False)
+    sub.add_argument("accepted", nargs="*", help="loads of accepted ticks to store first")
+    sub.add_argument("--cut-off", required=True, type=_instant, help="an ISO time, by default UTC")
+
+    sub = command("rehearse", _rehearse, "time the service on a recording, against the wall clock")
+    sub.add_argument("lines")
+    sub.add_argument("--speed", type=int, default=1, help="recorded seconds to play each second")
+
     sub = command("query", _query, "store the result of a ready-made query", decodes=False)
     sub.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     sub.add_argument("data_dir", help="the folder that holds the tables")

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, floor_to
+from tickloom.functions.clock import HOUR, MINUTE, floor_to
 from tickloom.jobs.archive import QuoteArchive
 from tickloom.jobs.backfill import BarBackfill
 from tickloom.jobs.capture_replay import CaptureReplay
 from tickloom.jobs.incremental import BarStore, CurveStore, write_hourly_drops
 from tickloom.jobs.log_replay import LogReplay
 from tickloom.jobs.restatement import BarRestatement
+from tickloom.jobs.retention import TickStore
 from tickloom.market import OHLC, POINTS, SERIES
 from tickloom.plans import inputs, sql
-from tickloom.scratch import new_folder, temporary_folder
+from tickloom.scratch import materialized, new_folder, temporary_folder
 from tickloom.sources.tables import read_table, table_path
 
 _BAR = (*SERIES, "minute", *OHLC, "ticks")
@@ -212,3 +213,36 @@ SELECT instrument, tenor, minute, (row_number() OVER bar)::INT AS version, open,
        ticks, valid_from, lead(valid_from) OVER bar AS valid_to
 FROM versions
 WINDOW bar AS (PARTITION BY instrument, tenor, minute ORDER BY valid_from NULLS FIRST)"""
+
+
+def tick_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the accepted ticks, fold all but the last half hour into bars, and return the store.
+
+    The ticks come in three loads and expire in two runs. Rows of `tier` `tick` are the ticks that
+    remain, and those of tier `bar` sum up the others. Merged, they give the bars of `ohlc_minute`.
+    """
+    store = TickStore(spark, new_folder(spark, "tick-store"))
+    accepted = materialized(inputs.accepted(spark, data_dir))
+    low, high = accepted.agg(F.percentile_approx("seq", [1 / 3, 2 / 3])).first()[0] or (0, 0)
+    seq = F.col("seq")
+    for load in (seq <= low, (seq > low) & (seq <= high), seq > high):
+        store.load(accepted.where(load))
+
+    latest = inputs.ticks(spark, data_dir).agg(F.max(F.unix_micros("recv_ts"))).first()[0] or 0
+    for minutes_kept in (45, 30):
+        store.expire((latest // MINUTE - minutes_kept) * MINUTE)
+    return store.read().select("tier", "seq", "ts", *_BAR)
+
+
+TICK_RETENTION_SQL = f"""
+WITH {sql.TICK_STAGES},
+aged AS (
+    SELECT *, recv_ts < (
+        SELECT date_trunc('minute', max(recv_ts)) - INTERVAL 30 MINUTE FROM {sql.TICKS}) AS expired
+    FROM accepted)
+SELECT 'tick' AS tier, seq, ts, instrument, tenor, minute,
+       mid AS open, mid AS high, mid AS low, mid AS close, 1::BIGINT AS ticks
+FROM aged WHERE NOT expired
+UNION ALL
+SELECT 'bar', max(seq), arg_max(ts, seq), instrument, tenor, minute, {sql.OHLC}, count(*)
+FROM aged WHERE expired GROUP BY instrument, tenor, minute"""

@@ -3,6 +3,7 @@
 A replay stops and restarts its job at least once, so each of these also exercises recovery.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tickloom.market import OHLC, POINTS, QUOTE_TEXTS, SERIES
 from tickloom.operators.packets import map_packets
 from tickloom.plans import inputs, sql
 from tickloom.scratch import new_folder
-from tickloom.sources.replay import Recording, replay
+from tickloom.sources.replay import Pace, Recording, replay
 from tickloom.sources.tables import read_table
 from tickloom.streaming import lines, ticks
 from tickloom.streaming.job import AT_ONCE, AppendJob
@@ -21,6 +22,10 @@ from tickloom.streaming.requests import NextQuotes
 from tickloom.streaming.resends import ResendFilter
 from tickloom.streaming.service import LATE, QuoteService, ServiceOptions
 from tickloom.streaming.silence import SilenceAlerts
+from tickloom.streaming.timeliness import rehearse
+
+_REHEARSED_LINES_PER_CORE_SECOND = 1_000
+_SHORTEST_REHEARSAL_SECONDS = 10
 
 
 def quote_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +105,20 @@ SELECT 'late' AS kind, date_trunc('minute', recv_ts) + INTERVAL 1 MINUTE AS snap
 FROM relayed WHERE late"""
 
 
+def service_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the service on one-second batches; return how late each batch and minute report was.
+
+    The whole recording is played against the wall clock, sped up to about a thousand lines a second
+    for each core but to no less than about ten seconds. A lag that keeps growing means that the
+    cluster cannot carry that rate. The times are measured, so they differ from run to run.
+    """
+    recorded = inputs.lines(spark, data_dir)
+    rate = _REHEARSED_LINES_PER_CORE_SECOND * spark.sparkContext.defaultParallelism
+    seconds = max(_SHORTEST_REHEARSAL_SECONDS, recorded.count() / rate)
+    speed = max(1, math.ceil(Pace.of(recorded, speed=1).deliveries / seconds))
+    return rehearse(recorded, new_folder(spark, "service"), speed)
+
+
 def quote_service_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the service with a stop midway; return its current-bar and current-curve tables.
 

@@ -4,12 +4,13 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from time import monotonic, sleep
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import MINUTE
+from tickloom.functions.clock import MINUTE, SECOND
 from tickloom.scratch import temporary_folder
 from tickloom.session import spread
 from tickloom.sources.inbox import clock_mark, open_inbox
@@ -93,8 +94,74 @@ def replay(
                 for number in range(first + 1, min(first + per_run, instalments)):
                     query.processAllAvailable()
                     deliver(number)
-                # The first call can return on a look at the inbox that preceded the delivery.
-                query.processAllAvailable()
-                query.processAllAvailable()
+                _drain(query)
             finally:
                 query.stop()
+
+
+@dataclass(frozen=True)
+class Pace:
+    """Recorded time from `start` to `end`, one `step` of it a second; all in microseconds."""
+
+    start: int
+    end: int
+    step: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, speed: int) -> "Pace":
+        """The whole minutes in which `rows` arrived, at `speed` recorded seconds a second."""
+        if speed < 1:
+            raise ValueError("the speed must be at least 1")
+        time = F.unix_micros("recv_ts")
+        first, last = rows.agg(F.min(time), F.max(time)).first()
+        if first is None:
+            return cls(0, 0, speed * SECOND)
+        return cls(first // MINUTE * MINUTE, (last // MINUTE + 1) * MINUTE, speed * SECOND)
+
+    @property
+    def deliveries(self) -> int:
+        """How many steps there are."""
+        return math.ceil((self.end - self.start) / self.step)
+
+    def delivery(self, time: Column) -> Column:
+        """The second, counted from 0, at which a recorded time is delivered."""
+        return F.call_function("div", time - self.start, F.lit(self.step))
+
+
+def paced_replay(start: Callable[..., StreamingQuery], rows: DataFrame, pace: Pace) -> float:
+    """Deliver one step of `rows` every second, whether or not the job keeps up, and see it out.
+
+    Each delivery ends with a clock mark. Returns the `time.monotonic` at which the first was due.
+    """
+    spark = rows.sparkSession
+    if not pace.deliveries:
+        return monotonic()
+    reached = F.least((F.col("id") + 1) * pace.step + pace.start, F.lit(pace.end))
+    marks = spark.range(pace.deliveries).select(
+        F.col("id").alias("delivery"), F.timestamp_micros(reached).alias("recv_ts")
+    )
+    played = rows.withColumn("delivery", pace.delivery(F.unix_micros("recv_ts")))
+    played = played.unionByName(marks, allowMissingColumns=True).hint("rebalance", "delivery")
+
+    with temporary_folder(spark, "replay") as stage:
+        waiting, inbox = stage / "waiting", stage / "inbox"
+        writer = played.write.partitionBy("delivery")
+        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(waiting.path)
+        query = start(open_inbox(spark, inbox.path, rows.schema))
+        try:
+            began = monotonic()
+            for number in range(pace.deliveries):
+                if not query.isActive:
+                    break
+                sleep(max(0.0, began + number - monotonic()))
+                (waiting / f"delivery={number}").move_to(inbox / str(number))
+            _drain(query)
+        finally:
+            query.stop()
+    return began
+
+
+def _drain(query: StreamingQuery) -> None:
+    # The first call can return on a look at the inbox that preceded the last delivery.
+    query.processAllAvailable()
+    query.processAllAvailable()

@@ -55,6 +55,8 @@ class ServiceOptions:
             without it. By default the service waits, which keeps the results exact.
         on_published: Called with the batch id and the boundaries, in epoch microseconds, whose
             reports a batch has written.
+        on_closed: Called as a batch ends, with its id and the times, in epoch microseconds, up to
+            which seconds were closed before and after it; None while none is.
     """
 
     every: str | None = None
@@ -62,6 +64,7 @@ class ServiceOptions:
     reports: bool = True
     max_lag_seconds: int | None = None
     on_published: Callable[[int, range], None] | None = None
+    on_closed: Callable[[int, int | None, int | None], None] | None = None
 
 
 class _Extent(NamedTuple):
@@ -132,6 +135,8 @@ class QuoteService(StreamingJob):
                 )
         finally:
             packets.unpersist()
+        if self.options.on_closed:
+            self.options.on_closed(batch_id, before, now)
 
     def _closed_until(self, extents: Mapping[str | None, _Extent]) -> int | None:
         """The start of the first second that may still receive lines; None while all may."""
