@@ -18,6 +18,7 @@ PARTS = (
     "uri:string,width:int,height:int,seconds:double,pages:int>>"
 )
 ATTACHMENT_KINDS = ("image", "audio", "document")
+SEGMENT_TURNS = 1024
 
 _OPEN, _ROLE_END, _CLOSE = "<turn><role>", "</role>", "</turn>\n"
 _MARKS_PER_TURN = 3
@@ -79,12 +80,17 @@ def text_parts(text: Column) -> Column:
     return F.array(F.struct(F.lit("text"), text, *[F.lit(None)] * 5)).cast(PARTS)
 
 
+def segment_of(turn: Column, segment_turns: int = SEGMENT_TURNS) -> Column:
+    """The segment of its conversation in which `format_conversations` puts a turn number."""
+    return F.floor(turn / segment_turns)
+
+
 def format_conversations(
     turns: DataFrame,
     parts: Column | None = None,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
-    segment_turns: int = 1024,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and content: `parts` (see `PARTS`), or else `text`.
 
@@ -103,7 +109,7 @@ def format_conversations(
     parts = text_parts(or_empty("text")) if parts is None else parts.cast(PARTS)
     content = F.coalesce(parts, F.array().cast(PARTS)).alias("parts")
     row = F.struct("turn", or_empty("role").alias("role"), content)
-    grouped = turns.groupBy("conv_id", F.floor(F.col("turn") / segment_turns).alias("segment"))
+    grouped = turns.groupBy("conv_id", segment_of(F.col("turn"), segment_turns).alias("segment"))
     segments = grouped.agg(F.sort_array(F.collect_list(row)).alias("turns"))
 
     pieces, shown = F.col("pieces"), F.col("shown")
