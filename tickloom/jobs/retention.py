@@ -10,8 +10,10 @@ from collections import Counter
 from collections.abc import Collection
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
@@ -113,14 +115,15 @@ class TickStore:
             merged.write.partitionBy("tier", "period").parquet((self._rows / f"write={write}").path)
             self._written[write] = self._pieces_of(write)
             listed = {"pieces": kept | self._written[write], "loads": loads}
-            parts = {
-                name: self.spark.createDataFrame(sorted(entries), _CATALOG[name]).coalesce(1)
-                for name, entries in listed.items()
-            }
-            self._catalog.write_parts(parts)
+            self._catalog.write_parts({name: self._listing(name, listed[name]) for name in listed})
         finally:
             self._remove_own_leftovers()
 
+    def _listing(self, name: str, entries: set[_Piece] | set[_Load]) -> DataFrame:
+        schema = to_arrow_schema(StructType.fromDDL(_CATALOG[name]))
+        rows = pa.Table.from_pylist([entry._asdict() for entry in sorted(entries)], schema)
+        return self.spark.createDataFrame(rows).coalesce(1)
+
     def _remove_own_leftovers(self) -> None:
         in_use = self._pieces()
         for write, pieces in list(self._written.items()):
