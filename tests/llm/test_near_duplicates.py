@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tests.builders import frame, records
 from tests.llm import corpus
 from tests.llm.corpus import documents, in_row_order, prose, split_words
+from tickloom.llm import near_duplicates as search
 from tickloom.llm.components import connected_components
 from tickloom.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
 from tickloom.llm.probminhash import signatures, similarity, similarity_ceiling
@@ -108,6 +109,48 @@ def test_classes_equal_those_of_all_pairs(spark, matching):
         assert (row["class_id"], row["class_size"]) == (min(ids, default=None), len(members))
 
 
+def test_boilerplate_alone_never_has_texts_compared_block_against_block(spark, monkeypatch):
+    def numbered(stem, words):
+        return " ".join(f"{stem}-{at}" for at in range(words))
+
+    twins = [f"{numbered('notice', 140)} {numbered(n // 2, 60)} {n}" for n in range(200)]
+    forms = [f"{numbered('form', 170)} {numbered(f'entry{n}', 30)}" for n in range(200)]
+    deal, counts = search._tiles, []
+
+    def counted(members, *arguments):
+        tiles = deal(members, *arguments)
+        counts.extend((members.select("node").distinct().count(), tiles.count()))
+        return tiles
+
+    monkeypatch.setattr(search, "_tiles", counted)
+    result = in_row_order(near_duplicate_classes(documents(spark, corpus.rows_for(twins + forms))))
+    assert [row["class_id"] for row in result] == [n - n % 2 if n < 200 else n for n in range(400)]
+    candidates, tiled = counts
+    assert 0 < candidates <= len(forms) and tiled == 0
+
+
+def test_every_two_texts_that_could_be_alike_meet_in_a_tile(spark):
+    chance = random.Random(4)
+    members = [
+        (bucket, node, chance.randrange(components), 1_000, chance.choice(shares))
+        for bucket, components, shares in [(0, 50, (0.82, 0.85, 0.88, 0.95)), (1, 2, (0.85, 1, 1))]
+        for node in range(60)
+    ]
+    rows = frame(spark, members, "bucket long, node long, component long, bytes int, share double")
+    with workspace(spark, "test") as store:
+        tiles = records(search._tiles(rows, Matching(block_bytes=5_000), store))
+    met = {
+        (a["bucket"], frozenset((a["node"], b["node"])))
+        for a, b in itertools.product(tiles, tiles)
+        if (a["bucket"], a["low"], a["high"]) == (b["bucket"], b["low"], b["high"])
+        and (a["block"], b["block"]) == (a["low"], a["high"])
+    }
+    for a, b in itertools.combinations(members, 2):
+        if a[0] == b[0] and a[2] != b[2] and 1 / (1 / a[4] + 1 / b[4] - 1) >= 0.8:
+            assert (a[0], frozenset((a[1], b[1]))) in met
+    assert sum(bucket == 0 for bucket, _ in met) < 0.7 * 60 * 61 / 2
+
+
 def test_one_row_of_each_class_stays(spark):
     kept = in_row_order(drop_near_duplicates(documents(spark, corpus.ODD_ROWS)))
     expected = [row for place, row in enumerate(corpus.ODD_ROWS) if place not in (1, 2, 7)]

@@ -6,9 +6,11 @@ pairs of a bucket, and none drops any:
 
 1. Each member of a bucket is verified against the bucket's most typical member. That is linear,
    and makes one class of a group of near copies of any size.
-2. In a bucket that still holds several classes, a text goes if too much of it is its own for any
-   link. The rest are compared exactly, block against block, except within the largest class. A
-   task returns only the links that join classes.
+2. In a bucket that still holds several classes, each text gets its *share*: how much of it occurs
+   in any other class. That bounds its similarity to them, so texts that have only boilerplate in
+   common are set aside in linear time.
+3. The rest are compared exactly, block against block. A task returns only the links that join
+   classes.
 """
 
 from collections.abc import Iterator
@@ -24,7 +26,7 @@ from tickloom.llm.columns import digest, or_empty
 from tickloom.llm.components import connected_components, renamed
 from tickloom.llm.probminhash import band_keys, signatures, similarity, similarity_ceiling
 from tickloom.llm.shingles import shingle_bags
-from tickloom.llm.tables import Store, attach, occurring_once, unused_name, workspace
+from tickloom.llm.tables import Store, attach, unused_name, workspace
 from tickloom.llm.words import portions
 from tickloom.scratch import broadcast_if_small, materialized
 
@@ -172,11 +174,13 @@ def _links_among(
     members: DataFrame, texts: DataFrame, matching: Matching, store: Store
 ) -> DataFrame:
     """Links (`a`, `b`) that join all components with alike texts in one bucket of `members`."""
-    mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    members = store(members.join(store(mixed.where("mixed")), "bucket", "semi"))
-    texts = store(texts.join(members, "node", "semi"))
-    texts = store(texts.join(_loners(texts, matching), "node", "anti"))
-    tiles = _tiles(store(members.join(texts.select("node", "bytes"), "node")), matching, store)
+    mixed = store(_in_several_components(members, "bucket"))
+    members = store(members.join(mixed, "bucket", "semi"))
+    texts = store(texts.join(members.select("node", "component").distinct(), "node"))
+    linkable = _shares(texts, matching, store).where(_reaches(F.col("share"), matching))
+    texts = store(texts.join(linkable, "node"))
+    members = store(members.join(texts.select("node", "bytes", "share"), "node"))
+    tiles = _tiles(members, matching, store)
 
     def compare(tile: pa.Table) -> pa.Table:
         links = np.array(list(_joining_links(tile, matching)), np.int64).reshape(-1, 2)
@@ -187,39 +191,55 @@ def _links_among(
     return filled.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def _loners(texts: DataFrame, matching: Matching) -> DataFrame:
-    """The nodes that can be like none of `texts`, as too many of their shingles are in no other."""
+def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
+    """The values of `key` that occur with more than one `component`, flagged as `mixed`."""
+    mixed = (F.min("component") < F.max("component")).alias("mixed")
+    return rows.groupBy(key).agg(mixed).where("mixed")
+
+
+def _reaches(score: Column, matching: Matching) -> Column:
+    return score >= matching.threshold - _TOLERANCE
+
+
+def _shares(texts: DataFrame, matching: Matching, store: Store) -> DataFrame:
+    """Per `node`, the `share` of its shingles that a text of another component has too."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(batch["text"]):
                 bags = shingle_bags(batch["text"][part], matching.shingle_words)
-                nodes = batch["node"][part].take(bags.owners())
-                yield pa.record_batch(
-                    {"node": nodes, "name": bags.names.view(np.int64), "weight": bags.weights()}
-                )
+                owners = batch[part].drop_columns("text").take(bags.owners())
+                named = owners.append_column("name", pa.array(bags.names.view(np.int64)))
+                yield named.append_column("weight", pa.array(bags.weights()))
 
-    entries = texts.select("node", "text").mapInArrow(
-        shingles, "node long, name long, weight double"
+    entries = texts.select("node", "component", "text").mapInArrow(
+        shingles, "node long, component long, name long, weight double"
     )
-    own = occurring_once(entries, "name").groupBy("node").agg(F.sum("weight").alias("own"))
-    return own.where(1 - F.col("own") < matching.threshold - _TOLERANCE)
+    common = broadcast_if_small(store(_in_several_components(entries, "name")))
+    share = F.sum(F.when(F.col("mixed"), F.col("weight")).otherwise(0.0)).alias("share")
+    return entries.join(common, "name", "left").groupBy("node").agg(share)
 
 
 def _tiles(members: DataFrame, matching: Matching, store: Store) -> DataFrame:
     """Deal each bucket into blocks, and each member to its pairs of blocks (`low`, `high`).
 
-    The first blocks hold the outsiders and meet every block. The others hold the bucket's largest
-    component and need not meet each other.
+    The outer blocks come first and meet every block. The inner ones need not meet each other. They
+    hold the bucket's largest component or, if those are more, its *distant* texts: the ones whose
+    shares are too small for any two of them to be alike.
     """
-    weights = members.groupBy("bucket", "component").agg(F.sum("bytes").alias("bytes"))
+    share, size = F.col("share"), F.col("bytes")
+    members = members.withColumn("distant", ~_reaches(share / (2 - share), matching))
+    weights = members.groupBy("bucket", "component").agg(
+        F.sum(size).alias("bytes"), F.sum(size * F.col("distant").cast("int")).alias("apart")
+    )
+    inner_bytes = F.greatest(F.max(size), F.sum("apart"))
     layout = weights.groupBy("bucket").agg(
-        F.max_by("component", "bytes").alias("largest"),
-        F.ceil((F.sum("bytes") - F.max("bytes")) / matching.block_bytes).alias("outer"),
-        F.ceil(F.max("bytes") / matching.block_bytes).alias("inner"),
+        F.when(F.max(size) == inner_bytes, F.max_by("component", size)).alias("largest"),
+        F.ceil((F.sum(size) - inner_bytes) / matching.block_bytes).alias("outer"),
+        F.ceil(inner_bytes / matching.block_bytes).alias("inner"),
     )
     outer, inner, lot = F.col("outer"), F.col("inner"), F.xxhash64("node")
-    outside = F.col("component") != F.col("largest")
+    outside = F.coalesce(F.col("component") != F.col("largest"), ~F.col("distant"))
     block = F.when(outside, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner))
     met = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
     dealt = members.join(store(layout.where(outer > 0)), "bucket").select(
