@@ -108,6 +108,16 @@ def test_odd_rows_and_an_empty_table(spark):
     assert records(mixing.words_taken(*planned(documents(spark, [])))) == []
 
 
+def test_each_occurrence_of_a_repeated_row_gives_its_own_pieces(spark):
+    rows = [(7, "a b c d", "en", source, 7) for source in ("books", "web") for _ in range(500)]
+    docs = documents(spark, rows)
+    pieces = records(mixing.with_piece_texts(mixing.plan_mix(*planned(docs), LAYOUT), docs))
+    assert Counter((piece["source"], piece["text"]) for piece in pieces) == {
+        ("books", "a b c d"): 1_000,
+        ("web", "a b c d"): 500,
+    }
+
+
 def test_a_source_without_weight_gets_nothing(docs):
     targets = mixing.source_targets(mixing.document_sizes(docs), F.when(F.col("source") == "a", 1))
     for row in records(targets):

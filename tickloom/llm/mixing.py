@@ -96,12 +96,15 @@ def words_taken(sizes: DataFrame, targets: DataFrame, layout: Layout = Layout())
 
 
 def with_piece_texts(pieces: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pieces of a plan with their `text`: their words, each with the white space behind it."""
+    """The pieces of a plan with their `text`: their words, each with the white space behind it.
+
+    Every occurrence of a repeated row gathers only its own pieces, so no list outgrows a document.
+    """
     names = [name for name in pieces.columns if name not in ("variant", "start")]
-    key = F.struct(*identity()).alias("key")
-    wanted = pieces.groupBy(key).agg(F.collect_list(F.struct(*names)).alias("pieces"))
-    texts = identified(docs, "text").select(key, "text")
+    key, own = F.struct(*identity()).alias("key"), F.collect_list(F.struct(*names)).alias("pieces")
+    wanted = pieces.groupBy(key, "source", "start").agg(own).select("key", "pieces")
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    texts = identified(docs, "text").select(key, "text").withColumn("copy", copy).where("copy = 1")
 
     def filled(piece: Column) -> Column:
         words = F.slice("words", piece["first_word"] + 1, piece["n_words"])
@@ -109,8 +112,6 @@ def with_piece_texts(pieces: DataFrame, docs: DataFrame) -> DataFrame:
 
     return (
         texts.join(wanted, "key")
-        .withColumn("copy", copy)
-        .where("copy = 1")
         .withColumn("words", F.regexp_extract_all("text", F.lit(rf"{WORD}\s*"), 0))
         .select(F.inline(F.transform("pieces", filled)))
     )
@@ -207,12 +208,15 @@ def _drawn_blocks(targets: DataFrame, layout: Layout) -> DataFrame:
 def _drawn_slots(sources: DataFrame, layout: Layout) -> DataFrame:
     """Give each of the `quota` slots of each source a `shard` and a `position`.
 
-    Quotas are dealt evenly over groups of shards, so each group is drawn by a task of its own.
+    Quotas are dealt evenly over groups of shards, so each group can be drawn on its own.
     """
     total = sources.agg(F.sum("quota")).first()[0] or 1
     groups = -(-total // (_SHARDS_PER_DRAW * layout.shard_blocks))
     quota, part = F.col("quota"), F.col("part")
     parts = F.least(quota, F.lit(groups))
+    # A few rows stand for much work here, so Spark must not choose the tasks by their bytes.
+    tasks = min(groups, shuffle_partitions(sources.sparkSession))
+    sources = sources.repartition(tasks, "source")
     dealt = sources.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
         "source",
         "source_size",
@@ -241,7 +245,7 @@ def _drawn_slots(sources: DataFrame, layout: Layout) -> DataFrame:
         return pa.table(carried | numbered)
 
     schema = "source string, source_size long, goal long, slot long, shard long, position long"
-    return dealt.repartition(groups, "group").groupBy("group").applyInArrow(draw, schema)
+    return dealt.repartition(tasks, "group").groupBy("group").applyInArrow(draw, schema)
 
 
 def _draw_shards(quotas: np.ndarray, size: int, random: np.random.Generator) -> list[np.ndarray]:
