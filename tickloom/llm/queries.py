@@ -1,6 +1,7 @@
 """Ready-made reports on a corpus folder, each a function of `(spark, data_dir)`."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,34 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_LOWER_CASE_WORDS_SQL = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+CONTAMINATION_REPORT_SQL = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, {_LOWER_CASE_WORDS_SQL} AS words FROM documents),
+items AS (
+    SELECT item_id::VARCHAR AS item, {_LOWER_CASE_WORDS_SQL} AS words, least(len(words), 13) AS size
+    FROM benchmark),
+phrases AS (
+    SELECT item, size, words[place] AS word,
+           array_to_string(words[place:place + size - 1], ' ') || ' ' AS phrase
+    FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS place FROM items WHERE size > 0)),
+passages AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) || ' ' AS passage
+    FROM (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)),
+hits AS (
+    SELECT doc, item, unnest(range(place, place + size)) AS hit
+    FROM passages JOIN phrases USING (word) WHERE starts_with(passage, phrase))
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM (SELECT doc, doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc)
+GROUP BY doc, doc_id, n_words"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the rule that fits, and the verdict of the rule or the models."""
     judged = judge_urls(read_corpus(spark, data_dir, "pages"), URL_RULES)
@@ -95,6 +124,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", kept)
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+passages AS (
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage
+    FROM (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW ahead AS (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
+judged AS (
+    SELECT doc, place, word,
+           bool_or(repeated) OVER (PARTITION BY doc ORDER BY place ROWS 34 PRECEDING) AS removed
+    FROM (SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM passages))
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
+FROM (SELECT doc, doc_id FROM texts) LEFT JOIN judged USING (doc)
+GROUP BY doc, doc_id"""
+
+
 def _span_report(
     found: DataFrame, column: str, kinds: Sequence[str], base: int, order: tuple[str, str]
 ) -> DataFrame:
