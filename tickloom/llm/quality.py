@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import kneser_ney
+from tickloom.llm.copy_groups import copy_groups
 from tickloom.llm.perplexity import log_perplexities
 from tickloom.llm.tables import attach, identity, stored
 from tickloom.scratch import broadcast_if_small
@@ -30,9 +31,10 @@ def judge_quality(
     """Score `docs` (`doc_id`, `text`, `lang`) with a model of those whose id is in `trusted_ids`.
 
     Four fifths of the trusted texts train one model for all languages. A language's quantiles are
-    those of the log-perplexity of all its other distinct texts. Its limit is their median plus
-    `tolerance` times the distance from the 40th to the 60th percentile. Texts under `steady_words`
-    words get more room, as their perplexity varies more by chance.
+    those of the log-perplexity of all its other texts. A group of exact or near copies counts once,
+    with its median, and not at all if the model was trained on one of them. The limit is the
+    language's median plus `tolerance` times the distance from the 40th to the 60th percentile.
+    Texts under `steady_words` words get more room, as their perplexity varies more by chance.
 
     Adds `n_words`, `perplexity`, its limit `max_perplexity`, and `keep`. A text without words is
     rejected. Null is a language of its own, and a language of only training texts has no limit.
@@ -44,14 +46,19 @@ def judge_quality(
     marked = marked.join(broadcast_if_small(trusted), "doc_id", "left")
     marked = marked.withColumn("trains", F.col("trusted").isNotNull() & ~held_out)
     model = kneser_ney.train(marked.where("trains"), order)
-    scores = stored(log_perplexities(marked, model, "lang", "trains")).distinct()
+    node = F.xxhash64("lang", "text")
+    groups = copy_groups(docs.select(node.alias("node"), "text"))
+    scores = log_perplexities(marked.withColumn("node", node), model, "lang", "trains", "node")
+    scores = stored(scores).distinct()
 
     # An exact percentile keeps a count for each distinct value, which the rounding bounds.
     score, n_words = F.col("log_perplexity"), F.col("n_words")
     quantiles = F.percentile(F.round(score, 3), _QUANTILES).alias("quantiles")
-    texts = scores.where(n_words > 0).groupBy("lang", "variant", score)
-    unseen = texts.agg(F.bool_or("trains").alias("trains")).where("NOT trains")
-    languages = unseen.groupBy("lang").agg(quantiles)
+    trains = F.bool_or("trains").alias("trains")
+    texts = scores.where(n_words > 0).groupBy("lang", "node", score).agg(trains)
+    copies = texts.join(groups, "node", "left").groupBy("lang", F.coalesce("group", "node"))
+    votes = copies.agg(F.median(F.round(score, 3)).alias("log_perplexity"), trains)
+    languages = votes.where("NOT trains").groupBy("lang").agg(quantiles)
     scores = attach(scores, broadcast_if_small(languages), lang=F.col("lang"))
 
     low, median, high = (F.col("quantiles")[place] for place in range(3))
