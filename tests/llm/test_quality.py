@@ -14,6 +14,7 @@ from tests.builders import frame, records
 from tests.llm import corpus
 from tests.llm.corpus import documents, in_row_order, prose
 from tickloom.llm import kneser_ney
+from tickloom.llm.ngrams import WEIGHT_UNIT, tokens
 from tickloom.llm.parcels import pack, unpack
 from tickloom.llm.perplexity import log_perplexities
 from tickloom.llm.quality import judge_quality
@@ -21,18 +22,23 @@ from tickloom.llm.queries import quality_verdicts
 from tickloom.llm.words import SPACED, Words
 
 
-def ngrams(text, coder):
-    tokens = coder.tokens(Words(pa.array([text], pa.string()), SPACED)).tolist()
-    padded = ["<s>"] * (coder.order - 1) + tokens + ["</s>"]
-    return [tuple(padded[at : at + coder.order]) for at in range(len(tokens) + 1)]
+def ngrams(text, order):
+    named = tokens(Words(pa.array([text], pa.string()), SPACED)).tolist()
+    padded = ["<s>"] * (order - 1) + named + ["</s>"]
+    return [tuple(padded[at : at + order]) for at in range(len(named) + 1)]
 
 
-def textbook_model(texts, coder):
-    counts, levels = Counter(gram for text in texts for gram in ngrams(text, coder)), {}
-    for length in range(coder.order, 0, -1):
+def logs_as_new(text, spelling):
+    words = Words(pa.array([text], pa.string()), SPACED)
+    return np.append(spelling.weights(words, tokens(words)), spelling.mark) * WEIGHT_UNIT
+
+
+def textbook_model(texts, order):
+    counts, levels = Counter(gram for text in texts for gram in ngrams(text, order)), {}
+    for length in range(order, 0, -1):
         seen = Counter(counts.values())
         discounts = [0, *kneser_ney.discounts([seen[n] for n in (1, 2, 3, 4)])]
-        discounts[1] = 1 if length == coder.order else discounts[1]
+        discounts[1] = 1 if length == order else discounts[1]
         totals, freed = defaultdict(int), defaultdict(float)
         for gram, count in counts.items():
             totals[gram[:-1]] += count
@@ -40,14 +46,18 @@ def textbook_model(texts, coder):
         levels[length] = counts, discounts, totals, freed
         counts = Counter(gram[1:] for gram in counts)
 
-    def probability(gram):
+    def log_probability(gram, as_new):
         if not gram:
-            return 1 / coder.outcomes
+            return as_new
         counts, discounts, totals, freed = levels[len(gram)]
-        lower, kept = probability(gram[1:]), counts[gram] - discounts[min(counts[gram], 3)]
-        return (kept + freed[gram[:-1]] * lower) / totals[gram[:-1]] if totals[gram[:-1]] else lower
+        lower, total = log_probability(gram[1:], as_new), totals[gram[:-1]]
+        if not total:
+            return lower
+        kept = counts[gram] - discounts[min(counts[gram], 3)]
+        inherited = math.log(freed[gram[:-1]] / total) + lower
+        return math.log(kept / total + math.exp(inherited)) if kept else inherited
 
-    return probability
+    return log_probability
 
 
 def ids(spark, numbers):
@@ -67,19 +77,47 @@ def test_discounts_follow_the_counts_of_counts():
     assert kneser_ney.discounts([0, 0, 0, 0]) == [0.5, 1, 1.5]
 
 
-@pytest.mark.parametrize("order", [2, 4])
-def test_sharded_scores_equal_the_recursion(spark, order):
+@pytest.mark.parametrize("order, passes", [(2, 1), (3, 3), (4, 1)])
+def test_sharded_scores_equal_the_recursion(spark, order, passes):
     chance, phrases = random.Random(2), [prose(number, 4) for number in range(150)]
     texts = [" ".join(chance.choices(phrases, k=20)) + f" Rare{n}!" for n in range(90)]
     rows = corpus.rows_for(texts + ["ka lo"] * 500) + corpus.ODD_ROWS
     docs = documents(spark, rows)
-    model = kneser_ney.train(docs.where("row < 60"), order)
-    probability = textbook_model(texts[:60], model.coder)
-    scores = log_perplexities(docs, model, "row").toArrow().sort_by("row").to_pylist()
-    for row, score in zip(rows, scores, strict=True):
-        logs = [math.log(probability(gram)) for gram in ngrams(row[1], model.coder)]
-        assert score["n_words"] == len(logs) - 1
-        assert score["log_perplexity"] == pytest.approx(-sum(logs) / len(logs), abs=4e-3)
+    model = kneser_ney.train(docs.where("row < 60"), order, passes)
+    log_probability = textbook_model(texts[:60], order)
+    for held_entries in (0, 300, 2**20):
+        scores = log_perplexities(docs, model, "row", passes=passes, held_entries=held_entries)
+        for row, score in zip(rows, scores.toArrow().sort_by("row").to_pylist(), strict=True):
+            as_new = logs_as_new(row[1], model.spelling)
+            logs = list(map(log_probability, ngrams(row[1], order), as_new))
+            assert score["n_words"] == len(logs) - 1
+            assert score["log_perplexity"] == pytest.approx(-sum(logs) / len(logs), abs=4e-3)
+
+
+def scores_of(spark, trusted, texts):
+    model = kneser_ney.train(documents(spark, corpus.rows_for(trusted)))
+    scores = log_perplexities(documents(spark, corpus.rows_for(texts)), model, "row")
+    return scores.toArrow().sort_by("row")["log_perplexity"].to_pylist()
+
+
+def test_every_word_of_a_large_vocabulary_has_its_own_counts(spark):
+    # Made-up words of one shape: 70,000 equally frequent ones, and one that is never trained on.
+    *words, unknown = [f"w{number:05}" for number in range(70_001)]
+    *known, new = scores_of(spark, words * 2, [*words, unknown])
+    assert max(known) - min(known) < 0.05 and new > max(known) + 1
+
+
+def test_unknown_words_pay_for_their_spelling(spark):
+    chance = random.Random(4)
+
+    def gibberish(words, letters):
+        # Made up for the test: random letters, all words of one shape.
+        return " ".join("".join(chance.choices("bcfhjqwxy", k=letters)) for _ in range(words))
+
+    trusted = [f"{prose(number, 80)} {gibberish(20, 8)}" for number in range(60)]
+    texts = [prose("new", 100), gibberish(100, 7), gibberish(100, 11)]
+    plain, short, long = scores_of(spark, trusted, texts)
+    assert short > plain + 5 and long > short + 4 * math.log(9)
 
 
 def test_junk_goes_and_unseen_prose_stays_by_the_limit_of_its_language(spark):

@@ -4,72 +4,75 @@ See Chen and Goodman, "An empirical study of smoothing techniques for language m
 P(w | h) = share(h w) + backoff(h) P(w | shorter h), a text's log-probability is a plain sum: each
 known context adds log backoff(h), and each known n-gram adds log(1 + share / (backoff P(w | shorter
 h))). The model is that one weight per n-gram, so scoring is a join in which misses cost nothing.
+Below the single tokens lies the probability of a word as a new one, by its shape and spelling.
 """
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.ngrams import FIRST_WORD, NgramCoder, frequent_words, ngram_counts
+from tickloom.llm.ngrams import WEIGHT_UNIT, fields, ngram_counts, suffix_keys
+from tickloom.llm.passes import Pass, in_passes
+from tickloom.llm.spelling import Spelling, distinct_words, learn_spelling
 from tickloom.llm.tables import stored, workspace
 
-# Weights are whole multiples of this many nats, so that they add up alike in any order.
-WEIGHT_UNIT = 2.0**-10
-
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` (`key`, `weight`) for n-grams of two tokens and more, and an array for single ones.
+    """The `weights` (`key`, `weight`, and `uses` in training) of n-grams of up to `order` tokens.
 
-    Every prediction also pays `floor`, the log-probability of a token never seen.
+    Every prediction also pays for the token's `spelling`, and `floor`, the log backoff of the empty
+    context. The weight of a known token makes up for both.
     """
 
-    coder: NgramCoder
+    order: int
     weights: DataFrame
-    token_weights: np.ndarray
+    spelling: Spelling
     floor: float
 
 
-def train(trusted: DataFrame, order: int = 3, token_ids: int = 2**16) -> LanguageModel:
-    """A model of every `text` of `trusted`; of no text at all, a uniform one.
+def train(trusted: DataFrame, order: int = 3, passes: int = 1) -> LanguageModel:
+    """A model of every `text` of `trusted`; of no text at all, one in which all bytes are alike.
 
-    The most frequent words fill the `token_ids`; all others count by their shape. As is usual, an
-    n-gram of the highest order that occurs once leaves all of its mass to the shorter ones.
+    Every word has its own counts, however many words there are. As is usual, an n-gram of the
+    highest order that occurs once leaves all of its mass to the shorter ones. Large shuffles run in
+    so many `passes`, which has no effect on the result.
     """
-    coder = NgramCoder(frequent_words(trusted, max(0, token_ids - FIRST_WORD)), order)
-    key = F.col("key")
-    with workspace(trusted.sparkSession, "language-model") as store:
-        # Below the highest order, an n-gram counts the different tokens that precede it.
-        counts = {order: store(ngram_counts(trusted, coder).sortWithinPartitions(key))}
-        for length in range(order - 1, 0, -1):
-            shorter = counts[length + 1].groupBy(coder.suffix(key, length).alias("key")).count()
-            counts[length] = store(shorter.sortWithinPartitions(key))
-
-        terms, below = [], None
-        for length in range(1, order + 1):
-            kept = F.col("count") - _discount(counts[length], drop_singles=length == order)
-            level = counts[length].withColumns({"kept": kept, "context": coder.context(key)})
-            contexts = store(_contexts(level))
-            level = level.where("kept > 0").join(contexts, "context")
-            below = store(_interpolated(level, below, coder, length))
-            charges = contexts.select("context", _units(F.log("backoff")))
-            terms += [below.select(key, "weight"), charges]
-
-        total = F.sum("weight").cast("int").alias("weight")
-        weights = reduce(DataFrame.union, terms).groupBy(key).agg(total)
-        weights = stored(weights.sortWithinPartitions(key))
-
-    # There is at most one short row per token id. Id 0 holds the backoff of the empty context.
-    short = key == coder.suffix(key, 1)
-    rows = weights.where(short).toArrow()
-    token_weights = np.zeros(coder.size, np.int64)
-    token_weights[coder.last_tokens(rows["key"].to_numpy())] = rows["weight"].to_numpy()
-    floor = token_weights[0] * WEIGHT_UNIT - math.log(coder.outcomes)
-    return LanguageModel(coder, weights.where(~short), token_weights, float(floor))
+    if order < 2:
+        raise ValueError("the order must be at least 2")
+    spark = trusted.sparkSession
+    with workspace(spark, "language-model") as store:
+        vocabulary = store(distinct_words(trusted))
+        spelling = learn_spelling(vocabulary)
+
+        # Most n-grams of the highest order occur once, and are not needed beyond this block.
+        with workspace(spark, "ngram-counts") as store_counts:
+            counts = in_passes(partial(ngram_counts, trusted, order), passes, store_counts)
+            level = _discounted(counts, drop_singles=True)
+            contexts = {order: in_passes(partial(_contexts, level, order), passes, store)}
+            levels = {order: store(level.where("kept > 0"))}
+            for length in range(order - 1, 0, -1):
+                turns = passes if length > 1 else 1
+                counts = in_passes(partial(_continuations, counts, length), turns, store)
+                level = levels[length] = _discounted(counts, drop_singles=False)
+                contexts[length] = in_passes(partial(_contexts, level, length), turns, store)
+
+        floor = sum(row[0] for row in contexts[1].select(F.log("backoff")).collect())
+        below = store(_over_spelling(levels[1].crossJoin(contexts[1]), vocabulary, spelling))
+        terms = [_terms(below, fields(1), order, F.col("weight"), "count")]
+        for length in range(2, order + 1):
+            interpolated = partial(_interpolated, levels[length], contexts[length], below, length)
+            below, gram = in_passes(interpolated, passes, store), fields(length)
+            terms += [
+                _terms(below, gram, order, F.col("weight"), "count"),
+                _terms(contexts[length], gram[1:], order, _units(F.log("backoff")), "total"),
+            ]
+        weights = in_passes(partial(_summed, reduce(DataFrame.union, terms)), passes, stored)
+    return LanguageModel(order, weights, spelling, floor)
 
 
 def discounts(seen: list[int]) -> list[float]:
@@ -84,39 +87,72 @@ def discounts(seen: list[int]) -> list[float]:
     return [value if 0 < value < n else n / 2 for n, value in enumerate(estimates, 1)]
 
 
-def _discount(counts: DataFrame, drop_singles: bool) -> Column:
+def _discounted(counts: DataFrame, drop_singles: bool) -> DataFrame:
+    """`counts` with what is `kept` of each count."""
     count = F.col("count")
     frequencies = dict(counts.where(count <= 4).groupBy(count.alias("n")).count().collect())
     once, twice, often = discounts([frequencies.get(n, 0) for n in (1, 2, 3, 4)])
     once = 1.0 if drop_singles else once
-    return F.when(count == 1, once).when(count == 2, twice).otherwise(often)
+    discount = F.when(count == 1, once).when(count == 2, twice).otherwise(often)
+    return counts.withColumn("kept", count - discount)
+
 
+def _continuations(longer: DataFrame, length: int, turn: Pass) -> DataFrame:
+    """Below the highest order, an n-gram counts the different tokens that precede it."""
+    gram = fields(length)
+    return longer.where(turn.takes(F.col(gram[0]))).groupBy(gram).count().sortWithinPartitions(gram)
 
-def _contexts(level: DataFrame) -> DataFrame:
+
+def _contexts(level: DataFrame, length: int, turn: Pass) -> DataFrame:
     """The `total` count and the `backoff` of each context that keeps any mass for itself."""
-    total = F.sum("count")
+    context, total = fields(length)[1:], F.sum("count")
+    level = level.where(turn.takes(F.col(context[0]) if context else F.lit(0)))
     backoff = (1 - F.sum("kept") / total).alias("backoff")
-    contexts = level.groupBy("context").agg(total.alias("total"), backoff)
-    return contexts.where("backoff < 1").sortWithinPartitions("context")
+    return level.groupBy(context).agg(total.alias("total"), backoff).where("backoff < 1")
+
+
+def _over_spelling(level: DataFrame, vocabulary: DataFrame, spelling: Spelling) -> DataFrame:
+    """The `probability` and `weight` of single tokens. A long word's spelling needs logarithms."""
+    gram = fields(1)
+    level = level.join(spelling.of_vocabulary(vocabulary).toDF(*gram, "new"), gram, "left")
+    inherited = F.log("backoff") + F.coalesce("new", F.lit(spelling.mark)) * WEIGHT_UNIT
+    return _weighted(level, gram, inherited)
 
 
 def _interpolated(
-    level: DataFrame, below: DataFrame | None, coder: NgramCoder, length: int
+    level: DataFrame, contexts: DataFrame, below: DataFrame, length: int, turn: Pass
 ) -> DataFrame:
-    """The `probability` and `weight` of the n-grams of one length, given those one shorter.
+    """The `probability` and `weight` of the n-grams of one length, given those one shorter."""
+    suffix, context = fields(length - 1), fields(length)[1:]
+    taken = turn.takes(F.col(context[0]))
+    level = level.where(taken).join(contexts.where(taken), context)
+    level = level.join(below.select(*suffix, F.col("probability").alias("lower")), suffix)
+    return _weighted(level, fields(length), F.log(F.col("backoff") * F.col("lower")))
 
-    A suffix, like a context, has at most one row per token id, which bounds any key of the join.
-    """
-    if below is None:
-        level = level.withColumn("lower", F.lit(1 / coder.outcomes))
-    else:
-        lower = below.select(F.col("key").alias("suffix"), F.col("probability").alias("lower"))
-        suffix = coder.suffix(F.col("key"), length - 1)
-        level = level.withColumn("suffix", suffix).join(lower, "suffix")
-    share, inherited = F.col("kept") / F.col("total"), F.col("backoff") * F.col("lower")
-    probability = (share + inherited).cast("float").alias("probability")
-    return level.select("key", probability, _units(F.log1p(share / inherited)))
+
+def _weighted(level: DataFrame, gram: list[str], log_inherited: Column) -> DataFrame:
+    probability = F.col("kept") / F.col("total") + F.exp(log_inherited)
+    weight = _units(F.log(probability) - log_inherited)
+    return level.select(*gram, "count", probability.cast("float").alias("probability"), weight)
+
+
+def _terms(rows: DataFrame, gram: list[str], order: int, weight: Column, uses: str) -> DataFrame:
+    padded = [*gram, *[F.lit(0).cast("long")] * (order - len(gram))]
+    return rows.select(*padded, weight, uses).toDF(*fields(order), "weight", "uses")
+
+
+def _summed(terms: DataFrame, turn: Pass) -> DataFrame:
+    keyed = terms.mapInArrow(_keyed, "key long, weight long, uses long")
+    totals = F.sum("weight").alias("weight"), F.max("uses").alias("uses")
+    return keyed.where(turn.takes(F.col("key"))).groupBy("key").agg(*totals)
+
+
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        *grams, weight, uses = batch.columns
+        key = suffix_keys([field.to_numpy() for field in grams])[-1]
+        yield pa.record_batch({"key": key, "weight": weight, "uses": uses})
 
 
 def _units(nats: Column) -> Column:
-    return F.rint(nats / WEIGHT_UNIT).cast("int").alias("weight")
+    return F.rint(nats / WEIGHT_UNIT).cast("long").alias("weight")

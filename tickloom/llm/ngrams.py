@@ -1,149 +1,92 @@
-"""Texts as n-grams of token ids, each packed into one 64-bit key.
+"""Texts as n-grams of tokens. A word's token is its 64-bit hash, so there is no vocabulary to fill.
 
-A key holds the predicted token in its highest field and its context, latest first, below. Fields
-that a shorter n-gram lacks are 0, so n-grams of all orders can share one table.
+An n-gram has one field for the predicted token and then its context, latest first. Fields that a
+shorter n-gram lacks are 0, so n-grams of all orders can share one table.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from string import punctuation
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.words import SPACED, Words, boundaries, portions, ranges
+from tickloom.llm.passes import Pass
+from tickloom.llm.words import SPACED, Words, boundaries, combine, portions, ranges, scramble
+
+# Weights are whole multiples of this many nats, so that they add up alike in any order.
+WEIGHT_UNIT = 2.0**-10
 
 _BEGIN, _END = 1, 2
 _REPEAT_TOKENS = 64
-_FIRST_SHAPE = _END + _REPEAT_TOKENS + 1
-_LENGTH_CLASSES = 4
-# Kinds of byte: small letters and all else, capitals, digits, and then each punctuation mark.
-_PLAIN_KINDS = 3
-_KINDS = _PLAIN_KINDS + len(punctuation)
-FIRST_WORD = _FIRST_SHAPE + (_PLAIN_KINDS + 1) * _KINDS * _LENGTH_CLASSES
+MARKS = range(_END, _END + _REPEAT_TOKENS + 1)
 
-_COUNTING_BYTES = 4 * 2**20
+COUNTING_BYTES = 4 * 2**20
 
 
-def _byte_kinds() -> np.ndarray:
-    kinds = np.zeros(256, np.int64)
-    kinds[ord("A") : ord("Z") + 1], kinds[ord("0") : ord("9") + 1] = 1, 2
-    kinds[list(punctuation.encode())] = np.arange(_PLAIN_KINDS, _KINDS)
-    return kinds
+def fields(length: int) -> list[str]:
+    """The columns of an n-gram of `length` tokens."""
+    return [f"token_{back}" for back in range(length)]
 
 
-@dataclass(frozen=True)
-class NgramCoder:
-    """Reads words, divided by ASCII white space, as tokens.
+def tokens(words: Words) -> np.ndarray:
+    """The token of each word.
 
-    A word of the `vocabulary`, which holds word hashes, is its own token. Any other is known by its
-    shape: the kinds of its first and last byte, and its rough length. A word's n-th repetition in a
-    row is the n-th repeat token, so stuttering text is improbable whatever word it repeats.
+    A word's n-th repetition in a row is the n-th repeat mark, so stuttering text is improbable
+    whatever word it repeats.
     """
+    names = words.names().view(np.int64)
+    run_start = np.arange(len(words) + 1)
+    run_start[1:-1] *= names[1:] != names[:-1]
+    run_start[words.bounds] = words.bounds
+    repeats = np.arange(len(words)) - np.maximum.accumulate(run_start[:-1])
+    return np.where(repeats, _END + np.minimum(repeats, _REPEAT_TOKENS), names)
 
-    vocabulary: pd.Index
-    order: int
-
-    def __post_init__(self):
-        if not 2 <= self.order <= 63 // self.bits:
-            raise ValueError(f"with {self.size} tokens the order must be 2 to {63 // self.bits}")
-
-    @property
-    def size(self) -> int:
-        """The number of token ids."""
-        return FIRST_WORD + len(self.vocabulary)
-
-    @property
-    def outcomes(self) -> int:
-        """The number of tokens that can be predicted."""
-        return self.size - _END
-
-    @property
-    def bits(self) -> int:
-        """The width of one field of a key."""
-        return (self.size - 1).bit_length()
-
-    def suffix(self, key: Column, length: int) -> Column:
-        """The n-gram of the last `length` tokens."""
-        dropped = self.bits * (self.order - length)
-        return F.shiftleft(F.shiftright(key, dropped), dropped)
-
-    def context(self, key: Column) -> Column:
-        """The n-gram without its last token."""
-        return F.shiftleft(key, self.bits).bitwiseAND(2 ** (self.bits * self.order) - 1)
-
-    def tokens(self, words: Words) -> np.ndarray:
-        """The token of each word."""
-        names = words.names()
-        tokens = self.vocabulary.get_indexer(names.view(np.int64)) + FIRST_WORD
-        rare = np.flatnonzero(tokens < FIRST_WORD)
-        starts, ends, kinds = words.starts[rare], words.ends[rare], _byte_kinds()
-        outline = np.minimum(kinds[words.data[starts]], _PLAIN_KINDS) * _KINDS
-        outline += kinds[words.data[ends - 1]]
-        length = np.minimum((ends - starts) // 6, _LENGTH_CLASSES - 1)
-        tokens[rare] = _FIRST_SHAPE + outline * _LENGTH_CLASSES + length
-
-        run_start = np.arange(len(words) + 1)
-        run_start[1:-1] *= names[1:] != names[:-1]
-        run_start[words.bounds] = words.bounds
-        repeats = np.arange(len(words)) - np.maximum.accumulate(run_start[:-1])
-        return np.where(repeats, _END + np.minimum(repeats, _REPEAT_TOKENS), tokens)
-
-    def keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams of all texts in turn, and how many each text has.
-
-        A text has the n-gram of only begin marks, which predicts nothing, then one for each word
-        and one for its end.
-        """
-        words = Words(texts, SPACED)
-        origins = boundaries(words.counts + self.order + 1)
-        stream = np.full(origins[-1], _BEGIN)
-        stream[ranges(origins[:-1] + self.order, words.counts)] = self.tokens(words)
-        stream[origins[1:] - 1] = _END
-        keys = stream
-        for field in range(1, self.order):
-            keys = keys[:-1] | stream[field:] << (self.bits * field)
-        return keys[ranges(origins[:-1], words.counts + 2)], words.counts + 2
-
-    def last_tokens(self, keys: np.ndarray, length: int = 1) -> np.ndarray:
-        """The fields of the last `length` tokens of each key, as one number."""
-        return keys >> (self.bits * (self.order - length))
-
-
-def frequent_words(texts: DataFrame, limit: int) -> pd.Index:
-    """The hashes of the `limit` most frequent words that occur at least twice in the `text`s.
-
-    Words seen once are left to their shapes, from which a model learns how often words are new.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch["text"], _COUNTING_BYTES):
-                yield _counted(Words(batch["text"][part], SPACED).names().view(np.int64))
+def is_mark(word_tokens: np.ndarray) -> np.ndarray:
+    """Which tokens stand for a repetition or an end, and so have no spelling."""
+    return (word_tokens >= MARKS.start) & (word_tokens < MARKS.stop)
 
-    ranked = _summed(texts.select("text").mapInArrow(count, "key long, count long"))
-    top = ranked.where("count > 1").orderBy(F.desc("count"), "key").limit(limit)
-    return pd.Index(top.select("key").toArrow()["key"].to_numpy())
 
+def ngrams(word_tokens: np.ndarray, counts: np.ndarray, order: int) -> list[np.ndarray]:
+    """The n-grams of texts of `counts` words in turn, as one array for each field.
 
-def ngram_counts(texts: DataFrame, coder: NgramCoder) -> DataFrame:
-    """How often (`count`) each n-gram (`key`) of the highest order predicts a token."""
+    A text has the n-gram of only begin marks, which predicts nothing, then one for each word and
+    one for its end.
+    """
+    origins = boundaries(counts + order + 1)
+    stream = np.full(origins[-1], _BEGIN)
+    stream[ranges(origins[:-1] + order, counts)] = word_tokens
+    stream[origins[1:] - 1] = _END
+    last = ranges(origins[:-1] + order - 1, counts + 2)
+    return [stream[last - back] for back in range(order)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch["text"], _COUNTING_BYTES):
-                keys, _ = coder.keys(batch["text"][part])
-                yield _counted(keys[coder.last_tokens(keys) != _BEGIN])
 
-    return _summed(texts.select("text").mapInArrow(count, "key long, count long"))
+def suffix_keys(grams: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """63-bit hashes of the last token of each n-gram, of the last two, and so on up to all.
 
+    The empty n-gram has key 0.
+    """
+    names = [scramble(grams[0].view(np.uint64))]
+    for earlier in grams[1:]:
+        names.append(np.where(earlier, combine(names[-1], earlier), names[-1]))
+    return [(name >> 1).view(np.int64) for name in names]
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
 
+def ngram_counts(texts: DataFrame, order: int, turn: Pass) -> DataFrame:
+    """How often (`count`) each n-gram of the highest order predicts a token of this `turn`."""
+    names = fields(order)
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("key").agg(F.sum("count").alias("count"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(batch["text"], COUNTING_BYTES):
+                words = Words(batch["text"][part], SPACED)
+                grams = ngrams(tokens(words), words.counts, order)
+                found = pa.table(grams, names).filter((grams[0] != _BEGIN) & turn.takes(grams[0]))
+                counted = found.group_by(names, use_threads=False).aggregate([([], "count_all")])
+                # Sorted rows compress better in the shuffle.
+                yield from counted.sort_by([(name, "ascending") for name in names]).to_batches()
+
+    schema = ", ".join(f"{name} long" for name in [*names, "count_all"])
+    counts = texts.select("text").mapInArrow(count, schema)
+    return counts.groupBy(names).agg(F.sum("count_all").alias("count")).sortWithinPartitions(names)

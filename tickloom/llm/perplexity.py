@@ -1,8 +1,8 @@
 """Scoring documents against an n-gram model that is too large to broadcast.
 
-It is a hash join. The model and the documents' n-grams are sharded by their last two tokens, each
-shard adds up the weights per document, and a second shuffle adds up the shards. A row per n-gram
-would shuffle several times the corpus, so n-grams travel in compressed parcels: one for each
+It is a hash join. What a task cannot answer from its `Lookup` is sharded by key, like the model;
+each shard adds up the weights per document, and a second shuffle adds up the shards. A row per
+n-gram would shuffle several times the corpus, so n-grams travel in compressed parcels: one for each
 *block* of documents and shard. A shard that is asked more than others is split into several
 *lanes*.
 """
@@ -16,14 +16,18 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.kneser_ney import WEIGHT_UNIT, LanguageModel
-from tickloom.llm.ngrams import NgramCoder
+from tickloom.llm.kneser_ney import LanguageModel
+from tickloom.llm.lookup import Lookup, split_model
+from tickloom.llm.ngrams import WEIGHT_UNIT, ngrams, suffix_keys, tokens
 from tickloom.llm.parcels import pack, unpack
-from tickloom.llm.tables import identified, shuffle_partitions
-from tickloom.llm.words import boundaries, portions, run_starts, scramble
+from tickloom.llm.passes import Pass, in_passes
+from tickloom.llm.spelling import Spelling
+from tickloom.llm.tables import identified, shuffle_partitions, stored
+from tickloom.llm.words import SPACED, Words, boundaries, portions, run_starts
 
 _PARCELS = "shard int, block long, parcel binary"
 # The block of the model's own parcels, which sorts before all others.
@@ -37,34 +41,45 @@ _MODEL_BATCHES_PER_BLOCK = 64
 _LOAD_SAMPLE = 0.02
 
 
-def log_perplexities(docs: DataFrame, model: LanguageModel, *carried: str) -> DataFrame:
+def log_perplexities(
+    docs: DataFrame, model: LanguageModel, *carried: str, passes: int = 1, held_entries: int = 2**20
+) -> DataFrame:
     """For each row: its identity, the `carried` columns, `n_words` and `log_perplexity`.
 
     That is minus the mean log-probability of its words and its end; a null text has only the end.
+    Rows are scored in so many `passes`, and each task holds up to `held_entries` of the model.
+    Neither has an effect on the result.
     """
-    coder, token_weights = model.coder, model.token_weights
+    lookup, rest, entries = split_model(model.weights, held_entries)
     tasks = shuffle_partitions(docs.sparkSession)
-    shards = max(math.ceil(model.weights.count() / _SHARD_ENTRIES), min(tasks, _PREFERRED_SHARDS))
+    shards = max(math.ceil(entries / _SHARD_ENTRIES), min(tasks, _PREFERRED_SHARDS))
+    shared = docs.sparkSession.sparkContext.broadcast(lookup)
+    ask = partial(_ask, model.order, model.spelling, shared, shards)
     rows = identified(docs, *carried, "text")
 
     def questions(part: DataFrame) -> DataFrame:
         # Sorted, a partition gives the same blocks again if its task has to be repeated.
         numbered = part.sortWithinPartitions(*rows.columns[:-1])
         numbered = numbered.withColumn("block", F.monotonically_increasing_id())
-        return numbered.mapInArrow(partial(_ask, coder, token_weights, shards), _PARCELS)
+        return numbered.mapInArrow(ask, _PARCELS)
 
     first_lane, lanes = _lanes(questions(rows.sample(_LOAD_SAMPLE, seed=0)), shards, tasks)
-    asked = questions(rows).withColumn("lane", first_lane + F.pmod(F.hash("block"), lanes))
-    known = model.weights.mapInArrow(partial(_deal_model, coder, shards), _PARCELS)
+    known = rest.mapInArrow(partial(_deal_model, shards), _PARCELS)
     known = known.withColumn("lane", F.explode(F.sequence(first_lane, first_lane + lanes - 1)))
-    answers = (
-        asked.unionByName(known)
-        .repartitionById(max(tasks, shards), "lane")
-        .sortWithinPartitions("lane", "shard", "block")
-        .mapInArrow(partial(_answer, coder), "block long, is_roster boolean, parcel binary")
-    )
     schema = rows.drop("text").schema.add("n_words", "long").add("weight", "long")
-    totals = answers.groupBy("block").applyInArrow(_add_up, schema)
+
+    def weighed(turn: Pass) -> DataFrame:
+        answers = (
+            questions(rows.where(turn.takes(F.xxhash64("doc_id"))))
+            .withColumn("lane", first_lane + F.pmod(F.hash("block"), lanes))
+            .unionByName(known)
+            .repartitionById(max(tasks, shards), "lane")
+            .sortWithinPartitions("lane", "shard", "block")
+            .mapInArrow(_answer, "block long, is_roster boolean, parcel binary")
+        )
+        return answers.groupBy("block").applyInArrow(_add_up, schema)
+
+    totals = in_passes(weighed, passes, stored)
     mean = F.col("weight") * WEIGHT_UNIT / (F.col("n_words") + 1) + model.floor
     return totals.withColumn("log_perplexity", -mean).drop("weight")
 
@@ -81,17 +96,14 @@ def _lanes(sampled: DataFrame, shards: int, tasks: int) -> tuple[Column, Column]
     return first, F.when(shard == _ROSTER, tasks).otherwise(table[shard + 1] - table[shard])
 
 
-def _parcels(
-    coder: NgramCoder, shards: int, block: int, keys: np.ndarray, values: np.ndarray
-) -> pa.RecordBatch:
+def _parcels(shards: int, block: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """N-grams with a value each, as one parcel per shard."""
     order = np.argsort(keys)
-    shard = scramble(coder.last_tokens(keys[order], 2).view(np.uint64)) % np.uint64(shards)
-    shard = shard.astype(np.min_scalar_type(shards))
+    shard = (keys[order] % shards).astype(np.min_scalar_type(shards))
     by_shard = np.argsort(shard, kind="stable")
     shard, order = shard[by_shard], order[by_shard]
     starts = run_starts(shard)
-    packed = [pack(keys[part], values[part], coder.bits) for part in np.split(order, starts[1:])]
+    packed = [pack(keys[part], values[part]) for part in np.split(order, starts[1:])]
     return _parcel_rows(shard[starts].tolist(), block, packed)
 
 
@@ -100,37 +112,52 @@ def _parcel_rows(shards: list[int], block: int, parcels: list[bytes]) -> pa.Reco
     return pa.record_batch(numbers | {"parcel": pa.array(parcels, pa.binary())})
 
 
-def _deal_model(
-    coder: NgramCoder, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _deal_model(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while gathered := list(itertools.islice(batches, _MODEL_BATCHES_PER_BLOCK)):
         entries = pa.Table.from_batches(gathered)
-        weights = entries["weight"].to_numpy().astype(np.int64)
-        yield _parcels(coder, shards, _MODEL, entries["key"].to_numpy(), weights)
+        yield _parcels(shards, _MODEL, entries["key"].to_numpy(), entries["weight"].to_numpy())
+
+
+def _read(order: int, spelling: Spelling, lookup: Lookup, texts: pa.Array, part: slice) -> tuple:
+    """Per text of `part`, its words and its weight so far; and the keys to ask, with their text."""
+    words = Words(texts[part], SPACED)
+    word_tokens, sizes = tokens(words), words.counts + 2
+    totals = words.totals(spelling.weights(words, word_tokens)) + spelling.mark
+    owners, asked = np.repeat(np.arange(part.start, part.stop), sizes), []
+    for keys in suffix_keys(ngrams(word_tokens, words.counts, order)):
+        weights, elsewhere = lookup.answer(keys)
+        totals += np.add.reduceat(weights, boundaries(sizes)[:-1])
+        asked.append((keys[elsewhere], owners[elsewhere]))
+    return words.counts, totals, *map(np.concatenate, zip(*asked))
 
 
 def _ask(
-    coder: NgramCoder, token_weights: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]
+    order: int,
+    spelling: Spelling,
+    lookup: Broadcast,
+    shards: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Per block: its n-grams, each with its document's number, and a roster of the documents."""
+    """Per block: its open n-grams, each with its document's number, and a roster of documents."""
     for batch in batches:
         for part in portions(batch["text"], _BLOCK_BYTES, max_rows=len(batch)):
             docs, block = batch[part], batch["block"][part.start].as_py()
-            coded = (coder.keys(docs["text"][few]) for few in portions(docs["text"]))
-            keys, sizes = map(np.concatenate, zip(*coded))
-            yield _parcels(coder, shards, block, keys, np.repeat(np.arange(len(docs)), sizes))
+            read = partial(_read, order, spelling, lookup.value, docs["text"])
+            pieces = map(read, portions(docs["text"]))
+            n_words, weights, keys, owners = map(np.concatenate, zip(*pieces))
+            if len(keys):
+                yield _parcels(shards, block, keys, owners)
 
-            alone = np.add.reduceat(token_weights[coder.last_tokens(keys)], boundaries(sizes)[:-1])
             roster = docs.drop_columns(["text", "block"])
-            roster = roster.append_column("n_words", pa.array(sizes - 2))
-            roster = roster.append_column("weight", pa.array(alone))
+            roster = roster.append_column("n_words", pa.array(n_words))
+            roster = roster.append_column("weight", pa.array(weights))
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, roster.schema) as writer:
                 writer.write_batch(roster)
             yield _parcel_rows([_ROSTER], block, [sink.getvalue().to_pybytes()])
 
 
-def _answer(coder: NgramCoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per parcel of n-grams, the sum of their weights for each document. Rosters pass through."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for (_, shard), parcels in itertools.groupby(rows, itemgetter("lane", "shard")):
@@ -138,11 +165,11 @@ def _answer(coder: NgramCoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for row in parcels:
             parcel = row["parcel"]
             if row["block"] == _MODEL:
-                entries.append(unpack(parcel, coder.bits))
+                entries.append(unpack(parcel))
                 continue
             if shard != _ROSTER:
-                table = table or _ShardTable(coder, entries)
-                parcel = table.sums(*unpack(parcel, coder.bits))
+                table = table or _ShardTable(entries)
+                parcel = table.sums(*unpack(parcel))
             answer = {"block": [row["block"]], "is_roster": [shard == _ROSTER], "parcel": [parcel]}
             yield pa.record_batch(answer)
 
@@ -150,15 +177,14 @@ def _answer(coder: NgramCoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 class _ShardTable:
     """The weights of one shard, hashed by key."""
 
-    def __init__(self, coder: NgramCoder, entries: list[tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, entries: list[tuple[np.ndarray, np.ndarray]]):
         # A miss has position -1, where a last entry of weight 0 awaits it.
         keys, self._weights = map(np.concatenate, zip(*entries, ([-1], [0])))
-        self._keys, self._coder = pd.Index(keys), coder
+        self._keys = pd.Index(keys)
 
     def sums(self, keys: np.ndarray, documents: np.ndarray) -> bytes:
-        """A parcel with, per document, the weights of the n-grams and of their suffixes."""
-        masks = [-1 << self._coder.bits * dropped for dropped in range(self._coder.order - 1)]
-        weights = sum(self._weights[self._keys.get_indexer(keys & mask)] for mask in masks)
+        """A parcel with, per document, the sum of the weights of its n-grams."""
+        weights = self._weights[self._keys.get_indexer(keys)]
         totals = np.bincount(documents, weights).astype(np.int64)
         scored = np.flatnonzero(np.bincount(documents))
         return pack(scored, totals[scored])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import kneser_ney
 from tickloom.llm.copy_groups import copy_groups
+from tickloom.llm.passes import passes_for
 from tickloom.llm.perplexity import log_perplexities
 from tickloom.llm.tables import attach, identity, stored
 from tickloom.scratch import broadcast_if_small
@@ -45,11 +46,11 @@ def judge_quality(
     marked = docs.select("doc_id", "text", "lang")
     marked = marked.join(broadcast_if_small(trusted), "doc_id", "left")
     marked = marked.withColumn("trains", F.col("trusted").isNotNull() & ~held_out)
-    model = kneser_ney.train(marked.where("trains"), order)
-    node = F.xxhash64("lang", "text")
+    node, passes = F.xxhash64("lang", "text"), passes_for(docs)
     groups = copy_groups(docs.select(node.alias("node"), "text"))
-    scores = log_perplexities(marked.withColumn("node", node), model, "lang", "trains", "node")
-    scores = stored(scores).distinct()
+    model = kneser_ney.train(marked.where("trains"), order, passes)
+    marked = marked.withColumn("node", node)
+    scores = log_perplexities(marked, model, "lang", "trains", "node", passes=passes).distinct()
 
     # An exact percentile keeps a count for each distinct value, which the rounding bounds.
     score, n_words = F.col("log_perplexity"), F.col("n_words")
