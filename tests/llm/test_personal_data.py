@@ -60,7 +60,7 @@ def test_checksums_confirm_and_context_decides(spark):
         "DE89370400440532013000": "[IBAN]",
         "4111-1111-1111-1111.": "[CARD].",
         "Amex 378282246310005": "Amex [SHORT_CARD]",
-        "call (202) 555-0143 or 202.555.0144": "call [LOCAL_PHONE] or 202.555.0144",
+        "call (202) 555-0143 or 202.555.0144": "call [LOCAL_PHONE] or [LOCAL_PHONE]",
         "202-555-0143 (mobile)": "[LOCAL_PHONE] (mobile)",
         "SSN: 123-45-6789": "SSN: [SSN]",
         "😀 10.0.0.1@mail.example.com!": "😀 [IP]!",
@@ -77,6 +77,17 @@ def test_checksums_confirm_and_context_decides(spark):
     assert masked(spark, [*changed, *unchanged]) == [*changed.values(), *unchanged]
 
 
+def test_context_reaches_past_neighbouring_matches_and_no_further_than_its_window(spark):
+    expected = {
+        "SSN: 123-45-6789, 234-56-7890": "SSN: [SSN], [SSN]",
+        "😀 123-45-6789, 234-56-7890 (SSN)": "😀 [SSN], [SSN] (SSN)",
+        "Amex 378282246310005, 371449635398431": "Amex [SHORT_CARD], [SHORT_CARD]",
+        f"SSN 123-45-6789{'😀' * 25}234-56-7890": f"SSN [SSN]{'😀' * 25}[SSN]",
+        f"SSN 123-45-6789{'😀' * 26}234-56-7890": f"SSN [SSN]{'😀' * 26}234-56-7890",
+    }
+    assert masked(spark, expected) == list(expected.values())
+
+
 def test_long_runs_and_many_matches_take_no_deep_stack_or_quadratic_time(spark):
     runs = ["7" * 500_000, "1 " * 250_000, "+1" + " " * 500_000, "a" * 500_000 + "@"]
     many = ["é me@example.com " * 30_000, "a@" + "b." * 100_000 + "c"]

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import let, mask_spans, or_empty, running_sum
+from tickloom.llm.columns import excerpts, let, mask_spans, or_empty, running_sum
 
 _SCORED_SPANS = "array<struct<start:int,end:int,kind:string,score:double>>"
 _CHARS_BEFORE, _CHARS_AFTER = 40, 20
@@ -149,19 +149,28 @@ def _mentions(surroundings: Column, words: Sequence[str]) -> Column:
 def _scored_spans(text: Column, recognizer: Recognizer) -> Column:
     """All matches of one kind; those that are not confirmed have a null score."""
 
-    def placed(matches: Column, gaps: Column) -> Column:
-        # The text alternates between gaps and matches, so their lengths add up to the offsets.
-        def span(end: Column, at: Column) -> Column:
-            before = F.right(gaps[at], F.lit(_CHARS_BEFORE))
-            nearby = F.concat_ws(" ", before, F.left(gaps[at + 1], F.lit(_CHARS_AFTER)))
+    def scored(matches: Column, ends: Column) -> Column:
+        def sides(end: Column, at: Column) -> Column:
+            start = end - F.length(matches[at])
+            before = F.greatest(start - _CHARS_BEFORE, F.lit(0)).alias("start"), start.alias("end")
+            after = end.alias("start"), (end + _CHARS_AFTER).alias("end")
+            return F.array(F.struct(*before), F.struct(*after))
+
+        def span(context: Column, end: Column, at: Column) -> Column:
+            nearby = F.concat_ws(" ", context[2 * at], context[2 * at + 1])
             bonus = _CUE_BONUS * _mentions(nearby, recognizer.cues)
             score = recognizer.score + bonus - _DOUBT_PENALTY * _mentions(nearby, _DOUBTS)
             confirmed = F.when(recognizer.confirms(matches[at]), F.least(score, F.lit(1.0)))
             start = end - F.length(matches[at])
             return F.struct(start, end, F.lit(recognizer.kind), F.round(confirmed, 6))
 
+        around = excerpts(text, F.flatten(F.transform(ends, sides)))
+        return let(around, lambda cut: F.transform(ends, lambda end, at: span(cut, end, at)))
+
+    def placed(matches: Column, gaps: Column) -> Column:
+        # The text alternates between gaps and matches, so their lengths add up to the offsets.
         steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
-        return F.transform(running_sum(steps), span).cast(_SCORED_SPANS)
+        return let(running_sum(steps), lambda ends: scored(matches, ends)).cast(_SCORED_SPANS)
 
     def if_any(matches: Column) -> Column:
         spans = let(F.split(text, recognizer.pattern), lambda gaps: placed(matches, gaps))
