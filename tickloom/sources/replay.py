@@ -24,12 +24,15 @@ class Recording:
     """Rows to be played in the order of their `time` column; those without a time come first.
 
     They are delivered `delay` microseconds after that time, or after the one in `delivered`.
+    Without the latter, a recording can be `marked`: each instalment then ends with a clock mark, so
+    a job need not remember its other streams for as long as this one is quiet.
     """
 
     rows: DataFrame
     time: str = "recv_ts"
     delivered: str | None = None
     delay: int = 0
+    marked: bool = False
 
     def due(self) -> Column:
         """When each row is delivered, in epoch microseconds."""
@@ -65,6 +68,11 @@ def replay(
     def write_instalments(recording: Recording, path: str) -> None:
         passed = F.size(F.filter(cuts, lambda cut: cut < recording.due()))
         played = spread(recording.rows).withColumn("instalment", passed)
+        if recording.marked:
+            ends = spark.range(1, numPartitions=1).select(F.posexplode(cuts))
+            reached = F.timestamp_micros(F.col("col") - recording.delay).alias(recording.time)
+            marks = ends.select(F.col("pos").alias("instalment"), reached)
+            played = played.unionByName(marks, allowMissingColumns=True)
         if run_out is not None:
             end = F.timestamp_micros(F.lit((last // MINUTE + 1) * MINUTE + run_out))
             mark = clock_mark(spark, end, recording.time)

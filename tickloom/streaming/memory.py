@@ -7,10 +7,12 @@ checkpoints, restores and expires the state.
 """
 
 import json
+import tempfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 SHARDS = "spark.tickloom.memoryShards"
 
+_PARCELS_AT_ONCE = 32
+
 
 class Mark(NamedTuple):
     """How far a source has come: its highest `seq`, and its latest time in epoch microseconds."""
@@ -97,13 +101,15 @@ def _marks(plain: Mapping[str, Sequence[int]]) -> dict[str, Mark]:
 
 def _to_bytes(rows: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as writer:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_table(rows)
     return sink.getvalue().to_pybytes()
 
 
 def _from_bytes(rows: bytes) -> pa.Table:
-    return pa.ipc.open_stream(pa.py_buffer(rows)).read_all()
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(pa.py_buffer(rows), options=options).read_all()
 
 
 def _thinned(rows: pa.Table, memory: Memory, in_order: bool) -> pa.Table:
@@ -163,6 +169,13 @@ def _past_the_marks(rows: pa.Table, marks: Mapping[str, Mark]) -> pa.Table:
     return rows
 
 
+def _within_span(rows: pa.Table, memory: Memory, marks: Mapping[str, Mark]) -> pa.Table:
+    if memory.span is None:
+        return rows
+    horizon = min(mark.time for mark in marks.values()) - memory.span
+    return rows.filter(pc.greater_equal(rows["time"], horizon))
+
+
 def _recall(
     memory: Memory,
     shards: int,
@@ -179,15 +192,19 @@ def _recall(
             raise ValueError(f"set {SHARDS} to {stored_shards} to resume from this checkpoint")
         before = _marks(json.loads(marks))
 
-    kept = [_from_bytes(remembered)] if remembered else []
-    for chunk in parcels:
-        seen += [each for text in chunk["seen"].dropna() for each in json.loads(text)]
-        if new := [_past_the_marks(_from_bytes(rows), before) for rows in chunk["rows"].dropna()]:
+    # Only the last parcel settles which rows can be forgotten, so until then they wait on disk.
+    with tempfile.TemporaryFile() as waiting:
+        sizes = []
+        for chunk in parcels:
+            seen += [each for text in chunk["seen"].dropna() for each in json.loads(text)]
+            sizes += [waiting.write(rows) for rows in chunk["rows"].dropna()]
+        waiting.seek(0)
+        progress = _advanced(before, seen)
+        recent = partial(_within_span, memory=memory, marks=progress.after)
+        arrived = (recent(_from_bytes(waiting.read(size))) for size in sizes)
+        kept = [recent(_from_bytes(remembered))] if remembered else []
+        while new := [_past_the_marks(rows, before) for rows in islice(arrived, _PARCELS_AT_ONCE)]:
             kept = [_thinned(pa.concat_tables(kept + new), memory, in_order=True)]
-    progress = _advanced(before, seen)
-    if kept and memory.span is not None:
-        horizon = min(mark.time for mark in progress.after.values()) - memory.span
-        kept = [kept[0].filter(pc.greater_equal(kept[0]["time"], horizon))]
     state.update((shards, json.dumps(progress.after), _to_bytes(kept[0]) if kept else None))
     told = json.dumps(progress) if key[0] == 0 else None
     yield pd.DataFrame({"rows": [remembered], "progress": [told]})
