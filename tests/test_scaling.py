@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import accepted_of, frame, tick
 from tests.compare import assert_same_rows
+from tickloom.analytics.liquidity import best_bid_offer
 from tickloom.operators.scan import SLICE, sliced
 from tickloom.plans import dealing, inputs, intake, publishing, quality, series
 from tickloom.scratch import broadcast_if_small, scratch_root, temporary_folder
@@ -108,6 +109,17 @@ def test_a_burst_within_one_instant_is_split_and_judged_the_same(spark, guarded)
     assert sliced(frame(guarded, ticks).repartition(2).where("seq < 0")).isEmpty()
 
 
+def test_ten_times_the_quotes_make_ten_times_the_tasks_for_the_best_prices(large):
+    def tasks(ids):
+        arrival = "id AS seq", "string(id % 9) AS feed", "timestamp_millis(id) AS recv_ts"
+        quote = "string(id % 3) AS instrument", "string(id % 2) AS tenor", "id AS bid", "id AS ask"
+        return best_bid_offer(ids.selectExpr(*arrival, *quote)).rdd.getNumPartitions()
+
+    size = 1_000_000 * large.sparkContext.defaultParallelism
+    assert tasks(large.range(10 * size)) == pytest.approx(10 * tasks(large.range(size)), rel=0.05)
+    assert tasks(large.createDataFrame(large.sparkContext.emptyRDD(), "id long")) == 8
+
+
 def test_a_join_side_is_broadcast_only_if_it_is_small(large, plan_of):
     for max_bytes, is_broadcast in ((10_000, True), (100, False)):
         side = broadcast_if_small(large.range(100), max_bytes)

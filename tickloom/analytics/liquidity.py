@@ -10,6 +10,7 @@ from tickloom.analytics.medians import with_median_mid
 from tickloom.functions.clock import HOUR, MINUTE, SECOND, floor_to
 from tickloom.functions.prices import is_tradable, tradable_spread
 from tickloom.market import PRICE, SERIES
+from tickloom.session import tasks_for
 
 SPREAD_SUMMARIES = (
     "instrument string, tenor string, hour_ts timestamp, ticks bigint, "
@@ -21,6 +22,8 @@ _PRICE_STEP = Decimal("0.00000001")
 _SKETCH_SIZE = 400
 # The seconds of one stretch fit the bits of a bigint.
 _STRETCH_SECONDS = 60
+# Stored quotes grow many times over once they are unpacked and repeated for each live second.
+_BOOK_TASK_BYTES = 4 * 2**20
 
 
 def spread_bars(accepted: DataFrame) -> DataFrame:
@@ -73,7 +76,8 @@ def best_bid_offer(quotes: DataFrame, live_seconds: int = 10) -> DataFrame:
 
     A feed's tradable quote is live for `live_seconds` whole seconds, or until it sends the next.
     Time is cut into stretches of a minute, and a quote is sent to each stretch in which it is live.
-    There, the bits of `active` mark the seconds in which any quote arrived.
+    There, the bits of `active` mark the seconds in which any quote arrived. The stretches are dealt
+    over more tasks the more quotes there are, so that what one task sorts does not grow.
     """
     second = F.col("second")
     latest = (
@@ -91,6 +95,7 @@ def best_bid_offer(quotes: DataFrame, live_seconds: int = 10) -> DataFrame:
     first, last = F.greatest(second, start), F.col("last_live")
     live = (
         latest.withColumn("stretch", F.explode(stretches))
+        .repartition(tasks_for(quotes, _BOOK_TASK_BYTES), *SERIES, start)
         .withColumn("active", active)
         .withColumn("last_live", F.least(expiry, replaced - 1, start + (_STRETCH_SECONDS - 1)))
         .withColumn("at", F.explode(F.when(first <= last, F.sequence(first, last))))

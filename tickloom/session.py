@@ -1,5 +1,6 @@
 """Starting a Spark session, and keeping its cores busy."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,6 +28,8 @@ _SETTINGS = {
 
 # Spark does not cut files into pieces smaller than this, by default.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_UNKNOWN_BYTES = 2**50
+_MOST_TASKS_PER_CORE = 1_000
 
 
 def get_session(name: str = "tickloom", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,6 +54,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def tasks_for(rows: DataFrame, task_bytes: int) -> int:
+    """How many tasks get about `task_bytes` of `rows` each; the session's own number if unknown."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    if size >= _UNKNOWN_BYTES:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(cores, math.ceil(size / task_bytes)), cores * _MOST_TASKS_PER_CORE)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out over all cores if it is too small for Spark to split it that far.
 
