@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from tests.builders import frame, records
 from tests.llm import corpus
 from tests.llm.corpus import documents, in_row_order, prose
-from tickloom.llm import kneser_ney
-from tickloom.llm.ngrams import WEIGHT_UNIT, tokens
+from tickloom.folders import Folder
+from tickloom.llm import kneser_ney, tables
+from tickloom.llm.ngrams import WEIGHT_UNIT, fields, ngram_key, suffix_keys, tokens
 from tickloom.llm.parcels import pack, unpack
 from tickloom.llm.perplexity import log_perplexities
 from tickloom.llm.quality import judge_quality
@@ -94,6 +95,30 @@ def test_sharded_scores_equal_the_recursion(spark, order, passes):
             assert score["log_perplexity"] == pytest.approx(-sum(logs) / len(logs), abs=4e-3)
 
 
+def test_training_and_scoring_agree_on_the_key_of_an_ngram(spark):
+    grams = np.random.default_rng(1).integers(-(2**63), 2**63, (3, 50))
+    rows = frame(spark, grams.T.tolist(), "a long, b long, c long")
+    keys = rows.select(*(ngram_key(gram) for gram in ("a", "ab", "abc"))).collect()
+    assert np.array_equal(np.array(keys).T, suffix_keys(grams))
+
+
+def test_training_stores_the_longest_ngrams_of_one_pass_at_a_time(spark, monkeypatch):
+    stored, sizes, on_disk = tables.stored, {}, []
+
+    def watched(rows, path):
+        rows = stored(rows, path)
+        if set(fields(3)) <= set(rows.columns):
+            sizes[path] = rows.count()
+            on_disk.append(sum(n for at, n in sizes.items() if Folder(spark, at).exists()))
+        return rows
+
+    # Made-up words, so that each of the 3,000 trigrams occurs once.
+    text = " ".join(f"w{number}" for number in range(2_999))
+    monkeypatch.setattr(tables, "stored", watched)
+    kneser_ney.train(documents(spark, corpus.rows_for([text])), order=3, passes=2)
+    assert sum(sizes.values()) == 3_000 and max(on_disk) < 0.6 * 3_000
+
+
 def scores_of(spark, trusted, texts):
     model = kneser_ney.train(documents(spark, corpus.rows_for(trusted)))
     scores = log_perplexities(documents(spark, corpus.rows_for(texts)), model, "row")

@@ -7,18 +7,22 @@ h))). The model is that one weight per n-gram, so scoring is a join in which mis
 Below the single tokens lies the probability of a word as a new one, by its shape and spelling.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.ngrams import WEIGHT_UNIT, fields, ngram_counts, suffix_keys
+from tickloom.llm.ngrams import BEGIN, END, WEIGHT_UNIT, fields, ngram_counts, ngram_key
 from tickloom.llm.passes import Pass, in_passes
 from tickloom.llm.spelling import Spelling, distinct_words, learn_spelling
-from tickloom.llm.tables import stored, workspace
+from tickloom.llm.tables import Store, stored, workspace
+
+# Tables of n-grams, or of their contexts, by the length of the n-gram.
+_Levels = Mapping[int, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -39,39 +43,48 @@ def train(trusted: DataFrame, order: int = 3, passes: int = 1) -> LanguageModel:
     """A model of every `text` of `trusted`; of no text at all, one in which all bytes are alike.
 
     Every word has its own counts, however many words there are. As is usual, an n-gram of the
-    highest order that occurs once leaves all of its mass to the shorter ones. Large shuffles run in
-    so many `passes`, which has no effect on the result.
+    highest order that occurs once leaves all of its mass to the shorter ones.
+
+    The work runs in so many `passes`, which has no effect on the result. An n-gram belongs to the
+    pass of its latest context token, and so do its context and its suffixes down to two tokens.
     """
     if order < 2:
         raise ValueError("the order must be at least 2")
-    spark = trusted.sparkSession
-    with workspace(spark, "language-model") as store:
+    spark, turns = trusted.sparkSession, [Pass(number, passes) for number in range(passes)]
+    with workspace(spark, "language-model") as store, ExitStack() as all_scopes:
         vocabulary = store(distinct_words(trusted))
         spelling = learn_spelling(vocabulary)
 
-        # Most n-grams of the highest order occur once, and are not needed beyond this block.
-        with workspace(spark, "ngram-counts") as store_counts:
-            counts = in_passes(partial(ngram_counts, trusted, order), passes, store_counts)
-            level = _discounted(counts, drop_singles=True)
-            contexts = {order: in_passes(partial(_contexts, level, order), passes, store)}
-            levels = {order: store(level.where("kept > 0"))}
-            for length in range(order - 1, 0, -1):
-                turns = passes if length > 1 else 1
-                counts = in_passes(partial(_continuations, counts, length), turns, store)
-                level = levels[length] = _discounted(counts, drop_singles=False)
-                contexts[length] = in_passes(partial(_contexts, level, length), turns, store)
-
-        floor = sum(row[0] for row in contexts[1].select(F.log("backoff")).collect())
-        below = store(_over_spelling(levels[1].crossJoin(contexts[1]), vocabulary, spelling))
-        terms = [_terms(below, fields(1), order, F.col("weight"), "count")]
-        for length in range(2, order + 1):
-            interpolated = partial(_interpolated, levels[length], contexts[length], below, length)
-            below, gram = in_passes(interpolated, passes, store), fields(length)
-            terms += [
-                _terms(below, gram, order, F.col("weight"), "count"),
-                _terms(contexts[length], gram[1:], order, _units(F.log("backoff")), "total"),
-            ]
-        weights = in_passes(partial(_summed, reduce(DataFrame.union, terms)), passes, stored)
+        scopes = {turn: all_scopes.enter_context(ExitStack()) for turn in turns}
+        stores = {turn: scopes[turn].enter_context(workspace(spark, "ngrams")) for turn in turns}
+        levels, seen = {}, Counter()
+        for turn in turns:
+            levels[turn], frequencies = _counted(trusted, order, turn, stores[turn])
+            seen += frequencies
+
+        sums = (F.sum(name).alias(name) for name in ("count", "occurrences"))
+        singles = store(_union(each[1] for each in levels.values()).groupBy(fields(1)).agg(*sums))
+        seen += _frequencies(singles, 1)
+        singles = _discounted(singles, seen, 1)
+        for turn in turns:
+            longer = {n: _discounted(levels[turn][n], seen, n) for n in range(2, order + 1)}
+            levels[turn] = {1: singles} | longer
+
+        shorter = singles if order == 2 else _union(each[order - 1] for each in levels.values())
+        totals, contexts = _context_totals(shorter, singles, order), {}
+        for turn, own in levels.items():
+            found = {length: _contexts(own[length], length) for length in range(2, order)}
+            found[order] = _longest_contexts(own[order], totals, order, turn)
+            contexts[turn] = {length: stores[turn](rows) for length, rows in found.items()}
+
+        empty = store(_contexts(singles, 1))
+        floor = sum(row[0] for row in empty.select(F.log("backoff")).collect())
+        below = store(_over_spelling(singles.crossJoin(empty), vocabulary, spelling))
+        terms = [_terms(below, fields(1), F.col("weight"), "count")]
+        for turn in turns:
+            with scopes[turn]:
+                terms.append(store(_weigh(levels[turn], contexts[turn], below, stores[turn])))
+        weights = in_passes(partial(_summed, _union(terms)), passes, stored)
     return LanguageModel(order, weights, spelling, floor)
 
 
@@ -87,30 +100,69 @@ def discounts(seen: list[int]) -> list[float]:
     return [value if 0 < value < n else n / 2 for n, value in enumerate(estimates, 1)]
 
 
-def _discounted(counts: DataFrame, drop_singles: bool) -> DataFrame:
+def _counted(trusted: DataFrame, order: int, turn: Pass, store: Store) -> tuple[_Levels, Counter]:
+    """The n-grams of one pass, and the `_frequencies` of those of two tokens or more.
+
+    Most n-grams of the highest order occur once, and are not needed beyond this function.
+    """
+    with workspace(trusted.sparkSession, "ngram-counts") as store_counts:
+        counts = store_counts(ngram_counts(trusted, order, turn))
+        levels, seen = {order: store(counts.where("count > 1"))}, Counter()
+        counts = counts.withColumn("occurrences", F.col("count"))
+        for length in range(order - 1, 0, -1):
+            seen += _frequencies(counts, length + 1)
+            counts = levels[length] = store(_continuations(counts, length))
+    return levels, seen
+
+
+def _frequencies(counts: DataFrame, length: int) -> Counter:
+    """By their `length` and count, how many n-grams have a count of 1 to 4."""
+    rows = counts.where("count <= 4").groupBy(F.col("count").alias("n")).count().collect()
+    return Counter({(length, count): ngrams for count, ngrams in rows})
+
+
+def _discounted(counts: DataFrame, seen: Counter, length: int) -> DataFrame:
     """`counts` with what is `kept` of each count."""
     count = F.col("count")
-    frequencies = dict(counts.where(count <= 4).groupBy(count.alias("n")).count().collect())
-    once, twice, often = discounts([frequencies.get(n, 0) for n in (1, 2, 3, 4)])
-    once = 1.0 if drop_singles else once
+    once, twice, often = discounts([seen[length, n] for n in (1, 2, 3, 4)])
     discount = F.when(count == 1, once).when(count == 2, twice).otherwise(often)
     return counts.withColumn("kept", count - discount)
 
 
-def _continuations(longer: DataFrame, length: int, turn: Pass) -> DataFrame:
+def _continuations(longer: DataFrame, length: int) -> DataFrame:
     """Below the highest order, an n-gram counts the different tokens that precede it."""
-    gram = fields(length)
-    return longer.where(turn.takes(F.col(gram[0]))).groupBy(gram).count().sortWithinPartitions(gram)
+    gram, occurrences = fields(length), F.sum("occurrences").alias("occurrences")
+    counts = longer.groupBy(gram).agg(F.count("*").alias("count"), occurrences)
+    return counts.sortWithinPartitions(gram)
 
 
-def _contexts(level: DataFrame, length: int, turn: Pass) -> DataFrame:
+def _contexts(level: DataFrame, length: int) -> DataFrame:
     """The `total` count and the `backoff` of each context that keeps any mass for itself."""
     context, total = fields(length)[1:], F.sum("count")
-    level = level.where(turn.takes(F.col(context[0]) if context else F.lit(0)))
     backoff = (1 - F.sum("kept") / total).alias("backoff")
     return level.groupBy(context).agg(total.alias("total"), backoff).where("backoff < 1")
 
 
+def _context_totals(shorter: DataFrame, singles: DataFrame, order: int) -> DataFrame:
+    """The `total` count of each repeated context of the highest order.
+
+    A context is followed by a token as often as it occurs itself, and texts begin as often as they
+    end.
+    """
+    beginning = [F.lit(BEGIN).cast("long")] * (order - 1)
+    texts = singles.where(F.col(*fields(1)) == END).select(*beginning, "occurrences")
+    totals = shorter.select(*fields(order - 1), "occurrences").union(texts)
+    return totals.toDF(*fields(order)[1:], "total").where("total > 1")
+
+
+def _longest_contexts(repeated: DataFrame, totals: DataFrame, order: int, turn: Pass) -> DataFrame:
+    """The `_contexts` of the highest order, in which only `repeated` n-grams keep any mass."""
+    context = fields(order)[1:]
+    kept = repeated.groupBy(context).agg(F.sum("kept").alias("kept"))
+    joined = kept.join(totals.where(turn.takes(F.col(context[0]))), context)
+    return joined.select(*context, "total", (1 - F.col("kept") / F.col("total")).alias("backoff"))
+
+
 def _over_spelling(level: DataFrame, vocabulary: DataFrame, spelling: Spelling) -> DataFrame:
     """The `probability` and `weight` of single tokens. A long word's spelling needs logarithms."""
     gram = fields(1)
@@ -119,13 +171,26 @@ def _over_spelling(level: DataFrame, vocabulary: DataFrame, spelling: Spelling)
     return _weighted(level, gram, inherited)
 
 
+def _weigh(levels: _Levels, contexts: _Levels, below: DataFrame, store: Store) -> DataFrame:
+    """The terms of one pass's n-grams and contexts, given the single tokens `below` them."""
+    terms = []
+    for length in sorted(contexts):
+        below, gram = _interpolated(levels[length], contexts[length], below, length), fields(length)
+        if length < max(contexts):
+            below = store(below)
+        terms += [
+            _terms(below, gram, F.col("weight"), "count"),
+            _terms(contexts[length], gram[1:], _units(F.log("backoff")), "total"),
+        ]
+    return _union(terms)
+
+
 def _interpolated(
-    level: DataFrame, contexts: DataFrame, below: DataFrame, length: int, turn: Pass
+    level: DataFrame, contexts: DataFrame, below: DataFrame, length: int
 ) -> DataFrame:
     """The `probability` and `weight` of the n-grams of one length, given those one shorter."""
-    suffix, context = fields(length - 1), fields(length)[1:]
-    taken = turn.takes(F.col(context[0]))
-    level = level.where(taken).join(contexts.where(taken), context)
+    suffix = fields(length - 1)
+    level = level.join(contexts, fields(length)[1:])
     level = level.join(below.select(*suffix, F.col("probability").alias("lower")), suffix)
     return _weighted(level, fields(length), F.log(F.col("backoff") * F.col("lower")))
 
@@ -136,22 +201,17 @@ def _weighted(level: DataFrame, gram: list[str], log_inherited: Column) -> DataF
     return level.select(*gram, "count", probability.cast("float").alias("probability"), weight)
 
 
-def _terms(rows: DataFrame, gram: list[str], order: int, weight: Column, uses: str) -> DataFrame:
-    padded = [*gram, *[F.lit(0).cast("long")] * (order - len(gram))]
-    return rows.select(*padded, weight, uses).toDF(*fields(order), "weight", "uses")
+def _terms(rows: DataFrame, gram: list[str], weight: Column, uses: str) -> DataFrame:
+    return rows.select(ngram_key(gram), weight, uses).toDF("key", "weight", "uses")
 
 
 def _summed(terms: DataFrame, turn: Pass) -> DataFrame:
-    keyed = terms.mapInArrow(_keyed, "key long, weight long, uses long")
     totals = F.sum("weight").alias("weight"), F.max("uses").alias("uses")
-    return keyed.where(turn.takes(F.col("key"))).groupBy("key").agg(*totals)
+    return terms.where(turn.takes(F.col("key"))).groupBy("key").agg(*totals)
 
 
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        *grams, weight, uses = batch.columns
-        key = suffix_keys([field.to_numpy() for field in grams])[-1]
-        yield pa.record_batch({"key": key, "weight": weight, "uses": uses})
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)
 
 
 def _units(nats: Column) -> Column:

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.tables import workspace
+
 _FILTER_CELLS = 2**21
 _ENTRIES_PER_CELL = 4
 # A key sets two bits, named by its two lowest fields of six bits, of one 64-bit cell.
@@ -45,7 +47,9 @@ def split_model(weights: DataFrame, held_entries: int) -> tuple[Lookup, DataFram
     cells = np.zeros(min(size // _ENTRIES_PER_CELL + 1, _FILTER_CELLS), np.int64)
     cell = (F.shiftright("key", _CELL_SHIFT) % len(cells)).cast("int").alias("cell")
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in _BIT_SHIFTS)
-    filled = rest.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+    # Storing the cells frees their shuffle files before the scoring adds its own.
+    with workspace(weights.sparkSession, "filter") as store:
+        filled = store(rest.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits"))).toArrow()
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
 
     held = weights.where(is_held).drop("uses").toArrow()

@@ -1,28 +1,32 @@
 """Texts as n-grams of tokens. A word's token is its 64-bit hash, so there is no vocabulary to fill.
 
-An n-gram has one field for the predicted token and then its context, latest first. Fields that a
-shorter n-gram lacks are 0, so n-grams of all orders can share one table.
+An n-gram has one field for the predicted token and then its context, latest first. Its key is a
+hash of those fields, so n-grams of all orders can share one table.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.passes import Pass
-from tickloom.llm.words import SPACED, Words, boundaries, combine, portions, ranges, scramble
+from tickloom.llm.words import SPACED, Words, boundaries, portions, ranges
 
 # Weights are whole multiples of this many nats, so that they add up alike in any order.
 WEIGHT_UNIT = 2.0**-10
 
-_BEGIN, _END = 1, 2
+BEGIN, END = 1, 2
 _REPEAT_TOKENS = 64
-MARKS = range(_END, _END + _REPEAT_TOKENS + 1)
+MARKS = range(END, END + _REPEAT_TOKENS + 1)
 
 COUNTING_BYTES = 4 * 2**20
 
+# The primes of XXH64, and the seed that `xxhash64` starts from.
+_PRIME_1, _PRIME_2, _PRIME_3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+_PRIME_4, _PRIME_5, _SEED = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5, 42
+
 
 def fields(length: int) -> list[str]:
     """The columns of an n-gram of `length` tokens."""
@@ -40,7 +44,7 @@ def tokens(words: Words) -> np.ndarray:
     run_start[1:-1] *= names[1:] != names[:-1]
     run_start[words.bounds] = words.bounds
     repeats = np.arange(len(words)) - np.maximum.accumulate(run_start[:-1])
-    return np.where(repeats, _END + np.minimum(repeats, _REPEAT_TOKENS), names)
+    return np.where(repeats, END + np.minimum(repeats, _REPEAT_TOKENS), names)
 
 
 def is_mark(word_tokens: np.ndarray) -> np.ndarray:
@@ -55,26 +59,36 @@ def ngrams(word_tokens: np.ndarray, counts: np.ndarray, order: int) -> list[np.n
     one for its end.
     """
     origins = boundaries(counts + order + 1)
-    stream = np.full(origins[-1], _BEGIN)
+    stream = np.full(origins[-1], BEGIN)
     stream[ranges(origins[:-1] + order, counts)] = word_tokens
-    stream[origins[1:] - 1] = _END
+    stream[origins[1:] - 1] = END
     last = ranges(origins[:-1] + order - 1, counts + 2)
     return [stream[last - back] for back in range(order)]
 
 
-def suffix_keys(grams: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """63-bit hashes of the last token of each n-gram, of the last two, and so on up to all.
+def ngram_key(gram: Sequence[str]) -> Column:
+    """The 63-bit key of the n-gram in these columns."""
+    return F.shiftrightunsigned(F.xxhash64(*gram), 1)
 
-    The empty n-gram has key 0.
-    """
-    names = [scramble(grams[0].view(np.uint64))]
-    for earlier in grams[1:]:
-        names.append(np.where(earlier, combine(names[-1], earlier), names[-1]))
-    return [(name >> 1).view(np.int64) for name in names]
+
+def suffix_keys(grams: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The `ngram_key` of the last token of each n-gram, of the last two, and so on up to all."""
+    keys, name = [], np.full(len(grams[0]), _SEED, np.uint64)
+    for field in grams:
+        mixed = field.view(np.uint64) * _PRIME_2
+        name += _PRIME_5 + 8
+        name ^= (mixed << 31 | mixed >> 33) * _PRIME_1
+        name = (name << 27 | name >> 37) * _PRIME_1 + _PRIME_4
+        for shift, prime in ((33, _PRIME_2), (29, _PRIME_3)):
+            name ^= name >> shift
+            name *= prime
+        name ^= name >> 32
+        keys.append((name >> 1).view(np.int64))
+    return keys
 
 
 def ngram_counts(texts: DataFrame, order: int, turn: Pass) -> DataFrame:
-    """How often (`count`) each n-gram of the highest order predicts a token of this `turn`."""
+    """How often (`count`) each longest n-gram occurs whose context ends in a token of `turn`."""
     names = fields(order)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,11 +96,11 @@ def ngram_counts(texts: DataFrame, order: int, turn: Pass) -> DataFrame:
             for part in portions(batch["text"], COUNTING_BYTES):
                 words = Words(batch["text"][part], SPACED)
                 grams = ngrams(tokens(words), words.counts, order)
-                found = pa.table(grams, names).filter((grams[0] != _BEGIN) & turn.takes(grams[0]))
+                found = pa.table(grams, names).filter((grams[0] != BEGIN) & turn.takes(grams[1]))
                 counted = found.group_by(names, use_threads=False).aggregate([([], "count_all")])
                 # Sorted rows compress better in the shuffle.
                 yield from counted.sort_by([(name, "ascending") for name in names]).to_batches()
 
     schema = ", ".join(f"{name} long" for name in [*names, "count_all"])
     counts = texts.select("text").mapInArrow(count, schema)
-    return counts.groupBy(names).agg(F.sum("count_all").alias("count")).sortWithinPartitions(names)
+    return counts.groupBy(names).agg(F.sum("count_all").alias("count"))
