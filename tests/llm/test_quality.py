@@ -17,7 +17,7 @@ from tickloom.folders import Folder
 from tickloom.llm import kneser_ney, tables
 from tickloom.llm.ngrams import WEIGHT_UNIT, fields, ngram_key, suffix_keys, tokens
 from tickloom.llm.parcels import pack, unpack
-from tickloom.llm.perplexity import log_perplexities
+from tickloom.llm.perplexity import log_perplexities, shard_model
 from tickloom.llm.quality import judge_quality
 from tickloom.llm.queries import quality_verdicts
 from tickloom.llm.words import SPACED, Words
@@ -119,6 +119,54 @@ def test_training_stores_the_longest_ngrams_of_one_pass_at_a_time(spark, monkeyp
     assert sum(sizes.values()) == 3_000 and max(on_disk) < 0.6 * 3_000
 
 
+@pytest.fixture
+def batch_bytes(spark, monkeypatch):
+    """By column, how many bytes reach Python: in `all` batches, and in `large` ones over 5 MiB."""
+    kind = type(spark.range(0))
+    map_in_arrow, sums = kind.mapInArrow, defaultdict(lambda: spark.sparkContext.accumulator(0))
+
+    def watched(rows, function, schema):
+        totals = {name: (sums[name, "all"], sums[name, "large"]) for name in rows.columns}
+
+        def measured(batch):
+            for name, (every, large) in totals.items():
+                every.add(batch[name].nbytes)
+                large.add(batch[name].nbytes if batch.nbytes > 5 * 2**20 else 0)
+            return batch
+
+        return map_in_arrow(rows, lambda batches: function(map(measured, batches)), schema)
+
+    monkeypatch.setattr(kind, "mapInArrow", watched)
+    return lambda column, batches: sums[column, batches].value
+
+
+def test_a_large_partition_reaches_python_whole_but_in_small_batches(spark, batch_bytes):
+    # Made-up texts of long words, 10 MB in all.
+    texts = [" ".join(w * 50 for w in prose(number, 250).split()) for number in range(200)]
+    docs = documents(spark, corpus.rows_for(texts)).coalesce(1)
+    limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    result = in_row_order(judge_quality(docs, ids(spark, range(200))))
+    assert [row["n_words"] for row in result] == [250] * 200
+    assert batch_bytes("text", "all") > sum(map(len, texts)) > 8 * 2**20
+    assert batch_bytes("text", "large") == 0
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
+
+
+def test_the_model_is_packed_once_for_all_passes(spark, batch_bytes):
+    docs = documents(spark, corpus.rows_for(prose(number, 100) for number in range(20)))
+    model = kneser_ney.train(docs)
+    assert log_perplexities(docs, model, passes=3, held_entries=0).count() == 20
+    assert batch_bytes("weight", "all") == pytest.approx(8 * model.weights.count(), rel=0.05)
+
+
+def test_the_filter_of_many_tasks_has_every_key_and_few_others(spark):
+    keys, others = np.random.default_rng(3).integers(0, 2**63, (2, 300_000))
+    ones = np.ones_like(keys)
+    weights = spark.createDataFrame(pa.table({"key": keys, "weight": ones, "uses": ones}))
+    lookup = shard_model(kneser_ney.LanguageModel(3, weights.repartition(5), None, 0), 0).lookup
+    assert lookup.answer(keys)[1].all() and lookup.answer(others)[1].mean() < 0.02
+
+
 def scores_of(spark, trusted, texts):
     model = kneser_ney.train(documents(spark, corpus.rows_for(trusted)))
     scores = log_perplexities(documents(spark, corpus.rows_for(texts)), model, "row")

@@ -3,7 +3,7 @@
 See Chen and Goodman, "An empirical study of smoothing techniques for language modeling". With
 P(w | h) = share(h w) + backoff(h) P(w | shorter h), a text's log-probability is a plain sum: each
 known context adds log backoff(h), and each known n-gram adds log(1 + share / (backoff P(w | shorter
-h))). The model is that one weight per n-gram, so scoring is a join in which misses cost nothing.
+h))). The model is a table of these terms, so scoring is a join in which misses cost nothing.
 Below the single tokens lies the probability of a word as a new one, by its shape and spelling.
 """
 
@@ -11,13 +11,13 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.ngrams import BEGIN, END, WEIGHT_UNIT, fields, ngram_counts, ngram_key
-from tickloom.llm.passes import Pass, in_passes
+from tickloom.llm.passes import Pass
 from tickloom.llm.spelling import Spelling, distinct_words, learn_spelling
 from tickloom.llm.tables import Store, stored, workspace
 
@@ -29,6 +29,9 @@ _Levels = Mapping[int, DataFrame]
 class LanguageModel:
     """The `weights` (`key`, `weight`, and `uses` in training) of n-grams of up to `order` tokens.
 
+    An n-gram that is also a context has a row for each role. Their weights add up, and both have
+    the same `uses`: how often the n-gram occurs.
+
     Every prediction also pays for the token's `spelling`, and `floor`, the log backoff of the empty
     context. The weight of a known token makes up for both.
     """
@@ -39,7 +42,9 @@ class LanguageModel:
     floor: float
 
 
-def train(trusted: DataFrame, order: int = 3, passes: int = 1) -> LanguageModel:
+def train(
+    trusted: DataFrame, order: int = 3, passes: int = 1, keep: Store = stored
+) -> LanguageModel:
     """A model of every `text` of `trusted`; of no text at all, one in which all bytes are alike.
 
     Every word has its own counts, however many words there are. As is usual, an n-gram of the
@@ -47,6 +52,7 @@ def train(trusted: DataFrame, order: int = 3, passes: int = 1) -> LanguageModel:
 
     The work runs in so many `passes`, which has no effect on the result. An n-gram belongs to the
     pass of its latest context token, and so do its context and its suffixes down to two tokens.
+    The weights last as long as the tables that `keep` stores.
     """
     if order < 2:
         raise ValueError("the order must be at least 2")
@@ -79,13 +85,12 @@ def train(trusted: DataFrame, order: int = 3, passes: int = 1) -> LanguageModel:
 
         empty = store(_contexts(singles, 1))
         floor = sum(row[0] for row in empty.select(F.log("backoff")).collect())
-        below = store(_over_spelling(singles.crossJoin(empty), vocabulary, spelling))
-        terms = [_terms(below, fields(1), F.col("weight"), "count")]
+        below = keep(_over_spelling(singles.crossJoin(empty), vocabulary, spelling))
+        weights = [below.drop("probability")]
         for turn in turns:
             with scopes[turn]:
-                terms.append(store(_weigh(levels[turn], contexts[turn], below, stores[turn])))
-        weights = in_passes(partial(_summed, _union(terms)), passes, stored)
-    return LanguageModel(order, weights, spelling, floor)
+                weights.append(_weigh(levels[turn], contexts[turn], below, keep))
+    return LanguageModel(order, _union(weights), spelling, floor)
 
 
 def discounts(seen: list[int]) -> list[float]:
@@ -107,11 +112,15 @@ def _counted(trusted: DataFrame, order: int, turn: Pass, store: Store) -> tuple[
     """
     with workspace(trusted.sparkSession, "ngram-counts") as store_counts:
         counts = store_counts(ngram_counts(trusted, order, turn))
-        levels, seen = {order: store(counts.where("count > 1"))}, Counter()
         counts = counts.withColumn("occurrences", F.col("count"))
+        levels, seen = {order: store(counts.where("count > 1"))}, Counter()
         for length in range(order - 1, 0, -1):
             seen += _frequencies(counts, length + 1)
-            counts = levels[length] = store(_continuations(counts, length))
+            if length == 1 and order > 2:
+                # All pairs stay on disk, so one shuffle can add up the tokens of every pass.
+                levels[1] = counts.withColumn("count", F.lit(1))
+            else:
+                counts = levels[length] = store(_continuations(counts, length))
     return levels, seen
 
 
@@ -133,14 +142,14 @@ def _continuations(longer: DataFrame, length: int) -> DataFrame:
     """Below the highest order, an n-gram counts the different tokens that precede it."""
     gram, occurrences = fields(length), F.sum("occurrences").alias("occurrences")
     counts = longer.groupBy(gram).agg(F.count("*").alias("count"), occurrences)
-    return counts.sortWithinPartitions(gram)
+    return counts.sortWithinPartitions(gram[0])
 
 
 def _contexts(level: DataFrame, length: int) -> DataFrame:
-    """The `total` count and the `backoff` of each context that keeps any mass for itself."""
+    """The `total` count, `backoff` and `uses` of each context that keeps any mass for itself."""
     context, total = fields(length)[1:], F.sum("count")
-    backoff = (1 - F.sum("kept") / total).alias("backoff")
-    return level.groupBy(context).agg(total.alias("total"), backoff).where("backoff < 1")
+    backoff, uses = (1 - F.sum("kept") / total).alias("backoff"), F.sum("occurrences").alias("uses")
+    return level.groupBy(context).agg(total.alias("total"), backoff, uses).where("backoff < 1")
 
 
 def _context_totals(shorter: DataFrame, singles: DataFrame, order: int) -> DataFrame:
@@ -160,7 +169,8 @@ def _longest_contexts(repeated: DataFrame, totals: DataFrame, order: int, turn:
     context = fields(order)[1:]
     kept = repeated.groupBy(context).agg(F.sum("kept").alias("kept"))
     joined = kept.join(totals.where(turn.takes(F.col(context[0]))), context)
-    return joined.select(*context, "total", (1 - F.col("kept") / F.col("total")).alias("backoff"))
+    backoff = (1 - F.col("kept") / F.col("total")).alias("backoff")
+    return joined.select(*context, "total", backoff, F.col("total").alias("uses"))
 
 
 def _over_spelling(level: DataFrame, vocabulary: DataFrame, spelling: Spelling) -> DataFrame:
@@ -171,43 +181,43 @@ def _over_spelling(level: DataFrame, vocabulary: DataFrame, spelling: Spelling)
     return _weighted(level, gram, inherited)
 
 
-def _weigh(levels: _Levels, contexts: _Levels, below: DataFrame, store: Store) -> DataFrame:
-    """The terms of one pass's n-grams and contexts, given the single tokens `below` them."""
-    terms = []
-    for length in sorted(contexts):
-        below, gram = _interpolated(levels[length], contexts[length], below, length), fields(length)
-        if length < max(contexts):
-            below = store(below)
-        terms += [
-            _terms(below, gram, F.col("weight"), "count"),
-            _terms(contexts[length], gram[1:], _units(F.log("backoff")), "total"),
-        ]
-    return _union(terms)
+def _weigh(levels: _Levels, contexts: _Levels, below: DataFrame, keep: Store) -> DataFrame:
+    """The stored terms of one pass's n-grams and contexts, given the single tokens `below` them."""
+    order, shorter = max(contexts), []
+    for length in range(2, order):
+        below = _interpolated(levels[length], contexts[length], below, length)
+        if length == order - 1:
+            # Only repeated n-grams are kept at the highest order, and their suffixes repeat too.
+            below = below.withColumn("probability", F.when(F.col("uses") > 1, F.col("probability")))
+        below = keep(below)
+        shorter.append(below.drop("probability"))
+
+    longest = _interpolated(levels[order], contexts[order], below, order).drop("probability")
+    backoffs = (
+        rows.select(*_term(fields(length)[1:], F.log("backoff"), "uses"))
+        for length, rows in contexts.items()
+    )
+    return _union([*shorter, keep(_union([longest, *backoffs]))])
 
 
 def _interpolated(
     level: DataFrame, contexts: DataFrame, below: DataFrame, length: int
 ) -> DataFrame:
     """The `probability` and `weight` of the n-grams of one length, given those one shorter."""
-    suffix = fields(length - 1)
+    lower = below.select("key", F.col("probability").alias("lower")).where("lower IS NOT NULL")
     level = level.join(contexts, fields(length)[1:])
-    level = level.join(below.select(*suffix, F.col("probability").alias("lower")), suffix)
+    level = level.join(lower, ngram_key(fields(length - 1)) == F.col("key"))
     return _weighted(level, fields(length), F.log(F.col("backoff") * F.col("lower")))
 
 
 def _weighted(level: DataFrame, gram: list[str], log_inherited: Column) -> DataFrame:
     probability = F.col("kept") / F.col("total") + F.exp(log_inherited)
-    weight = _units(F.log(probability) - log_inherited)
-    return level.select(*gram, "count", probability.cast("float").alias("probability"), weight)
-
-
-def _terms(rows: DataFrame, gram: list[str], weight: Column, uses: str) -> DataFrame:
-    return rows.select(ngram_key(gram), weight, uses).toDF("key", "weight", "uses")
+    term = _term(gram, F.log(probability) - log_inherited, "occurrences")
+    return level.select(*term, probability.cast("float").alias("probability"))
 
 
-def _summed(terms: DataFrame, turn: Pass) -> DataFrame:
-    totals = F.sum("weight").alias("weight"), F.max("uses").alias("uses")
-    return terms.where(turn.takes(F.col("key"))).groupBy("key").agg(*totals)
+def _term(gram: list[str], nats: Column, uses: str) -> list[Column]:
+    return [ngram_key(gram).alias("key"), _units(nats).alias("weight"), F.col(uses).alias("uses")]
 
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:

@@ -4,19 +4,24 @@ The most used n-grams are answered on the spot. A Bloom filter of all others, wh
 one, tells which n-grams are worth asking for. The sizes of both affect traffic, never a score.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.parcels import unpack
 from tickloom.llm.tables import workspace
+from tickloom.llm.words import run_starts
 
 _FILTER_CELLS = 2**21
 _ENTRIES_PER_CELL = 4
 # A key sets two bits, named by its two lowest fields of six bits, of one 64-bit cell.
 _BIT_SHIFTS, _CELL_SHIFT = (0, 6), 12
+_STRIPE_CELLS, _STRIPES = 2**15, "start long, cells binary"
 
 
 @dataclass(frozen=True)
@@ -30,29 +35,72 @@ class Lookup:
     def answer(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight held for each key, or 0, and whether the rest of the model may have it."""
         places = self.keys.get_indexer(keys)
-        cells, elsewhere = self.cells[(keys >> _CELL_SHIFT) % len(self.cells)], places < 0
-        for shift in _BIT_SHIFTS:
-            elsewhere &= (cells >> (keys >> shift & 63) & 1).astype(bool)
+        elsewhere = places < 0
+        missed = np.flatnonzero(elsewhere)
+        cell, bits = _filter_bits(keys[missed], len(self.cells))
+        elsewhere[missed] = self.cells[cell] & bits == bits
         return self.weights[places], elsewhere
 
 
-def split_model(weights: DataFrame, held_entries: int) -> tuple[Lookup, DataFrame, int]:
-    """A lookup of at most `held_entries` of the `weights`, all the others, and their number."""
+def summed_by_key(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `keys` in order, and the sum of the `weights` of each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = run_starts(keys)
+    return keys[starts], np.add.reduceat(weights[order], starts)
+
+
+def split_model(weights: DataFrame, held_entries: int) -> tuple[DataFrame, DataFrame, int]:
+    """At most `held_entries` of the most used `weights`, all the others, and their number."""
     histogram = sorted(weights.groupBy("uses").count().collect(), reverse=True)
     totals = np.cumsum([entries for _, entries in histogram])
     others = histogram[np.searchsorted(totals, held_entries, "right") :]
     is_held = F.col("uses") > (others[0]["uses"] if others else 0)
     rest, size = weights.where(~is_held).drop("uses"), sum(entries for _, entries in others)
+    return weights.where(is_held).drop("uses"), rest, size
 
-    cells = np.zeros(min(size // _ENTRIES_PER_CELL + 1, _FILTER_CELLS), np.int64)
-    cell = (F.shiftright("key", _CELL_SHIFT) % len(cells)).cast("int").alias("cell")
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in _BIT_SHIFTS)
-    # Storing the cells frees their shuffle files before the scoring adds its own.
-    with workspace(weights.sparkSession, "filter") as store:
-        filled = store(rest.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits"))).toArrow()
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
 
-    held = weights.where(is_held).drop("uses").toArrow()
+def build_lookup(held: DataFrame, rest: DataFrame, size: int) -> Lookup:
+    """The lookup of the `held` weights, given the `size` others as a table of `parcel`s."""
+    cells = _filter_of(rest, min(2 ** (size // _ENTRIES_PER_CELL).bit_length(), _FILTER_CELLS))
+    entries = held.toArrow()
+    keys, sums = summed_by_key(entries["key"].to_numpy(), entries["weight"].to_numpy())
     # A miss has position -1, where a last weight of 0 awaits it.
-    held_weights = np.append(held["weight"].to_numpy(), 0)
-    return Lookup(pd.Index(held["key"].to_numpy()), held_weights, cells), rest, size
+    return Lookup(pd.Index(keys), np.append(sums, 0), cells)
+
+
+def _filter_bits(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's cell, in a filter whose `size` is a power of two, and its bits in that cell."""
+    first, second = (1 << (keys >> shift & 63) for shift in _BIT_SHIFTS)
+    return keys >> _CELL_SHIFT & (size - 1), first | second
+
+
+def _filter_of(parcels: DataFrame, size: int) -> np.ndarray:
+    """The filter of every key. Each task fills its own, and a shuffle merges them in stripes."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(size, np.int64)
+        for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
+            keys, _ = unpack(parcel.as_py())
+            np.bitwise_or.at(cells, *_filter_bits(keys, size))
+        return _stripes(cells)
+
+    stripes = parcels.select("parcel").mapInArrow(fill, _STRIPES).repartition("start")
+    stripes = stripes.mapInArrow(lambda batches: _stripes(_merged(batches, size)), _STRIPES)
+    # Storing the cells frees their shuffle files before the scoring adds its own.
+    with workspace(parcels.sparkSession, "filter") as store:
+        return _merged(store(stripes).toArrow().to_batches(), size)
+
+
+def _stripes(cells: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(cells), _STRIPE_CELLS):
+        if (stripe := cells[start : start + _STRIPE_CELLS]).any():
+            yield pa.record_batch({"start": [start], "cells": [stripe.tobytes()]})
+
+
+def _merged(stripes: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
+    cells = np.zeros(size, np.int64)
+    for batch in stripes:
+        for start, stripe in zip(batch["start"].to_pylist(), batch["cells"]):
+            cells[start : start + _STRIPE_CELLS] |= np.frombuffer(stripe.as_buffer(), np.int64)
+    return cells

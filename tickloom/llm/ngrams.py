@@ -96,11 +96,24 @@ def ngram_counts(texts: DataFrame, order: int, turn: Pass) -> DataFrame:
             for part in portions(batch["text"], COUNTING_BYTES):
                 words = Words(batch["text"][part], SPACED)
                 grams = ngrams(tokens(words), words.counts, order)
-                found = pa.table(grams, names).filter((grams[0] != BEGIN) & turn.takes(grams[1]))
-                counted = found.group_by(names, use_threads=False).aggregate([([], "count_all")])
-                # Sorted rows compress better in the shuffle.
-                yield from counted.sort_by([(name, "ascending") for name in names]).to_batches()
+                taken = np.flatnonzero((grams[0] != BEGIN) & turn.takes(grams[1]))
+                grams = [field[taken] for field in grams]
+                yield pa.record_batch(_tallied(grams), [*names, "count"])
 
-    schema = ", ".join(f"{name} long" for name in [*names, "count_all"])
+    schema = ", ".join(f"{name} long" for name in [*names, "count"])
     counts = texts.select("text").mapInArrow(count, schema)
-    return counts.groupBy(names).agg(F.sum("count_all").alias("count"))
+    return counts.groupBy(names).agg(F.sum("count").alias("count"))
+
+
+def _tallied(grams: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The fields of n-grams and their partial counts, in an order that compresses well.
+
+    They are sorted by some bits of each field, so an n-gram may be left with several rows.
+    """
+    bits, rank = 63 // len(grams), 0
+    for field in grams:
+        rank = rank << bits | field & (2**bits - 1)
+    ordered, fresh = np.stack(grams).take(np.argsort(rank), axis=1), np.ones(len(rank), bool)
+    fresh[1:] = (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)
+    starts = np.flatnonzero(fresh)
+    return [*ordered.take(starts, axis=1), np.diff(starts, append=len(rank))]

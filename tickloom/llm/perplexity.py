@@ -10,23 +10,23 @@ n-gram would shuffle several times the corpus, so n-grams travel in compressed p
 import itertools
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.kneser_ney import LanguageModel
-from tickloom.llm.lookup import Lookup, split_model
+from tickloom.llm.lookup import Lookup, build_lookup, split_model, summed_by_key
 from tickloom.llm.ngrams import WEIGHT_UNIT, ngrams, suffix_keys, tokens
 from tickloom.llm.parcels import pack, unpack
 from tickloom.llm.passes import Pass, in_passes
 from tickloom.llm.spelling import Spelling
-from tickloom.llm.tables import identified, shuffle_partitions, stored
+from tickloom.llm.tables import counted_batches, identified, shuffle_partitions, stored
 from tickloom.llm.words import SPACED, Words, boundaries, portions, run_starts
 
 _PARCELS = "shard int, block long, parcel binary"
@@ -35,25 +35,53 @@ _MODEL = -1
 # The shard of the parcel that lists a block's documents.
 _ROSTER = -1
 _BLOCK_BYTES = 6 * 2**20
+_HELD_ENTRIES = 2**20
 _SHARD_ENTRIES = 2 * 2**20
 _PREFERRED_SHARDS = 256
 _MODEL_BATCHES_PER_BLOCK = 64
 _LOAD_SAMPLE = 0.02
 
 
+@dataclass(frozen=True)
+class ShardedModel:
+    """A `LanguageModel` whose weights are a `lookup`, and the `parcels` of so many `shards`."""
+
+    order: int
+    spelling: Spelling
+    floor: float
+    lookup: Lookup
+    parcels: DataFrame
+    shards: int
+
+
+def shard_model(model: LanguageModel, held_entries: int = _HELD_ENTRIES) -> ShardedModel:
+    """Pack `model` once for all passes of scoring, after which its own tables are not needed."""
+    held, rest, entries = split_model(model.weights, held_entries)
+    tasks = shuffle_partitions(rest.sparkSession)
+    shards = max(math.ceil(entries / _SHARD_ENTRIES), min(tasks, _PREFERRED_SHARDS))
+    with counted_batches(rest.sparkSession):
+        parcels = stored(rest.mapInArrow(partial(_deal_model, shards), _PARCELS))
+    lookup = build_lookup(held, parcels, entries)
+    return ShardedModel(model.order, model.spelling, model.floor, lookup, parcels, shards)
+
+
 def log_perplexities(
-    docs: DataFrame, model: LanguageModel, *carried: str, passes: int = 1, held_entries: int = 2**20
+    docs: DataFrame,
+    model: LanguageModel | ShardedModel,
+    *carried: str,
+    passes: int = 1,
+    held_entries: int = _HELD_ENTRIES,
 ) -> DataFrame:
     """For each row: its identity, the `carried` columns, `n_words` and `log_perplexity`.
 
     That is minus the mean log-probability of its words and its end; a null text has only the end.
-    Rows are scored in so many `passes`, and each task holds up to `held_entries` of the model.
-    Neither has an effect on the result.
+    Rows are scored in so many `passes`, and each task holds up to `held_entries` of a model that is
+    not sharded yet. Neither has an effect on the result.
     """
-    lookup, rest, entries = split_model(model.weights, held_entries)
-    tasks = shuffle_partitions(docs.sparkSession)
-    shards = max(math.ceil(entries / _SHARD_ENTRIES), min(tasks, _PREFERRED_SHARDS))
-    shared = docs.sparkSession.sparkContext.broadcast(lookup)
+    if isinstance(model, LanguageModel):
+        model = shard_model(model, held_entries)
+    tasks, shards = shuffle_partitions(docs.sparkSession), model.shards
+    shared = docs.sparkSession.sparkContext.broadcast(model.lookup)
     ask = partial(_ask, model.order, model.spelling, shared, shards)
     rows = identified(docs, *carried, "text")
 
@@ -64,8 +92,8 @@ def log_perplexities(
         return numbered.mapInArrow(ask, _PARCELS)
 
     first_lane, lanes = _lanes(questions(rows.sample(_LOAD_SAMPLE, seed=0)), shards, tasks)
-    known = rest.mapInArrow(partial(_deal_model, shards), _PARCELS)
-    known = known.withColumn("lane", F.explode(F.sequence(first_lane, first_lane + lanes - 1)))
+    every_lane = F.explode(F.sequence(first_lane, first_lane + lanes - 1))
+    known = model.parcels.withColumn("lane", every_lane)
     schema = rows.drop("text").schema.add("n_words", "long").add("weight", "long")
 
     def weighed(turn: Pass) -> DataFrame:
@@ -175,16 +203,17 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _ShardTable:
-    """The weights of one shard, hashed by key."""
+    """The weights of one shard, sorted by key."""
 
     def __init__(self, entries: list[tuple[np.ndarray, np.ndarray]]):
-        # A miss has position -1, where a last entry of weight 0 awaits it.
-        keys, self._weights = map(np.concatenate, zip(*entries, ([-1], [0])))
-        self._keys = pd.Index(keys)
+        # No key lies beyond this last entry of weight 0.
+        columns = map(np.concatenate, zip(*entries, ([2**63 - 1], [0])))
+        self._keys, self._weights = summed_by_key(*columns)
 
     def sums(self, keys: np.ndarray, documents: np.ndarray) -> bytes:
         """A parcel with, per document, the sum of the weights of its n-grams."""
-        weights = self._weights[self._keys.get_indexer(keys)]
+        places = np.searchsorted(self._keys, keys)
+        weights = np.where(self._keys[places] == keys, self._weights[places], 0)
         totals = np.bincount(documents, weights).astype(np.int64)
         scored = np.flatnonzero(np.bincount(documents))
         return pack(scored, totals[scored])

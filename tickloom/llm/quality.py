@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tickloom.llm import kneser_ney
 from tickloom.llm.copy_groups import copy_groups
 from tickloom.llm.passes import passes_for
-from tickloom.llm.perplexity import log_perplexities
-from tickloom.llm.tables import attach, identity, stored
+from tickloom.llm.perplexity import log_perplexities, shard_model
+from tickloom.llm.tables import attach, identity, small_batches, workspace
 from tickloom.scratch import broadcast_if_small
 
 _HELD_OUT_ONE_IN = 5
@@ -47,10 +47,12 @@ def judge_quality(
     marked = marked.join(broadcast_if_small(trusted), "doc_id", "left")
     marked = marked.withColumn("trains", F.col("trusted").isNotNull() & ~held_out)
     node, passes = F.xxhash64("lang", "text"), passes_for(docs)
-    groups = copy_groups(docs.select(node.alias("node"), "text"))
-    model = kneser_ney.train(marked.where("trains"), order, passes)
-    marked = marked.withColumn("node", node)
-    scores = log_perplexities(marked, model, "lang", "trains", "node", passes=passes).distinct()
+    with small_batches(docs.sparkSession):
+        groups = copy_groups(docs.select(node.alias("node"), "text"))
+        with workspace(docs.sparkSession, "weights") as store:
+            model = shard_model(kneser_ney.train(marked.where("trains"), order, passes, store))
+        marked = marked.withColumn("node", node)
+        scores = log_perplexities(marked, model, "lang", "trains", "node", passes=passes).distinct()
 
     # An exact percentile keeps a count for each distinct value, which the rounding bounds.
     score, n_words = F.col("log_perplexity"), F.col("n_words")

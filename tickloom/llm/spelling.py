@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.ngrams import COUNTING_BYTES, MARKS, WEIGHT_UNIT, is_mark, tokens
-from tickloom.llm.words import SPACED, Words, boundaries, portions, ranges
+from tickloom.llm.words import SPACED, Words, portions, ranges
 
 _LENGTH_CLASSES = 4
 # Kinds of byte: small letters and all else, capitals, digits, and then each punctuation mark.
@@ -38,8 +38,10 @@ class Spelling:
 
     def weights(self, words: Words, word_tokens: np.ndarray) -> np.ndarray:
         """The log-probability, in weight units, of each word's token as a new one."""
-        sums = boundaries(self.pairs[_pairs(words)])[boundaries(words.ends - words.starts + 1)]
-        spelt = self.shapes[_shapes(words)] + np.diff(sums)
+        pairs = np.ndarray(len(words.data) - 1, ">u2", words.data, strides=1)
+        edges = np.stack((words.starts, words.ends), axis=1).ravel()
+        spelt = np.add.reduceat(self.pairs[pairs], edges)[::2] + self.shapes[_shapes(words)]
+        spelt += self.pairs.reshape(256, 256)[ord(" ")][words.data[words.starts]]
         return np.where(is_mark(word_tokens), self.mark, spelt)
 
     def of_vocabulary(self, vocabulary: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ CORPUS_SCHEMAS = {
 Store = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH, _ANY_BATCH = 4 * 2**20, 2**31 - 1
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +36,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs of a block hand rows to Python a few MiB at a time; no row is ever divided.
+
+    Each task keeps several copies of a batch outside the heap, where Spark cannot spill them.
+    """
+    return setting(spark, _BATCH_BYTES, _SMALL_BATCH)
+
+
+def counted_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For rows of a few numbers: bound batches by their count, which spares measuring each row."""
+    return setting(spark, _BATCH_BYTES, _ANY_BATCH)
+
+
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write `rows` as Parquet, by default to the shared scratch space, and read them back.
 
