@@ -12,6 +12,7 @@ from tests.builders import Inbox, accepted_of, as_line, at, frame, rows_of, tick
 from tests.compare import assert_same_rows
 from tickloom import schemas
 from tickloom.operators.snapshots import bar_snapshots, bar_states, with_curves
+from tickloom.session import ONE_TASK_BYTES
 from tickloom.sinks.reports import BAR_LAYOUT, CURVE_LAYOUT, Report
 from tickloom.sources.sockets import read_socket, wall_clock
 from tickloom.streaming.live import Recorder, serve_live
@@ -19,6 +20,7 @@ from tickloom.streaming.service import QuoteService, ServiceOptions, finish, ser
 
 LINES = [as_line(row) for row in example.TICKS]
 LIVE_LINES = "feed string, recv_ts timestamp, line string"
+DELIVERED_LINES = f"{schemas.LINES}, delivered_at timestamp"
 
 
 def mark(seconds):
@@ -126,6 +128,43 @@ def test_delivery_times_decide_what_is_late_however_the_streams_are_cut(spark, t
     assert shown == [(at(60), 2, 2), (at(120), 2, 2), (at(180), 2, 3)]
 
 
+def test_judging_deliveries_reads_a_batch_only_twice_and_leaves_no_cache(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(ONE_TASK_BYTES, -1)
+    caches = session.sparkContext._jsc.getPersistentRDDs
+    cached_before = set(caches())
+    lines = [*((*line, line[2]) for line in LINES), mark(240)]
+    stream = Inbox(session, tmp_path / "in", DELIVERED_LINES).deliver(lines)
+    options = ServiceOptions(max_lag_seconds=120)
+    query = QuoteService(session, str(tmp_path / "out"), options).start(stream)
+    query.awaitTermination()
+
+    assert_served_the_example(session, tmp_path / "out")
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 2 * len(lines)
+    assert set(caches()) <= cached_before
+
+
+def test_deliveries_with_marks_nulls_and_copies(spark, tmp_path):
+    lines = [
+        (*mark(500), None, at(1)),
+        (*as_line(tick(1, 2, 1)), at(2)),
+        (*as_line(tick(2, 3, 2)), None),
+        (*as_line(tick(6, 130, 3, ts=20)), at(131)),
+        *[(*as_line(tick(3, 4, 9)), at(140))] * 2,
+        (4, None, at(5), None, at(140)),
+        (5, "A", None, "", at(140)),
+    ]
+    service = QuoteService(spark, str(tmp_path / "out"), ServiceOptions(max_lag_seconds=120))
+    inbox = Inbox(spark, tmp_path / "in", DELIVERED_LINES)
+    inbox.run(service.start, lines)
+    inbox.run(service.start, [])
+
+    assert rows_of(service.rejects.read_all(), "seq", "reason") == [
+        (3, "late_line"), (3, "late_line"), (4, "late_line"), (5, "malformed_line")
+    ]
+    assert rows_of(service.current_bars.read(), "accepted", "open", "high") == [(3, 1, 3)]
+
+
 def test_the_recorder_keeps_seq_and_time_rising_over_batches_and_restarts(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     recorder = Recorder(spark, inbox)

service_lagging_stream: work out each batch's results only once

Symptom: With a lag limit and delivery times, the quote service read every micro-batch 17 times and computed its current bars twice.
Evidence: The packets, the rejects and the held lines each rebuilt the lateness scan, at five reads apiece; on 1,024,533 lines the query read 26,080,187 rows in 115 stages.
Fix: Keep the judged lines, the packets and the current bars for the length of the batch, and let an as-of scan of rows against themselves take its instants from one read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1586 -> 1475 s, shuffle 3.93 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 15.58 -> 13.47 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 153 -> 134 MB; at 6 GB of input CPU 6577 -> 5160 s, shuffle 19.82 -> 15.27 GB, spill 0.00 -> 0.00 GB, read 96.24 -> 77.75 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 337 -> 268 MB; with hot keys, at 1 GB of input CPU 1733 -> 1292 s, shuffle 3.93 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 15.58 -> 13.47 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 153 -> 134 MB.

@@ -163,10 +163,14 @@ def as_of(
     """
     instant = [*keys, "recv_ts"]
     values = rows.select(*instant, *(fold.value.alias(name) for name, fold in folds.items()))
-    asked = questions.select(*instant, F.lit(True).alias("asked"))
+    if questions is rows:
+        # Every instant is asked about, so the rows need not be read again to learn which are.
+        timeline, asked = values, F.lit(True)
+    else:
+        times = questions.select(*instant, F.lit(True).alias("asked"))
+        timeline, asked = values.unionByName(times, allowMissingColumns=True), F.max("asked")
     merged = (fold.aggregate(F.col(name)).alias(name) for name, fold in folds.items())
-    timeline = values.unionByName(asked, allowMissingColumns=True).dropna(subset=instant)
-    instants = timeline.groupBy(*instant).agg(F.max("asked").alias("asked"), *merged)
+    instants = timeline.dropna(subset=instant).groupBy(*instant).agg(asked.alias("asked"), *merged)
     onward = {f"{name}_so_far": replace(fold, value=F.col(name)) for name, fold in folds.items()}
     scanned = running(
         instants, keys, onward, order=["recv_ts"], inclusive=inclusive, backward=backward

@@ -5,7 +5,8 @@ also replaces `current` in one write: the current bars, the current curves, the
 that are still open, and how far each stream has come. The next batch goes on from there.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
@@ -114,27 +115,29 @@ class QuoteService(StreamingJob):
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
         broadcast_by_measure(batch.sparkSession)
-        batch, stored = gathered(batch), self._current.parts(batch_id - 1 if batch_id else None)
-        earlier, extents = _extents(stored["extents"], batch)
-        before, now = self._closed_until(earlier), self._closed_until(extents)
-
-        arrived = self._with_lateness(batch.where(F.isnotnull("seq")), before)
-        lines = arrived.where("NOT late").select(*ARRIVAL, "line").unionByName(stored["held"])
-        ready, held = lines.where(_received_before(now)), lines.where(~_received_before(now))
-
-        dialect, since = self.options.dialect, stored["bars"]
-        packets = validated_packets(ready, dialect).persist()
-        try:
-            with cached(with_outcome(packets, since)) as outcomes:
+        stored = self._current.parts(batch_id - 1 if batch_id else None)
+        with self._with_lateness(gathered(batch)) as batch:
+            # Reading the extents fills the batch's cache, if it has one, before the outputs use it.
+            earlier, extents = _extents(stored["extents"], batch)
+            before, now = self._closed_until(earlier), self._closed_until(extents)
+
+            arrived = batch.where(F.isnotnull("seq"))
+            late = _received_before(before) | F.col("overtaken")
+            lines = arrived.where(~late).select(*ARRIVAL, "line").unionByName(stored["held"])
+            ready, held = lines.where(_received_before(now)), lines.where(~_received_before(now))
+
+            dialect, since = self.options.dialect, stored["bars"]
+            with (
+                cached(validated_packets(ready, dialect)) as packets,
+                cached(with_outcome(packets, since)) as outcomes,
+            ):
                 accepted, due = accepted_quotes(outcomes), self._due(extents, before, now)
                 concurrently(
                     self.spark,
                     lambda: self._upsert(accepted, since, held, extents, batch_id),
                     lambda: self._publish(accepted, since, due, batch_id),
-                    lambda: self._audit(ready, outcomes, arrived.where("late"), batch_id),
+                    lambda: self._audit(ready, outcomes, arrived.where(late), batch_id),
                 )
-        finally:
-            packets.unpersist()
         if self.options.on_closed:
             self.options.on_closed(batch_id, before, now)
 
@@ -148,18 +151,29 @@ class QuoteService(StreamingJob):
             passed.append(max(streams) - self.options.max_lag_seconds * SECOND)
         return max(passed) // SECOND * SECOND if passed else None
 
-    def _with_lateness(self, lines: DataFrame, closed_until: int | None) -> DataFrame:
-        """Add `late`: an earlier batch, or an earlier delivery of this one, closed the second."""
-        late, limit = _received_before(closed_until), self.options.max_lag_seconds
-        if limit is None or "delivered_at" not in lines.columns:
-            return lines.withColumn("late", late)
-        deliveries = lines.withColumns(
+    @contextmanager
+    def _with_lateness(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """Add `overtaken`: an earlier delivery of this batch closed the line's second.
+
+        Every output needs that answer. Where it takes a scan, it is cached for the block.
+        """
+        limit = self.options.max_lag_seconds
+        if limit is None or "delivered_at" not in batch.columns:
+            yield batch.withColumn("overtaken", F.lit(False))
+            return
+        deliveries = batch.withColumns(
             {"received": F.col("recv_ts"), "recv_ts": F.col("delivered_at")}
         )
-        second = floor_to("received", SECOND)
+        # A clock mark overtakes no line.
+        second = F.when(F.isnotnull("seq"), floor_to("received", SECOND))
         scanned = as_of(deliveries, deliveries, [], {"foremost": highest(second)}, inclusive=False)
         overtaken = (micros_between(second, "foremost") > limit * SECOND).eqNullSafe(True)
-        return scanned.withColumn("recv_ts", F.col("received")).withColumn("late", late | overtaken)
+        judged = scanned.withColumns({"recv_ts": F.col("received"), "overtaken": overtaken})
+        judged = judged.select(*ARRIVAL, "line", "stream", "overtaken").persist()
+        try:
+            yield judged
+        finally:
+            judged.unpersist()
 
     def _due(
         self, extents: Mapping[str | None, _Extent], before: int | None, now: int | None
@@ -188,8 +202,9 @@ class QuoteService(StreamingJob):
         rows = F.array(*(F.struct(*map(F.lit, (name, *each))) for name, each in extents.items()))
         listed = F.inline(rows.cast(f"array<struct<{_CURRENT['extents']}>>"))
         reached = self.spark.range(1, numPartitions=1).select(listed)
-        parts = {"bars": bars, "curves": curves_of_bars(bars), "held": held, "extents": reached}
-        self._current.write_parts(parts, batch_id)
+        with cached(bars) as bars:
+            parts = {"bars": bars, "curves": curves_of_bars(bars), "held": held, "extents": reached}
+            self._current.write_parts(parts, batch_id)
 
     def _publish(self, accepted: DataFrame, since: DataFrame, due: range, batch_id: int) -> None:
         if not due:
