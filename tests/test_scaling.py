@@ -13,6 +13,8 @@ from tickloom.operators.scan import SLICE, sliced
 from tickloom.plans import dealing, inputs, intake, publishing, quality, series
 from tickloom.scratch import broadcast_if_small, scratch_root, temporary_folder
 from tickloom.sources.logs import read_log_folder
+from tickloom.streaming.memory import Mark, Progress
+from tickloom.streaming.requests import NextQuotes
 
 _KEYED_SHUFFLE = re.compile(r"(?<!Reused)Exchange hashpartitioning\((.*?), \d+\)")
 
@@ -82,6 +84,16 @@ def test_ticks_are_reduced_to_instants_before_they_meet_requests(large, awkward_
     assert "quote_ticks" in of_ticks and shuffles_of_raw_ticks(of_ticks) == []
 
 
+def test_ticks_and_requests_are_each_read_once_to_find_the_next_quotes(
+    large, awkward_market, plan_of, tmp_path
+):
+    batch = inputs.ticks(large, awkward_market).withColumn("request_id", F.col("seq"))
+    before, after = (dict.fromkeys(["requests", "ticks"], Mark(n, n)) for n in (0, 2**60))
+    plan = plan_of(NextQuotes(large, str(tmp_path)).emit(batch, Progress(before, after, False)))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sorted("bid:decimal" in scan for scan in scans) == [False, True]
+
+
 def test_log_files_are_not_read_again_once_their_lines_are_numbered(large, awkward_market):
     with inputs.log_folder(large, awkward_market) as folder:
         lines = read_log_folder(large, folder)

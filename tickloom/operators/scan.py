@@ -9,8 +9,10 @@ Results keep their `SLICE` column, which lets a later step on the same keys reus
 """
 
 import math
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -147,6 +149,14 @@ def running(
     return rows.withColumns(local).join(carries, place, "left").select(*rows.columns, *whole)
 
 
+def none_null(*names: str) -> Column:
+    """Whether all these columns have a value.
+
+    Unlike `dropna`, this merges with the null checks of a join, so equal inputs keep equal plans.
+    """
+    return reduce(operator.and_, map(F.isnotnull, names))
+
+
 def as_of(
     questions: DataFrame,
     rows: DataFrame,
@@ -163,20 +173,23 @@ def as_of(
     """
     instant = [*keys, "recv_ts"]
     values = rows.select(*instant, *(fold.value.alias(name) for name, fold in folds.items()))
+    # Within an instant, the questions take their `turn` after the rows if those count, else before.
+    asking = F.lit(inclusive != backward)
     if questions is rows:
         # Every instant is asked about, so the rows need not be read again to learn which are.
-        timeline, asked = values, F.lit(True)
+        timeline = values.withColumn("turn", asking)
     else:
-        times = questions.select(*instant, F.lit(True).alias("asked"))
-        timeline, asked = values.unionByName(times, allowMissingColumns=True), F.max("asked")
+        asked = questions.select(*instant, asking.alias("turn"))
+        timeline = values.withColumn("turn", ~asking).unionByName(asked, allowMissingColumns=True)
+    # Both passes of the scan need all of this aggregate, so they share its shuffle.
     merged = (fold.aggregate(F.col(name)).alias(name) for name, fold in folds.items())
-    instants = timeline.dropna(subset=instant).groupBy(*instant).agg(asked.alias("asked"), *merged)
+    instants = timeline.where(none_null(*instant)).groupBy(*instant, "turn").agg(*merged)
     onward = {f"{name}_so_far": replace(fold, value=F.col(name)) for name, fold in folds.items()}
     scanned = running(
-        instants, keys, onward, order=["recv_ts"], inclusive=inclusive, backward=backward
+        instants, keys, onward, order=["recv_ts", "turn"], inclusive=inclusive, backward=backward
     )
-    answers = scanned.where("asked").select(*instant, *onward).toDF(*instant, *folds)
-    return questions.join(answers, instant, "left")
+    answers = scanned.where(F.col("turn") == asking).select(*instant, *onward)
+    return questions.join(answers.toDF(*instant, *folds), instant, "left")
 
 
 def trailing(

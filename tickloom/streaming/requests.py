@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import SECOND, micros_between
 from tickloom.market import PRICE, SERIES
 from tickloom.operators.quotes import is_valid_tick
-from tickloom.operators.scan import as_of, lowest
+from tickloom.operators.scan import as_of, lowest, none_null
 from tickloom.streaming.job import TICKS, OrderedJob
 from tickloom.streaming.memory import Mark, Memory, Progress
 
@@ -48,7 +48,11 @@ class NextQuotes(OrderedJob):
         return F.when(is_valid_tick() | F.isnotnull("request_id"), 0)
 
     def emit(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        requests = rows.select("request_id", "recv_ts", *SERIES).dropna().distinct()
+        # Only a request that its stream has passed can be due. With that filter applied here, the
+        # scan and its join read the same requests and share their shuffle.
+        request = ("request_id", "recv_ts", *SERIES)
+        passed = F.unix_micros("recv_ts") < progress.after[_REQUESTS].time
+        requests = rows.where(none_null(*request) & passed).select(*request).distinct()
         offer = F.struct(F.col("seq").alias("tick_seq"), "feed", "recv_ts", "bid", "ask")
         ticks = rows.where(is_valid_tick())
         matched = as_of(
